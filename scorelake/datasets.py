@@ -1,7 +1,16 @@
-"""The cleaning rules of the three datasets that make up the wide table."""
+"""The flat datasets: how each is cleaned, and how to read it from a folder of input tables."""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import schemas
+from scorelake.concurrency import together
+from scorelake.operators import cleaning
 from scorelake.operators.rules import CleaningRules
+from scorelake.sources.inputs import read_table
+from scorelake.sources.scratch import stage
+
+# A raw table numbers its rows in the order in which they came.
+RAW_ORDER = ("line_no",)
 
 # Without these a row does not say who played whom, when, and with what result.
 GAME_ESSENTIALS = (
@@ -39,3 +48,28 @@ TEAMS = _rules("teams", schemas.TEAMS, ("team_id", "team_name"), ("team_id",))
 VENUES = _rules("venues", schemas.VENUES, ("venue_id", "venue_name"), ("venue_id",))
 
 ALL = (SCOREBOARD, TEAMS, VENUES)
+
+# The wide table is only ever typed, never thinned out: judging it is the output gate's job.
+TEAM_GAMES = _rules("team_games", schemas.WIDE, essentials=(), key=())
+
+
+def read_raw(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
+    """The raw table of a dataset."""
+    return read_table(spark, data_dir, f"{rules.dataset}_raw")
+
+
+def clean_rows(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
+    """The clean rows of a dataset's raw table, without writing anything."""
+    return cleaning.clean(read_raw(spark, data_dir, rules), rules, RAW_ORDER).drop(*RAW_ORDER)
+
+
+def stored_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The clean teams and venues, stored so that Spark knows their size when it plans a join."""
+    teams, venues = clean_rows(spark, data_dir, TEAMS), clean_rows(spark, data_dir, VENUES)
+    return together(spark, lambda: stage(teams, "teams"), lambda: stage(venues, "venues"))
+
+
+def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table, repeated rows and unknown scores included. Numbers in text are parsed."""
+    games = read_table(spark, data_dir, TEAM_GAMES.dataset)
+    return cleaning.coerce_mistyped(games, TEAM_GAMES)

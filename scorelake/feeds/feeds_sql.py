@@ -120,7 +120,8 @@ VENUE_ITEMS = f"""(
                       ELSE 'other' END AS item_kind,
                  CASE WHEN item_kind = 'url' THEN item ->> '$' ELSE item ->> '$."$ref"' END AS url
           FROM {elements(_VENUE_LISTS, "$.items", "item")}) AS items
-    LEFT JOIN {_CURRENT_VENUES} AS details ON details.kind = 'detail' AND details.url = items.url)"""
+    LEFT JOIN {_CURRENT_VENUES} AS details
+           ON details.kind = 'detail' AND details.url = items.url)"""
 
 CURRENT_ZONES = f"""(
     SELECT latitude AS venue_lat, longitude AS venue_lon, body ->> 'timezone' AS timezone

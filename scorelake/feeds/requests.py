@@ -46,8 +46,8 @@ def scoreboard_requests(
     request_seq = F.col("season_pos") * len(weeks) + F.col("week_pos") + 1
     return (
         _distinct(leagues)
-        .select("*", F.posexplode(F.lit(seasons).cast("array<bigint>")).alias("season_pos", "season"))
-        .select("*", F.posexplode(F.lit(weeks).cast("array<bigint>")).alias("week_pos", "week"))
+        .select("*", _each(seasons).alias("season_pos", "season"))
+        .select("*", _each(weeks).alias("week_pos", "week"))
         .select(
             "league_id",
             "season",
@@ -82,7 +82,8 @@ def timezone_requests(venues: DataFrame, service: Service = Service()) -> DataFr
     query = F.format_string(
         "?latitude=%s&longitude=%s&timezone=auto&current=temperature_2m", "latitude", "longitude"
     )
-    return places.dropna().distinct().withColumn("url", F.concat(F.lit(service.timezone_url), query))
+    url = F.concat(F.lit(service.timezone_url), query)
+    return places.dropna().distinct().withColumn("url", url)
 
 
 def not_fresh(
@@ -94,9 +95,10 @@ def not_fresh(
     ``reason``, 'never' or 'expired'. A failed response neither renews nor expires anything.
     """
     last_accepted = F.col("last_accepted_at")
-    answered = responses.accepted(log).groupBy(*request)
+    newest = F.max("fetched_at").alias("last_accepted_at")
+    answered = responses.accepted(log).groupBy(*request).agg(newest)
     return (
-        planned.join(answered.agg(F.max("fetched_at").alias("last_accepted_at")), [*request], "left")
+        planned.join(answered, list(request), "left")
         .where(last_accepted.isNull() | (last_accepted <= F.lit(now) - responses.cache_lifetime()))
         .withColumn("reason", F.when(last_accepted.isNull(), "never").otherwise("expired"))
     )
@@ -104,3 +106,7 @@ def not_fresh(
 
 def _distinct(leagues: DataFrame) -> DataFrame:
     return leagues.select("league_id").distinct()
+
+
+def _each(numbers: list[int]) -> Column:
+    return F.posexplode(F.lit(numbers).cast("array<bigint>"))

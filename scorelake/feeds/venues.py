@@ -118,9 +118,11 @@ def flat_rows(items: DataFrame, zones: DataFrame | None) -> DataFrame:
     A list with a dead link gives no rows at all. Without ``zones``, or without an answer for a
     venue's coordinates, its time zone is null. ``items`` is read three times, so store it first.
     """
-    venues = items.where(F.col("outcome") == "resolved").select("league_id", *FEED_ORDER, "detail.*")
-    hot = hot_keys(venues, ["response_id"], COORDINATES)
+    resolved = items.where(F.col("outcome") == "resolved")
+    venues = resolved.select("league_id", *FEED_ORDER, "detail.*")
     failed_lists = dead_links(items).select("response_id").distinct()
+    lookups = [failed_lists] if zones is None else [failed_lists, zones]
+    hot = hot_keys(venues, ["response_id"], COORDINATES, lookups=lookups)
     venues = lookup_join(
         venues, failed_lists, ["response_id"], spread_by=FEED_ORDER, hot=hot, how="anti"
     )

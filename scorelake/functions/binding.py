@@ -19,7 +19,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but later filters read the results instead of recomputing them."""
+    extended = rows.withColumns(dict(columns))
     untouched = [exact_column(name) for name in rows.columns if name not in columns]
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    names = dict.fromkeys([*rows.columns, *columns])
-    return rows.select(*untouched, F.inline(F.array(computed))).select(*map(exact_column, names))
+    # No filter is pushed through a generator, not even one that yields a single row.
+    results = F.inline(F.array(F.struct(*map(exact_column, columns))))
+    return extended.select(*untouched, results).select(*map(exact_column, extended.columns))

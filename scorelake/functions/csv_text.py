@@ -47,5 +47,5 @@ def csv_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, _QUOTED_FIELD, "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

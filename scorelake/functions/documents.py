@@ -32,13 +32,17 @@ def decode_object(text: Column, fields: str = "") -> Column:
             F.try_variant_get(F.try_parse_json(framed), "$._values", values_type)
         ),
     )
-    return let(values, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)["_marker"], pair[0]))
+    return let(values, lambda two: F.when((F.size(two) == 2) & F.get(two, 1)["_marker"], two[0]))
 
 
 def leaf_text(leaf: Column) -> Column:
-    """A field declared as ``string``, or null if the document has an object or array there."""
-    nested = F.when(F.ascii(leaf).isin(ord("{"), ord("[")), F.try_parse_json(leaf))
-    return F.when(nested.isNull(), leaf)
+    """A field declared as ``string``, or null if the document has an object or array there.
+
+    Spark hands those over as their JSON text, so a string that spells one counts as absent too.
+    """
+    opens = F.ascii(leaf).isin(ord("{"), ord("["))
+    values = F.when(opens, F.json_array_length(F.concat(F.lit("["), leaf, F.lit(",0]"))))
+    return F.when(values == 2, None).otherwise(leaf)
 
 
 def leaf_flag(leaf: Column) -> Column:

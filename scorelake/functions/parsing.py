@@ -9,6 +9,8 @@ a pattern that says what is allowed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorelake.functions.binding import let
+
 # The spellings of "no value" that spreadsheets and data frame libraries put into CSV files.
 MISSING_TOKENS = (
     "",
@@ -56,22 +58,26 @@ def to_number(text: Column) -> Column:
 
 
 def to_integer(text: Column) -> Column:
-    """A whole number that fits 64 bits, in any spelling: `` 7 ``, ``21.0``, ``2.1e1``.
+    """A whole number that fits 64 bits, in any spelling: `` 7 ``, ``21.0``, ``2.1e1``."""
+    # Behind let, the rare case is interpreted. Generated for ten columns at once, it would make a
+    # method too long for the JVM to compile, and the common case twice as slow.
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+    return plain.when(text.rlike(_NUMBER), let(text, _whole_number))
+
 
-    Unusual spellings go through a decimal, as a double would blur long ids. That cast rounds,
-    so its result only counts if it has the same significant digits as the text.
+def _whole_number(number: Column) -> Column:
+    """The value of a number's text if it is whole.
+
+    It goes through a decimal, as a double would blur long ids. That cast drops any fraction, so
+    its result only counts if it has the same significant digits as the text.
     """
-    digits = F.btrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0"))
+    digits = F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
     nearest = F.when(
-        F.abs(text.try_cast("double")).between(1, 1e19),
-        text.try_cast("decimal(20,0)").try_cast("bigint"),
-    )
-    return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER), None)
-        .when(digits == "", 0)
-        .when(digits == F.btrim(nearest.cast("string"), F.lit("-0")), nearest)
+        F.abs(number.try_cast("double")).between(1, 1e19),
+        number.try_cast("decimal(20,0)").try_cast("bigint"),
     )
+    is_whole = digits == F.btrim(nearest.cast("string"), F.lit("-0"))
+    return F.when(digits == "", 0).when(is_whole, nearest)
 
 
 def to_time(text: Column) -> Column:

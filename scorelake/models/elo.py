@@ -9,9 +9,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
-from scorelake.operators.joins import hot_keys, lookup_join
-from scorelake.reports.rows import read_games, results
+from scorelake.operators.joins import Salting, hot_keys
+from scorelake.reports.rows import results
 from scorelake.schemas import WEEK_KEY
 from scorelake.sources.scratch import checkpoint, stage
 
@@ -29,17 +30,27 @@ _TEAM = ("season", "team_id")
 
 def rate_seasons(games: DataFrame) -> DataFrame:
     """Each team's games and final rating in each season. Every season starts afresh."""
-    meetings = stage(_meetings(games).hint("rebalance", *_PERIOD), "meetings", _PERIOD)
-    periods = sorted(meetings.select(*_PERIOD).distinct().collect())
-    hot = hot_keys(meetings, _TEAM)
-    ratings = meetings.select(*_TEAM).distinct().withColumn("rating", F.lit(START_RATING))
+    actual = ((F.signum(outcomes.margin()) + 1) / 2).alias("actual")
+    rows = results(games).dropna(subset=WEEK_KEY)
+    rows = rows.select(*WEEK_KEY, "game_id", "team_id", "opponent_id", actual)
+    rows = stage(rows.hint("rebalance", *_PERIOD), "outcomes", partition_by=_PERIOD)
+    teams = (
+        rows.selectExpr("season", "stack(2, team_id, 1, opponent_id, 0) AS (team_id, own)")
+        .groupBy(*_TEAM)
+        .agg(F.sum("own").alias("games"), F.count("*").alias("appearances"))
+    )
+    teams = stage(teams, "teams")
+    periods = sorted(rows.select(*_PERIOD).distinct().collect())
+    hot = hot_keys(teams, _TEAM, weight=F.col("appearances") / max(len(periods), 1))
+    salting = Salting.of(games.sparkSession, hot)
+
+    ratings = teams.select(*_TEAM, F.lit(START_RATING).alias("rating"))
     for some_periods in batched(periods, WEEKS_PER_CHECKPOINT):
         for seasontype, week in some_periods:
-            in_period = (F.col("seasontype") == seasontype) & (F.col("week") == week)
-            ratings = _after_week(ratings, meetings.where(in_period).drop(*_PERIOD), hot)
+            of_week = rows.where((F.col("seasontype") == seasontype) & (F.col("week") == week))
+            ratings = _after_week(ratings, of_week, salting)
         ratings = checkpoint(ratings)
-    played = meetings.groupBy(*_TEAM).agg(F.sum("games").alias("games"))
-    return played.where(F.col("games") > 0).join(ratings, list(_TEAM))
+    return teams.where(F.col("games") > 0).drop("appearances").join(ratings, list(_TEAM))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,40 +58,35 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_seasons(read_games(spark, data_dir))
 
 
-def _meetings(games: DataFrame) -> DataFrame:
-    """Games and outcome points (1 for a win, 0.5 for a tie) by week, team and opponent.
+def _after_week(ratings: DataFrame, rows: DataFrame, salting: Salting) -> DataFrame:
+    """The ratings after one week's rows. Teams that did not play keep theirs.
 
-    Every meeting is listed from both sides, if need be with no games, so that both teams bring
-    their rating to it.
+    Each team sends its rating to itself and to everyone who played it. Looking up both ratings by
+    joins would mention ``ratings`` twice and double the plan with every week. A hot team sends
+    and receives under many salts; without any, the whole step is a single shuffle.
     """
-    outcome = (F.signum(outcomes.margin()) + 1) / 2
-    own_side = ["team_id", "opponent_id", F.lit(1), outcome]
-    other_side = ["opponent_id", "team_id", F.lit(0), F.lit(0.0)]
-    sides = F.stack(F.lit(2), *own_side, *other_side).alias("team_id", "opponent_id", "n", "outcome")
-    return (
-        results(games)
-        .dropna(subset=WEEK_KEY)
-        .select(*WEEK_KEY, sides)
-        .groupBy(*WEEK_KEY, "team_id", "opponent_id")
-        .agg(F.sum("n").alias("games"), F.sum("outcome").alias("actual"))
+    requests = rows.select(
+        "season",
+        F.col("opponent_id").alias("team_id"),
+        salting.one(["season", "opponent_id"], ["game_id", "team_id"]).alias("salt"),
+        F.col("team_id").alias("asking_id"),
+        salting.one(_TEAM, ["game_id"]).alias("asking_salt"),
+        "actual",
     )
-
-
-def _after_week(ratings: DataFrame, meetings: DataFrame, hot: list[int]) -> DataFrame:
-    """The ratings after one week. Teams that did not play keep theirs.
-
-    The two sides of a meeting swap ratings in a window of two rows. A second join would mention
-    ``ratings`` twice and double the plan with every week.
+    address = [*_TEAM, "salt"] if salting.hot else list(_TEAM)
+    messages = """
+        stack(2, team_id, salt, rating, NULL, NULL, asking_id, asking_salt, NULL, rating, actual)
+        AS (team_id, salt, own, opposing, actual)
     """
-    team, opponent, rating = F.col("team_id"), F.col("opponent_id"), F.col("rating")
-    pair = Window.partitionBy("season", F.least(team, opponent), F.greatest(team, opponent))
-    pair = pair.orderBy(team)
-    opposing = F.coalesce(F.lag(rating).over(pair), F.lead(rating).over(pair), rating)
-    expected = F.col("games") / (1 + F.pow(10.0, (opposing - rating) / TENFOLD_LEAD))
-    move = K_FACTOR * F.try_divide(F.sum("surprise"), F.sum("games"))
+    own = F.max("own").over(Window.partitionBy(*address))
+    expected = 1 / (1 + F.pow(10.0, (F.col("opposing") - own) / TENFOLD_LEAD))
+    move = K_FACTOR * F.coalesce(F.avg("surprise"), F.lit(0.0))
     return (
-        lookup_join(meetings, ratings, _TEAM, spread_by=["opponent_id"], hot=hot, how="right")
+        ratings.withColumn("salt", salting.all(_TEAM))
+        .join(requests.select(*address, "asking_id", "asking_salt", "actual"), address, "left")
+        .selectExpr("season", messages)
+        .where(F.isnotnull("team_id"))
         .withColumn("surprise", F.col("actual") - expected)
         .groupBy(*_TEAM)
-        .agg((F.max(rating) + F.coalesce(move, F.lit(0.0))).alias("rating"))
+        .agg((F.max("own") + move).alias("rating"))
     )

@@ -1,26 +1,22 @@
-"""Predicting winners and points from team strengths, and spotting scores that cannot be right."""
+"""Predicting winners and points from the team strengths of earlier seasons."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
 from scorelake.models.matchups import MatchupModel
-from scorelake.reports.rows import read_games, results
+from scorelake.reports.rows import results
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.sources.lake import Lake
-from scorelake.sources.scratch import new_folder, stage
+from scorelake.sources.scratch import new_folder
 from scorelake.sources.writes import write_parquet
 
 # Just enough shrinkage to keep the weights finite on tiny or one-sided training sets.
 REGULARIZATION = 1e-3
 
-# An honest score lies this many standard deviations from its expectation about once in a million.
-SUSPECT_DEVIATIONS = 5.0
-# The standard deviation of a normal distribution, in units of its median absolute deviation.
-DEVIATIONS_PER_MEDIAN = 1.4826
-
 _MATCHUP = (*TEAM_GAME_KEY, "opponent_id")
 
 
@@ -85,7 +81,9 @@ def points_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lake = Lake.at(spark, out_dir)
     past, latest = split_off_latest_season(read_games(spark, data_dir))
     model = train_points(past, lake.path("models/points"))
-    scored = with_predicted_points(model, latest).select(*_MATCHUP, "team_score", "predicted_points")
+    scored = with_predicted_points(model, latest).select(
+        *_MATCHUP, "team_score", "predicted_points"
+    )
 
     def error(prediction: Column) -> Column:
         return F.avg(F.abs(prediction - F.col("team_score")))
@@ -98,49 +96,3 @@ def points_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     lake.report("points_forecast", **stored.measures)
     return stored.rows
-
-
-def find_suspect_scores(lake: Lake, games: DataFrame) -> DataFrame:
-    """The rows, repeated ones included, whose scores pass the output gate but are implausible.
-
-    The ``reason`` is 'placeholder' for 0-0, 'negative' for a score below zero, and 'outlier' if
-    either score is far from what the matchup predicts. ``deviations`` says how far. The model
-    learns from the rows that are not suspect on their face, and the spread of its errors comes
-    from their median, so that the bad scores cannot widen what counts as normal.
-    """
-    rows = games.dropna(subset=SCORES).select("row_no", *_MATCHUP, "is_home", *SCORES)
-    low, high = F.least(*SCORES), F.greatest(*SCORES)
-    evident = F.when(low < 0, "negative").when(high == 0, "placeholder")
-    played = rows.where(evident.isNull())
-    quartiles = played.agg(F.percentile_approx("team_score", [0.25, 0.75])).first()[0] or (0, 0)
-    far_out = quartiles[1] + 3 * (quartiles[1] - quartiles[0])
-    model = train_points(played.where(high <= far_out), lake.path("models/plausible_scores"))
-
-    def swap_sides(side_rows: DataFrame) -> DataFrame:
-        ids = {"team_id": F.col("opponent_id"), "opponent_id": F.col("team_id")}
-        return side_rows.withColumns({**ids, "is_home": 1 - F.col("is_home")})
-
-    expected = model.score(rows, "expected_team_score")
-    expected = swap_sides(model.score(swap_sides(expected), "expected_opponent_score"))
-    expected = stage(expected, "expected_scores")
-    misses = [F.abs(F.col(name) - F.col(f"expected_{name}")) for name in SCORES]
-    median_miss = expected.where(evident.isNull()).agg(F.percentile_approx(misses[0], 0.5)).scalar()
-    # Scores are whole numbers, so a spread below one point would mean nothing.
-    deviations = F.greatest(*misses) / F.greatest(DEVIATIONS_PER_MEDIAN * median_miss, F.lit(1.0))
-    reason = evident.when(F.col("deviations") > SUSPECT_DEVIATIONS, "outlier")
-    return (
-        expected.withColumn("deviations", deviations)
-        .withColumn("reason", reason)
-        .where(F.isnotnull("reason"))
-    )
-
-
-def suspect_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn what is plausible for each matchup; quarantine mistyped and placeholder results."""
-    lake = Lake.at(spark, out_dir)
-    suspects = find_suspect_scores(lake, read_games(spark, data_dir))
-    reasons = ("placeholder", "negative", "outlier")
-    counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons]
-    stored = lake.write_table("quarantine/suspect_scores", suspects, *counts)
-    lake.report("suspect_scores", **stored.measures)
-    return stored.rows

@@ -1,7 +1,7 @@
 """A linear model of a matchup: both teams' offense and defense, and who is at home."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,6 +15,7 @@ from scorelake.sources import files
 from scorelake.sources.scratch import stage
 
 FEATURES = ("team_offense", "team_defense", "opponent_offense", "opponent_defense", "at_home")
+_FROM_OTHER_SIDE = (*FEATURES[2:4], *FEATURES[:2], "1 - at_home")
 
 # A team counts as having played this many average games as well, which steadies short records.
 PRIOR_GAMES = 10
@@ -67,7 +68,7 @@ class MatchupModel:
             held_out = sums.select("team_id", "fold", *other_folds)
             examples = _with_features(rows.where(F.isnotnull("label")), held_out, ["fold"])
             assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-            fitted = estimator.fit(assembler.transform(stage(examples, "examples")))
+            fitted = estimator.fit(assembler.transform(examples))
             parameters["weights"] = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
             parameters["intercept"] = fitted.intercept
         files.write_text(spark, files.join(path, "parameters.json"), json.dumps(parameters))
@@ -80,21 +81,29 @@ class MatchupModel:
         strengths = spark.read.schema(_STRENGTHS_LAYOUT).parquet(files.join(path, "strengths"))
         return cls(strengths, **parameters)
 
-    def score(self, games: DataFrame, name: str) -> DataFrame:
-        """Add the linear prediction as the column ``name``. An unknown team counts as average."""
-        terms = [weight * F.col(feature) for feature, weight in self.weights.items()]
-        prediction = sum(terms, F.lit(self.intercept)).alias(name)
-        return _with_features(games, self.strengths).select(*games.columns, prediction)
+    def score(self, games: DataFrame, name: str, for_opponent: str | None = None) -> DataFrame:
+        """Add the linear prediction as the column ``name``. An unknown team counts as average.
+
+        ``for_opponent`` names a further column, with the prediction from the other side.
+        """
+        predictions = [self._prediction(FEATURES).alias(name)]
+        if for_opponent:
+            predictions.append(self._prediction(_FROM_OTHER_SIDE).alias(for_opponent))
+        return _with_features(games, self.strengths).select(*games.columns, *predictions)
+
+    def _prediction(self, values: Sequence[str]) -> Column:
+        terms = [self.weights.get(name, 0.0) * F.expr(v) for name, v in zip(FEATURES, values)]
+        return sum(terms, F.lit(self.intercept))
 
 
-def _strengths(total) -> list[Column]:
+def _strengths(total: Callable[[str], Column]) -> list[Column]:
     """Offense and defense, given a function that totals a column over the games to learn from."""
     games = total("games") + PRIOR_GAMES
     return [(total(name) / games).alias(name) for name in ("offense", "defense")]
 
 
 def _with_features(games: DataFrame, strengths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    hot = hot_keys(games, ["team_id", *by], ["opponent_id", *by])
+    hot = hot_keys(games, ["team_id", *by], ["opponent_id", *by], lookups=[strengths])
     for role in ("team", "opponent"):
         keys = [f"{role}_id", *by]
         of_role = strengths.toDF(*keys, f"{role}_offense", f"{role}_defense")

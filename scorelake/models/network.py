@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
 from scorelake.operators.components import connected_components
 from scorelake.operators.fixed_point import Solution, solve
 from scorelake.operators.joins import lookup_join
-from scorelake.reports.rows import read_games, results
+from scorelake.reports.rows import results
 from scorelake.reports.standings import season_meetings
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
@@ -108,4 +109,6 @@ def schedule_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report_convergence(lake: Lake, name: str, solution: Solution) -> None:
     if not solution.converged:
         log.warning("%s did not converge in %d passes", name, solution.passes)
-    lake.report(name, converged=solution.converged, passes=solution.passes, residual=solution.residual)
+    lake.report(
+        name, converged=solution.converged, passes=solution.passes, residual=solution.residual
+    )

@@ -7,7 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.reports.rows import read_games, results
+from scorelake.datasets import read_games
+from scorelake.reports.rows import results
 from scorelake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -35,9 +36,8 @@ def cluster_points(points: DataFrame, clusters: int, seed: int = 0) -> DataFrame
         assigned = _assign(points, centers)
         means = [F.avg(name).alias(name) for name in POINT]
         drift = F.greatest(*[F.abs(F.avg(p) - F.max(c)) for p, c in zip(POINT, CENTER)])
-        farthest = F.max(F.struct("distance", *POINT))
-        groups = assigned.groupBy("cluster").agg(*means, drift.alias("drift"), farthest.alias("far"))
-        groups = groups.collect()
+        farthest = F.max(F.struct("distance", *POINT)).alias("far")
+        groups = assigned.groupBy("cluster").agg(*means, drift.alias("drift"), farthest).collect()
         distance, *outlier = max(group["far"] for group in groups)
         can_grow = len(groups) < clusters and distance > 0
         if not can_grow and all(group["drift"] <= SETTLED for group in groups):
@@ -54,7 +54,9 @@ def team_style_clusters(spark: SparkSession, data_dir: str, styles: int = 4) ->
     points = (
         results(read_games(spark, data_dir))
         .groupBy("team_id")
-        .agg(F.avg("team_score").alias("points_for"), F.avg("opponent_score").alias("points_allowed"))
+        .agg(
+            F.avg("team_score").alias("points_for"), F.avg("opponent_score").alias("points_allowed")
+        )
     )
     return cluster_points(stage(points, "team_points"), styles)
 

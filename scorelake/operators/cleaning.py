@@ -27,20 +27,22 @@ def standardize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def coerce_types(rows: DataFrame, rules: CleaningRules, only_listed: bool = False) -> DataFrame:
-    """Read each column as the rules say. Missing and invalid values become null.
-
-    That includes missing text in the columns that the rules do not list, unless ``only_listed``.
-    """
+def coerce_types(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Read each column as the rules say. Missing and invalid values become null everywhere."""
     parsed = {
         name: _parsed(name, rules.type_of(name))
         for name, stored_type in rows.dtypes
         if _needs_parsing(stored_type, rules.type_of(name))
-        and not (only_listed and rules.type_of(name) == "string")
     }
     return with_computed(rows, parsed) if parsed else rows
 
 
+def coerce_mistyped(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Parse only the listed columns that are stored with another type, and touch no other."""
+    mistyped = [name for name, kind in rows.dtypes if rules.type_of(name) not in ("string", kind)]
+    return rows.withColumns({name: _parsed(name, rules.type_of(name)) for name in mistyped})
+
+
 def typed_beside_raw(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """The typed columns, and the untouched row as the struct ``raw``."""
     return coerce_types(rows.withColumn("raw", F.struct("*")), rules)

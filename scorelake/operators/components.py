@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = _distinct_links(edges, one_end, other_end)
     phases = []
     while not phases or not links.isEmpty():
-        hot = hot_keys(links, ["low"], ["high"])
+        hot = hot_keys(links, ["low"], ["high"], lookups=[links])
         leaders = _choose_leaders(links, hot, seed=len(phases))
         phases.append(leaders)
         links = _contract(links, leaders, hot)

@@ -53,7 +53,7 @@ def solve(
     """
     to_itself = nodes.select(*within, F.col("node").alias("source"), F.col("node").alias("target"))
     links = stage(edges.unionByName(to_itself, allowMissingColumns=True), "links")
-    hot = hot_keys(links, [*within, "source"])
+    hot = hot_keys(links, [*within, "source"], lookups=[links])
     node = [*within, "source", "scale"]
     state = nodes.withColumnRenamed("node", "source").select(
         *node, F.lit(0.0).alias("value"), F.col("base").alias(_CHANGES[0])

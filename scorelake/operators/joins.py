@@ -7,10 +7,14 @@ the lookup side comes straight out of an aggregation on the join key, as most of
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.functions.names import exact_column
+from scorelake.operators.sizing import fits_broadcast
 from scorelake.session import shuffle_partitions
 
 # A key with fewer rows is never worth splitting.
@@ -22,17 +26,51 @@ MAX_SALTS = 4096
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, *roles: Sequence[str], weight: str | None = None) -> list[int]:
+def hot_keys(
+    rows: DataFrame,
+    *roles: Sequence[str],
+    weight: str | Column | None = None,
+    lookups: Sequence[DataFrame] = (),
+) -> list[int]:
     """Hashes of the most frequent keys, null included, from one pre-aggregated count.
 
     Each role lists the columns of one key. One result can serve the joins on all of them, since
     salting a key that is not hot does no harm. If ``rows`` is already a count by key, ``weight``
-    names the column with the counts.
+    has the counts. Nothing is counted if Spark will broadcast all ``lookups`` anyway.
     """
+    if lookups and all(map(fits_broadcast, lookups)):
+        return []
     hashes = F.explode(F.array(*[F.xxhash64(*columns) for columns in roles]))
-    counts = rows.withColumn("_hash", hashes).groupBy("_hash").agg(F.sum(weight or F.lit(1)))
-    frequent = counts.toDF("hash", "rows").where(F.col("rows") >= MIN_HOT_ROWS)
-    return [row["hash"] for row in frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
+    size = F.count("*") if weight is None else F.sum(weight)
+    counts = rows.withColumn("_hash", hashes).groupBy("_hash").agg(size.alias("rows"))
+    frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
+    return [row["_hash"] for row in frequent.take(MAX_HOT_KEYS)]
+
+
+@dataclass(frozen=True)
+class Salting:
+    """A number that splits each hot key into many. For all other keys it is 0."""
+
+    hot: Sequence[int]
+    salts: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, hot: Sequence[int]) -> Self:
+        """Enough salts for a hot key to reach every task of a shuffle."""
+        return cls(hot, min(4 * shuffle_partitions(spark), MAX_SALTS))
+
+    def one(self, keys: Sequence[str], spread_by: Sequence[str]) -> Column:
+        """A row's salt. It is a hash, so a retried task sends the row to the same place again."""
+        salt = F.pmod(F.hash(*spread_by), F.lit(self.salts))
+        return F.when(self._is_hot(keys), salt).otherwise(0)
+
+    def all(self, keys: Sequence[str]) -> Column:
+        """A generator that copies a row once for each salt of its key."""
+        last = F.when(self._is_hot(keys), self.salts - 1).otherwise(0)
+        return F.explode(F.sequence(F.lit(0), last))
+
+    def _is_hot(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(*keys).isin(list(self.hot))
 
 
 def lookup_join(
@@ -44,24 +82,21 @@ def lookup_join(
     hot: Sequence[int] | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, except that a right join may repeat unmatched lookup rows.
+    """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
     The rows of a hot key are spread over many tasks by their ``spread_by`` columns, and its
-    lookup row is copied to each of them. The salt is a hash, so a retried task sends every row
-    to the same place again. Without ``hot``, the hot keys are counted first, which is a pass
-    over ``rows``. The keys must have the same types on both sides. Columns keep their order.
+    lookup row is copied to each of them. Without ``hot``, a lookup too large to broadcast costs a
+    pass over ``rows`` to count their keys. Keys must have the same types on both sides. Columns
+    keep their order.
     """
     if hot is None:
-        hot = hot_keys(rows, keys)
+        hot = hot_keys(rows, keys, lookups=[lookup])
     left, right, on = rows, lookup, list(keys)
     if hot:
-        is_hot = F.xxhash64(*keys).isin(*hot)
-        salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        one_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-        all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        left = rows.withColumn(_SALT, one_salt)
-        right = lookup.withColumn(_SALT, F.explode(all_salts))
+        salting = Salting.of(rows.sparkSession, hot)
+        left = rows.withColumn(_SALT, salting.one(keys, spread_by))
+        right = lookup.withColumn(_SALT, salting.all(keys))
         on.append(_SALT)
     joined = left.join(right, on, how)
     added = [name for name in joined.columns if name not in left.columns]
-    return joined.select(*rows.columns, *added)
+    return joined.select(*map(exact_column, [*rows.columns, *added]))

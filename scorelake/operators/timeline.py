@@ -144,6 +144,11 @@ class Timeline:
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """``row_number`` as a bigint, for keys of any size. It reads ``rows`` three times."""
+    """``row_number`` as a bigint, within keys of any size or, without any, over the whole table.
+
+    It reads ``rows`` three times, so they should be stored.
+    """
+    if not keys:
+        return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order, name).drop("_all")
     one = F.lit(1).cast("bigint")
     return Timeline.of(rows, keys, order).running(rows, **{name: (F.sum, one)})

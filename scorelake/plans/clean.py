@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from scorelake import datasets, schemas
 from scorelake.concurrency import together
+from scorelake.datasets import RAW_ORDER, read_raw
 from scorelake.operators import checks, cleaning
 from scorelake.operators.rules import CleaningRules
 from scorelake.sources import csv, files
-from scorelake.sources.inputs import read_table, table_path
+from scorelake.sources.inputs import table_path
 from scorelake.sources.lake import Lake
 from scorelake.sources.writes import Stored
 
 log = logging.getLogger(__name__)
 
-# A raw table numbers its rows in the order in which they came.
-RAW_ORDER = ("line_no",)
-
 AUDIT_RECORD = {
     "dataset": "string",
     "run_timestamp": "string",
@@ -39,16 +37,6 @@ AUDIT_RECORD = {
 }
 
 
-def read_raw(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    """The raw table of a dataset."""
-    return read_table(spark, data_dir, f"{rules.dataset}_raw")
-
-
-def clean_rows(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    """The clean rows of a dataset's raw table, without writing anything."""
-    return cleaning.clean(read_raw(spark, data_dir, rules), rules, RAW_ORDER).drop(*RAW_ORDER)
-
-
 def write_clean_layer(
     lake: Lake,
     raw: DataFrame,
@@ -157,6 +145,19 @@ def clean_venues(
     return clean_table(Lake.at(spark, out_dir), data_dir, datasets.VENUES, strict).rows
 
 
+def clean_with_rule_file(
+    spark: SparkSession,
+    data_dir: str,
+    csv_name: str,
+    rule_file: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Clean a CSV file or folder in ``data_dir`` under the rules that a JSON file declares."""
+    path, rules = files.join(data_dir, csv_name), CleaningRules.from_file(spark, rule_file)
+    return clean_csv(Lake.at(spark, out_dir), path, rules, strict=strict).rows
+
+
 def cleaning_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all three datasets and return the audit of what each run read, dropped and kept."""
     lake, started = Lake.at(spark, out_dir), datetime.now(UTC)

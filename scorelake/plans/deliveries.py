@@ -36,17 +36,20 @@ def with_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the column lists of each file's dataset, free of nulls; empty if there are no rules."""
     joined = lookup_join(files, rules, ["dataset"], spread_by=["file_id"])
     lists = [name for name in rules.columns if name != "dataset"]
-    return joined.withColumns({name: F.coalesce(F.array_compact(name), F.array()) for name in lists})
+    return joined.withColumns(
+        {name: F.coalesce(F.array_compact(name), F.array()) for name in lists}
+    )
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every file, with its standard name and whether that name clashes."""
     files = with_header(read_table(spark, data_dir, "csv_files"))
     name = F.col("names")[F.col("column_pos")]
-    return files.select("file_id", "names", F.posexplode("header").alias("column_pos", "raw")).select(
+    each_field = F.posexplode("header").alias("column_pos", "raw_name")
+    return files.select("file_id", "names", each_field).select(
         "file_id",
         "column_pos",
-        F.col("raw").alias("raw_name"),
+        "raw_name",
         name.alias("standard_name"),
         (F.size("names") - F.size(F.array_remove("names", name)) > 1).alias("clashes"),
     )
@@ -105,10 +108,11 @@ def judge_files(files: DataFrame, rules: DataFrame) -> DataFrame:
         return F.exists("checked", lambda place: is_missing(F.get(fields, place)))
 
     data_records = F.slice("records", 2, F.size("records"))
+    any_gap = F.exists(data_records, lambda record: let(csv_fields(record), has_gap))
     outcome = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.size(_missing_columns()) > 0, "missing_columns")
-        .when(F.exists(data_records, lambda record: let(csv_fields(record), has_gap)), "null_values")
+        .when(any_gap, "null_values")
         .otherwise("ok")
     )
     return with_computed(parsed.drop("content"), {"outcome": outcome})

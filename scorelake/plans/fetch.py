@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorelake import schemas
 from scorelake.feeds import requests, responses, venues
 from scorelake.feeds.requests import Calendar, Service
-from scorelake.operators.batches import split_by_arrival
+from scorelake.operators.batches import split_by_arrival, union_by_name
 from scorelake.operators.dedupe import keep_first
 from scorelake.operators.timeline import number_rows
 from scorelake.sources import files, http
@@ -38,6 +38,27 @@ def stale_requests(
     return requests.not_fresh(planned, log, request, now or log.agg(F.max("fetched_at")).scalar())
 
 
+def venue_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The venue details and time zones that current lists need but that were never answered.
+
+    These are the calls that would complete the venue layer. ``waiting_items`` says how many list
+    items each of them would help.
+    """
+    items = stage(venues.resolved_items(read_table(spark, data_dir, "venue_responses")), "items")
+    zones = venues.current_zones(read_table(spark, data_dir, "timezone_responses"))
+    waiting = F.count("*").alias("waiting_items")
+    details = venues.dead_links(items).groupBy(F.lit("detail").alias("kind"), "url").agg(waiting)
+    places = (
+        items.select("detail.*")
+        .dropna(subset=venues.COORDINATES)
+        .groupBy(F.lit("timezone").alias("kind"), *venues.COORDINATES)
+        .agg(waiting)
+        .join(zones.withColumn("answered", F.lit(True)), list(venues.COORDINATES), "left")
+    )
+    calls = union_by_name([details, places.where(F.isnull("answered"))])
+    return calls.select("kind", "url", *venues.COORDINATES, "waiting_items")
+
+
 def fetch_and_store(lake: Lake, planned: DataFrame, transport: http.Transport) -> DataFrame:
     """Fetch every planned url once and store the answers, each marked as ``failed`` or not."""
     answers = http.fetch(planned, transport).withColumn("failed", ~responses.call_succeeded())
@@ -83,6 +104,19 @@ def crawl(
     return calls
 
 
+def crawl_leagues(
+    spark: SparkSession,
+    data_dir: str,
+    league_ids: Sequence[int],
+    calendar: Calendar = Calendar(),
+    service: Service = Service(),
+) -> DataFrame:
+    """Fetch over HTTP whatever the logs lack for these leagues, and count the calls by purpose."""
+    leagues = spark.createDataFrame([(league_id,) for league_id in league_ids], "league_id bigint")
+    calls = crawl(leagues, data_dir, calendar=calendar, service=service)
+    return spark.createDataFrame(list(calls.items()), "purpose string, calls bigint")
+
+
 def _extend_log(
     data_dir: str,
     name: str,
@@ -98,11 +132,11 @@ def _extend_log(
         log = read_table(spark, data_dir, name)
         last_id = log.agg(F.max("response_id")).first()[0] or 0
         planned = requests.not_fresh(planned, log, request, now)
-    due = stage(planned.withColumn("last_id", F.lit(last_id)), "due")
-    numbered = number_rows(due, ["last_id"], request, "number")
-    numbered = numbered.withColumn("response_id", F.col("last_id") + F.col("number"))
+    numbered = number_rows(stage(planned, "due"), [], request, "response_id")
+    numbered = numbered.withColumn("response_id", F.col("response_id") + last_id)
     answers = http.fetch(numbered, transport).select(*schemas.RESPONSE_LOGS[name])
-    return write_measured(answers, lambda rows: rows.write.mode("append").parquet(path))["row_count"]
+    written = write_measured(answers, lambda rows: rows.write.mode("append").parquet(path))
+    return written["row_count"]
 
 
 def response_cache(lake: Lake) -> MergedTable:

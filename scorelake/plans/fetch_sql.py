@@ -1,6 +1,7 @@
 """What the jobs in ``fetch`` return, in DuckDB SQL."""
 
-from scorelake.feeds.feeds_sql import accepted, current
+from scorelake.feeds.feeds_sql import CURRENT_ZONES, VENUE_ITEMS, accepted, current
+from scorelake.functions import parsing_sql as parse
 
 _CALENDAR = """
     (SELECT season, 2::BIGINT AS seasontype, week
@@ -24,6 +25,20 @@ HAVING last_accepted_at IS NULL
     OR last_accepted_at <= (SELECT max(fetched_at) FROM scoreboard_responses) - INTERVAL 1 HOUR
 """
 
+VENUE_FOLLOWUPS = f"""
+SELECT 'detail' AS kind, url, NULL::DOUBLE AS venue_lat, NULL::DOUBLE AS venue_lon,
+       count(*) AS waiting_items
+FROM {VENUE_ITEMS} WHERE outcome = 'dead' GROUP BY url
+UNION ALL
+SELECT 'timezone', NULL, venue_lat, venue_lon, count(*)
+FROM (SELECT {parse.number("(detail ->> '$.geo.latitude')")} AS venue_lat,
+             {parse.number("(detail ->> '$.geo.longitude')")} AS venue_lon
+      FROM {VENUE_ITEMS})
+ANTI JOIN {CURRENT_ZONES} USING (venue_lat, venue_lon)
+WHERE venue_lat IS NOT NULL AND venue_lon IS NOT NULL
+GROUP BY venue_lat, venue_lon
+"""
+
 RESPONSE_CACHE_UPSERT = f"""
 SELECT url, response_id, league_id, fetched_at, fetched_at + INTERVAL 1 HOUR AS expires_at, body
 FROM {current("scoreboard_responses")}

@@ -123,7 +123,9 @@ def failed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     marked = lookup_join(failures, successes, ["url"], spread_by=["response_id"]).withColumn(
         "recovered", F.coalesce(F.col("last_good") > F.col("fetched_at"), F.lit(False))
     )
-    stored = Lake.at(spark, out_dir).write_table("quarantine/failed_weeks", marked.drop("last_good"))
+    stored = Lake.at(spark, out_dir).write_table(
+        "quarantine/failed_weeks", marked.drop("last_good")
+    )
     return stored.rows.select(
         "response_id", "league_id", *schemas.WEEK_KEY, "status", "reason", "recovered"
     )
@@ -157,7 +159,9 @@ def fill_time_zones(raw_venues: DataFrame, zone_log: DataFrame) -> DataFrame:
         .otherwise("not_found")
     )
     return lookup_join(places, zones, venues.COORDINATES, spread_by=["line_no"]).select(
-        "line_no", "venue_id", F.coalesce(given, looked_up).alias("timezone"), source.alias("source")
+        "line_no", "venue_id", F.coalesce(given, looked_up).alias("timezone"), source.alias(
+            "source"
+        )
     )
 
 

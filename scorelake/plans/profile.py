@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import datasets
+from scorelake.datasets import RAW_ORDER, read_raw
 from scorelake.functions.binding import with_computed
 from scorelake.functions.parsing import is_missing, to_integer
 from scorelake.operators import checks, cleaning
 from scorelake.operators.batches import union_by_name
 from scorelake.operators.joins import hot_keys, lookup_join
 from scorelake.operators.rules import CleaningRules
-from scorelake.plans.clean import RAW_ORDER, read_raw
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
 
@@ -120,7 +120,7 @@ def dropped_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         F.min(F.struct("line_no", "values")).alias("kept"), F.count("*").alias("copies")
     )
     repeated = stage(firsts.where(F.col("copies") > 1), "repeated_keys")
-    hot = hot_keys(repeated, keys, weight="copies")
+    hot = hot_keys(repeated, keys, weight="copies", lookups=[repeated])
     reason = (
         F.when(F.isnull("unusable"), "duplicate")
         .when(is_missing(F.col("unusable.text")), "missing")

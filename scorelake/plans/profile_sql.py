@@ -32,7 +32,8 @@ _CELLS = " UNION ALL ".join(
                CASE WHEN {parse.missing(name)} THEN 'missing'
                     WHEN {parse.PARSERS[kind](name)} IS NULL THEN 'invalid'
                     ELSE 'valid' END AS state
-        FROM {dataset}_raw"""
+        FROM {dataset}_raw
+        UNION ALL SELECT '{dataset}', '{name}', NULL, 'listed even if the table is empty'"""
     for dataset, layout in LAYOUTS.items()
     for name, kind in layout.items()
     if kind in ("bigint", "double", "timestamp")

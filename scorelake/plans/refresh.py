@@ -15,7 +15,7 @@ from scorelake.operators.rules import CleaningRules
 from scorelake.plans import ingest
 from scorelake.plans.clean import write_clean_layer
 from scorelake.plans.gate import gate_checks
-from scorelake.plans.unify import unify
+from scorelake.plans.unify import store_team_games, unify
 from scorelake.sources import files
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake, LayerFormat
@@ -90,7 +90,9 @@ class Refresh:
     def run_record(self) -> DataFrame:
         """The finished stages of the latest run: stage_no, stage, row_count and run_no."""
         layout = "stage_no int, stage string, row_count bigint, run_no int"
-        return self.lake.spark.read.schema(layout).json(self.lake.path(f"runs/{self._last_run_no()}"))
+        return self.lake.spark.read.schema(layout).json(
+            self.lake.path(f"runs/{self._last_run_no()}")
+        )
 
     def ingest_teams(self) -> Stored:
         """Flatten the current team lists."""
@@ -99,7 +101,9 @@ class Refresh:
     def ingest_venues(self) -> Stored:
         """Resolve and flatten the current venue lists."""
         zone_log = self._log("timezone_responses") if self.time_zones else None
-        return ingest.write_raw_venues(self.lake, self._log("venue_responses"), zone_log, self.strict)
+        return ingest.write_raw_venues(
+            self.lake, self._log("venue_responses"), zone_log, self.strict
+        )
 
     def ingest_scoreboard(self) -> Stored:
         """Flatten the current scoreboards."""
@@ -119,7 +123,7 @@ class Refresh:
         return self._clean(datasets.SCOREBOARD, scoreboard.FEED_ORDER)
 
     def join(self) -> Stored:
-        """Write the wide table as a draft of the published one, so that publishing copies nothing."""
+        """Write the wide table as a draft of the published one, so publishing copies nothing."""
         wide = unify(
             self._layer("clean/scoreboard", "clean_scoreboard").select(*schemas.SCOREBOARD),
             self._layer("clean/teams", "clean_teams").select(*schemas.TEAMS),
@@ -206,3 +210,9 @@ def full_refresh(
     stages that the previous run in ``out_dir`` finished are not redone.
     """
     return Refresh(Lake.at(spark, out_dir, layer_format), data_dir, strict, time_zones).run(resume)
+
+
+def load_published(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Make the table published in ``out_dir`` the reports' input, with rows in order of kickoff."""
+    wide = published_table(Lake.at(spark, out_dir)).read()
+    return store_team_games(wide, ["date", *schemas.TEAM_GAME_KEY], data_dir)

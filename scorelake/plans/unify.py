@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import datasets
-from scorelake.concurrency import together
+from scorelake.datasets import clean_rows, read_raw, stored_lookups
 from scorelake.functions.parsing import to_text
 from scorelake.operators import cleaning
 from scorelake.operators.joins import hot_keys, lookup_join
-from scorelake.plans.clean import clean_rows, read_raw
-from scorelake.sources.inputs import read_table
+from scorelake.operators.timeline import number_rows
+from scorelake.sources import csv
+from scorelake.sources.inputs import read_table, table_path
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
+from scorelake.sources.writes import write_parquet
 
 JOIN_KEYS = ("team_id", "opponent_id", "venue_id")
 
 
-def hot_ids(games: DataFrame) -> list[int]:
+def hot_ids(games: DataFrame, teams: DataFrame, venues: DataFrame) -> list[int]:
     """The team and venue ids that the joins have to salt, such as the stand-in guest team."""
-    return hot_keys(games, *[[key] for key in cleaning.present(games, JOIN_KEYS)])
+    roles = [[key] for key in cleaning.present(games, JOIN_KEYS)]
+    return hot_keys(games, *roles, lookups=[teams, venues])
 
 
 def with_team(
@@ -53,28 +56,19 @@ def unify(
     games: DataFrame, teams: DataFrame, venues: DataFrame, hot: Sequence[int] | None = None
 ) -> DataFrame:
     """Join three clean tables. Every game row stays, with nulls where an id has no match."""
-    hot = hot_ids(games) if hot is None else hot
+    hot = hot_ids(games, teams, venues) if hot is None else hot
     with_own = with_team(games, teams, "team_id", "team_", hot)
     with_both = with_team(with_own, teams, "opponent_id", "opp_", hot)
     return with_venue(with_both, venues, hot)
 
 
-def stored_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The clean teams and venues, stored so that Spark knows their size when it plans the joins."""
-    teams = clean_rows(spark, data_dir, datasets.TEAMS)
-    venues = clean_rows(spark, data_dir, datasets.VENUES)
-    return together(spark, lambda: stage(teams, "teams"), lambda: stage(venues, "venues"))
-
-
 def build_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and join the three raw tables, overwrite the unified layer and return it."""
+    teams, venues = stored_lookups(spark, data_dir)
     # Duplicates hardly change which ids are hot, so the count need not wait for their removal.
-    raw_ids = read_raw(spark, data_dir, datasets.SCOREBOARD)
-    raw_ids = raw_ids.select(*cleaning.present(raw_ids, JOIN_KEYS))
-    typed_ids = cleaning.coerce_types(raw_ids, datasets.SCOREBOARD)
-    hot, (teams, venues) = together(
-        spark, lambda: hot_ids(typed_ids), lambda: stored_lookups(spark, data_dir)
-    )
+    raw = read_raw(spark, data_dir, datasets.SCOREBOARD)
+    ids = cleaning.coerce_types(raw.select(*cleaning.present(raw, JOIN_KEYS)), datasets.SCOREBOARD)
+    hot = hot_ids(ids, teams, venues)
     wide = unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, hot)
     lake = Lake.at(spark, out_dir)
     stored = lake.write_layer("unified", wide)
@@ -82,6 +76,19 @@ def build_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.rows
 
 
+def store_team_games(wide: DataFrame, order: Sequence[str], data_dir: str) -> DataFrame:
+    """Overwrite the ``team_games`` table that the reports read, numbering the rows by ``order``."""
+    numbered = number_rows(wide, [], order, "row_no").select("row_no", *wide.columns)
+    return write_parquet(numbered.drop(csv.INPUT_ORDER), table_path(data_dir, "team_games")).rows
+
+
+def import_unified(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
+    """Load a wide table from headed CSV as the reports' input, with its rows in file order."""
+    text = cleaning.standardize_names(csv.read_raw_csv(spark, csv_path))
+    typed = stage(cleaning.coerce_types(text, datasets.TEAM_GAMES), "imported")
+    return store_team_games(typed, [csv.INPUT_ORDER], data_dir)
+
+
 def csv_export_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the wide table as headed CSV and return what a reader of those files gets.
 

@@ -10,7 +10,7 @@ _TEAM_DETAILS = [name for name in schemas.TEAMS if name != "team_id"]
 def wide_table(games: str, teams: str, venues: str) -> str:
     """Three clean tables, joined."""
     columns = [
-        *[f"game.{name}" + " AS venue_name_x" * (name == "venue_name") for name in schemas.SCOREBOARD],
+        *[f"game.{name} AS {alias}" for name, alias in zip(schemas.SCOREBOARD, schemas.WIDE)],
         *[f"team.{name} AS team_{name}" for name in _TEAM_DETAILS],
         *[f"opponent.{name} AS opp_{name}" for name in _TEAM_DETAILS],
         "venue.venue_name AS venue_name_y",

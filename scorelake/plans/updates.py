@@ -46,7 +46,9 @@ def reload_week(lake: Lake, log: DataFrame, season: int, seasontype: int, week:
     rows = weekly_rows(responses.current(log.where(in_week), scoreboard.FIELDS))
     folder = f"{WEEKLY_TABLE}/season={season:d}/seasontype={seasontype:d}/week={week:d}"
     stored = lake.write_table(folder, rows.drop(*WEEK_KEY))
-    lake.report("reload_week", season=season, seasontype=seasontype, week=week, rows=stored.row_count)
+    lake.report(
+        "reload_week", season=season, seasontype=seasontype, week=week, rows=stored.row_count
+    )
 
 
 def refresh_one_week(

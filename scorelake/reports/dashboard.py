@@ -1,18 +1,21 @@
 """Everything that the dashboard shows, computed for all of its saved filter settings at once."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.concurrency import together
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
 from scorelake.operators import checks
 from scorelake.operators.dedupe import top_per_key
 from scorelake.operators.histogram import histogram
 from scorelake.operators.timeline import number_rows
 from scorelake.reports import selection
-from scorelake.reports.rows import read_games, with_outcomes
+from scorelake.reports.rows import with_outcomes
 from scorelake.reports.scoring import HISTOGRAM_BINS, side_label
 from scorelake.reports.selection import Selection
 from scorelake.schemas import TEAM_GAME_KEY
@@ -34,6 +37,9 @@ EXPECTED_COLUMNS = {
     "is_home": "bigint",
 }
 
+# The ways in which selected rows are grouped. The last only feeds the histograms.
+PANELS = ("total", "side", "week", "team", "score")
+
 PICK_LISTS = {"seasontype": "bigint", "week": "bigint", "team_team_name": "string"}
 
 
@@ -43,11 +49,27 @@ def filter_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected.select("selection_id", "row_no", *TEAM_GAME_KEY)
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_rows(games: DataFrame, resolved: list[Selection], count: int) -> DataFrame:
+    """The ``count`` lowest-numbered rows of each selection.
+
+    Sorting whole rows would be several times slower. So row numbers alone decide where each
+    preview ends, and that end becomes part of the filter on the wide rows.
+    """
+    numbers = selection.tag_rows(games, resolved).select("selection_id", "row_no")
+    lowest = top_per_key(numbers, ["selection_id"], ["row_no"], count, "place")
+    ends = dict(lowest.groupBy("selection_id").agg(F.max("row_no")).collect())
+    bounded = [
+        replace(setting, up_to_row_no=ends.get(setting.selection_id)) for setting in resolved
+    ]
+    return selection.tag_rows(games, bounded)
+
+
+def preview_rows(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first 200 rows that each saved setting selects, in input order, with their outcomes."""
-    selected = selection.select_all(*_games_and_saved(spark, data_dir))
-    first = top_per_key(selected, ["selection_id"], ["row_no"], PREVIEW_ROWS, "place")
-    return with_outcomes(first.drop("place")).orderBy("selection_id", "row_no")
+    games, saved = _games_and_saved(spark, data_dir)
+    first = selection.for_saved(games, saved, lambda resolved: first_rows(games, resolved, count))
+    # Sorting samples its input first. After a shuffle, that no longer means a second scan.
+    return with_outcomes(first).repartition("selection_id").orderBy("selection_id", "row_no")
 
 
 def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +148,9 @@ def team_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ids = F.lit([setting.selection_id for setting in settings]).cast("array<bigint>")
         names = F.map_from_arrays(ids, F.lit([setting.teams for setting in settings]))
         pair = names[F.col("selection_id")]
-        return selection.tag_rows(games, settings).withColumns({"team_a": pair[0], "team_b": pair[1]})
+        return selection.tag_rows(games, settings).withColumns(
+            {"team_a": pair[0], "team_b": pair[1]}
+        )
 
     meeting = F.array("team_team_name", "opp_team_name") == F.array("team_a", "team_b")
     return (
@@ -137,32 +161,52 @@ def team_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_dashboard(lake: Lake, games: DataFrame, saved: DataFrame) -> DataFrame:
-    """Store every saved setting's figures, score histogram and team rankings in ``dashboard/``.
-
-    One aggregation over the wide table feeds all three. Returns the figures, a row for each
-    setting, panel ('total', 'side', 'week' or 'team') and label.
-    """
+def panel_totals(games: DataFrame, saved: DataFrame, panels: Sequence[str] = PANELS) -> DataFrame:
+    """The summary for each saved setting, panel and label, from one pass over the wide table."""
     if absent := checks.absent_columns(games, EXPECTED_COLUMNS):
         log.warning("Some panels stay empty, as the wide table lacks: %s", ", ".join(absent))
-    selected = _with_columns(selection.select_all(games, saved), EXPECTED_COLUMNS)
-    panels = stage(_panels(selected), "panels")
-    panel, keys = F.col("panel"), ["selection_id", "panel", "label"]
+    labels = {
+        "total": F.lit("all"),
+        "side": side_label(),
+        "week": F.col("week"),
+        "team": F.col("team_team_name"),
+        "score": F.col("team_score"),
+    }
+    panel = F.coalesce(*[F.when(F.isnotnull(name), name) for name in panels])
+    label = F.coalesce(*[F.col(name).cast("string") for name in panels])
+    return (
+        _with_columns(selection.select_all(games, saved), EXPECTED_COLUMNS)
+        .withColumns(labels)
+        .groupingSets([["selection_id", name] for name in panels], "selection_id", *panels)
+        .agg(*outcomes.summary(), F.count("team_score").alias("scored_games"))
+        .withColumns({"panel": panel, "label": label})
+        .where(F.isnotnull("label"))
+        .drop(*panels)
+    )
+
 
+def figures_from(totals: DataFrame, saved: DataFrame) -> DataFrame:
+    """The panels 'total', 'side', 'week' and 'team'. The first two are shown even without rows."""
+    keys = ["selection_id", "panel", "label"]
+    means = ["avg_points_for", "avg_points_against", "avg_point_diff", "win_rate"]
     always_shown = saved.selectExpr(
         "selection_id", "stack(3, 'total', 'all', 'side', 'Home', 'side', 'Away') AS (panel, label)"
     )
-    figures = (
-        panels.where(panel != "score")
-        .join(always_shown, keys, "full")
-        .fillna({"games": 0})
-        .select(*keys, "games", "avg_points_for", "avg_points_against", "avg_point_diff", "win_rate")
-    )
-    scores = saved.join(panels.where(panel == "score"), "selection_id", "left").select(
+    shown = totals.where(F.col("panel") != "score").join(always_shown, keys, "full")
+    return shown.fillna({"games": 0}).select(*keys, "games", *means)
+
+
+def histograms_from(totals: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each setting's histogram of points scored, with bins that span its own scores."""
+    scores = saved.join(totals.where(F.col("panel") == "score"), "selection_id", "left").select(
         "selection_id", F.col("label").try_cast("bigint"), F.col("games").alias("row_count")
     )
-    histograms = histogram(scores, "label", HISTOGRAM_BINS, by=["selection_id"])
-    rankings = panels.where(panel == "team").selectExpr(
+    return histogram(scores, "label", HISTOGRAM_BINS, by=["selection_id"])
+
+
+def rankings_from(totals: DataFrame) -> DataFrame:
+    """Each setting's team rankings, with the columns of ``teams.rank_teams``."""
+    return totals.where(F.col("panel") == "team").selectExpr(
         "selection_id",
         "label AS team_team_name",
         "scored_games AS games",
@@ -172,18 +216,24 @@ def refresh_dashboard(lake: Lake, games: DataFrame, saved: DataFrame) -> DataFra
         "avg_points_for - avg_points_against AS point_diff",
     )
 
-    without_rows = F.when((panel == "total") & (F.col("games") == 0), F.col("selection_id"))
-    unmatched = F.sort_array(F.collect_list(without_rows)).alias("unmatched")
-    stored, _, _ = together(
+
+def refresh_dashboard(lake: Lake, games: DataFrame, saved: DataFrame) -> DataFrame:
+    """Store every saved setting's figures, histogram and rankings, and return the figures."""
+    totals = stage(panel_totals(games, saved), "panel_totals")
+    without_rows = (F.col("panel") == "total") & (F.col("games") == 0)
+    unmatched = F.collect_list(F.when(without_rows, F.col("selection_id"))).alias("unmatched")
+    figures, _, _ = together(
         lake.spark,
-        lambda: lake.write_table("dashboard/figures", figures, unmatched),
-        lambda: lake.write_table("dashboard/histograms", histograms),
-        lambda: lake.write_table("dashboard/rankings", rankings),
+        lambda: lake.write_table("dashboard/figures", figures_from(totals, saved), unmatched),
+        lambda: lake.write_table("dashboard/histograms", histograms_from(totals, saved)),
+        lambda: lake.write_table("dashboard/rankings", rankings_from(totals)),
     )
     lake.report(
-        "dashboard", absent_columns=absent, selections_without_rows=stored.measures["unmatched"]
+        "dashboard",
+        absent_columns=checks.absent_columns(games, EXPECTED_COLUMNS),
+        selections_without_rows=sorted(figures.measures["unmatched"]),
     )
-    return stored.rows
+    return figures.rows
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -191,25 +241,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return refresh_dashboard(Lake.at(spark, out_dir), *_games_and_saved(spark, data_dir))
 
 
-def _panels(selected: DataFrame) -> DataFrame:
-    """The summary for each selection, panel and label. The panel 'score' feeds the histograms."""
-    labels = {
-        "total": F.lit("all"),
-        "side": side_label(),
-        "week": F.col("week"),
-        "team": F.col("team_team_name"),
-        "score": F.col("team_score"),
-    }
-    panel = F.coalesce(*[F.when(F.isnotnull(name), name) for name in labels])
-    label = F.coalesce(*[F.col(name).cast("string") for name in labels])
-    return (
-        selected.withColumns(labels)
-        .groupingSets([["selection_id", name] for name in labels], "selection_id", *labels)
-        .agg(*outcomes.summary(), F.count("team_score").alias("scored_games"))
-        .withColumns({"panel": panel, "label": label})
-        .where(F.isnotnull("label"))
-        .drop(*labels)
-    )
+def dashboard_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of points scored under each saved setting, in 15 bins of equal width."""
+    games, saved = _games_and_saved(spark, data_dir)
+    return histograms_from(stage(panel_totals(games, saved, ["score"]), "score_totals"), saved)
+
+
+def dashboard_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams under each saved setting, ranked by mean points scored minus allowed."""
+    rankings = rankings_from(panel_totals(*_games_and_saved(spark, data_dir), ["team"]))
+    return rankings.orderBy("selection_id", F.desc_nulls_last("point_diff"), "team_team_name")
 
 
 def _games_and_saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -90,3 +90,27 @@ FROM (SELECT selection_id, row_no, team_score, opponent_score, point_diff, is_wi
 WHERE label IS NOT NULL
 GROUP BY selection_id, panel, label
 """
+
+DASHBOARD_HISTOGRAMS = f"""{_STEPS},
+spans AS (
+    SELECT selection_id, CASE WHEN min(team_score) = max(team_score) THEN 0.5 ELSE 0 END AS padding,
+           coalesce(min(team_score), 0) - padding AS low,
+           coalesce(max(team_score), 1) + padding - low AS width
+    FROM dashboard_selections LEFT JOIN selected USING (selection_id)
+    GROUP BY selection_id)
+SELECT selection_id, bin::INT AS bin,
+       low + width * bin / 15 AS bin_low, low + width * (bin + 1) / 15 AS bin_high,
+       (SELECT count(*) FROM selected
+        WHERE selected.selection_id = spans.selection_id AND (team_score - low) * 15 >= width * bin
+          AND ((team_score - low) * 15 < width * (bin + 1) OR bin = 14)) AS row_count
+FROM spans, range(15) AS bins(bin)
+"""
+
+DASHBOARD_RANKINGS = f"""{_STEPS}
+SELECT selection_id, team_team_name, count(team_score) AS games, avg(team_score) AS avg_points,
+       avg(opponent_score) AS avg_allowed, avg(is_win) AS win_rate,
+       avg_points - avg_allowed AS point_diff
+FROM selected
+WHERE team_team_name IS NOT NULL
+GROUP BY selection_id, team_team_name
+"""

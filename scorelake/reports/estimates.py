@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelake.reports.rows import read_games
+from scorelake.datasets import read_games
 from scorelake.schemas import SCORES
 from scorelake.sources.lake import Lake
 
@@ -70,7 +70,7 @@ def counts_by_season_range(sketches: DataFrame) -> DataFrame:
 def approx_distinct_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Distinct games, teams and matchups for each range of the season slider, from stored sketches."""
+    """Distinct games, teams and matchups for each range of seasons, from stored sketches."""
     sketches = season_sketches(read_games(spark, data_dir))
     stored = Lake.at(spark, out_dir).write_table("dashboard/season_sketches", sketches)
     return counts_by_season_range(stored.rows)

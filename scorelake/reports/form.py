@@ -7,10 +7,11 @@ from the table as it is, which spares a second removal of duplicates.
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
 from scorelake.functions.places import great_circle_km
 from scorelake.operators.timeline import Timeline
-from scorelake.reports.rows import read_games, results
+from scorelake.reports.rows import results
 from scorelake.schemas import SCORES
 
 PLAYING_ORDER = ("date", "game_id")
@@ -45,7 +46,9 @@ def streaks(games: DataFrame) -> DataFrame:
         Timeline.of(games, ["team_id"], PLAYING_ORDER)
         .running(rows, setbacks=(F.sum, 1 - F.col("won")))
         .groupBy("team_id", "setbacks")
-        .agg(F.sum("won").alias("wins"), F.min(win_date).alias("start"), F.max(win_date).alias("end"))
+        .agg(
+            F.sum("won").alias("wins"), F.min(win_date).alias("start"), F.max(win_date).alias("end")
+        )
     )
     longest = F.max(F.struct("wins", -F.col("setbacks"), "start", "end"))
     return runs.groupBy("team_id").agg(

@@ -3,25 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
-from scorelake.operators import checks, cleaning
+from scorelake.operators import checks
 from scorelake.operators.dedupe import keep_first
-from scorelake.operators.rules import CleaningRules
-from scorelake.schemas import SCORES, TEAM_GAME_KEY, WEEK_KEY
-from scorelake.sources.inputs import read_table
-
-# A wide table that came in as text still has to give the reports whole numbers.
-_ANALYSIS_TYPES = CleaningRules("team_games", integer_columns=("is_home", *SCORES, *WEEK_KEY))
+from scorelake.schemas import SCORES, TEAM_GAME_KEY
 
 _SAMPLING_STEPS = 1_000_000
 
 
-def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table as it is, with its repeated rows and unknown scores."""
-    games = read_table(spark, data_dir, "team_games")
-    return cleaning.coerce_types(games, _ANALYSIS_TYPES, only_listed=True)
-
-
 def results(games: DataFrame) -> DataFrame:
     """The rows with both scores, and of those the first for each game and team."""
     scored = games.where(F.isnotnull("team_score") & F.isnotnull("opponent_score"))
@@ -31,7 +21,9 @@ def results(games: DataFrame) -> DataFrame:
 def with_outcomes(games: DataFrame) -> DataFrame:
     """Add ``point_diff`` and ``is_win``. Both are null if the table lacks a score column."""
     if checks.absent_columns(games, SCORES):
-        return games.withColumns(dict.fromkeys(["point_diff", "is_win"], F.lit(None).cast("bigint")))
+        return games.withColumns(
+            dict.fromkeys(["point_diff", "is_win"], F.lit(None).cast("bigint"))
+        )
     return games.withColumns({"point_diff": outcomes.margin(), "is_win": outcomes.is_win()})
 
 
@@ -50,4 +42,6 @@ def sample_games(
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "game_id"), F.lit(_SAMPLING_STEPS))
     chosen = read_games(spark, data_dir).where(draw < fraction * _SAMPLING_STEPS)
-    return chosen.select("row_no", *TEAM_GAME_KEY, "opponent_id", "is_home", *SCORES, "season", "week")
+    return chosen.select(
+        "row_no", *TEAM_GAME_KEY, "opponent_id", "is_home", *SCORES, "season", "week"
+    )

@@ -6,10 +6,11 @@ The functions that take ``games`` work on the whole wide table or on any selecti
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
 from scorelake.functions.places import local_time
 from scorelake.operators.histogram import histogram
-from scorelake.reports.rows import read_games, results
+from scorelake.reports.rows import results
 from scorelake.schemas import WEEK_KEY
 from scorelake.sources.scratch import stage
 

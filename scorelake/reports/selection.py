@@ -40,6 +40,7 @@ class Selection:
     team_a: str | None = None
     team_b: str | None = None
     skipped_columns: frozenset[str] = frozenset()
+    up_to_row_no: int | None = None
 
     @property
     def teams(self) -> list[str]:
@@ -74,13 +75,17 @@ class Selection:
             condition &= F.col("is_home") == SIDES[self.home_filter]
         if self.teams and "team_team_name" not in self.skipped_columns:
             condition &= F.col("team_team_name").isin(self.teams)
+        if self.up_to_row_no is not None:
+            condition &= F.col("row_no") <= self.up_to_row_no
         return condition
 
 
 def calendar_of(games: DataFrame) -> DataFrame:
     """The distinct (season, seasontype, week) of a table. An absent column counts as null."""
     absent = {name: F.lit(None).cast("bigint") for name in WEEK_KEY if name not in games.columns}
-    return games.withColumns(absent).select(*WEEK_KEY).distinct()
+    # Catalyst would drop a plain distinct() below a max() and evaluate that on every row.
+    weeks = games.withColumns(absent).groupBy(*WEEK_KEY).count()
+    return weeks.where(F.col("count") > 0).drop("count")
 
 
 def resolve(games: DataFrame, selections: Sequence[Selection]) -> list[Selection]:

@@ -6,12 +6,13 @@ Rows are summed up before any join, and the joins are salted: nearly everyone pl
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.feeds import scoreboard, teams
 from scorelake.functions import outcomes
 from scorelake.operators.dedupe import top_per_key
-from scorelake.operators.joins import hot_keys, lookup_join
+from scorelake.operators.joins import lookup_join
 from scorelake.operators.timeline import Timeline
-from scorelake.reports.rows import read_games, results
+from scorelake.reports.rows import results
 from scorelake.sources.inputs import read_table
 from scorelake.sources.scratch import stage
 
@@ -111,7 +112,9 @@ def home_advantage_by_venue(games: DataFrame) -> DataFrame:
         "venue_totals",
     )
     hosts = totals.where(F.isnotnull("venue_id"))
-    away = totals.where(~at_home).selectExpr("team_id", "games AS away_games", "margin AS away_margin")
+    away = totals.where(~at_home).selectExpr(
+        "team_id", "games AS away_games", "margin AS away_margin"
+    )
     return (
         lookup_join(hosts, away, ["team_id"], spread_by=["venue_id"])
         .groupBy("venue_id")

@@ -6,8 +6,8 @@ The functions that take ``games`` work on the whole wide table or on any selecti
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.functions import outcomes
-from scorelake.reports.rows import read_games
 
 
 def by_team_name(games: DataFrame) -> GroupedData:

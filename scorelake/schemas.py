@@ -40,6 +40,16 @@ VENUES = {
     "timezone": "string",
 }
 
+_TEAM_DETAILS = {name: kind for name, kind in TEAMS.items() if name != "team_id"}
+
+# A scoreboard row, then its team, its opponent and its venue.
+WIDE = {
+    **{"venue_name_x" if name == "venue_name" else name: kind for name, kind in SCOREBOARD.items()},
+    **{f"team_{name}": kind for name, kind in _TEAM_DETAILS.items()},
+    **{f"opp_{name}": kind for name, kind in _TEAM_DETAILS.items()},
+    **{"venue_name_y" if name == "venue_name" else name: kind for name, kind in VENUES.items()},
+}
+
 # A game has two rows, one for each team.
 TEAM_GAME_KEY = ("game_id", "team_id")
 

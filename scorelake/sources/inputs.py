@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from scorelake import schemas
 from scorelake.errors import MissingTableError
+from scorelake.operators.sizing import spread_for_parsing
 from scorelake.sources import files
 
+# Whoever reads one of these spends most of the time parsing its text.
+_TEXT_TABLES = {*schemas.RESPONSE_LOGS, "scoreboard_raw", "csv_files"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -22,7 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.format("parquet")
     if name in schemas.RESPONSE_LOGS:
         reader = reader.schema(schemas.ddl(schemas.RESPONSE_LOGS[name]))
-    return load(reader, table_path(data_dir, name))
+    rows = load(reader, table_path(data_dir, name))
+    return spread_for_parsing(rows, rows.columns[0]) if name in _TEXT_TABLES else rows
 
 
 def load(reader: DataFrameReader, path: str) -> DataFrame:

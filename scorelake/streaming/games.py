@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelake import datasets
 from scorelake.concurrency import together
+from scorelake.datasets import RAW_ORDER, read_games, read_raw, stored_lookups
 from scorelake.functions import outcomes
 from scorelake.operators import cleaning
 from scorelake.operators.dedupe import keep_first
-from scorelake.plans.clean import RAW_ORDER
 from scorelake.plans.gate import mirror_each_other
-from scorelake.plans.unify import hot_ids, stored_lookups, unify
+from scorelake.plans.unify import unify
 from scorelake.reports.teams import by_team_name
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.sources.lake import Lake
@@ -50,12 +50,12 @@ def start_unified(
         )
 
         def store_games() -> None:
-            live_wide_table(lake).add(unify(games, teams, venues, hot_ids(games)), batch_id)
+            live_wide_table(lake).add(unify(games, teams, venues), batch_id)
 
         together(lake.spark, store_games, lambda: batch_metrics(lake).add(metrics, batch_id))
 
     typed = cleaning.coerce_types(raw, datasets.SCOREBOARD)
-    return runtime.start(lake, "unified", typed, store, every=every, cache=True)
+    return runtime.start(lake, "unified", typed, runtime.cached(store), every)
 
 
 def live_team_summary(lake: Lake) -> MergedTable:
@@ -70,8 +70,8 @@ def live_team_summary(lake: Lake) -> MergedTable:
 def start_team_summary(lake: Lake, games: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``live_team_summary`` current. The state is a few running sums for each team."""
     teams = by_team_name(games).agg(*outcomes.summary(), F.max("date").alias("last_date"))
-    store = live_team_summary(lake).add
-    return runtime.start(lake, "team_summary", teams, store, every=every, mode="update", cache=True)
+    sink = runtime.into(live_team_summary(lake))
+    return runtime.start(lake, "team_summary", teams, sink, every, mode="update")
 
 
 def game_pairs(lake: Lake) -> BatchTable:
@@ -99,8 +99,7 @@ def pair_sides(games: DataFrame) -> DataFrame:
 
 def start_pairing(lake: Lake, games: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to ``game_pairs``. A row waits for its partners for as long as it takes."""
-    pairs = pair_sides(games)
-    return runtime.start(lake, "game_pairs", pairs, game_pairs(lake).add, every=every, cache=True)
+    return runtime.start(lake, "pairs", pair_sides(games), runtime.into(game_pairs(lake)), every)
 
 
 def stream_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,19 +107,23 @@ def stream_unified(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     lake = Lake.at(spark, out_dir)
     teams, venues = stored_lookups(spark, data_dir)
     job = partial(start_unified, teams=teams, venues=venues)
-    runtime.replay(lake, data_dir, ["scoreboard_raw"], job)
+    runtime.replay(lake, job, read_raw(spark, data_dir, datasets.SCOREBOARD), name="unified")
     return live_wide_table(lake).read().drop(*RAW_ORDER)
 
 
-def stream_team_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_team_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stream the wide table into the live team summary, and return that."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, ["team_games"], start_team_summary)
+    rows = read_games(spark, data_dir).select("row_no", "team_team_name", "date", *SCORES)
+    runtime.replay(lake, start_team_summary, rows, name="team_summary")
     return live_team_summary(lake).read()
 
 
 def stream_pair_sides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the wide table, pairing each game's home and away rows, and return the pairs."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, ["team_games"], start_pairing)
+    rows = read_games(spark, data_dir).select("row_no", *datasets.GAME_ESSENTIALS)
+    runtime.replay(lake, start_pairing, rows, name="pairs")
     return game_pairs(lake).read()

@@ -9,6 +9,7 @@ from scorelake.feeds import responses
 from scorelake.operators.batches import union_by_name
 from scorelake.operators.dedupe import keep_first
 from scorelake.operators.timeline import Timeline
+from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import BatchTable, MergedTable
 from scorelake.streaming import runtime
@@ -21,6 +22,8 @@ SOURCES = {
     "timezones": "timezone_responses",
 }
 
+_STAMP = ("response_id", "league_id", "fetched_at")
+
 
 def fetch_health(lake: Lake) -> MergedTable:
     """Hourly counts for each source. They only grow, so the highest is the newest."""
@@ -31,7 +34,9 @@ def fetch_health(lake: Lake) -> MergedTable:
     )
 
 
-def start_fetch_health(lake: Lake, *arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_fetch_health(
+    lake: Lake, *arrivals: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``fetch_health`` current from one stream for each of the ``SOURCES``, in that order.
 
     There is no watermark: a response counts in its own hour, however late it comes. Bodies are
@@ -58,8 +63,8 @@ def start_fetch_health(lake: Lake, *arrivals: DataFrame, every: str | None = Non
             F.count_if(failure == "malformed").alias("malformed"),
         )
     )
-    store = fetch_health(lake).add
-    return runtime.start(lake, "fetch_health", hours, store, every=every, mode="update", cache=True)
+    sink = runtime.into(fetch_health(lake))
+    return runtime.start(lake, "fetch_health", hours, sink, every, mode="update")
 
 
 def late_responses(lake: Lake) -> BatchTable:
@@ -91,7 +96,9 @@ def find_late(arrived: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def start_late_responses(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_late_responses(
+    lake: Lake, arrivals: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append to ``late_responses``. All that is remembered is one row for each league."""
     marks = MergedTable(
         lake.spark,
@@ -109,14 +116,16 @@ def start_late_responses(lake: Lake, arrivals: DataFrame, every: str | None = No
             lambda: marks.add(arrived, batch_id),
         )
 
-    stamps = arrivals.select("league_id", "response_id", "fetched_at")
-    return runtime.start(lake, "late_responses", stamps, store, every=every)
+    return runtime.start(lake, "late_responses", arrivals.select(*_STAMP), store, every)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stream the four logs into hourly counts of good and failed responses, and return them."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, list(SOURCES.values()), start_fetch_health)
+    logs = [read_table(spark, data_dir, name) for name in SOURCES.values()]
+    runtime.replay(lake, start_fetch_health, *logs, name="fetch_health")
     return fetch_health(lake).read()
 
 
@@ -125,5 +134,6 @@ def stream_late_responses(
 ) -> DataFrame:
     """Stream the scoreboard log and return the responses that were stale when they arrived."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, ["scoreboard_responses"], start_late_responses)
+    stamps = read_table(spark, data_dir, "scoreboard_responses").select(*_STAMP)
+    runtime.replay(lake, start_late_responses, stamps, name="late_responses")
     return late_responses(lake).read()

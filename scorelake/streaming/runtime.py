@@ -14,10 +14,12 @@ from pyspark.sql.types import StructType
 
 from scorelake.concurrency import together
 from scorelake.operators.batches import split_by_arrival
-from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import BatchTable
 
+# Stores a batch under its number. Called again with the same number, it must change nothing.
+Sink = Callable[[DataFrame, int], None]
+
 MAX_BYTES_PER_BATCH = 256 << 30
 
 # Rows may come arbitrarily late, so state never expires. It belongs on disk, not on the heap.
@@ -26,6 +28,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -36,60 +40,65 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def start(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    *,
-    every: str | None = None,
-    mode: str = "append",
-    cache: bool = False,
+    lake: Lake, name: str, stream: DataFrame, sink: Sink, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``store`` with each batch of ``stream`` and its number.
+    """Hand each batch of ``stream`` to ``sink``.
 
-    With ``every``, such as "1 minute", the job keeps running. Without, it stops when it has caught
-    up. With ``cache``, a batch is computed exactly once, however often ``store`` reads it. Streams
-    with state need that, as Spark must update it even if a repeated batch has nothing to write.
+    With ``every``, such as "1 minute", the job keeps running. Without, it stops once caught up.
     """
-
-    def store_computed(batch: DataFrame, batch_id: int) -> None:
-        batch.persist().count()
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", lake.path(f"checkpoints/{name}"))
-        .foreachBatch(store_computed if cache else store)
+        .foreachBatch(sink)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(lake.spark, STATE_SETTINGS):
+    with _default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 
+def into(table: BatchTable) -> Sink:
+    """A sink that adds each batch to ``table``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.batch_ids():
+            # The rows are stored already, but Spark's state is only rebuilt if the batch is run.
+            batch.write.format("noop").mode("overwrite").save()
+        table.add(batch, batch_id)
+
+    return sink
+
+
+def cached(store: Sink) -> Sink:
+    """A sink that computes each batch exactly once, however often ``store`` reads it."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return sink
+
+
 def replay(
-    lake: Lake,
-    data_dir: str,
-    tables: list[str],
-    job: Callable[..., StreamingQuery],
-    deliveries: int = 3,
+    lake: Lake, job: Callable[
+        ..., StreamingQuery
+    ], *tables: DataFrame, name: str, deliveries: int = 3
 ) -> None:
-    """Feed whole input tables to a streaming job, in order of arrival.
+    """Feed whole tables to a streaming job, in the order of arrival that their first column tells.
 
-    ``job`` is called with the lake and a stream for each table. It is started anew after each
-    delivery, as a scheduler would do. A table's first column must tell the order of arrival.
+    ``job`` is called with the lake and a stream for each table, whose files land under ``name``.
+    It is started anew after each delivery, as a scheduler would do.
     """
     spark = lake.spark
-    sources = [read_table(spark, data_dir, name) for name in tables]
-    landings = [BatchTable(spark, lake.path(f"landing/{name}")) for name in tables]
-    splits = [partial(split_by_arrival, rows, rows.columns[0], deliveries) for rows in sources]
+    landings = [BatchTable(spark, lake.path(f"landing/{name}/{n}")) for n in range(len(tables))]
+    splits = [partial(split_by_arrival, rows, rows.columns[0], deliveries) for rows in tables]
     for number, parts in enumerate(zip(*together(spark, *splits))):
         together(spark, *[partial(at.add, part, number) for at, part in zip(landings, parts)])
         streams = [
             read_arrivals(spark, landing.all_batches_pattern, rows.schema)
-            for landing, rows in zip(landings, sources)
+            for landing, rows in zip(landings, tables)
         ]
         job(lake, *streams).awaitTermination()
 

@@ -10,11 +10,11 @@ from scorelake.feeds import responses, scoreboard
 from scorelake.operators import cleaning
 from scorelake.operators.dedupe import keep_first
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
+from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import BatchTable, MergedTable
 from scorelake.streaming import runtime
 
-_LOG = ["scoreboard_responses"]
 _SEASON_TEAM = ("season", "team_id")
 
 
@@ -35,7 +35,9 @@ def start_ingest(lake: Lake, arrivals: DataFrame, every: str | None = None) -> S
         flat = scoreboard.flat_rows(decoded, "fetched_at")
         typed = cleaning.typed_beside_raw(flat, datasets.SCOREBOARD)
         valid = cleaning.is_valid(typed, datasets.SCOREBOARD)
-        rows = typed.where(valid).select("response_id", "fetched_at", "event_pos", *schemas.SCOREBOARD)
+        rows = typed.where(valid).select(
+            "response_id", "fetched_at", "event_pos", *schemas.SCOREBOARD
+        )
         together(
             lake.spark,
             lambda: scoreboard_rows(lake).add(rows, batch_id),
@@ -45,7 +47,7 @@ def start_ingest(lake: Lake, arrivals: DataFrame, every: str | None = None) -> S
 
     decoded = responses.decode(responses.once_each(arrivals), scoreboard.FIELDS)
     decoded = decoded.withColumn("body", F.when(F.isnotnull("failure"), F.col("body")))
-    return runtime.start(lake, "ingest_scoreboard", decoded, store, every=every, cache=True)
+    return runtime.start(lake, "ingest_scoreboard", decoded, runtime.cached(store), every)
 
 
 def latest_scores(lake: Lake, name: str = "live/latest_scores") -> MergedTable:
@@ -57,14 +59,16 @@ def latest_scores(lake: Lake, name: str = "live/latest_scores") -> MergedTable:
     )
 
 
-def start_latest_scores(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_latest_scores(
+    lake: Lake, arrivals: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``latest_scores`` current.
 
     The table itself prefers the newest row, so the stream needs no state, and a late or repeated
     response changes nothing.
     """
     rows = _valid_rows(arrivals)
-    return runtime.start(lake, "latest_scores", rows, latest_scores(lake).add, every=every)
+    return runtime.start(lake, "latest_scores", rows, runtime.into(latest_scores(lake)), every)
 
 
 def live_standings(lake: Lake) -> MergedTable:
@@ -118,7 +122,7 @@ def start_standings(lake: Lake, arrivals: DataFrame, every: str | None = None) -
         counted = counted_rows.read_unmerged(up_to=batch_id - 1) if batch_id else arrived.limit(0)
         live_standings(lake).add(standings_changes(arrived, counted), batch_id)
 
-    return runtime.start(lake, "standings", _valid_rows(arrivals), store, every=every)
+    return runtime.start(lake, "standings", _valid_rows(arrivals), store, every)
 
 
 def stream_ingest_scoreboard(
@@ -126,7 +130,8 @@ def stream_ingest_scoreboard(
 ) -> DataFrame:
     """Stream the scoreboard log into an append-only table of typed rows, and return that."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, _LOG, start_ingest)
+    log = read_table(spark, data_dir, "scoreboard_responses")
+    runtime.replay(lake, start_ingest, log, name="ingest_scoreboard")
     return scoreboard_rows(lake).read()
 
 
@@ -135,7 +140,8 @@ def stream_latest_scores(
 ) -> DataFrame:
     """Stream the scoreboard log into the table of newest scores, and return that."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, _LOG, start_latest_scores)
+    log = read_table(spark, data_dir, "scoreboard_responses")
+    runtime.replay(lake, start_latest_scores, log, name="latest_scores")
     return latest_scores(lake).read().select("response_id", "fetched_at", *schemas.SCOREBOARD)
 
 
@@ -144,7 +150,8 @@ def stream_live_standings(
 ) -> DataFrame:
     """Stream the scoreboard log into the live standings, and return them."""
     lake = Lake.at(spark, out_dir)
-    runtime.replay(lake, data_dir, _LOG, start_standings)
+    log = read_table(spark, data_dir, "scoreboard_responses")
+    runtime.replay(lake, start_standings, log, name="standings")
     return live_standings(lake).read()
 
 

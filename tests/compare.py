@@ -1,12 +1,16 @@
-"""Comparing a Spark result with what DuckDB computes from the same input tables."""
+"""Reading results, and comparing them with each other or with what DuckDB computes."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from scorelake.sources.lake import Lake
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` on DuckDB, with each table in ``data_dir`` as a view under its name."""
@@ -43,6 +47,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def report_of(lake: Lake, name: str) -> dict:
+    """The figures that a job reported."""
+    return json.loads(Path(lake.path(f"reports/{name}.json")).read_text())
+
+
+def records_of(data_dir: str, name: str) -> list[dict]:
+    """An input table as plain Python, for a brute-force calculation."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """The table with all instants in UTC."""
     utc = pa.timestamp("us", "UTC")
@@ -55,9 +69,10 @@ def _type_name(field: pa.Field) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [place for place, field in enumerate(table.schema) if field.type != pa.float64()]
+    """The rows in order. Doubles count last, as their last bits must not decide the order."""
+    places = sorted(range(table.num_columns), key=lambda n: table.schema[n].type == pa.float64())
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in exact])
+    return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in places])
 
 
 def _same_value(got: object, wanted: object) -> bool:
