@@ -6,8 +6,10 @@ from scorelake import schemas
 from scorelake.concurrency import together
 from scorelake.operators import cleaning
 from scorelake.operators.rules import CleaningRules
+from scorelake.sources import files
 from scorelake.sources.inputs import read_table
 from scorelake.sources.scratch import stage
+from scorelake.sources.tables import SnapshotTable
 
 # A raw table numbers its rows in the order in which they came.
 RAW_ORDER = ("line_no",)
@@ -69,7 +71,13 @@ def stored_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return together(spark, lambda: stage(teams, "teams"), lambda: stage(venues, "venues"))
 
 
+def loaded_games(spark: SparkSession, data_dir: str) -> SnapshotTable:
+    """The wide table that jobs load for the reports. It takes the place of the plain input file."""
+    return SnapshotTable(spark, files.join(data_dir, TEAM_GAMES.dataset))
+
+
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table, repeated rows and unknown scores included. Numbers in text are parsed."""
-    games = read_table(spark, data_dir, TEAM_GAMES.dataset)
+    loaded = loaded_games(spark, data_dir)
+    games = loaded.read() if loaded.exists() else read_table(spark, data_dir, TEAM_GAMES.dataset)
     return cleaning.coerce_mistyped(games, TEAM_GAMES)

@@ -32,7 +32,7 @@ def call_succeeded() -> Column:
 
 
 def once_each(log: DataFrame) -> DataFrame:
-    """The log without repeated deliveries. This also works on a stream."""
+    """The log without repeated deliveries."""
     return log.dropDuplicates(["response_id"])
 
 

@@ -1,5 +1,7 @@
 """Standard column names: trimmed, in lower case, with ``_`` for each inner run of white space."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ def to_standard_name(name: Column) -> Column:
     return F.array_join(words, "_")
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+@cache
 def exact_column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))

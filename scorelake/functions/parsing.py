@@ -6,6 +6,8 @@ also slow on bad input, because each failure builds an exception. So every cast
 a pattern that says what is allowed.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,14 +43,19 @@ _CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
 _TIME = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_CLOCK}{_ZONE}?)?\z"
 
 
+@cache
+def _missing_literals() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
+
+
 def is_missing(text: Column) -> Column:
     """True for null and for the exact spellings in ``MISSING_TOKENS``."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return text.isNull() | text.isin(_missing_literals())
 
 
 def to_text(text: Column) -> Column:
     """The text unchanged, or null if it is missing."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(_missing_literals()), text)
 
 
 def to_number(text: Column) -> Column:

@@ -5,6 +5,8 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.functions.names import exact_column, quoted
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -24,19 +26,20 @@ def utc_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
-def local_time(instant: Column, zone: Column) -> Column:
-    """Wall-clock time in ``zone``, or null unless that is exactly an IANA zone name.
+def local_time(instant: Column, zone_column: str) -> Column:
+    """Wall-clock time in each row's zone, or null unless that is exactly an IANA zone name.
 
     Spark fails the whole job on a zone that it does not know, so names are checked first.
     """
-    known = zone.isin(_zone_names())
-    return F.convert_timezone(F.lit("UTC"), F.when(known, zone), utc_time(instant))
+    known = F.expr(f"{quoted(zone_column)} IN {_zone_names()}")
+    zone = F.when(known, exact_column(zone_column))
+    return F.convert_timezone(F.lit("UTC"), zone, utc_time(instant))
 
 
 @cache
-def _zone_names() -> list[str]:
-    """The IANA names that Spark's JVM can convert to."""
+def _zone_names() -> tuple[str, ...]:
+    """The IANA names that Spark can convert to. Java's own list omits a few fixed offsets."""
     zone_id = SparkSession.active()._jvm.java.time.ZoneId
     listed = zone_id.getAvailableZoneIds().toString().strip("[]").split(", ")
-    fixed_offsets = ["EST", "HST", "MST"]
-    return sorted(name for name in [*listed, *fixed_offsets] if not name.startswith("SystemV/"))
+    names = [name for name in listed if not name.startswith("SystemV/")]
+    return (*sorted(names), "EST", "GMT+0", "GMT-0", "HST", "MST")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from scorelake.datasets import read_games
 from scorelake.functions import outcomes
-from scorelake.operators.joins import Salting, hot_keys
+from scorelake.operators import joins
+from scorelake.operators.joins import Salting, hot_keys, is_hot
 from scorelake.reports.rows import results
 from scorelake.schemas import WEEK_KEY
 from scorelake.sources.scratch import checkpoint, stage
@@ -22,7 +23,7 @@ K_FACTOR = 20
 # A lead of this many points makes a team a ten-to-one favourite.
 TENFOLD_LEAD = 400
 
-WEEKS_PER_CHECKPOINT = 4
+WEEKS_PER_CHECKPOINT = 8
 
 _PERIOD = ("seasontype", "week")
 _TEAM = ("season", "team_id")
@@ -33,22 +34,20 @@ def rate_seasons(games: DataFrame) -> DataFrame:
     actual = ((F.signum(outcomes.margin()) + 1) / 2).alias("actual")
     rows = results(games).dropna(subset=WEEK_KEY)
     rows = rows.select(*WEEK_KEY, "game_id", "team_id", "opponent_id", actual)
-    rows = stage(rows.hint("rebalance", *_PERIOD), "outcomes", partition_by=_PERIOD)
+    rows = stage(rows.repartitionByRange(*_PERIOD, "game_id", "team_id"), "outcomes", _PERIOD)
     teams = (
         rows.selectExpr("season", "stack(2, team_id, 1, opponent_id, 0) AS (team_id, own)")
         .groupBy(*_TEAM)
         .agg(F.sum("own").alias("games"), F.count("*").alias("appearances"))
     )
     teams = stage(teams, "teams")
-    periods = sorted(rows.select(*_PERIOD).distinct().collect())
-    hot = hot_keys(teams, _TEAM, weight=F.col("appearances") / max(len(periods), 1))
-    salting = Salting.of(games.sparkSession, hot)
+    hot_by_period = _hot_teams_by_period(rows, hot_keys(teams, _TEAM, weight="appearances"))
 
     ratings = teams.select(*_TEAM, F.lit(START_RATING).alias("rating"))
-    for some_periods in batched(periods, WEEKS_PER_CHECKPOINT):
-        for seasontype, week in some_periods:
+    for some_periods in batched(sorted(hot_by_period.items()), WEEKS_PER_CHECKPOINT):
+        for (seasontype, week), hot in some_periods:
             of_week = rows.where((F.col("seasontype") == seasontype) & (F.col("week") == week))
-            ratings = _after_week(ratings, of_week, salting)
+            ratings = _after_week(ratings, of_week, Salting.of(games.sparkSession, hot))
         ratings = checkpoint(ratings)
     return teams.where(F.col("games") > 0).drop("appearances").join(ratings, list(_TEAM))
 
@@ -58,6 +57,16 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_seasons(read_games(spark, data_dir))
 
 
+def _hot_teams_by_period(rows: DataFrame, hot_in_season: list[int]) -> dict[tuple, list[int]]:
+    """Every period that occurs, with those of a season's hot teams that are hot in it too."""
+    sides = rows.withColumn("team_id", F.explode(F.array("team_id", "opponent_id")))
+    candidate = F.when(is_hot(_TEAM, hot_in_season), F.xxhash64(*_TEAM))
+    counts = sides.groupBy(*_PERIOD, candidate.alias("hash")).count()
+    hot = F.collect_list(F.when(F.col("count") >= joins.MIN_HOT_ROWS, F.col("hash")))
+    periods = counts.groupBy(*_PERIOD).agg(hot).collect()
+    return {(seasontype, week): hashes for seasontype, week, hashes in periods}
+
+
 def _after_week(ratings: DataFrame, rows: DataFrame, salting: Salting) -> DataFrame:
     """The ratings after one week's rows. Teams that did not play keep theirs.
 

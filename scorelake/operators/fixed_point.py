@@ -21,7 +21,7 @@ from scorelake.sources.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
-PASSES_PER_CYCLE = 7
+PASSES_PER_CYCLE = 5
 
 _CHANGES = [f"change_{number}" for number in range(PASSES_PER_CYCLE + 1)]
 

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.functions.names import exact_column
+from scorelake.functions.names import exact_column, quoted
 from scorelake.operators.sizing import fits_broadcast
 from scorelake.session import shuffle_partitions
 
@@ -47,6 +47,13 @@ def hot_keys(
     return [row["_hash"] for row in frequent.take(MAX_HOT_KEYS)]
 
 
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is one of those with the hashes in ``hot``."""
+    if not hot:
+        return F.lit(False)
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, hot))})")
+
+
 @dataclass(frozen=True)
 class Salting:
     """A number that splits each hot key into many. For all other keys it is 0."""
@@ -62,16 +69,13 @@ class Salting:
     def one(self, keys: Sequence[str], spread_by: Sequence[str]) -> Column:
         """A row's salt. It is a hash, so a retried task sends the row to the same place again."""
         salt = F.pmod(F.hash(*spread_by), F.lit(self.salts))
-        return F.when(self._is_hot(keys), salt).otherwise(0)
+        return F.when(is_hot(keys, self.hot), salt).otherwise(0)
 
     def all(self, keys: Sequence[str]) -> Column:
         """A generator that copies a row once for each salt of its key."""
-        last = F.when(self._is_hot(keys), self.salts - 1).otherwise(0)
+        last = F.when(is_hot(keys, self.hot), self.salts - 1).otherwise(0)
         return F.explode(F.sequence(F.lit(0), last))
 
-    def _is_hot(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(list(self.hot))
-
 
 def lookup_join(
     rows: DataFrame,

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from scorelake.functions.names import exact_column
-
 # Spark gives a scan no more than one task for this many bytes of files.
 _BYTES_PER_SCAN_TASK = 4 << 20
 # This much compressed text keeps a parser busy for longer than it takes to start a task.
@@ -21,7 +19,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Deal a table out to the idle cores if its files are too small to occupy them.
 
     Text compresses so well that one scan task can hold seconds of parsing. A table that fills
@@ -30,4 +28,4 @@ def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
     scan_tasks = 1 + size // _BYTES_PER_SCAN_TASK
-    return rows.repartition(tasks, exact_column(key)) if tasks >= 2 * scan_tasks else rows
+    return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorelake.operators.dedupe import top_per_key
+from scorelake.operators.joins import is_hot
 from scorelake.session import shuffle_partitions
 
 MAX_SEGMENTS = 1 << 16
@@ -89,16 +90,13 @@ class Timeline:
             return self._over_segments(rows, None, accumulate)
         by_segment = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         carried = (
-            rows.where(self._is_hot())
+            rows.where(is_hot(self.keys, self.hot))
             .groupBy(*self.keys, _SEGMENT)
             .agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
             .withColumns({**accumulate(by_segment), _SEGMENT: F.lead(_SEGMENT).over(by_segment)})
         )
         return self._over_segments(rows, carried, accumulate)
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hot)
-
     def _with_segment(self, rows: DataFrame) -> DataFrame:
         """Number each hot row by how many cuts lie at or before it, found by binary search."""
         if not self.cuts:
@@ -112,13 +110,13 @@ class Timeline:
             further = passed + stride
             return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
 
-        segment = F.when(self._is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-        return rows.withColumn(_SEGMENT, segment)
+        segment = F.aggregate(strides, F.lit(0), advance)
+        return rows.withColumn(_SEGMENT, F.when(is_hot(self.keys, self.hot), segment).otherwise(0))
 
     def _rows_before_segments(self, rows: DataFrame, depth: int) -> DataFrame:
         """For each segment, copies of the ``depth`` rows before it, even across short segments."""
         backwards = [F.desc(name) for name in self.order]
-        hot_rows = rows.where(self._is_hot())
+        hot_rows = rows.where(is_hot(self.keys, self.hot))
         tails = top_per_key(hot_rows, [*self.keys, _SEGMENT], backwards, depth, "_from_end")
         onwards = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(0, depth)
         return (

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def write_clean_layer(
 
 
 def clean_csv(
-    lake: Lake, path: str, rules: CleaningRules, order: Sequence[str] = (), strict: bool = False
+    lake: Lake, path: str, rules: CleaningRules, order: Sequence[str] = (), **options: Any
 ) -> Stored:
     """``write_clean_layer`` for a raw layer in headed CSV, be it one file or a folder.
 
@@ -100,23 +101,17 @@ def clean_csv(
     raw = csv.read_raw_csv(lake.spark, path)
     if order:
         raw = raw.drop(csv.INPUT_ORDER).withColumns({c: F.col(c).cast("bigint") for c in order})
-    order = order or [csv.INPUT_ORDER]
-    return write_clean_layer(lake, raw, rules, order, strict=strict, raw_path=path)
+    return write_clean_layer(lake, raw, rules, order or [csv.INPUT_ORDER], raw_path=path, **options)
 
 
-def clean_table(
-    lake: Lake,
-    data_dir: str,
-    rules: CleaningRules,
-    strict: bool = False,
-    started: datetime | None = None,
-) -> Stored:
-    """``write_clean_layer`` for a dataset's raw table in ``data_dir``."""
-    raw = read_raw(lake.spark, data_dir, rules)
+def clean_table(lake: Lake, data_dir: str, rules: CleaningRules, **options: Any) -> Stored:
+    """``write_clean_layer`` for ``<dataset>_raw.parquet`` or else ``.csv`` in ``data_dir``."""
     path = table_path(data_dir, f"{rules.dataset}_raw")
-    return write_clean_layer(
-        lake, raw, rules, RAW_ORDER, strict=strict, raw_path=path, started=started
-    )
+    csv_path = files.join(data_dir, f"{rules.dataset}_raw.csv")
+    if files.exists(lake.spark, csv_path) and not files.exists(lake.spark, path):
+        return clean_csv(lake, csv_path, rules, **options)
+    raw = read_raw(lake.spark, data_dir, rules)
+    return write_clean_layer(lake, raw, rules, RAW_ORDER, raw_path=path, **options)
 
 
 def audit_table(lake: Lake) -> DataFrame:
@@ -128,21 +123,21 @@ def clean_scoreboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write and return the clean scoreboard: one valid, typed row for each game and team."""
-    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.SCOREBOARD, strict).rows
+    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.SCOREBOARD, strict=strict).rows
 
 
 def clean_teams(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write and return the clean team table: the first row with a name for each team id."""
-    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.TEAMS, strict).rows
+    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.TEAMS, strict=strict).rows
 
 
 def clean_venues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write and return the clean venue table: the first row with a name for each venue id."""
-    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.VENUES, strict).rows
+    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.VENUES, strict=strict).rows
 
 
 def clean_with_rule_file(

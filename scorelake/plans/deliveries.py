@@ -21,6 +21,9 @@ from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
 
+# Typing is the slow part of cleaning, so a long file is dealt out to tasks in blocks of this size.
+RECORDS_PER_BLOCK = 2048
+
 _FILE = ("file_id", "dataset", "file_name")
 
 
@@ -76,9 +79,9 @@ def append_by_name(files: DataFrame, columns: list[str]) -> DataFrame:
     places = F.array(*[F.array_position("names", name) - 1 for name in columns])
     readable = with_header(files).where("readable")
     placed = readable.select("file_id", "content", places.cast("array<int>").alias("places"))
-    records = _split_records(placed, csv_records(F.col("content")), "file_id", "places")
+    records = _data_records(placed, csv_records(F.col("content")), "file_id", "places")
     values = [F.get("fields", F.col("places")[position]) for position in range(len(columns))]
-    return records.select(
+    return _with_fields(records).select(
         "file_id", "record_no", *[to_text(value).alias(c) for c, value in zip(columns, values)]
     )
 
@@ -136,12 +139,13 @@ def clean_records(judged: DataFrame) -> DataFrame:
         {"kinds": F.transform("names", lambda x: kind_of(x)), "keyed": _places("dedupe_subset")}
     )
     carried = ["file_id", "dataset", "names", "kinds", "checked", "keyed"]
-    records = _split_records(layouts, F.col("records"), *carried)
+    block = F.floor(F.col("record_no") / RECORDS_PER_BLOCK)
+    records = _data_records(layouts, F.col("records"), *carried).repartition("file_id", block)
     typed = F.transform("kinds", lambda kind, place: _canonical(F.get("fields", place), kind))
     key = F.transform("keyed", lambda place: F.get("typed", place))
     row = F.struct("record_no", F.map_from_arrays("names", "typed").alias("values"), "checked")
     return (
-        with_computed(records, {"typed": typed})
+        with_computed(_with_fields(records), {"typed": typed})
         .where(~_has_null(F.col("typed")))
         .groupBy("file_id", "dataset", key, F.when(F.size("keyed") == 0, F.col("record_no")))
         .agg(F.min_by(row, "record_no").alias("first"), F.count("*").alias("copies"))
@@ -210,13 +214,15 @@ def _has_null(values: Column) -> Column:
     return F.exists("checked", lambda place: F.get(values, place).isNull())
 
 
-def _split_records(files: DataFrame, records: Column, *carried: str) -> DataFrame:
-    """A row with ``record_no`` and ``fields`` for each record after the header."""
+def _data_records(files: DataFrame, records: Column, *carried: str) -> DataFrame:
+    """A row with ``record_no`` and ``record`` for each record after the header."""
     lines = files.select(*carried, F.posexplode(records).alias("record_no", "record"))
-    data = lines.where(F.col("record_no") > 0)
-    return with_computed(data, {"fields": csv_fields(F.col("record"))}).select(
-        *carried, F.col("record_no").cast("bigint"), "fields"
-    )
+    numbered = lines.withColumn("record_no", F.col("record_no").cast("bigint"))
+    return numbered.where(F.col("record_no") > 0)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return with_computed(records, {"fields": csv_fields(F.col("record"))})
 
 
 def _canonical(text: Column, kind: Column) -> Column:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from scorelake import datasets
 from scorelake.concurrency import together
+from scorelake.datasets import read_games
 from scorelake.operators import checks
 from scorelake.operators.checks import Check
 from scorelake.schemas import SCORES, WEEK_KEY
-from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 
 REQUIRED_COLUMNS = (*datasets.GAME_ESSENTIALS, *WEEK_KEY)
@@ -32,7 +32,7 @@ def enforce_gate(wide: DataFrame) -> int:
 
 def validate_unified(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The gate's verdict on the wide table, a row for each rule. ``strict`` raises on a failure."""
-    wide = read_table(spark, data_dir, "team_games")
+    wide = read_games(spark, data_dir)
     if strict:
         enforce_gate(wide)
     report = checks.report(wide, gate_checks(wide))
@@ -58,11 +58,10 @@ def publish_seasons(lake: Lake, wide: DataFrame) -> DataFrame:
     # Wrapped in a struct, the null season compares like any other.
     sound_seasons = verdicts.where("published").agg(F.collect_list(F.struct("season"))).scalar()
     sound_rows = wide.where(F.array_contains(sound_seasons, F.struct("season")))
-    writer = sound_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     offending_rows = wide.where(null_score | bad_week)
     together(
         lake.spark,
-        lambda: writer.partitionBy("season").parquet(lake.path("published_seasons")),
+        lambda: lake.replace_partitions("published_seasons", sound_rows, ["season"]),
         lambda: lake.write_table("quarantine/team_games", offending_rows),
     )
 
@@ -79,7 +78,7 @@ def publish_valid_seasons(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Gate the wide table season by season, publishing sound seasons and holding back the rest."""
-    return publish_seasons(Lake.at(spark, out_dir), read_table(spark, data_dir, "team_games"))
+    return publish_seasons(Lake.at(spark, out_dir), read_games(spark, data_dir))
 
 
 def mirror_each_other(one: Column, other: Column, own: str, opposing: str) -> Column:
@@ -112,4 +111,4 @@ def unsound_games(wide: DataFrame) -> DataFrame:
 
 def game_pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in the wide table that do not consist of two rows mirroring each other."""
-    return unsound_games(read_table(spark, data_dir, "team_games"))
+    return unsound_games(read_games(spark, data_dir))

@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,7 +47,7 @@ class Refresh:
     """One refresh of a lake. Each stage stores its output and reads those of the stages before.
 
     Every run keeps its records in ``runs/<run_no>``. A run that resumes takes over the finished
-    stages of the run before it; any other run starts from the first stage.
+    stages of the run before it if that had the same settings. Any other starts from the first.
     """
 
     def __init__(self, lake: Lake, data_dir: str, strict: bool = False, time_zones: bool = True):
@@ -71,7 +72,7 @@ class Refresh:
         last_run_no = self._last_run_no()
         run_no = last_run_no + 1
         self.finished = self._finished_in(last_run_no) if resume else {}
-        self._record(run_no, "_started", {"resumed": resume})
+        self._record(run_no, "_started", self._settings())
         for stage_no, work in enumerate(self.stages, start=1):
             name = work.__name__
             if name not in self.finished:
@@ -182,16 +183,26 @@ class Refresh:
     def _record(self, run_no: int, name: str, facts: dict) -> None:
         files.write_text(self.lake.spark, self._record_path(run_no, name), json.dumps(facts) + "\n")
 
+    def _recorded(self, run_no: int, name: str) -> dict | None:
+        """A record's facts; None if it was never written, or was cut off."""
+        spark, path = self.lake.spark, self._record_path(run_no, name)
+        record = files.read_text(spark, path) if files.exists(spark, path) else ""
+        return json.loads(record) if record.endswith("\n") else None
+
+    def _settings(self) -> dict:
+        return {
+            "data_dir": str(self.data_dir),
+            "strict": self.strict,
+            "time_zones": self.time_zones,
+            "layer_format": self.lake.layer_format,
+        }
+
     def _finished_in(self, run_no: int) -> dict[str, FinishedStage]:
-        """The leading stages that a run finished. A record that was cut off does not count."""
-        spark, finished = self.lake.spark, {}
-        for work in self.stages:
-            path = self._record_path(run_no, work.__name__)
-            record = files.read_text(spark, path) if files.exists(spark, path) else ""
-            if not record.endswith("\n"):
-                break
-            finished[work.__name__] = FinishedStage(**json.loads(record))
-        return finished
+        """The leading stages that a run finished, provided that it had the same settings."""
+        if self._recorded(run_no, "_started") != self._settings():
+            return {}
+        records = takewhile(bool, (self._recorded(run_no, work.__name__) for work in self.stages))
+        return {record["stage"]: FinishedStage(**record) for record in records}
 
 
 def full_refresh(

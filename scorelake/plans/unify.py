@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import datasets
-from scorelake.datasets import clean_rows, read_raw, stored_lookups
+from scorelake.datasets import clean_rows, read_games, read_raw, stored_lookups
+from scorelake.functions.names import exact_column
 from scorelake.functions.parsing import to_text
 from scorelake.operators import cleaning
 from scorelake.operators.joins import hot_keys, lookup_join
 from scorelake.operators.timeline import number_rows
 from scorelake.sources import csv
-from scorelake.sources.inputs import read_table, table_path
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
-from scorelake.sources.writes import write_parquet
 
 JOIN_KEYS = ("team_id", "opponent_id", "venue_id")
 
@@ -77,9 +76,11 @@ def build_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def store_team_games(wide: DataFrame, order: Sequence[str], data_dir: str) -> DataFrame:
-    """Overwrite the ``team_games`` table that the reports read, numbering the rows by ``order``."""
-    numbered = number_rows(wide, [], order, "row_no").select("row_no", *wide.columns)
-    return write_parquet(numbered.drop(csv.INPUT_ORDER), table_path(data_dir, "team_games")).rows
+    """Make ``wide`` the table that the reports read, with its rows numbered by ``order``."""
+    numbered = number_rows(wide, [], order, "row_no")
+    numbered = numbered.select("row_no", *map(exact_column, wide.columns))
+    table = datasets.loaded_games(wide.sparkSession, data_dir)
+    return table.replace(numbered.drop(csv.INPUT_ORDER)).rows
 
 
 def import_unified(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
@@ -94,7 +95,7 @@ def csv_export_unified(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     That is every value unchanged, except that text which spells "no value" becomes null.
     """
-    games = read_table(spark, data_dir, "team_games")
+    games = read_games(spark, data_dir)
     loaded = Lake.at(spark, out_dir, "csv").write_layer("export/team_games", games).rows
     texts = [name for name, kind in loaded.dtypes if kind == "string"]
     return loaded.withColumns({name: to_text(F.col(name)) for name in texts})

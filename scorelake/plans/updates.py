@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schemas
+from scorelake.datasets import read_games
 from scorelake.feeds import responses, scoreboard
 from scorelake.operators.dedupe import keep_first
 from scorelake.schemas import TEAM_GAME_KEY, WEEK_KEY
+from scorelake.sources import files
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import SnapshotTable
 
 WEEKLY_TABLE = "scoreboard_by_week"
 WEEKLY_LAYOUT = {"response_id": "bigint", **schemas.SCOREBOARD}
+_LOADED_MARKER = f"{WEEKLY_TABLE}/_loaded"
 
 STORED_GAME_COLUMNS = tuple(name for name in schemas.SCOREBOARD if name != "venue_name")
 MERGE_ACTIONS = ("inserted", "updated", "unchanged", "kept")
@@ -32,23 +35,24 @@ def load_weeks(lake: Lake, decoded: DataFrame) -> None:
     # Rebalancing gathers a small week in one file and still splits a large one between tasks.
     rows = weekly_rows(decoded).hint("rebalance", *WEEK_KEY)
     lake.write_table(WEEKLY_TABLE, rows, partition_by=WEEK_KEY)
+    files.write_text(lake.spark, lake.path(_LOADED_MARKER), "")
 
 
 def reload_week(lake: Lake, log: DataFrame, season: int, seasontype: int, week: int) -> None:
     """Replace one week of the weekly table, for all leagues, from its current responses.
 
-    Only that week's bodies are parsed and only its folder is written. Writing to the folder
-    itself, unlike a dynamic overwrite, also empties a week whose games were all withdrawn.
+    Only that week's bodies are parsed and only its folder is written.
     """
     in_week = (
         (F.col("season") == season) & (F.col("seasontype") == seasontype) & (F.col("week") == week)
     )
     rows = weekly_rows(responses.current(log.where(in_week), scoreboard.FIELDS))
-    folder = f"{WEEKLY_TABLE}/season={season:d}/seasontype={seasontype:d}/week={week:d}"
-    stored = lake.write_table(folder, rows.drop(*WEEK_KEY))
-    lake.report(
-        "reload_week", season=season, seasontype=seasontype, week=week, rows=stored.row_count
-    )
+    row_count = lake.replace_partitions(WEEKLY_TABLE, rows, WEEK_KEY)
+    if not row_count:
+        # All games were withdrawn, so no row has named the folder that is to be replaced.
+        folder = f"{WEEKLY_TABLE}/season={season:d}/seasontype={seasontype:d}/week={week:d}"
+        lake.write_table(folder, rows.drop(*WEEK_KEY).limit(0))
+    lake.report("reload_week", season=season, seasontype=seasontype, week=week, rows=row_count)
 
 
 def refresh_one_week(
@@ -64,7 +68,7 @@ def refresh_one_week(
     A lake that has no such table yet gets its first load from each url's earliest good response.
     """
     lake, log = Lake.at(spark, out_dir), read_table(spark, data_dir, "scoreboard_responses")
-    if not lake.has_table(WEEKLY_TABLE):
+    if not files.exists(spark, lake.path(_LOADED_MARKER)):
         load_weeks(lake, responses.earliest(log, scoreboard.FIELDS))
     reload_week(lake, log, season, seasontype, week)
     return lake.read_table(WEEKLY_TABLE, schemas.ddl(WEEKLY_LAYOUT))
@@ -111,7 +115,7 @@ def scoreboard_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lake = Lake.at(spark, out_dir)
     if not stored_games(lake).exists():
-        known = keep_first(read_table(spark, data_dir, "team_games"), TEAM_GAME_KEY, ["row_no"])
+        known = keep_first(read_games(spark, data_dir), TEAM_GAME_KEY, ["row_no"])
         stored_games(lake).replace(known.select(*STORED_GAME_COLUMNS))
     log = read_table(spark, data_dir, "scoreboard_responses")
     return merge_games(lake, scoreboard.current_games(log))

@@ -90,7 +90,7 @@ def points_by_local_kickoff(games: DataFrame) -> DataFrame:
     return (
         results(games)
         .where(F.col("is_home") == 1)
-        .withColumn("local_kickoff", local_time(F.col("date"), F.col("timezone")))
+        .withColumn("local_kickoff", local_time(F.col("date"), "timezone"))
         .groupBy(
             F.coalesce(F.weekday(kickoff) + 1, F.lit(UNKNOWN_TIME)).alias("local_weekday"),
             F.coalesce(F.hour(kickoff), F.lit(UNKNOWN_TIME)).alias("local_hour"),

@@ -1,4 +1,4 @@
-"""Headed, comma-separated UTF-8 files that survive a round trip."""
+"""Headed, comma-separated UTF-8 files from which every value comes back as it was."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

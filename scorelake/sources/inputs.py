@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in schemas.RESPONSE_LOGS:
         reader = reader.schema(schemas.ddl(schemas.RESPONSE_LOGS[name]))
     rows = load(reader, table_path(data_dir, name))
-    return spread_for_parsing(rows, rows.columns[0]) if name in _TEXT_TABLES else rows
+    return spread_for_parsing(rows) if name in _TEXT_TABLES else rows
 
 
 def load(reader: DataFrameReader, path: str) -> DataFrame:

@@ -58,9 +58,14 @@ class Lake:
         """Overwrite a Parquet table. The aggregates in ``measures`` come from the same pass."""
         return write_parquet(rows, self.path(name), *measures, partition_by=partition_by)
 
-    def has_table(self, name: str) -> bool:
-        """Whether a write of this table has ever run to its end."""
-        return files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
+        """Replace the partitions that occur in ``rows``, once all are written. Count the rows."""
+
+        def write(observed: DataFrame) -> None:
+            writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*partition_by).parquet(self.path(name))
+
+        return write_measured(rows, write)["row_count"]
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a Parquet table. Its partition columns come last."""

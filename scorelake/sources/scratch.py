@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.errors import ScorelakeError
+from scorelake.session import is_single_machine
 from scorelake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ScorelakeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scorelake-"))
     return context.getCheckpointDir()

@@ -40,7 +40,9 @@ def start_fetch_health(
     """Keep ``fetch_health`` current from one stream for each of the ``SOURCES``, in that order.
 
     There is no watermark: a response counts in its own hour, however late it comes. Bodies are
-    judged before the shuffle, so only ids and verdicts reach the state.
+    judged before the shuffle, so only ids and verdicts reach the state. A stream drops duplicates
+    only after shuffling them, so the copies of a hot response go in two steps: those that one
+    task read, then the rest.
     """
     verdicts = union_by_name(
         [
@@ -53,7 +55,9 @@ def start_fetch_health(
     second, failure = F.unix_seconds("fetched_at"), F.col("failure")
     hour_start = F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour_start")
     hours = (
-        verdicts.dropDuplicates(["source", "response_id"])
+        verdicts.withColumn("reader", F.spark_partition_id())
+        .dropDuplicates(["source", "response_id", "reader"])
+        .dropDuplicates(["source", "response_id"])
         .groupBy("source", hour_start)
         .agg(
             F.count("*").alias("responses"),

@@ -4,7 +4,7 @@ Every job resumes from its checkpoint in the lake and writes to tables that take
 batch only once, so a stop at any moment neither loses nor doubles rows.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from scorelake.concurrency import together
 from scorelake.operators.batches import split_by_arrival
+from scorelake.session import SHUFFLE_PARTITIONS, is_single_machine, shuffle_partitions
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import BatchTable
 
@@ -52,7 +53,7 @@ def start(
         .foreachBatch(sink)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    with _query_settings(stream.sparkSession):
         return writer.start()
 
 
@@ -104,13 +105,24 @@ def replay(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _query_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session for as long as it takes a starting query to copy its settings.
+
+    ``STATE_SETTINGS`` apply where the session leaves them open. Every state partition costs a
+    commit in every batch, so a single machine gets no more of them than it has cores.
+    """
+    changes = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    if is_single_machine(spark):
+        cores = spark.sparkContext.defaultParallelism
+        changes[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), cores))
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -26,28 +26,39 @@ def scoreboard_rows(lake: Lake) -> BatchTable:
 def start_ingest(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each response's valid rows once; quarantine failed responses and invalid rows.
 
-    The only state is the set of response ids seen so far.
+    The ids seen so far are a table rather than stream state. That lets each task drop its own
+    copies of a much repeated response, instead of shuffling all of their bodies to one place.
     """
+    seen = MergedTable(lake.spark, lake.path("live/response_ids"), responses.once_each)
     failures = BatchTable(lake.spark, lake.path("quarantine/live_responses"))
     rejects = BatchTable(lake.spark, lake.path("quarantine/live_rows"))
 
-    def store(decoded: DataFrame, batch_id: int) -> None:
+    @runtime.cached
+    def store_decoded(decoded: DataFrame, batch_id: int) -> None:
         flat = scoreboard.flat_rows(decoded, "fetched_at")
         typed = cleaning.typed_beside_raw(flat, datasets.SCOREBOARD)
         valid = cleaning.is_valid(typed, datasets.SCOREBOARD)
-        rows = typed.where(valid).select(
-            "response_id", "fetched_at", "event_pos", *schemas.SCOREBOARD
-        )
+        columns = ["response_id", "fetched_at", "event_pos", *schemas.SCOREBOARD]
         together(
             lake.spark,
-            lambda: scoreboard_rows(lake).add(rows, batch_id),
+            lambda: scoreboard_rows(lake).add(typed.where(valid).select(columns), batch_id),
             lambda: rejects.add(typed.where(~valid).select("raw.*"), batch_id),
             lambda: failures.add(decoded.where(F.isnotnull("failure")).drop("doc"), batch_id),
+            lambda: seen.add(decoded.select("response_id"), batch_id),
         )
 
-    decoded = responses.decode(responses.once_each(arrivals), scoreboard.FIELDS)
-    decoded = decoded.withColumn("body", F.when(F.isnotnull("failure"), F.col("body")))
-    return runtime.start(lake, "ingest_scoreboard", decoded, runtime.cached(store), every)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        fresh = responses.once_each(batch)
+        if batch_id:
+            # Ids rise with time, so this bound lets the scan skip nearly all of the history.
+            lowest = batch.agg(F.min("response_id")).first()[0]
+            earlier = seen.read_unmerged(up_to=batch_id - 1).where(F.col("response_id") >= lowest)
+            fresh = fresh.join(earlier, "response_id", "anti")
+        decoded = responses.decode(fresh, scoreboard.FIELDS)
+        failed_body = F.when(F.isnotnull("failure"), F.col("body"))
+        store_decoded(decoded.withColumn("body", failed_body), batch_id)
+
+    return runtime.start(lake, "ingest_scoreboard", arrivals, store, every)
 
 
 def latest_scores(lake: Lake, name: str = "live/latest_scores") -> MergedTable:

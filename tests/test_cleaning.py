@@ -1,6 +1,7 @@
 """Cleaning under rules, its strict mode and its audit. The dirty rows are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -50,7 +51,7 @@ def test_a_strict_run_stops_on_missing_but_not_on_invalid_values(lake, raw_teams
         RuleViolation, match=r"after_standardize: column 'team_name'.*\(1 violation"
     ):
         clean.write_clean_layer(lake, raw_teams, datasets.TEAMS, ["line_no"], strict=True)
-    assert not lake.has_table("clean/teams")
+    assert not Path(lake.path("clean/teams")).exists()
     filled = raw_teams.where("line_no <> 1")
     stored = clean.write_clean_layer(lake, filled, datasets.TEAMS, ["line_no"], strict=True)
     assert stored.row_count == 2
@@ -76,6 +77,11 @@ def test_rules_about_absent_columns_do_not_apply(lake, raw_teams, rules, kept):
     assert clean.write_clean_layer(lake, raw_teams, rules, ["line_no"]).row_count == kept
 
 
+def test_a_raw_layer_may_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "teams_raw.csv").write_text('Team ID,Team Name\n7,"Owls, Old"\n7.0,Later\n')
+    assert rows_of(clean.clean_teams(spark, str(tmp_path))) == [(7, "Owls, Old")]
+
+
 def test_a_csv_file_is_cleaned_in_line_order_under_a_rule_file(spark, lake, tmp_path):
     (tmp_path / "in.csv").write_text("Id,Lat.,Zip\n2,1.5,00460\n1,north,NA\n2.0,9,later\n")
     declared = {"numeric_columns": ["id", "lat."], "dedupe_subset": ["id"], "date_columns": None}
@@ -84,7 +90,7 @@ def test_a_csv_file_is_cleaned_in_line_order_under_a_rule_file(spark, lake, tmp_
     rows = clean.clean_with_rule_file(spark, str(tmp_path), "in.csv", str(rule_file), lake.root)
     assert rows.columns == ["id", "lat.", "zip"]
     assert rows_of(rows) == [(1, None, None), (2, 1.5, "00460")]
-    assert lake.has_table("clean/places")
+    assert Path(lake.path("clean/places")).exists()
 
 
 @pytest.mark.parametrize("rules", datasets.ALL, ids=lambda rules: rules.dataset)

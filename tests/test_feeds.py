@@ -1,5 +1,7 @@
 """Decoding and flattening responses. All bodies, sound or broken, are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from scorelake.errors import FeedError
@@ -96,7 +98,7 @@ def test_only_a_strict_run_stops_on_an_unanswered_team_list(spark, lake):
     log = frame(spark, "team_responses", rows)
     with pytest.raises(FeedError, match="1 team lists"):
         ingest.write_raw_teams(lake, log, strict=True)
-    assert not lake.has_table("raw/teams")
+    assert not Path(lake.path("raw/teams")).exists()
     ingest.write_raw_teams(lake, log)
     assert report_of(lake, "ingest_teams") == {"rows": 1, "unanswered_lists": 1}
 

@@ -94,7 +94,7 @@ def test_a_resumed_refresh_reuses_finished_stages(spark, odd_dir, lake):
         crashing.run()
     assert json.loads(Path(lake.path("runs/1/_failed.json")).read_text())["stage"] == "clean_venues"
     assert crashing.run_record().count() == 4
-    assert not lake.has_table("clean/scoreboard")
+    assert not Path(lake.path("clean/scoreboard")).exists()
     finished = {**file_stamps(lake.path("raw")), **file_stamps(lake.path("clean/teams"))}
     unrecorded = file_stamps(lake.path("clean/venues"))
 

@@ -21,7 +21,7 @@ def breaking_halfway(spark):
     return spark.range(4).where(F.assert_true(F.col("id") < 3, "made-up crash").isNull())
 
 
-def test_csv_round_trip_keeps_every_value(spark, tmp_path):
+def test_every_value_comes_back_from_csv(spark, tmp_path):
     random = Random(0)
     pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "0", "NA", "𝔸"]
     texts = [None, *["".join(random.choices(pieces, k=n % 5)) for n in range(600)], "x" * 300_000]
