@@ -105,7 +105,7 @@ def to_time(text: Column) -> Column:
 
 def to_flag(text: Column) -> Column:
     """A boolean from exactly ``true`` or ``false``, in any case."""
-    return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+    return F.when(text.rlike(r"(?i)^(?:true|false)\z"), text.try_cast("boolean"))
 
 
 # The parser for each Spark type that a cleaned column can have.

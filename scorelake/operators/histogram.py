@@ -14,6 +14,8 @@ def histogram(counts: DataFrame, value: str, bins: int, by: Sequence[str] = ())
     are null. A bin holds its lower edge, and the last one its upper edge too. Values are placed
     by integer arithmetic, so none slips across an edge through floating-point error.
     """
+    if bins < 1:
+        raise ValueError(f"A histogram needs at least one bin, not {bins}.")
     exact = F.col(value).cast("decimal(20,0)")
     spans = counts.groupBy(*by).agg(
         F.struct(F.min(exact).alias("low"), F.max(exact).alias("high")).alias("span")

@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from scorelake.errors import ScorelakeError
 from scorelake.sources import files
 
 COLUMN_LISTS = (
@@ -46,6 +47,8 @@ class CleaningRules:
 
         The dataset is named by ``dataset``, or else by the stem of ``output_filename``.
         """
+        if not files.exists(spark, path):
+            raise ScorelakeError(f"No rule file at {path}.")
         declared = json.loads(files.read_text(spark, path))
         file_stem = PurePosixPath(declared.get("output_filename", "clean.csv")).stem
         lists = {key: tuple(declared.get(key) or ()) for key in COLUMN_LISTS}

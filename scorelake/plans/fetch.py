@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,13 @@ def fetch_and_store(lake: Lake, planned: DataFrame, transport: http.Transport) -
     return stored.rows
 
 
+class Calls(NamedTuple):
+    """How many calls a step of a crawl made, and how many got no answer or an error status."""
+
+    made: int
+    failed: int
+
+
 def crawl(
     leagues: DataFrame,
     data_dir: str,
@@ -74,7 +82,7 @@ def crawl(
     calendar: Calendar = Calendar(),
     service: Service = Service(),
     now: datetime | None = None,
-) -> dict[str, int]:
+) -> dict[str, Calls]:
     """Bring the four response logs in ``data_dir`` up to date, and count the calls by purpose.
 
     Requests that were answered within the last hour are not repeated, so a second crawl only
@@ -86,7 +94,7 @@ def crawl(
     def log(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
-    def update(name: str, planned: DataFrame, request: Sequence[str]) -> int:
+    def update(name: str, planned: DataFrame, request: Sequence[str]) -> Calls:
         return _extend_log(data_dir, name, planned, request, transport, moment)
 
     calls = {}
@@ -114,7 +122,8 @@ def crawl_leagues(
     """Fetch over HTTP whatever the logs lack for these leagues, and count the calls by purpose."""
     leagues = spark.createDataFrame([(league_id,) for league_id in league_ids], "league_id bigint")
     calls = crawl(leagues, data_dir, calendar=calendar, service=service)
-    return spark.createDataFrame(list(calls.items()), "purpose string, calls bigint")
+    rows = [(purpose, *counts) for purpose, counts in calls.items()]
+    return spark.createDataFrame(rows, "purpose string, calls bigint, failed bigint")
 
 
 def _extend_log(
@@ -124,7 +133,7 @@ def _extend_log(
     request: Sequence[str],
     transport: http.Transport,
     now: datetime,
-) -> int:
+) -> Calls:
     """Fetch what is due and append it to a log, with new ids in the order of ``request``."""
     spark, path = planned.sparkSession, table_path(data_dir, name)
     last_id = 0
@@ -135,8 +144,9 @@ def _extend_log(
     numbered = number_rows(stage(planned, "due"), [], request, "response_id")
     numbered = numbered.withColumn("response_id", F.col("response_id") + last_id)
     answers = http.fetch(numbered, transport).select(*schemas.RESPONSE_LOGS[name])
-    written = write_measured(answers, lambda rows: rows.write.mode("append").parquet(path))
-    return written["row_count"]
+    failed = F.count_if(~responses.call_succeeded()).alias("failed")
+    written = write_measured(answers, lambda rows: rows.write.mode("append").parquet(path), failed)
+    return Calls(written["row_count"], written["failed"])
 
 
 def response_cache(lake: Lake) -> MergedTable:

@@ -77,17 +77,19 @@ def build_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def store_team_games(wide: DataFrame, order: Sequence[str], data_dir: str) -> DataFrame:
     """Make ``wide`` the table that the reports read, with its rows numbered by ``order``."""
-    numbered = number_rows(wide, [], order, "row_no")
-    numbered = numbered.select("row_no", *map(exact_column, wide.columns))
-    table = datasets.loaded_games(wide.sparkSession, data_dir)
-    return table.replace(numbered.drop(csv.INPUT_ORDER)).rows
+    kept = [exact_column(name) for name in wide.columns if name not in ("row_no", csv.INPUT_ORDER)]
+    numbered = number_rows(wide, [], order, "_nth").select(F.col("_nth").alias("row_no"), *kept)
+    return datasets.loaded_games(wide.sparkSession, data_dir).replace(numbered).rows
 
 
 def import_unified(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
-    """Load a wide table from headed CSV as the reports' input, with its rows in file order."""
+    """Load a wide table from headed CSV as the reports' input.
+
+    Rows are in the order of the files' row_no if they have one, or else in that of their lines.
+    """
     text = cleaning.standardize_names(csv.read_raw_csv(spark, csv_path))
     typed = stage(cleaning.coerce_types(text, datasets.TEAM_GAMES), "imported")
-    return store_team_games(typed, [csv.INPUT_ORDER], data_dir)
+    return store_team_games(typed, cleaning.present(typed, ["row_no", csv.INPUT_ORDER]), data_dir)
 
 
 def csv_export_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

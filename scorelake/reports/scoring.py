@@ -30,6 +30,13 @@ def headline(games: DataFrame) -> DataFrame:
     return games.agg(*outcomes.summary()).drop("avg_point_diff")
 
 
+def headline_tiles(games: DataFrame) -> DataFrame:
+    """``headline`` as text for display: means to two decimals, the win rate to three."""
+    decimals = {"games": 0, "avg_points_for": 2, "avg_points_against": 2, "win_rate": 3}
+    shown = {name: F.format_number(name, places) for name, places in decimals.items()}
+    return headline(games).withColumns(shown).fillna("—")
+
+
 def points_by_week(games: DataFrame) -> DataFrame:
     """Mean points scored and allowed for each week number, over all seasons, in week order."""
     return (

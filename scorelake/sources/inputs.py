@@ -36,5 +36,5 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
         return reader.load(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingTableError(f"No table at {path}. Run the job that writes it.") from error
+            raise MissingTableError(f"No table at {path}.") from error
         raise

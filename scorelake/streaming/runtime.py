@@ -4,11 +4,13 @@ Every job resumes from its checkpoint in the lake and writes to tables that take
 batch only once, so a stop at any moment neither loses nor doubles rows.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The stream of Parquet files that land in ``folder``."""
@@ -53,7 +57,7 @@ def start(
         .foreachBatch(sink)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _query_settings(stream.sparkSession):
+    with _STARTING, _query_settings(stream.sparkSession):
         return writer.start()
 
 
@@ -87,16 +91,17 @@ def replay(
         ..., StreamingQuery
     ], *tables: DataFrame, name: str, deliveries: int = 3
 ) -> None:
-    """Feed whole tables to a streaming job, in the order of arrival that their first column tells.
+    """Feed a streaming job the rows of stored tables that it has not had yet.
 
-    ``job`` is called with the lake and a stream for each table, whose files land under ``name``.
-    It is started anew after each delivery, as a scheduler would do.
+    A table's first column tells the order of arrival. ``job`` is called with the lake and a stream
+    for each table, whose files land under ``name``. It is started anew after each delivery, as a
+    scheduler would do.
     """
     spark = lake.spark
     landings = [BatchTable(spark, lake.path(f"landing/{name}/{n}")) for n in range(len(tables))]
-    splits = [partial(split_by_arrival, rows, rows.columns[0], deliveries) for rows in tables]
-    for number, parts in enumerate(zip(*together(spark, *splits))):
-        together(spark, *[partial(at.add, part, number) for at, part in zip(landings, parts)])
+    splits = [partial(_still_to_land, *pair, deliveries) for pair in zip(landings, tables)]
+    for parts in zip(*together(spark, *splits)):
+        together(spark, *[partial(landing.add, part) for landing, part in zip(landings, parts)])
         streams = [
             read_arrivals(spark, landing.all_batches_pattern, rows.schema)
             for landing, rows in zip(landings, tables)
@@ -104,6 +109,13 @@ def replay(
         job(lake, *streams).awaitTermination()
 
 
+def _still_to_land(landing: BatchTable, rows: DataFrame, deliveries: int) -> list[DataFrame]:
+    arrival = rows.columns[0]
+    landed = landing.read().agg(F.max(arrival)).first()[0] if landing.batch_ids() else None
+    pending = rows if landed is None else rows.where(F.col(arrival) > landed)
+    return split_by_arrival(pending, arrival, deliveries)
+
+
 @contextmanager
 def _query_settings(spark: SparkSession) -> Iterator[None]:
     """Adjust the session for as long as it takes a starting query to copy its settings.

@@ -1,6 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -51,9 +52,19 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
+def as_on_a_cluster(spark):
+    """``large_table_paths`` for the length of a test."""
+    with large_table_paths(spark):
+        yield
+
+
+@contextmanager
+def large_table_paths(spark):
     """Make small tables take the large tables' path: nothing is broadcast, hot keys are salted."""
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(joins, "MIN_HOT_ROWS", 3)
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from scorelake.plans import (
@@ -39,7 +41,8 @@ from scorelake.reports import (
     teams_sql,
 )
 from scorelake.streaming import games, monitoring, scores, streaming_sql
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_same_table, run_sql
+from tests.conftest import large_table_paths
 
 STATEMENTS = {
     fetch.request_grid: fetch_sql.REQUEST_GRID,
@@ -124,14 +127,35 @@ def name_of(job) -> str:
     return job.__name__
 
 
+def run_selected_jobs(request, spark, data_dir: str) -> dict:
+    """A future for each job under test. They run side by side, as each leaves cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
+            for job in (test.callspec.params["job"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def generated_results(request, spark, small_dir) -> dict:
+    return run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir) -> dict:
+    with large_table_paths(spark):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=name_of)
-def test_generated_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), STATEMENTS[job], small_dir)
+def test_generated_tables(generated_results, small_dir, job):
+    assert_same_table(generated_results[job].result(), run_sql(STATEMENTS[job], small_dir))
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=name_of)
-def test_odd_tables_with_salted_joins(spark, odd_dir, as_on_a_cluster, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+def test_odd_tables_with_salted_joins(odd_results, odd_dir, job):
+    assert_same_table(odd_results[job].result(), run_sql(STATEMENTS[job], odd_dir))
 
 
 @pytest.mark.parametrize("job", ORDERED, ids=name_of)

@@ -1,7 +1,9 @@
 """Planning, fetching and caching. The service and its answers are made up; no network is used."""
 
+import io
 import json
 from datetime import UTC, datetime, timedelta
+from urllib.error import HTTPError
 
 import pytest
 
@@ -59,6 +61,14 @@ def test_each_request_is_called_once_and_a_failure_stops_nothing(spark, lake, tm
     assert report_of(lake, "fetch") == {"requests": 3, "failed": 2}
 
 
+def test_the_default_transport_returns_an_error_status_as_an_answer(monkeypatch):
+    def refuse(url: str, timeout: float):
+        raise HTTPError(url, 503, "Service Unavailable", None, io.BytesIO(b"busy"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http.http_get("https://feed.example/teams", 30) == (503, "busy")
+
+
 def test_the_default_transport_reads_no_local_files():
     with pytest.raises(ValueError, match="Not an HTTP url"):
         http.http_get(f"file://{__file__}", 1)
@@ -77,13 +87,13 @@ def test_a_crawl_follows_links_retries_only_failures_and_feeds_a_refresh(spark,
         found = [json.dumps(body) for part, body in answers.items() if part in url]
         return (200, found[0]) if found else (404, "")
 
-    def crawl() -> list[int]:
+    def crawl() -> list[fetch.Calls]:
         calendar = Calendar([2023], 2, [1])
         calls = fetch.crawl(leagues(spark, 1, 2), str(tmp_path), transport, calendar, SERVICE)
         return list(calls.values())
 
-    assert crawl() == [2, 2, 1, 1, 2]
-    assert crawl() == [0, 0, 0, 0, 1]
+    assert crawl() == [(2, 0), (2, 0), (1, 0), (1, 0), (2, 1)]
+    assert crawl() == [(0, 0), (0, 0), (0, 0), (0, 0), (1, 1)]
     log = read_table(spark, str(tmp_path), "scoreboard_responses")
     assert rows_of(log, "response_id", "status") == [(1, 200), (2, 404), (3, 404)]
     assert rows_of(full_refresh(spark, str(tmp_path)), "team_id", "team_team_name", "timezone") == [

@@ -30,13 +30,17 @@ def test_venues_are_joined_only_if_both_sides_have_a_venue_id(spark):
     assert "venue_name" not in unify.unify(games, teams, venues.drop("venue_id")).columns
 
 
-def test_an_exported_table_can_be_imported_for_the_reports(spark, tmp_path):
+def test_an_exported_table_can_be_imported_for_the_reports(spark, lake, tmp_path):
     export = tmp_path / "unified.csv"
     export.write_text("team_team_name,team_score,opponent_score\nOwls,21.0,7\nOwls,TBD,3\nNA,1,0\n")
     imported = unify.import_unified(spark, str(tmp_path), str(export))
     assert rows_of(imported) == [(1, "Owls", 21, 7), (2, "Owls", None, 3), (3, None, 1, 0)]
     assert rows_of(team_summary(spark, str(tmp_path))) == [("Owls", 2, 21, 5, 0.5, 14)]
 
+    unify.csv_export_unified(spark, str(tmp_path), lake.root)
+    again = unify.import_unified(spark, str(tmp_path), lake.path("export/team_games"))
+    assert_same_rows(again, imported)
+
 
 def test_the_gate_fails_on_the_first_broken_rule(spark):
     sound = wide(spark, game(1, 1, 2, (3, 0), week=1), game(2, 1, 2, (3, 0), week=18))

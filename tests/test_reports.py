@@ -35,6 +35,8 @@ def test_the_figures_of_four_games(games):
         ("Team 2", 2, 13.5, 20.5, 0, -7),
     ]
     assert rows_of(scoring.headline(games)) == [(8, 13.375, 13.375, 0.375)]
+    assert rows_of(scoring.headline_tiles(games)) == [("8", "13.38", "13.38", "0.375")]
+    assert rows_of(scoring.headline_tiles(games.limit(0))) == [("0", "—", "—", "—")]
     assert rows_of(scoring.points_by_week(games)) == [(1, 17, 17), (2, 16, 16), (3, 4.5, 4.5)]
     assert rows_of(scoring.points_by_side(games)) == [("Away", 8.25), ("Home", 18.5)]
 

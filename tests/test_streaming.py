@@ -11,7 +11,7 @@ from scorelake.sources.inputs import read_table
 from scorelake.sources.tables import BatchTable
 from scorelake.streaming import games, monitoring, runtime, scores, streaming_sql
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import event, frame, response
+from tests.made_up import event, frame, game, response, write_tables
 
 JOBS = {
     scores.stream_ingest_scoreboard: streaming_sql.STREAM_INGEST_SCOREBOARD,
@@ -74,6 +74,19 @@ def test_a_correction_takes_its_game_out_of_the_old_season(spark, lake):
     ]
 
 
+def test_a_second_run_reads_only_what_was_appended(spark, lake, tmp_path):
+    played = []
+    for number, score in enumerate([(7, 0), (0, 3)], start=1):
+        played += game(number, 1, 2, score)
+        summary = games.stream_team_summary(
+            spark, write_tables(tmp_path, team_games=played), lake.root
+        )
+    assert rows_of(summary, "team_team_name", "games", "avg_point_diff") == [
+        ("Team 1", 2, 2),
+        ("Team 2", 2, -2),
+    ]
+
+
 def test_a_running_job_quarantines_failures_once(spark, lake, tmp_path):
     events = [event(1, 1, 2), event(2, 1, 2, ("TBD", 0))]
     rows = [response("a", {"events": events}), response("b", "<html>")]
