@@ -36,7 +36,7 @@ MISSING_TOKENS = (
     "null",
 )
 
-_PLAIN_INTEGER = r"^[0-9]{1,18}\z"
+_PLAIN_INTEGER = r"^ *+[+-]?[0-9]{1,18}+(?:\.0*+)?+ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
@@ -68,7 +68,7 @@ def to_integer(text: Column) -> Column:
     """A whole number that fits 64 bits, in any spelling: `` 7 ``, ``21.0``, ``2.1e1``."""
     # Behind let, the rare case is interpreted. Generated for ten columns at once, it would make a
     # method too long for the JVM to compile, and the common case twice as slow.
-    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+    plain = F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
     return plain.when(text.rlike(_NUMBER), let(text, _whole_number))
 
 

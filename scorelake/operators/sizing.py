@@ -19,13 +19,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
+def spread_for_parsing(rows: DataFrame, one_in: int = 1) -> DataFrame:
     """Deal a table out to the idle cores if its files are too small to occupy them.
 
     Text compresses so well that one scan task can hold seconds of parsing. A table that fills
-    the cluster anyway is left as it is.
+    the cluster anyway is left as it is. Spark's estimate ignores filters, so ``one_in`` says how
+    small a part of its files ``rows`` is.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows) // one_in
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
     scan_tasks = 1 + size // _BYTES_PER_SCAN_TASK
     return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows

@@ -11,6 +11,7 @@ from scorelake.concurrency import together
 from scorelake.datasets import read_games
 from scorelake.functions import outcomes
 from scorelake.operators import checks
+from scorelake.operators.batches import union_by_name
 from scorelake.operators.dedupe import top_per_key
 from scorelake.operators.histogram import histogram
 from scorelake.operators.timeline import number_rows
@@ -18,7 +19,7 @@ from scorelake.reports import selection
 from scorelake.reports.rows import with_outcomes
 from scorelake.reports.scoring import HISTOGRAM_BINS, side_label
 from scorelake.reports.selection import Selection
-from scorelake.schemas import TEAM_GAME_KEY
+from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
@@ -59,7 +60,9 @@ def first_rows(games: DataFrame, resolved: list[Selection], count: int) -> DataF
     lowest = top_per_key(numbers, ["selection_id"], ["row_no"], count, "place")
     ends = dict(lowest.groupBy("selection_id").agg(F.max("row_no")).collect())
     bounded = [
-        replace(setting, up_to_row_no=ends.get(setting.selection_id)) for setting in resolved
+        replace(setting, up_to_row_no=ends[setting.selection_id])
+        for setting in resolved
+        if setting.selection_id in ends
     ]
     return selection.tag_rows(games, bounded)
 
@@ -77,29 +80,29 @@ def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     games, saved = _games_and_saved(spark, data_dir)
     calendar = stage(selection.calendar_of(games), "calendar")
 
-    def offers(setting: Selection) -> Column:
-        seasontype = F.when(setting.passes("season"), F.col("seasontype"))
-        week = F.when(setting.passes("season", "seasontype"), F.col("week"))
-        setting_id = F.lit(setting.selection_id).cast("bigint")
-        return F.array(setting_id, seasontype, week)
-
-    def offered(settings: list[Selection]) -> DataFrame:
-        return calendar.select(F.explode(F.array(*map(offers, settings))).alias("offer"))
-
-    setting_id, seasontype, week = (F.col("offer")[position] for position in range(3))
-    choices = (
-        selection.for_saved(calendar, saved, offered)
-        .groupBy(setting_id.alias("selection_id"))
-        .agg(F.collect_set(seasontype).alias("types"), F.min(week), F.max(week))
-        .toDF("selection_id", "types", "week_min", "week_max")
-    )
-    return saved.join(choices, "selection_id", "left").select(
-        "selection_id",
-        calendar.agg(F.min("season")).scalar().alias("season_min"),
-        calendar.agg(F.max("season")).scalar().alias("season_max"),
-        F.coalesce(F.sort_array("types"), F.array()).alias("offered_types"),
-        "week_min",
-        "week_max",
+    def offer(setting: Selection) -> Column:
+        return F.struct(
+            F.lit(setting.selection_id).cast("bigint").alias("selection_id"),
+            F.when(setting.passes("season"), F.col("seasontype")).alias("seasontype"),
+            F.when(setting.passes("season", "seasontype"), F.col("week")).alias("week"),
+        )
+
+    def offers(settings: list[Selection]) -> DataFrame:
+        return calendar.select(F.inline(F.array(*map(offer, settings))))
+
+    # The settings themselves are appended so that each has a row even if the table is empty.
+    offered = [selection.for_saved(calendar, saved, offers), saved.select("selection_id")]
+    first_season, last_season = calendar.agg(F.min("season"), F.max("season")).first()
+    return (
+        union_by_name(offered)
+        .groupBy("selection_id")
+        .agg(
+            F.lit(first_season).cast("bigint").alias("season_min"),
+            F.lit(last_season).cast("bigint").alias("season_max"),
+            F.sort_array(F.collect_set("seasontype")).alias("offered_types"),
+            F.min("week").alias("week_min"),
+            F.max("week").alias("week_max"),
+        )
     )
 
 
@@ -174,12 +177,14 @@ def panel_totals(games: DataFrame, saved: DataFrame, panels: Sequence[str] = PAN
     }
     panel = F.coalesce(*[F.when(F.isnotnull(name), name) for name in panels])
     label = F.coalesce(*[F.col(name).cast("string") for name in panels])
+    # An unknown score is a non-win, but without a whole score column there is no win rate.
+    win_rate = F.when(F.lit(set(absent).isdisjoint(SCORES)), F.col("win_rate"))
     return (
         _with_columns(selection.select_all(games, saved), EXPECTED_COLUMNS)
         .withColumns(labels)
         .groupingSets([["selection_id", name] for name in panels], "selection_id", *panels)
         .agg(*outcomes.summary(), F.count("team_score").alias("scored_games"))
-        .withColumns({"panel": panel, "label": label})
+        .withColumns({"panel": panel, "label": label, "win_rate": win_rate})
         .where(F.isnotnull("label"))
         .drop(*panels)
     )

@@ -125,7 +125,7 @@ def tag_rows(games: DataFrame, resolved: Sequence[Selection]) -> DataFrame:
     conditions = {selection.selection_id: selection.condition() for selection in resolved}
     ids = F.array(*[F.when(condition, key) for key, condition in conditions.items()])
     return (
-        games.where(reduce(or_, conditions.values()))
+        games.where(reduce(or_, conditions.values(), F.lit(False)))
         .select(F.explode(ids.cast("array<bigint>")).alias("selection_id"), "*")
         .where(F.isnotnull("selection_id"))
     )

@@ -6,7 +6,9 @@ repeating a numbered write changes nothing. A table has one writer at a time. No
 deleted here: ``superseded`` names the subfolders that a retention job may remove.
 """
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -101,7 +103,7 @@ class BatchTable:
             self._batches.write(rows, batch_id)
             self._batches.commit(batch_id)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
+    def read(self, up_to: float = math.inf) -> DataFrame:
         """The table as it is, or as it was after the batch ``up_to``."""
         return _read(self.spark, self.path, self._paths(up_to))
 
@@ -109,9 +111,8 @@ class BatchTable:
         """What one batch stored."""
         return self.spark.read.parquet(self._batches.path(batch_id))
 
-    def _paths(self, up_to: int | None, after: int = -1) -> list[str]:
-        wanted = (n for n in self.batch_ids() if n > after and (up_to is None or n <= up_to))
-        return [self._batches.path(number) for number in wanted]
+    def _paths(self, up_to: float) -> list[str]:
+        return [self._batches.path(number) for number in self.batch_ids() if number <= up_to]
 
 
 class MergedTable(BatchTable):
@@ -119,8 +120,9 @@ class MergedTable(BatchTable):
 
     ``merge`` reduces rows to one for each key, say by keeping the newest or by adding up. It must
     give the same result however the rows are split into batches. A batch writes only its own
-    merged rows, so its cost does not grow with the table, and ``read`` merges across batches.
-    Every ``compact_every`` batches the result is stored as a new base, which keeps reads cheap.
+    merged rows, and ``read`` merges across batches. To keep reads cheap, every ``compact_every``
+    parts of one level are folded into one part of the next, numbered like the last of them. So a
+    row is rewritten only once for each level, however large the table grows.
     """
 
     def __init__(
@@ -133,35 +135,43 @@ class MergedTable(BatchTable):
         super().__init__(spark, path)
         self._merge = merge
         self._compact_every = compact_every
-        self._bases = _NumberedParts(spark, files.join(path, "bases"))
+        folded = [_NumberedParts(spark, files.join(path, f"folded{n}")) for n in (1, 2, 3)]
+        self._levels = [self._batches, *folded]
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update known ones."""
         super().add(self._merge(rows), batch_id)
-        if len(self._paths(None)) > self._compact_every:
-            self.compact()
-
-    def read(self, up_to: int | None = None) -> DataFrame:
+        for level, next_level in pairwise(self._levels):
+            numbers = self._live_parts(math.inf)[level]
+            if len(numbers) < self._compact_every:
+                break
+            parts = self.spark.read.parquet(*map(level.path, numbers))
+            next_level.write(self._merge(parts), numbers[-1])
+            next_level.commit(numbers[-1])
+
+    def read(self, up_to: float = math.inf) -> DataFrame:
         """One row for each key."""
         return self._merge(self.read_unmerged(up_to))
 
-    def read_unmerged(self, up_to: int | None = None) -> DataFrame:
+    def read_unmerged(self, up_to: float = math.inf) -> DataFrame:
         """The stored rows before merging, for a reader that wants only some of the keys."""
         return super().read(up_to)
 
-    def compact(self) -> None:
-        """Fold all batches so far into one base."""
-        newest = self.batch_ids()[-1]
-        if newest not in self._bases.committed():
-            self._bases.write(self.read(), newest)
-            self._bases.commit(newest)
-
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a repeat of the newest batch still need."""
         newest = max(self.batch_ids(), default=0)
-        *old_bases, base = [n for n in self._bases.committed() if n < newest] or [-1]
-        return [*map(self._bases.path, old_bases), *super()._paths(up_to=base)]
-
-    def _paths(self, up_to: int | None, after: int = -1) -> list[str]:
-        bases = [n for n in self._bases.committed() if up_to is None or n <= up_to][-1:]
-        return [*map(self._bases.path, bases), *super()._paths(up_to, max(bases, default=after))]
+        needed = {*self._paths(newest), *self._paths(newest - 1)}
+        stored = [level.path(number) for level in self._levels for number in level.committed()]
+        return [path for path in stored if path not in needed]
+
+    def _paths(self, up_to: float) -> list[str]:
+        live = self._live_parts(up_to)
+        return [level.path(number) for level, numbers in live.items() for number in numbers]
+
+    def _live_parts(self, up_to: float) -> dict[_NumberedParts, list[int]]:
+        """For each level, the parts up to a batch that no higher level has taken in."""
+        live, covered = {}, -1
+        for level in reversed(self._levels):
+            live[level] = [number for number in level.committed() if covered < number <= up_to]
+            covered = max(live[level], default=covered)
+        return live

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from scorelake.concurrency import together
 from scorelake.operators.batches import split_by_arrival
+from scorelake.operators.sizing import spread_for_parsing
 from scorelake.session import SHUFFLE_PARTITIONS, is_single_machine, shuffle_partitions
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import BatchTable
@@ -113,7 +114,8 @@ def _still_to_land(landing: BatchTable, rows: DataFrame, deliveries: int) -> lis
     arrival = rows.columns[0]
     landed = landing.read().agg(F.max(arrival)).first()[0] if landing.batch_ids() else None
     pending = rows if landed is None else rows.where(F.col(arrival) > landed)
-    return split_by_arrival(pending, arrival, deliveries)
+    parts = split_by_arrival(pending, arrival, deliveries)
+    return [spread_for_parsing(part, one_in=deliveries) for part in parts]
 
 
 @contextmanager

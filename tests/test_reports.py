@@ -88,7 +88,9 @@ def test_the_dashboard_stores_histograms_and_rankings(spark, lake, games):
 def test_the_dashboard_warns_about_absent_columns(spark, lake, games, caplog):
     saved = frame(spark, "dashboard_selections", [{}])
     with caplog.at_level(logging.WARNING):
-        figures = dashboard.refresh_dashboard(lake, games.drop("week", "team_team_name"), saved)
+        narrow = games.drop("week", "team_team_name", "team_score")
+        figures = dashboard.refresh_dashboard(lake, narrow, saved)
+    assert rows_of(figures, "win_rate") == [(None,)] * 3
     assert "week, team_team_name" in caplog.text
     assert rows_of(figures, "label", "games") == [("Away", 4), ("Home", 4), ("all", 8)]
 

@@ -2,7 +2,6 @@
 
 import csv as python_csv
 from datetime import timedelta
-from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -87,12 +86,14 @@ def test_compaction_changes_no_answer(spark, tmp_path):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
     table = MergedTable(spark, str(tmp_path), add_up, compact_every=2)
-    for batch_id in (0, 1, 2, 2, 3):
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id)
-    assert rows_of(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
-    assert rows_of(table.read(up_to=1)) == [(0, 2), (1, 1)]
-    assert table.read_unmerged().count() == 3 + 4
-    assert [Path(path).name for path in table.superseded()] == ["00000000", "00000001", "00000002"]
+    for last in range(5):
+        assert rows_of(table.read(up_to=last)) == [(key, last + 1 - key) for key in range(last + 1)]
+    assert table.read_unmerged().count() == 4 + 5
+    parts = {str(path) for path in tmp_path.glob("*/0*")}
+    needed = {str(tmp_path / "folded2/00000003"), str(tmp_path / "batches/00000004")}
+    assert set(table.superseded()) == parts - needed
 
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
