@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake import models, plans, reports, streaming
 from scorelake.errors import ScorelakeError
 from scorelake.session import build_session
+from scorelake.sources.scratch import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +63,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("scorelake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = given.job(spark, given.data_dir, **_values(given.job, given))
-        if given.save:
-            result.write.parquet(given.save)
-        else:
-            result.show(given.show)
+        with staging_scope(spark):
+            result = given.job(spark, given.data_dir, **_values(given.job, given))
+            if given.save:
+                result.write.parquet(given.save)
+            else:
+                result.show(given.show)
     except ScorelakeError as error:
         log.error("%s", error)
         return 1

@@ -6,6 +6,7 @@ one well-formed JSON object. A request's *current* response is its newest accept
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def decode(log: DataFrame, fields: str = "") -> DataFrame:
 
     ``failure`` is the first that applies of 'transport', 'http' and 'malformed'.
     """
-    doc = F.when(call_succeeded(), decode_object(F.col("body"), fields))
+    doc = F.when(call_succeeded(), _decoded_body(fields))
     failure = (
         F.when(F.col("error").isNotNull() | F.col("status").isNull(), "transport")
         .when(F.col("status") >= FIRST_ERROR_STATUS, "http")
@@ -52,7 +53,7 @@ def decode(log: DataFrame, fields: str = "") -> DataFrame:
 
 def accepted(log: DataFrame, fields: str = "") -> DataFrame:
     """The accepted responses, with the body's declared ``fields`` in ``doc``."""
-    doc = decode_object(F.col("body"), fields)
+    doc = _decoded_body(fields)
     return with_computed(log.where(call_succeeded()), {"doc": doc}).where(F.isnotnull("doc"))
 
 
@@ -77,12 +78,21 @@ def earliest(log: DataFrame, fields: str = "") -> DataFrame:
     return keep_first(accepted(log, fields), ["url"], ["fetched_at", "response_id"])
 
 
-def unanswered(log: DataFrame) -> DataFrame:
-    """The urls without any accepted response, and when each was last tried."""
+def troubled_urls(log: DataFrame) -> DataFrame:
+    """The urls that ever failed: how often, when last, and whether they are still unanswered."""
+    has_failed = F.isnotnull("failure")
     return (
         decode(log)
         .groupBy("url")
-        .agg(F.max("fetched_at").alias("last_tried_at"), F.count("doc").alias("accepted"))
-        .where(F.col("accepted") == 0)
-        .drop("accepted")
+        .agg(
+            F.count_if(has_failed).alias("failures"),
+            F.max(F.when(has_failed, F.col("fetched_at"))).alias("last_failed_at"),
+            F.bool_and(has_failed).alias("unanswered"),
+        )
+        .where(F.col("failures") > 0)
     )
+
+
+@cache
+def _decoded_body(fields: str) -> Column:
+    return decode_object(F.col("body"), fields)

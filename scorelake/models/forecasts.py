@@ -11,8 +11,7 @@ from scorelake.models.matchups import MatchupModel
 from scorelake.reports.rows import results
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.sources.lake import Lake
-from scorelake.sources.scratch import new_folder
-from scorelake.sources.writes import write_parquet
+from scorelake.sources.scratch import stage
 
 # Just enough shrinkage to keep the weights finite on tiny or one-sided training sets.
 REGULARIZATION = 1e-3
@@ -22,11 +21,9 @@ _MATCHUP = (*TEAM_GAME_KEY, "opponent_id")
 
 def split_off_latest_season(games: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The results of all earlier seasons, to learn from, and those of the latest, to test on."""
-    rows = results(games).select(*_MATCHUP, "is_home", "season", *SCORES)
-    path = new_folder(games.sparkSession, "results")
-    stored = write_parquet(rows, path, F.max("season").alias("latest"))
-    latest = F.lit(stored.measures["latest"])
-    return stored.rows.where(F.col("season") < latest), stored.rows.where(F.col("season") == latest)
+    rows = stage(results(games).select(*_MATCHUP, "is_home", "season", *SCORES), "results")
+    latest = rows.agg(F.max("season")).first()[0]
+    return rows.where(F.col("season") < latest), rows.where(F.col("season") == latest)
 
 
 def train_home_wins(past: DataFrame, path: str) -> MatchupModel:

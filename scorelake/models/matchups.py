@@ -10,7 +10,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelake.operators.cleaning import present
 from scorelake.operators.joins import hot_keys, lookup_join
+from scorelake.schemas import TEAM_GAME_KEY
 from scorelake.sources import files
 from scorelake.sources.scratch import stage
 
@@ -104,9 +106,10 @@ def _strengths(total: Callable[[str], Column]) -> list[Column]:
 
 def _with_features(games: DataFrame, strengths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     hot = hot_keys(games, ["team_id", *by], ["opponent_id", *by], lookups=[strengths])
+    identity = present(games, [*TEAM_GAME_KEY, "row_no"])
     for role in ("team", "opponent"):
         keys = [f"{role}_id", *by]
         of_role = strengths.toDF(*keys, f"{role}_offense", f"{role}_defense")
-        games = lookup_join(games, of_role, keys, spread_by=["game_id"], hot=hot)
+        games = lookup_join(games, of_role, keys, spread_by=identity, hot=hot)
     at_home = (F.col("is_home") == 1).cast("double")
     return games.withColumn("at_home", at_home).fillna(0.0, FEATURES)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from scorelake.datasets import read_games
 from scorelake.models.forecasts import train_points
+from scorelake.reports.rows import results
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.sources.lake import Lake
+from scorelake.sources.scratch import stage
 
 # An honest score lies this many standard deviations from its expectation about once in a million.
 SUSPECT_DEVIATIONS = 5.0
@@ -24,14 +26,14 @@ def find_suspect_scores(games: DataFrame, model_path: str) -> DataFrame:
 
     The ``reason`` is 'placeholder' for 0-0, 'negative' for a score below zero, and 'outlier' if
     either score is far from its expected value; ``deviations`` says how far. Expectations and
-    their spread are learned without the rows that are suspect on their face, so that bad scores
-    cannot widen what counts as normal.
+    their spread are learned from the results that are not suspect on their face, so that bad
+    scores cannot widen what counts as normal.
     """
     rows = games.dropna(subset=SCORES)
     rows = rows.select("row_no", *TEAM_GAME_KEY, "opponent_id", "is_home", *SCORES)
     low, high = F.least(*SCORES), F.greatest(*SCORES)
     evident = F.when(low < 0, "negative").when(high == 0, "placeholder")
-    played = rows.where(evident.isNull())
+    played = stage(results(rows).where(evident.isNull()), "played")
     lower, upper = played.agg(F.percentile_approx(high, [0.25, 0.75], 1000)).first()[0] or (0, 0)
     credible = played.where(high <= upper + 3 * (upper - lower))
     model = train_points(credible, model_path)

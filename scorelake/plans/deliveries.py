@@ -5,6 +5,8 @@ plan handles any number of layouts and datasets. A file is *readable* if it has
 no two fields have the same standard name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from scorelake.functions.csv_text import csv_fields, csv_header, csv_records, ha
 from scorelake.functions.names import to_standard_name
 from scorelake.functions.parsing import is_missing, to_integer, to_number, to_text, to_time
 from scorelake.functions.places import utc_time
+from scorelake.operators import cleaning
 from scorelake.operators.joins import lookup_join
+from scorelake.operators.rules import CleaningRules
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
@@ -70,7 +74,7 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("passed", (F.size("missing_columns") == 0) & ~F.col("is_empty"))
 
 
-def append_by_name(files: DataFrame, columns: list[str]) -> DataFrame:
+def append_by_name(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of all readable files as one table of text, with file_id and record_no.
 
     Each of ``columns`` is found by its standard name. It is null where the file lacks it, the
@@ -192,6 +196,14 @@ def clean_files(lake: Lake, files: DataFrame, rules: DataFrame) -> DataFrame:
     return lake.write_table("reports/file_metrics", metrics).rows
 
 
+def read_clean_files(lake: Lake, rules: CleaningRules, columns: Sequence[str]) -> DataFrame:
+    """What ``clean_files`` stored for a dataset, as typed columns; null where a file lacks one."""
+    layout = "file_id bigint, record_no bigint, values map<string, string>, dataset string"
+    stored = lake.read_table("clean/files", layout).where(F.col("dataset") == rules.dataset)
+    values = [F.col("values")[name].alias(name) for name in columns]
+    return cleaning.coerce_types(stored.select("file_id", "record_no", *values), rules)
+
+
 def clean_files_by_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -43,14 +43,12 @@ def write_raw_scoreboard(lake: Lake, log: DataFrame, current_only: bool = False)
 def write_raw_teams(lake: Lake, log: DataFrame, strict: bool = False) -> Stored:
     """Overwrite ``raw/teams`` from each league's current list.
 
-    Lists that were never answered go to the quarantine. A ``strict`` run stops on them.
+    Lists with failed responses are reported. A ``strict`` run stops if one was never answered.
     """
-    unanswered = lake.write_table("quarantine/team_lists", responses.unanswered(log))
-    if strict and unanswered.row_count:
-        raise FeedError(f"{unanswered.row_count} team lists have no answer; see {unanswered.path}")
+    troubles = _quarantine_lists(lake, "team", log, strict)
     rows = teams.flat_rows(responses.current(log, teams.FIELDS), "league_id")
     raw = lake.write_layer("raw/teams", rows)
-    lake.report("ingest_teams", rows=raw.row_count, unanswered_lists=unanswered.row_count)
+    lake.report("ingest_teams", rows=raw.row_count, **troubles)
     return raw
 
 
@@ -59,31 +57,36 @@ def write_raw_venues(
 ) -> Stored:
     """Overwrite ``raw/venues`` from each league's current list; no ``zone_log``, no time zones.
 
-    Lists that were never answered or have a dead link give no rows and go to the quarantine. A
-    ``strict`` run stops on them. A failed zone lookup only ever leaves the zone null.
+    Lists that were never answered or have a dead link give no rows and are reported. A ``strict``
+    run stops on them. A failed zone lookup only ever leaves the zone null.
     """
-    items = stage(venues.resolved_items(log), "venue_items")
-    never_answered = responses.unanswered(log.where(F.col("kind") == "list"))
-    dead_links = venues.dead_links(items)
-    rows, unanswered, dead = together(
+    troubles, items = together(
         lake.spark,
-        lambda: venues.flat_rows(items, zone_log and venues.current_zones(zone_log)),
-        lambda: lake.write_table("quarantine/venue_lists", never_answered),
-        lambda: lake.write_table("quarantine/venue_links", dead_links),
-    )
-    for problems, what in ((unanswered, "venue lists have no answer"), (dead, "links are dead")):
-        if strict and problems.row_count:
-            raise FeedError(f"{problems.row_count} {what}; see {problems.path}")
-    raw = lake.write_layer("raw/venues", rows)
-    lake.report(
-        "ingest_venues",
-        rows=raw.row_count,
-        unanswered_lists=unanswered.row_count,
-        dead_links=dead.row_count,
+        lambda: _quarantine_lists(lake, "venue", log.where(F.col("kind") == "list"), strict),
+        lambda: stage(venues.resolved_items(log), "venue_items"),
     )
+    dead = lake.write_table("quarantine/venue_links", venues.dead_links(items))
+    if strict and dead.row_count:
+        raise FeedError(f"{dead.row_count} links are dead; see {dead.path}")
+    zones = None if zone_log is None else venues.current_zones(zone_log)
+    raw = lake.write_layer("raw/venues", venues.flat_rows(items, zones))
+    lake.report("ingest_venues", rows=raw.row_count, dead_links=dead.row_count, **troubles)
     return raw
 
 
+def _quarantine_lists(lake: Lake, kind: str, log: DataFrame, strict: bool) -> dict[str, int]:
+    """Store the urls of lists that ever failed, and count failures and unanswered lists."""
+    counts = {
+        "failed_responses": F.coalesce(F.sum("failures"), F.lit(0)),
+        "unanswered_lists": F.count_if("unanswered"),
+    }
+    measures = [count.alias(name) for name, count in counts.items()]
+    stored = lake.write_table(f"quarantine/{kind}_lists", responses.troubled_urls(log), *measures)
+    if strict and (unanswered := stored.measures["unanswered_lists"]):
+        raise FeedError(f"{unanswered} {kind} lists have no answer; see {stored.path}")
+    return {name: stored.measures[name] for name in counts}
+
+
 def ingest_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the raw scoreboard layer: two rows for each game of each good response."""
     log = read_table(spark, data_dir, "scoreboard_responses")
@@ -123,9 +126,8 @@ def failed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     marked = lookup_join(failures, successes, ["url"], spread_by=["response_id"]).withColumn(
         "recovered", F.coalesce(F.col("last_good") > F.col("fetched_at"), F.lit(False))
     )
-    stored = Lake.at(spark, out_dir).write_table(
-        "quarantine/failed_weeks", marked.drop("last_good")
-    )
+    lake = Lake.at(spark, out_dir)
+    stored = lake.write_table("quarantine/failed_weeks", marked.drop("last_good"))
     return stored.rows.select(
         "response_id", "league_id", *schemas.WEEK_KEY, "status", "reason", "recovered"
     )
@@ -159,9 +161,10 @@ def fill_time_zones(raw_venues: DataFrame, zone_log: DataFrame) -> DataFrame:
         .otherwise("not_found")
     )
     return lookup_join(places, zones, venues.COORDINATES, spread_by=["line_no"]).select(
-        "line_no", "venue_id", F.coalesce(given, looked_up).alias("timezone"), source.alias(
-            "source"
-        )
+        "line_no",
+        "venue_id",
+        F.coalesce(given, looked_up).alias("timezone"),
+        source.alias("source"),
     )
 
 

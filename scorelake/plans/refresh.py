@@ -91,9 +91,8 @@ class Refresh:
     def run_record(self) -> DataFrame:
         """The finished stages of the latest run: stage_no, stage, row_count and run_no."""
         layout = "stage_no int, stage string, row_count bigint, run_no int"
-        return self.lake.spark.read.schema(layout).json(
-            self.lake.path(f"runs/{self._last_run_no()}")
-        )
+        folder = self.lake.path(f"runs/{self._last_run_no()}")
+        return self.lake.spark.read.schema(layout).json(folder)
 
     def ingest_teams(self) -> Stored:
         """Flatten the current team lists."""
@@ -102,9 +101,8 @@ class Refresh:
     def ingest_venues(self) -> Stored:
         """Resolve and flatten the current venue lists."""
         zone_log = self._log("timezone_responses") if self.time_zones else None
-        return ingest.write_raw_venues(
-            self.lake, self._log("venue_responses"), zone_log, self.strict
-        )
+        venue_log = self._log("venue_responses")
+        return ingest.write_raw_venues(self.lake, venue_log, zone_log, self.strict)
 
     def ingest_scoreboard(self) -> Stored:
         """Flatten the current scoreboards."""

@@ -12,6 +12,7 @@ from scorelake.functions.parsing import to_text
 from scorelake.operators import cleaning
 from scorelake.operators.joins import hot_keys, lookup_join
 from scorelake.operators.timeline import number_rows
+from scorelake.schemas import TEAM_GAME_KEY
 from scorelake.sources import csv
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
@@ -30,7 +31,7 @@ def with_team(
 ) -> DataFrame:
     """Add the columns of the team whose id is in ``key``, each with ``prefix`` before its name."""
     prefixed = teams.toDF(*[key if name == "team_id" else prefix + name for name in teams.columns])
-    return lookup_join(games, prefixed, [key], spread_by=["game_id"], hot=hot)
+    return lookup_join(games, prefixed, [key], spread_by=TEAM_GAME_KEY, hot=hot)
 
 
 def with_venue(games: DataFrame, venues: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def with_venue(games: DataFrame, venues: DataFrame, hot: Sequence[int] | None =
         games.withColumnsRenamed({name: f"{name}_x" for name in clashing}),
         venues.withColumnsRenamed({name: f"{name}_y" for name in clashing}),
         ["venue_id"],
-        spread_by=["game_id"],
+        spread_by=TEAM_GAME_KEY,
         hot=hot,
     )
 

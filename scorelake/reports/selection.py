@@ -27,7 +27,11 @@ SELECTIONS_PER_SCAN = 32
 
 @dataclass(frozen=True)
 class Selection:
-    """One setting of the filters. None leaves a bound open, and the defaults select everything."""
+    """One setting of the filters. None leaves a bound open.
+
+    The last two fields are not the user's: ``resolve`` fills in ``skipped_columns``, and a preview
+    uses ``up_to_row_no`` to end the selection early.
+    """
 
     selection_id: int = 0
     season_from: int | None = None

@@ -11,6 +11,9 @@ INPUT_ORDER = "_input_order"
 # A file with quoted line breaks cannot be split between tasks, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
+# A Unicode noncharacter, for reader options that cannot be switched off.
+_NEVER_IN_TEXT = "\uffff"
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -24,9 +27,14 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
-# Spark reads both a bare empty field and "" as null while nullValue is the empty string. With a
-# Unicode noncharacter there, only the bare field is null, which is how the writer spells it.
-_READING = {**_DIALECT, "multiLine": "true", "nullValue": "￿"}
+_READING = {
+    **_DIALECT,
+    "multiLine": "true",
+    # Left empty, this would turn "" into null as well. The writer spells null as a bare field.
+    "nullValue": _NEVER_IN_TEXT,
+    # Left open, this would be NUL, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": _NEVER_IN_TEXT,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

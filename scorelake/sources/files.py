@@ -1,5 +1,6 @@
 """Small operations on whichever file system a path names (local, HDFS or an object store)."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +11,13 @@ def join(folder: str, *parts: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -24,7 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small file, such as a marker or a run's metrics."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -34,7 +35,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -42,6 +43,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -32,7 +32,10 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, layer_format: LayerFormat = "csv") -> Self:
         """The lake in ``root``; without one, a fresh lake in the cluster's scratch space."""
-        return cls(spark, str(root or scratch.new_folder(spark, "lake")), layer_format)
+        if not root:
+            root = scratch.new_folder(spark, "lake")
+            log.info("No output folder was given; writing to %s", root)
+        return cls(spark, str(root), layer_format)
 
     def path(self, name: str) -> str:
         """Where a layer, table or report with this relative name lies."""

@@ -6,7 +6,8 @@ subfolder for each application. Returned DataFrames read from there, so it must
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ from scorelake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``stage`` has created in this process.
+_staged: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may go without the setting."""
@@ -44,9 +48,22 @@ def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Data
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.partitionBy(*partition_by).parquet(path)
+    _staged.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged during the block when it ends. Use its results inside it."""
+    earlier = len(_staged)
+    try:
+        yield
+    finally:
+        while len(_staged) > earlier:
+            file_system, location = files.locate(spark, _staged.pop())
+            file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's state with a reliable checkpoint."""
     spark = rows.sparkSession

@@ -140,7 +140,11 @@ class MergedTable(BatchTable):
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update known ones."""
-        super().add(self._merge(rows), batch_id)
+        self.add_merged(self._merge(rows), batch_id)
+
+    def add_merged(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """``add`` without its shuffle, for a batch that has one row for each key already."""
+        super().add(rows, batch_id)
         for level, next_level in pairwise(self._levels):
             numbers = self._live_parts(math.inf)[level]
             if len(numbers) < self._compact_every:

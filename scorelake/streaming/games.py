@@ -13,7 +13,7 @@ from scorelake.functions import outcomes
 from scorelake.operators import cleaning
 from scorelake.operators.dedupe import keep_first
 from scorelake.plans.gate import mirror_each_other
-from scorelake.plans.unify import unify
+from scorelake.plans.unify import hot_ids, unify
 from scorelake.reports.teams import by_team_name
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.sources.lake import Lake
@@ -42,7 +42,7 @@ def start_unified(
 
     def store(typed: DataFrame, batch_id: int) -> None:
         valid = cleaning.is_valid(typed, datasets.SCOREBOARD)
-        games = typed.where(valid)
+        games = keep_first(typed.where(valid), TEAM_GAME_KEY, RAW_ORDER)
         metrics = typed.agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.count("*").alias("rows_read"),
@@ -50,7 +50,8 @@ def start_unified(
         )
 
         def store_games() -> None:
-            live_wide_table(lake).add(unify(games, teams, venues), batch_id)
+            wide = unify(games, teams, venues, hot_ids(typed, teams, venues))
+            live_wide_table(lake).add_merged(wide, batch_id)
 
         together(lake.spark, store_games, lambda: batch_metrics(lake).add(metrics, batch_id))
 

@@ -88,9 +88,11 @@ def cached(store: Sink) -> Sink:
 
 
 def replay(
-    lake: Lake, job: Callable[
-        ..., StreamingQuery
-    ], *tables: DataFrame, name: str, deliveries: int = 3
+    lake: Lake,
+    job: Callable[..., StreamingQuery],
+    *tables: DataFrame,
+    name: str,
+    deliveries: int = 3,
 ) -> None:
     """Feed a streaming job the rows of stored tables that it has not had yet.
 

@@ -56,7 +56,7 @@ _ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
 }
 
-NAMES = ["Owls", "owls", " Owls ", "Élans", "Élans", 'A "B", C\\', "Two\r\nLines", "𝔸", "ｚ"]
+NAMES = ["Owls", "owls", " Owls ", "Élans", "E" + chr(0x301), 'A "B", C\\', "A\r\nB", "𝔸", "ｚ"]
 _TEXTS = [*NAMES, "NA", "", " ", None]
 _TEAM_IDS = [GUEST, GUEST, GUEST, GUEST, 1, 2, 3, 4, 5, 6, -7, 2**40]
 _TIMES = ["2023-11-05T06:30Z", "2023-11-05 01:30:00-05:00", "2023-11-05", "2023-11-06T07:00:01.25"]

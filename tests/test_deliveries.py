@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scorelake import schemas
 from scorelake.functions.csv_text import csv_fields, csv_records
 from scorelake.functions.parsing import MISSING_TOKENS
+from scorelake.operators.rules import CleaningRules
 from scorelake.plans import deliveries
 from tests.compare import records_of, report_of, rows_of
 from tests.made_up import RULE_LISTS, frame
@@ -128,6 +129,8 @@ def test_only_files_that_pass_write_rows_and_they_keep_unlisted_columns(spark, l
     ]
     (row,) = spark.read.parquet(lake.path("clean/files/dataset=d")).collect()
     assert row["values"] == {"id": "7", "day": "2023-09-08T00:00:00.000000Z", "note": " a "}
+    typed = deliveries.read_clean_files(lake, CleaningRules(**rules[0]), ["id", "note", "absent"])
+    assert rows_of(typed) == [(1, 1, 7, " a ", None)]
 
 
 def test_stray_quotes_and_very_long_fields(spark):

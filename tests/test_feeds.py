@@ -100,7 +100,11 @@ def test_only_a_strict_run_stops_on_an_unanswered_team_list(spark, lake):
         ingest.write_raw_teams(lake, log, strict=True)
     assert not Path(lake.path("raw/teams")).exists()
     ingest.write_raw_teams(lake, log)
-    assert report_of(lake, "ingest_teams") == {"rows": 1, "unanswered_lists": 1}
+    assert report_of(lake, "ingest_teams") == {
+        "rows": 1,
+        "failed_responses": 2,
+        "unanswered_lists": 1,
+    }
 
 
 def test_a_dead_link_fails_its_list_but_a_failed_zone_lookup_fails_nothing(spark, lake):

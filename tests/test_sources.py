@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake.errors import MissingTableError, ScorelakeError
-from scorelake.sources import csv, scratch
+from scorelake.sources import csv, files, scratch
 from scorelake.sources.inputs import read_table
 from scorelake.sources.tables import BatchTable, MergedTable, SnapshotTable
 from tests.compare import assert_same_rows, rows_of
@@ -22,7 +22,7 @@ def breaking_halfway(spark):
 
 def test_every_value_comes_back_from_csv(spark, tmp_path):
     random = Random(0)
-    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "0", "NA", "𝔸"]
+    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "é", "0", "NA", "𝔸"]
     texts = [None, *["".join(random.choices(pieces, k=n % 5)) for n in range(600)], "x" * 300_000]
     rows = [
         (n, text, START + timedelta(microseconds=n), n / 7, n % 2 == 0, random.choice(texts))
@@ -101,6 +101,17 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert all(shared in path for path in scratch.stage(spark.range(3), "ids").inputFiles())
 
 
+def test_a_staging_scope_removes_only_what_was_staged_in_it(spark):
+    def is_stored(table) -> bool:
+        return all(files.exists(spark, path) for path in table.inputFiles())
+
+    before = scratch.stage(spark.range(1), "before")
+    with scratch.staging_scope(spark):
+        inside = scratch.stage(spark.range(1), "inside")
+        assert is_stored(inside)
+    assert is_stored(before) and not is_stored(inside)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ScorelakeError, match="spark.checkpoint.dir"):
