@@ -1,15 +1,14 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from scorelake.operators import joins
 from scorelake.session import build_session
 from scorelake.sources.lake import Lake
 from tests import made_up
+from tests.large_tables import large_table_paths
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -56,15 +55,3 @@ def as_on_a_cluster(spark):
     """``large_table_paths`` for the length of a test."""
     with large_table_paths(spark):
         yield
-
-
-@contextmanager
-def large_table_paths(spark):
-    """Make small tables take the large tables' path: nothing is broadcast, hot keys are salted."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(joins, "MIN_HOT_ROWS", 3)
-            yield
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -42,7 +42,7 @@ from scorelake.reports import (
 )
 from scorelake.streaming import games, monitoring, scores, streaming_sql
 from tests.compare import assert_same_table, run_sql
-from tests.conftest import large_table_paths
+from tests.large_tables import large_table_paths
 
 STATEMENTS = {
     fetch.request_grid: fetch_sql.REQUEST_GRID,
