@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from scorelake.datasets import read_games
 from scorelake.functions import outcomes
-from scorelake.operators import joins
 from scorelake.operators.joins import Salting, hot_keys, is_hot
 from scorelake.reports.rows import results
 from scorelake.schemas import WEEK_KEY
+from scorelake.session import shuffle_partitions
 from scorelake.sources.scratch import checkpoint, stage
 
 START_RATING = 1500.0
@@ -62,7 +62,9 @@ def _hot_teams_by_period(rows: DataFrame, hot_in_season: list[int]) -> dict[tupl
     sides = rows.withColumn("team_id", F.explode(F.array("team_id", "opponent_id")))
     candidate = F.when(is_hot(_TEAM, hot_in_season), F.xxhash64(*_TEAM))
     counts = sides.groupBy(*_PERIOD, candidate.alias("hash")).count()
-    hot = F.collect_list(F.when(F.col("count") >= joins.MIN_HOT_ROWS, F.col("hash")))
+    of_period = F.sum("count").over(Window.partitionBy(*_PERIOD))
+    counts = counts.withColumn("share", F.ceil(of_period / shuffle_partitions(rows.sparkSession)))
+    hot = F.collect_list(F.when(F.col("count") > F.col("share"), F.col("hash")))
     periods = counts.groupBy(*_PERIOD).agg(hot).collect()
     return {(seasontype, week): hashes for seasontype, week, hashes in periods}
 

@@ -6,6 +6,7 @@ Adaptive execution alone is not enough for that, since it cannot split a skewed
 the lookup side comes straight out of an aggregation on the join key, as most of ours do.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -17,10 +18,6 @@ from scorelake.functions.names import exact_column, quoted
 from scorelake.operators.sizing import fits_broadcast
 from scorelake.session import shuffle_partitions
 
-# A key with fewer rows is never worth splitting.
-MIN_HOT_ROWS = 10_000
-# Any further key holds less than 1/256 of the rows, and is joined like a cold one.
-MAX_HOT_KEYS = 256
 MAX_SALTS = 4096
 
 _SALT = "_salt"
@@ -32,7 +29,9 @@ def hot_keys(
     weight: str | Column | None = None,
     lookups: Sequence[DataFrame] = (),
 ) -> list[int]:
-    """Hashes of the most frequent keys, null included, from one pre-aggregated count.
+    """Hashes of the keys, null included, that hold more than one partition's share of the rows.
+
+    There are fewer of those than partitions, and one pre-aggregated count finds them all.
 
     Each role lists the columns of one key. One result can serve the joins on all of them, since
     salting a key that is not hot does no harm. If ``rows`` is already a count by key, ``weight``
@@ -40,11 +39,14 @@ def hot_keys(
     """
     if lookups and all(map(fits_broadcast, lookups)):
         return []
-    hashes = F.explode(F.array(*[F.xxhash64(*columns) for columns in roles]))
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Every row is also counted under a null hash, which gives the total.
+    hashes = F.explode(F.array(F.lit(None), *[F.xxhash64(*columns) for columns in roles]))
     size = F.count("*") if weight is None else F.sum(weight)
     counts = rows.withColumn("_hash", hashes).groupBy("_hash").agg(size.alias("rows"))
-    frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
-    return [row["_hash"] for row in frequent.take(MAX_HOT_KEYS)]
+    largest = dict(counts.orderBy(F.desc("rows")).take(1 + len(roles) * partitions))
+    fair_share = math.ceil(largest.pop(None, 0) / partitions)
+    return [key for key, count in largest.items() if count > fair_share]
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:

@@ -2,18 +2,22 @@
 
 from contextlib import contextmanager
 
-import pytest
-
-from scorelake.operators import joins
-
 
 @contextmanager
 def large_table_paths(spark):
     """Make small tables take the large tables' path: nothing is broadcast, hot keys are salted."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@contextmanager
+def settings(spark, changes: dict):
+    """Other session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(joins, "MIN_HOT_ROWS", 3)
-            yield
+        yield
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for key, value in before.items():
+            spark.conf.set(key, value)
