@@ -4,33 +4,32 @@ Everything goes below the folder that the cluster names in ``spark.checkpoint.di
 subfolder for each application. Returned DataFrames read from there, so it must outlive them.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelake.errors import ScorelakeError
 from scorelake.session import is_single_machine
 from scorelake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "SCORELAKE_LOCAL_SCRATCH"
 
 # The folders that ``stage`` has created in this process.
 _staged: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may go without the setting."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not is_single_machine(spark):
-        raise ScorelakeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scorelake-"))
-    return context.getCheckpointDir()
+    """The folder that the session names for checkpoints.
+
+    Where it names none, a session in local mode takes ``$SCORELAKE_LOCAL_SCRATCH``. The last resort
+    is a folder in the warehouse, which all executors share as well.
+    """
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    local = os.environ.get(LOCAL_FOLDER_VARIABLE) if is_single_machine(spark) else None
+    return named or local or files.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
