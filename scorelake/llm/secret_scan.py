@@ -170,7 +170,8 @@ def _compressor(identifiers: tuple[str, ...]) -> zstandard.ZstdCompressor:
     snake_case = "_".join(identifiers)
     spellings = snake_case.upper() + "".join(map(str.capitalize, identifiers)) + snake_case
     dictionary = zstandard.ZstdCompressionDict(spellings.encode(), zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+    # Higher levels parse the context anew when text is added, which blurs the difference.
+    return zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False)
 
 
 def _pattern_matches(text: str) -> list[Secret]:
