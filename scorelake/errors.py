@@ -19,3 +19,7 @@ class FeedError(ScorelakeError):
 
 class StageFailed(ScorelakeError):
     """A stage of the refresh failed, so the later stages did not run."""
+
+
+class Stalled(ScorelakeError):
+    """An iteration has stopped getting closer to its solution."""

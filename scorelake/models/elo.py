@@ -2,6 +2,7 @@
 
 The weeks of a season depend on each other and run in sequence. Within a week, all teams of all
 seasons are rated at once. The number of steps follows the calendar, not the size of the data.
+Between two checkpoints, only the teams that play in those weeks go through the steps.
 """
 
 from itertools import batched
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelake.datasets import read_games
 from scorelake.functions import outcomes
+from scorelake.operators.batches import union_by_name
 from scorelake.operators.joins import Salting, hot_keys, is_hot
 from scorelake.reports.rows import results
 from scorelake.schemas import WEEK_KEY
@@ -44,11 +46,14 @@ def rate_seasons(games: DataFrame) -> DataFrame:
     hot_by_period = _hot_teams_by_period(rows, hot_keys(teams, _TEAM, weight="appearances"))
 
     ratings = teams.select(*_TEAM, F.lit(START_RATING).alias("rating"))
-    for some_periods in batched(sorted(hot_by_period.items()), WEEKS_PER_CHECKPOINT):
-        for (seasontype, week), hot in some_periods:
-            of_week = rows.where((F.col("seasontype") == seasontype) & (F.col("week") == week))
-            ratings = _after_week(ratings, of_week, Salting.of(games.sparkSession, hot))
-        ratings = checkpoint(ratings)
+    for some_periods in batched(sorted(hot_by_period), WEEKS_PER_CHECKPOINT):
+        weeks = [_rows_in(rows, *period) for period in some_periods]
+        players = _each_side(union_by_name(weeks)).select(*_TEAM).distinct()
+        moving = ratings.join(players, list(_TEAM), "semi")
+        for period, of_week in zip(some_periods, weeks):
+            salting = Salting.of(games.sparkSession, hot_by_period[period])
+            moving = _after_week(moving, of_week, salting)
+        ratings = checkpoint(moving.unionByName(ratings.join(players, list(_TEAM), "anti")))
     return teams.where(F.col("games") > 0).drop("appearances").join(ratings, list(_TEAM))
 
 
@@ -57,11 +62,19 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_seasons(read_games(spark, data_dir))
 
 
+def _rows_in(rows: DataFrame, seasontype: int, week: int) -> DataFrame:
+    return rows.where((F.col("seasontype") == seasontype) & (F.col("week") == week))
+
+
+def _each_side(rows: DataFrame) -> DataFrame:
+    """Every row twice: for its team, and with its opponent as ``team_id``."""
+    return rows.withColumn("team_id", F.explode(F.array("team_id", "opponent_id")))
+
+
 def _hot_teams_by_period(rows: DataFrame, hot_in_season: list[int]) -> dict[tuple, list[int]]:
     """Every period that occurs, with those of a season's hot teams that are hot in it too."""
-    sides = rows.withColumn("team_id", F.explode(F.array("team_id", "opponent_id")))
     candidate = F.when(is_hot(_TEAM, hot_in_season), F.xxhash64(*_TEAM))
-    counts = sides.groupBy(*_PERIOD, candidate.alias("hash")).count()
+    counts = _each_side(rows).groupBy(*_PERIOD, candidate.alias("hash")).count()
     of_period = F.sum("count").over(Window.partitionBy(*_PERIOD))
     counts = counts.withColumn("share", F.ceil(of_period / shuffle_partitions(rows.sparkSession)))
     hot = F.collect_list(F.when(F.col("count") > F.col("share"), F.col("hash")))

@@ -1,7 +1,5 @@
 """Ratings that follow from the whole network of who played and who beat whom."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from scorelake.reports.standings import season_meetings
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
 
-log = logging.getLogger(__name__)
-
 # Iteration stops once every value is provably within this share of the exact solution.
 RELATIVE_ERROR = 0.0009
 
@@ -107,8 +103,4 @@ def schedule_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_convergence(lake: Lake, name: str, solution: Solution) -> None:
-    if not solution.converged:
-        log.warning("%s did not converge in %d passes", name, solution.passes)
-    lake.report(
-        name, converged=solution.converged, passes=solution.passes, residual=solution.residual
-    )
+    lake.report(name, converged=True, passes=solution.passes, residual=solution.residual)

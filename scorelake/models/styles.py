@@ -1,6 +1,6 @@
 """Grouping teams into styles by their offense and defense."""
 
-import logging
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -8,45 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.datasets import read_games
+from scorelake.errors import Stalled
 from scorelake.reports.rows import results
 from scorelake.sources.scratch import stage
 
-log = logging.getLogger(__name__)
-
 POINT = ("points_for", "points_allowed")
 CENTER = ("center_for", "center_allowed")
 
 # Centers are settled once each is this close to the mean of its members, in points.
 SETTLED = 0.05
-MAX_STEPS = 100
 
 
 def cluster_points(points: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add each point's ``cluster`` and that cluster's center. ``points`` should be stored.
 
-    k-means does the search. It stops on how far the centers moved and may leave a cluster empty,
-    so further steps follow until every center sits on its members' mean and all are in use.
+    k-means finds the first centers. Further steps follow until every center sits on its members'
+    mean and all are in use. Each has to lower the squared distances, or ``Stalled`` is raised.
     """
     if points.isEmpty():
         return _assign(points, [(0.0, 0.0)]).drop("distance")
     vectors = VectorAssembler(inputCols=list(POINT), outputCol="features").transform(points)
-    model = KMeans(k=clusters, seed=seed, tol=SETTLED / 2, maxIter=MAX_STEPS).fit(vectors)
+    model = KMeans(k=clusters, seed=seed, tol=SETTLED / 2).fit(vectors)
     centers = sorted(tuple(center.tolist()) for center in model.clusterCenters())
-    for _ in range(MAX_STEPS):
+    cost = math.inf
+    while True:
         assigned = _assign(points, centers)
         means = [F.avg(name).alias(name) for name in POINT]
         drift = F.greatest(*[F.abs(F.avg(p) - F.max(c)) for p, c in zip(POINT, CENTER)])
         farthest = F.max(F.struct("distance", *POINT)).alias("far")
-        groups = assigned.groupBy("cluster").agg(*means, drift.alias("drift"), farthest).collect()
+        figures = [*means, drift.alias("drift"), farthest, F.sum("distance").alias("cost")]
+        groups = assigned.groupBy("cluster").agg(*figures).collect()
         distance, *outlier = max(group["far"] for group in groups)
         can_grow = len(groups) < clusters and distance > 0
         if not can_grow and all(group["drift"] <= SETTLED for group in groups):
-            break
+            return assigned.drop("distance")
+        cost_before, cost = cost, sum(group["cost"] for group in groups)
+        if not cost < cost_before:
+            raise Stalled(f"The clusters do not settle; their cost stays at {cost:.6g}.")
         centers = [(group["points_for"], group["points_allowed"]) for group in groups]
         centers = sorted({*centers, tuple(outlier)} if can_grow else centers)
-    else:
-        log.warning("The clusters did not settle in %d steps", MAX_STEPS)
-    return assigned.drop("distance")
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str, styles: int = 4) -> DataFrame:

@@ -8,14 +8,16 @@ Choosing the mix needs only a small matrix of sums. Each cycle ends in a reliabl
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.errors import Stalled
 from scorelake.operators.joins import hot_keys, lookup_join
 from scorelake.sources.scratch import checkpoint, stage
 
@@ -28,10 +30,9 @@ _CHANGES = [f"change_{number}" for number in range(PASSES_PER_CYCLE + 1)]
 
 @dataclass(frozen=True)
 class Solution:
-    """Each node's ``value``, whether it met the tolerance, and the largest scaled residual."""
+    """Each node's ``value``, the passes that it took, and the largest scaled residual."""
 
     values: DataFrame
-    converged: bool
     passes: int
     residual: float
 
@@ -42,14 +43,15 @@ def solve(
     tolerance: Column,
     *,
     within: Sequence[str] = (),
-    max_cycles: int = 200,
+    patience: int = 20,
 ) -> Solution:
     """Iterate until every node's equation is off by at most its ``scale`` times the tolerance.
 
     ``nodes`` has node, base and scale, and ``edges`` has source, target and weight. Both also
     have the ``within`` columns, which separate independent systems. Every target is a node; a
     source that is none counts as 0. The weights must shrink values in the long run.
-    ``tolerance`` may be an aggregate over ``value``, so that it can be relative.
+    ``tolerance`` may be an aggregate over ``value``, so that it can be relative. There is no limit
+    on the passes, but ``patience`` cycles in a row without a better residual raise ``Stalled``.
     """
     to_itself = nodes.select(*within, F.col("node").alias("source"), F.col("node").alias("target"))
     links = stage(edges.unionByName(to_itself, allowMissingColumns=True), "links")
@@ -59,8 +61,8 @@ def solve(
         *node, F.lit(0.0).alias("value"), F.col("base").alias(_CHANGES[0])
     )
 
-    extrapolate = True
-    for cycle in range(1, max_cycles + 1):
+    extrapolate, best_residual, best_cycle = True, math.inf, 0
+    for cycle in count(1):
         for change, next_change in zip(_CHANGES, _CHANGES[1:]):
             state = _pass_along(state, links, hot, within, change, next_change)
         state = checkpoint(state)
@@ -75,11 +77,13 @@ def solve(
         )
         residual, allowed = state.agg(F.max(F.abs(_CHANGES[0]) / F.col("scale")), tolerance).first()
         log.debug("cycle %d leaves a residual of %s", cycle, residual)
-        converged = residual is None or residual <= allowed
-        if converged:
-            break
-    values = state.select(*within, F.col("source").alias("node"), "value")
-    return Solution(values, converged, cycle * PASSES_PER_CYCLE, residual or 0.0)
+        if residual is None or residual <= allowed:
+            values = state.select(*within, F.col("source").alias("node"), "value")
+            return Solution(values, cycle * PASSES_PER_CYCLE, residual or 0.0)
+        if residual < best_residual:
+            best_residual, best_cycle = residual, cycle
+        elif cycle - best_cycle >= patience:
+            raise Stalled(f"The residual stays at {best_residual:.3g}, above {allowed:.3g}.")
 
 
 def _pass_along(
