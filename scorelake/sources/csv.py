@@ -1,5 +1,7 @@
 """Headed, comma-separated UTF-8 files from which every value comes back as it was."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,9 +13,6 @@ INPUT_ORDER = "_input_order"
 # A file with quoted line breaks cannot be split between tasks, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
-# A Unicode noncharacter, for reader options that cannot be switched off.
-_NEVER_IN_TEXT = "\uffff"
-
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -27,14 +26,8 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
-_READING = {
-    **_DIALECT,
-    "multiLine": "true",
-    # Left empty, this would turn "" into null as well. The writer spells null as a bare field.
-    "nullValue": _NEVER_IN_TEXT,
-    # Left open, this would be NUL, which would then vanish next to a quote.
-    "charToEscapeQuoteEscaping": _NEVER_IN_TEXT,
-}
+# Left open, the extra option would be NUL, which would then vanish next to a quote.
+_READING = {**_DIALECT, "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -44,15 +37,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or value that does not fit ``schema`` is an error."""
-    options = {**_READING, "enforceSchema": "false", "mode": "FAILFAST", "lineSep": "\n"}
-    return inputs.load(spark.read.format("csv").schema(schema).options(**options), path)
+    # The writer spells null as a bare field, but Spark takes "" for null as well unless it is given
+    # another spelling. One that is drawn after the files were written cannot be in them.
+    options = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "lineSep": "\n"}
+    reader = spark.read.format("csv").schema(schema).options(**_READING, **options, multiLine=True)
+    return inputs.load(reader, path)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, with every column as text.
+def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """Read CSV files that share one header, with every column as text and empty fields as null.
 
     The added ``INPUT_ORDER`` column sorts rows by file name and then by position in the file.
+    ``splittable`` promises that no field holds a line break. Only then can many tasks share a file.
     """
-    rows = inputs.load(spark.read.format("csv").options(**_READING, enforceSchema="false"), path)
-    position = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("row"))
+    rows = inputs.load(spark.read.format("csv").options(**_READING, multiLine=not splittable), path)
+    row = F.monotonically_increasing_id().alias("row")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
     return rows.withColumn(INPUT_ORDER, position)
