@@ -1,19 +1,28 @@
 """Submitting independent Spark actions side by side, so that one's idle cores serve the other."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run all actions to their end and return their results, or raise the first one's error.
+@contextmanager
+def ahead[Key](
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Any]]
+) -> Iterator[dict[Key, Future]]:
+    """Start actions whose results a block is going to need. Its end waits for all of them.
 
     The threads inherit the caller's job group, so cancelling that cancels all of them.
     """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
-    return [future.result() for future in running]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        inherit = inheritable_thread_target(spark)
+        yield {key: pool.submit(inherit(action)) for key, action in actions.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run all actions to their end and return their results, or raise the first one's error."""
+    with ahead(spark, dict(enumerate(actions))) as running:
+        return [future.result() for future in running.values()]

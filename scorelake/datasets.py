@@ -1,5 +1,7 @@
 """The flat datasets: how each is cleaned, and how to read it from a folder of input tables."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import schemas
@@ -7,7 +9,8 @@ from scorelake.concurrency import together
 from scorelake.operators import cleaning
 from scorelake.operators.rules import CleaningRules
 from scorelake.sources import files
-from scorelake.sources.inputs import read_table
+from scorelake.sources.inputs import read_table, table_path
+from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
 from scorelake.sources.tables import SnapshotTable
 
@@ -25,34 +28,30 @@ GAME_ESSENTIALS = (
     "opponent_score",
 )
 
+# Every question to the wide table starts with a range of seasons.
+WIDE_PARTITIONS = ("season",)
+
 
-def _rules(
-    dataset: str, layout: dict[str, str], essentials: tuple[str, ...], key: tuple[str, ...]
-) -> CleaningRules:
-    def columns_of(*types: str) -> tuple[str, ...]:
-        return tuple(name for name, kind in layout.items() if kind in types)
+def _packaged_rules(dataset: str) -> CleaningRules:
+    name = f"rules/{dataset}.json"
+    text = resources.files("scorelake").joinpath(name).read_text(encoding="utf-8")
+    return CleaningRules.from_json(text, f"scorelake/{name}")
 
-    return CleaningRules(
-        dataset,
-        required_columns=essentials,
-        non_nullable=essentials,
-        numeric_columns=columns_of("bigint", "double"),
-        integer_columns=columns_of("bigint"),
-        date_columns=columns_of("timestamp"),
-        boolean_columns=columns_of("boolean"),
-        dedupe_subset=key,
-        source=f"{__name__}.{dataset.upper()}",
-    )
 
+def _wide_columns_of(kind: str) -> tuple[str, ...]:
+    return tuple(name for name, own in schemas.WIDE.items() if own == kind)
 
-SCOREBOARD = _rules("scoreboard", schemas.SCOREBOARD, GAME_ESSENTIALS, schemas.TEAM_GAME_KEY)
-TEAMS = _rules("teams", schemas.TEAMS, ("team_id", "team_name"), ("team_id",))
-VENUES = _rules("venues", schemas.VENUES, ("venue_id", "venue_name"), ("venue_id",))
 
-ALL = (SCOREBOARD, TEAMS, VENUES)
+ALL = SCOREBOARD, TEAMS, VENUES = tuple(map(_packaged_rules, ("scoreboard", "teams", "venues")))
 
 # The wide table is only ever typed, never thinned out: judging it is the output gate's job.
-TEAM_GAMES = _rules("team_games", schemas.WIDE, essentials=(), key=())
+TEAM_GAMES = CleaningRules(
+    "team_games",
+    numeric_columns=_wide_columns_of("double"),
+    integer_columns=_wide_columns_of("bigint"),
+    date_columns=_wide_columns_of("timestamp"),
+    boolean_columns=_wide_columns_of("boolean"),
+)
 
 
 def read_raw(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
@@ -73,11 +72,19 @@ def stored_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def loaded_games(spark: SparkSession, data_dir: str) -> SnapshotTable:
     """The wide table that jobs load for the reports. It takes the place of the plain input file."""
-    return SnapshotTable(spark, files.join(data_dir, TEAM_GAMES.dataset))
+    return SnapshotTable(spark, files.join(data_dir, TEAM_GAMES.dataset), WIDE_PARTITIONS)
 
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table, repeated rows and unknown scores included. Numbers in text are parsed."""
-    loaded = loaded_games(spark, data_dir)
-    games = loaded.read() if loaded.exists() else read_table(spark, data_dir, TEAM_GAMES.dataset)
+    """The wide table, repeated rows and unknown scores included. Numbers in text are parsed.
+
+    It is the loaded table, or else the plain input table, or else the folder's unified layer.
+    """
+    loaded, lake = loaded_games(spark, data_dir), Lake(spark, data_dir)
+    if loaded.exists():
+        games = loaded.read()
+    elif lake.has("unified") and not files.exists(spark, table_path(data_dir, TEAM_GAMES.dataset)):
+        games = lake.read_layer("unified")
+    else:
+        games = read_table(spark, data_dir, TEAM_GAMES.dataset)
     return cleaning.coerce_mistyped(games, TEAM_GAMES)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.feeds import responses
+from scorelake.functions.documents import leaf_text
+from scorelake.functions.parsing import to_integer
 
 VENUES_PER_PAGE = 500
 
@@ -66,8 +68,27 @@ def team_requests(leagues: DataFrame, service: Service = Service()) -> DataFrame
 
 def venue_list_requests(leagues: DataFrame, service: Service = Service()) -> DataFrame:
     """A request for the first page of each league's venue list."""
-    url = service.league_url(f"venues?limit={VENUES_PER_PAGE}")
-    return _distinct(leagues).withColumns({"kind": F.lit("list"), "url": url})
+    first = {"page": F.lit(1).cast("bigint"), "items_before": F.lit(None).cast("bigint")}
+    return _page_requests(_distinct(leagues).withColumns(first), service)
+
+
+def further_page_requests(pages: DataFrame, service: Service = Service()) -> DataFrame:
+    """The requests for the pages that follow these answered ones, each the last of its list so far.
+
+    A page that tells its list's ``pageCount``, or is full and tells its ``count``, leads to all
+    the rest at once. Any other full page leads to the next, unless it only repeats the one before.
+    """
+    page, size, content = F.col("page"), F.size("doc.items"), F.xxhash64("doc.items")
+    unseen = to_integer(leaf_text(F.col("doc.count"))) - (page - 1) * VENUES_PER_PAGE - size
+    is_new = ~content.eqNullSafe(F.col("items_before"))
+    last_page = F.coalesce(
+        to_integer(leaf_text(F.col("doc.pageCount"))),
+        F.when(size >= VENUES_PER_PAGE, page + F.ceil(unseen / VENUES_PER_PAGE)),
+        F.when((size == VENUES_PER_PAGE) & is_new, page + 1),
+    )
+    following = F.explode(F.when(last_page > page, F.sequence(page + 1, last_page))).alias("page")
+    pages = pages.select("league_id", following, content.alias("items_before"))
+    return _page_requests(pages, service)
 
 
 def venue_detail_requests(items: DataFrame) -> DataFrame:
@@ -104,6 +125,12 @@ def not_fresh(
     )
 
 
+def _page_requests(pages: DataFrame, service: Service) -> DataFrame:
+    suffix = F.when(F.col("page") > 1, F.format_string("&page=%s", "page")).otherwise("")
+    url = service.league_url(f"venues?limit={VENUES_PER_PAGE}", suffix)
+    return pages.withColumns({"kind": F.lit("list"), "url": url})
+
+
 def _distinct(leagues: DataFrame) -> DataFrame:
     return leagues.select("league_id").distinct()
 

@@ -34,7 +34,7 @@ def call_succeeded() -> Column:
 
 def once_each(log: DataFrame) -> DataFrame:
     """The log without repeated deliveries."""
-    return log.dropDuplicates(["response_id"])
+    return keep_first(log, ["response_id"], ["response_id"])
 
 
 def decode(log: DataFrame, fields: str = "") -> DataFrame:
@@ -57,9 +57,14 @@ def accepted(log: DataFrame, fields: str = "") -> DataFrame:
     return with_computed(log.where(call_succeeded()), {"doc": doc}).where(F.isnotnull("doc"))
 
 
-def failed(log: DataFrame) -> DataFrame:
-    """The responses that are not accepted, once each, with the ``reason``."""
-    judged = decode(log).withColumnRenamed("failure", "reason").drop("doc")
+def without_good_bodies(decoded: DataFrame) -> DataFrame:
+    """A decoded log that keeps only the bodies of failed responses, for the quarantine."""
+    return decoded.withColumn("body", F.when(F.isnotnull("failure"), F.col("body")))
+
+
+def failed(decoded: DataFrame) -> DataFrame:
+    """The decoded responses that are not accepted, once each, with the ``reason``."""
+    judged = decoded.withColumnRenamed("failure", "reason").drop("doc")
     return once_each(judged.where(F.isnotnull("reason")))
 
 
@@ -73,23 +78,26 @@ def current(log: DataFrame, fields: str = "", request: Sequence[str] = ("url",))
     return keep_first(accepted(log, fields), request, newest_first())
 
 
+def newest(decoded: DataFrame, request: Sequence[str] = ("url",)) -> DataFrame:
+    """``current`` for a log that has been through ``decode``."""
+    return keep_first(decoded.where(F.isnull("failure")), request, newest_first())
+
+
 def earliest(log: DataFrame, fields: str = "") -> DataFrame:
     """The first accepted response of each url: what a first load would have seen."""
     return keep_first(accepted(log, fields), ["url"], ["fetched_at", "response_id"])
 
 
-def troubled_urls(log: DataFrame) -> DataFrame:
-    """The urls that ever failed: how often, when last, and whether they are still unanswered."""
+def troubled_urls(decoded: DataFrame) -> DataFrame:
+    """The urls that ever failed: when last, and whether they are still unanswered."""
     has_failed = F.isnotnull("failure")
     return (
-        decode(log)
-        .groupBy("url")
+        decoded.groupBy("url")
         .agg(
-            F.count_if(has_failed).alias("failures"),
             F.max(F.when(has_failed, F.col("fetched_at"))).alias("last_failed_at"),
             F.bool_and(has_failed).alias("unanswered"),
         )
-        .where(F.col("failures") > 0)
+        .where(F.isnotnull("last_failed_at"))
     )
 
 

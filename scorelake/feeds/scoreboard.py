@@ -77,6 +77,11 @@ def current_games(log: DataFrame) -> DataFrame:
     return cleaning.clean(rows, datasets.SCOREBOARD, FEED_ORDER)
 
 
+def flat_row_count() -> Column:
+    """How many flat rows a decoded response has."""
+    return 2 * F.coalesce(F.size(F.filter("doc.events", _is_game)), F.lit(0)).cast("bigint")
+
+
 def event_counts(decoded: DataFrame) -> DataFrame:
     """For each decoded response, how many events flattening keeps, skips or has to guess at."""
 

@@ -6,23 +6,26 @@ venue. Both can be hot: many leagues list the same neutral ground.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorelake import schemas
 from scorelake.feeds import responses
+from scorelake.functions import documents
+from scorelake.functions.binding import with_computed
 from scorelake.functions.documents import is_empty_object, leaf_flag, leaf_text
 from scorelake.functions.parsing import to_number
-from scorelake.operators.dedupe import keep_first
 from scorelake.operators.joins import hot_keys, lookup_join
+from scorelake.sources.scratch import stage
 
 # An item is a url, an object with a $ref, a whole detail, or junk.
-LIST_FIELDS = "items array<variant>"
+LIST_FIELDS = "items array<string>, count string, pageCount string"
 
 DETAIL_FIELDS = """
     id string,
     fullName string,
     name string,
     capacity string,
-    grass variant,
+    grass string,
     address struct<city string, state string, zipCode string>,
     geo struct<latitude string, longitude string>
 """
@@ -40,51 +43,51 @@ def display_name(venue: Column) -> Column:
     return F.when(full_name != "", full_name).otherwise(leaf_text(venue["name"]))
 
 
-def list_items(log: DataFrame) -> DataFrame:
+def decode_log(log: DataFrame) -> DataFrame:
+    """The venue log, decoded once and stored. ``is_empty`` marks the body ``{}``."""
+    decoded = responses.decode(log, f"{LIST_FIELDS}, {DETAIL_FIELDS}")
+    decoded = decoded.withColumn("is_empty", is_empty_object(F.col("body")))
+    return stage(responses.without_good_bodies(decoded), "venue_log")
+
+
+def list_items(decoded: DataFrame) -> DataFrame:
     """A row for each item of each current list: its ``item_kind``, ``url`` and ``inline`` detail.
 
     The kind is 'url' for a string, 'ref' for an object with a $ref (whose other fields do not
     count), 'inline' for any other object, and 'other' for the rest.
     """
-    lists = responses.current(log.where(F.col("kind") == "list"), LIST_FIELDS)
-    item, spelling, ref = F.col("item"), F.col("spelling"), F.col("ref")
-    items = lists.select(
-        "league_id", "response_id", F.posexplode("doc.items").alias("item_pos", "item")
-    ).withColumns(
-        {
-            "spelling": F.to_json(item),
-            "ref": leaf_text(F.try_variant_get(item, '$["$ref"]', "string")),
-        }
+    lists = responses.newest(decoded.where(F.col("kind") == "list"))
+    item, doc = F.col("item"), F.col("doc")
+    each_item = F.posexplode("doc.items").alias("item_pos", "item")
+    items = with_computed(
+        lists.select("league_id", "response_id", each_item),
+        {"doc": documents.read_part(item, StructType.fromDDL(f"{DETAIL_FIELDS}, `$ref` string"))},
     )
+    is_url, ref = documents.is_string_part(item), leaf_text(doc["$ref"])
     kind = (
-        F.when(spelling.startswith('"'), "url")
+        F.when(is_url, "url")
         .when(ref.isNotNull(), "ref")
-        .when(spelling.startswith("{"), "inline")
+        .when(doc.isNotNull(), "inline")
         .otherwise("other")
     )
-    is_inline = F.col("item_kind") == "inline"
-    return (
-        items.withColumn("item_kind", kind)
-        .withColumn("doc", F.when(is_inline, item.try_cast(f"struct<{DETAIL_FIELDS}>")))
-        .select(
-            "league_id",
-            *FEED_ORDER,
-            "item_kind",
-            F.when(F.col("item_kind") == "url", item.cast("string")).otherwise(ref).alias("url"),
-            F.when(is_inline, _detail(F.col("doc"), spelling)).alias("inline"),
-        )
+    return items.select(
+        "league_id",
+        *FEED_ORDER,
+        kind.alias("item_kind"),
+        F.when(is_url, leaf_text(item)).otherwise(ref).alias("url"),
+        F.when(kind == "inline", _detail(doc, is_empty_object(item))).alias("inline"),
     )
 
 
-def resolved_items(log: DataFrame) -> DataFrame:
+def resolved_items(decoded: DataFrame) -> DataFrame:
     """``list_items`` with each link followed once, giving its ``outcome`` and ``detail``.
 
     The outcome is 'skipped' for junk, 'dead' for a url without a current detail, 'empty' for the
     detail ``{}`` and otherwise 'resolved'.
     """
-    answers = responses.accepted(log.where(F.col("kind") == "detail"), DETAIL_FIELDS)
-    details = answers.withColumn("linked", _detail(F.col("doc"), F.col("body")))
-    current = keep_first(details, ["url"], responses.newest_first()).select("url", "linked")
+    items = stage(list_items(decoded), "list_items")
+    details = responses.newest(decoded.where(F.col("kind") == "detail"))
+    current = details.select("url", _detail(F.col("doc"), F.col("is_empty")).alias("linked"))
     outcome = (
         F.when(F.col("item_kind") == "other", "skipped")
         .when(F.col("detail").isNull(), "dead")
@@ -92,7 +95,7 @@ def resolved_items(log: DataFrame) -> DataFrame:
         .otherwise("resolved")
     )
     return (
-        lookup_join(list_items(log), current, ["url"], spread_by=FEED_ORDER)
+        lookup_join(items, current, ["url"], spread_by=FEED_ORDER)
         .withColumn("detail", F.coalesce("inline", "linked"))
         .select("league_id", *FEED_ORDER, "item_kind", "url", outcome.alias("outcome"), "detail")
     )
@@ -103,9 +106,9 @@ def dead_links(items: DataFrame) -> DataFrame:
     return items.where(F.col("outcome") == "dead").select("league_id", *FEED_ORDER, "url")
 
 
-def current_zones(log: DataFrame) -> DataFrame:
+def current_zones(decoded: DataFrame) -> DataFrame:
     """The ``timezone`` that the current lookup gives for each pair of ``COORDINATES``."""
-    return responses.current(log, ZONE_FIELDS, ["latitude", "longitude"]).select(
+    return responses.newest(decoded, ["latitude", "longitude"]).select(
         F.col("latitude").alias("venue_lat"),
         F.col("longitude").alias("venue_lon"),
         leaf_text(F.col("doc.timezone")).alias("timezone"),
@@ -133,11 +136,11 @@ def flat_rows(items: DataFrame, zones: DataFrame | None) -> DataFrame:
     return venues.select("league_id", *FEED_ORDER, *schemas.VENUES)
 
 
-def _detail(doc: Column, spelling: Column) -> Column:
+def _detail(doc: Column, is_empty: Column) -> Column:
     """The venue columns of a decoded detail, and whether its JSON text was just ``{}``."""
     address, geo = doc["address"], doc["geo"]
     return F.struct(
-        is_empty_object(spelling).alias("is_empty"),
+        is_empty.alias("is_empty"),
         leaf_text(doc["id"]).alias("venue_id"),
         display_name(doc).alias("venue_name"),
         leaf_text(address["city"]).alias("venue_city"),
@@ -145,6 +148,6 @@ def _detail(doc: Column, spelling: Column) -> Column:
         leaf_text(address["zipCode"]).alias("venue_zip"),
         leaf_text(doc["capacity"]).alias("venue_capacity"),
         leaf_flag(doc["grass"]).alias("venue_grass"),
-        to_number(geo["latitude"]).alias("venue_lat"),
-        to_number(geo["longitude"]).alias("venue_lon"),
+        to_number(leaf_text(geo["latitude"])).alias("venue_lat"),
+        to_number(leaf_text(geo["longitude"])).alias("venue_lon"),
     )

@@ -1,7 +1,14 @@
-"""Decoding JSON bodies: strict about syntax, lenient about shape."""
+"""Decoding JSON bodies: strict about syntax, lenient about shape, and exact about values.
+
+Read as text, Spark gives the array ``[]`` just like the string ``"[]"``, and it respells numbers
+through a double. So before a body is parsed, two patterns mark the type of its leaves: numbers and
+booleans become strings that start with ``#``, and the few real strings that could be mistaken get
+``~`` in front. Neither changes whether the text is valid JSON. ``leaf_text`` takes the marks off.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from scorelake.functions.binding import let
 
@@ -9,47 +16,98 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
+    "maxStringLen": str(2**31 - 1),
 }
 
+# A quote before one of these characters, or before its escaped form, can only open a string.
+_MISTAKABLE_STRING = r'"(?=[\[{#~]|\\u00(?i:5b|7b|23|7e))(?<!\\")'
+# Everything up to the next number or boolean outside a string, and then that value.
+_NEXT_SCALAR = (
+    r'\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+_OBJECT, _ARRAY, _SCALAR, _ESCAPED = map(ord, "{[#~")
+
+# Spark's parser stops after the first value and would accept "{} junk". So the text is framed, and
+# was one value only if the end comes second. No marked text has the key "#", so none can fake that.
+_FRAME_START, _FRAME_END = '{"#":[', ',{"#":"end"}]}'
+
 
 def decode_object(text: Column, fields: str = "") -> Column:
     """The declared ``fields`` of a JSON object, or null unless the text is exactly one object.
 
-    ``fields`` is DDL such as ``"id string, tags array<string>"``. Any part of the document that
-    does not have its declared shape is null, and the parts around it are still read.
+    ``fields`` is DDL such as ``"id string, tags array<string>"``, with every leaf as a string.
+    Any part of the document that does not have its declared shape is null, and the parts around it
+    are still read. Of repeated keys the last counts.
 
-    Spark's parsers stop after the first value and would accept ``{} junk``. So the text is put
-    into an array, in front of a marker: it was one value only if the marker comes out second.
-    ``from_json`` decodes nearly every document, but one misshapen element costs it the whole
-    array. Those few documents are read again through the slower variant type.
+    Whether a text is accepted does not depend on ``fields``. A document that fits them is decoded
+    by one parse. Any other is judged without them, and is then taken apart level by level.
     """
-    declared = ", ".join(filter(None, [fields, "_marker boolean"]))
-    values_type = f"array<struct<{declared}>>"
-    framed = F.concat(F.lit('{"_values":['), text, F.lit(',{"_marker":true}]}'))
-    values = let(
-        F.from_json(framed, f"_values {values_type}, misfit string", _STANDARD_JSON),
-        lambda parsed: F.when(parsed["misfit"].isNull(), parsed["_values"]).otherwise(
-            F.try_variant_get(F.try_parse_json(framed), "$._values", values_type)
-        ),
-    )
-    return let(values, lambda two: F.when((F.size(two) == 2) & F.get(two, 1)["_marker"], two[0]))
+    shape = StructType.fromDDL(fields) if fields else StructType()
 
+    def decode(marked: Column) -> Column:
+        is_object = _only_value(marked, StructType()).isNotNull()
+        if not fields:
+            return F.when(is_object, F.struct(F.lit(True).alias("is_object")))
+        piecewise = F.when(is_object, read_part(F.ltrim(marked, F.lit(" \t\r\n")), shape))
+        return F.coalesce(_only_value(marked, shape), piecewise)
 
-def leaf_text(leaf: Column) -> Column:
-    """A field declared as ``string``, or null if the document has an object or array there.
+    escaped = F.regexp_replace(text, _MISTAKABLE_STRING, '"~')
+    return let(F.regexp_replace(escaped, _NEXT_SCALAR, '$1"#$2"'), decode)
 
-    Spark hands those over as their JSON text, so a string that spells one counts as absent too.
-    """
-    opens = F.ascii(leaf).isin(ord("{"), ord("["))
-    values = F.when(opens, F.json_array_length(F.concat(F.lit("["), leaf, F.lit(",0]"))))
-    return F.when(values == 2, None).otherwise(leaf)
+
+def read_part(part: Column, shape: DataType) -> Column:
+    """Decode a part of a document that was declared as a string; null if it has another shape."""
+    if isinstance(shape, ArrayType):
+        elements = F.from_json(part, "array<string>", _STANDARD_JSON)
+        decoded = F.transform(elements, lambda element: read_part(element, shape.elementType))
+        return F.when(F.ascii(part) == _ARRAY, decoded)
+    if isinstance(shape, StructType):
+
+        def decode(members: Column) -> Column:
+            return F.struct(*[read_part(members[f.name], f.dataType).alias(f.name) for f in shape])
+
+        as_text = StructType([StructField(name, StringType()) for name in shape.names])
+        return F.when(is_object_part(part), let(F.from_json(part, as_text, _STANDARD_JSON), decode))
+    return part
+
+
+def leaf_text(leaf: Column) -> Column:
+    """A string's content, or a number or boolean as it was spelled; null for anything else."""
+    first = F.ascii(leaf)
+    unmarked = F.when(first.isin(_SCALAR, _ESCAPED), F.substr(leaf, F.lit(2)))
+    return unmarked.when(~first.isin(_OBJECT, _ARRAY), leaf)
 
 
 def leaf_flag(leaf: Column) -> Column:
-    """A field declared as ``variant`` that counts only if it is JSON ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(leaf) == "BOOLEAN", leaf.try_cast("boolean"))
+    """A leaf that counts only if it is JSON ``true`` or ``false``."""
+    return F.when(leaf == "#true", True).when(leaf == "#false", False)
+
+
+def is_string_part(part: Column) -> Column:
+    """Whether the document has a string at this place."""
+    return ~F.ascii(part).isin(_OBJECT, _ARRAY, _SCALAR)
+
+
+def is_object_part(part: Column) -> Column:
+    """Whether the document has an object at this place."""
+    return F.ascii(part) == _OBJECT
 
 
 def is_empty_object(text: Column) -> Column:
     """True for JSON text that is an object without any field."""
     return text.rlike(r"^\s*+\{\s*+\}")
+
+
+def _only_value(marked: Column, shape: StructType) -> Column:
+    """The object that a text spells; null if there is more, or if any part does not fit."""
+    values_type = ArrayType(StructType([*shape, StructField("#", StringType())]))
+    layout = StructType([StructField("#", values_type), StructField("misfit", StringType())])
+
+    def first_of_two(parsed: Column) -> Column:
+        first, ends_there = parsed["#"][0], F.get(parsed["#"], 1)["#"].isNotNull()
+        members = F.struct(*[first[name].alias(name) for name in shape.names])
+        return F.when(parsed["misfit"].isNull() & ends_there & first.isNotNull(), members)
+
+    framed = F.concat(F.lit(_FRAME_START), marked, F.lit(_FRAME_END))
+    return let(F.from_json(framed, layout, _STANDARD_JSON), first_of_two)

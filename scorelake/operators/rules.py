@@ -43,16 +43,21 @@ class CleaningRules:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Self:
-        """Load rules from a JSON object in which every key is optional.
+        """Load rules from a JSON file on any file system."""
+        if not files.exists(spark, path):
+            raise ScorelakeError(f"No rule file at {path}.")
+        return cls.from_json(files.read_text(spark, path), str(path))
+
+    @classmethod
+    def from_json(cls, text: str, source: str) -> Self:
+        """Read rules from a JSON object in which every key is optional.
 
         The dataset is named by ``dataset``, or else by the stem of ``output_filename``.
         """
-        if not files.exists(spark, path):
-            raise ScorelakeError(f"No rule file at {path}.")
-        declared = json.loads(files.read_text(spark, path))
+        declared = json.loads(text)
         file_stem = PurePosixPath(declared.get("output_filename", "clean.csv")).stem
         lists = {key: tuple(declared.get(key) or ()) for key in COLUMN_LISTS}
-        return cls(declared.get("dataset", file_stem), source=str(path), **lists)
+        return cls(declared.get("dataset", file_stem), source=source, **lists)
 
     def type_of(self, column: str) -> str:
         """The Spark type that cleaning reads a column as."""

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from scorelake import datasets, schemas
 from scorelake.concurrency import together
 from scorelake.datasets import RAW_ORDER, read_raw
+from scorelake.errors import RuleViolation
+from scorelake.feeds import scoreboard, teams, venues
+from scorelake.functions.names import exact_column
+from scorelake.functions.parsing import to_integer
 from scorelake.operators import checks, cleaning
 from scorelake.operators.rules import CleaningRules
+from scorelake.operators.timeline import number_rows
 from scorelake.sources import csv, files
 from scorelake.sources.inputs import table_path
 from scorelake.sources.lake import Lake
+from scorelake.sources.scratch import stage
 from scorelake.sources.writes import Stored
 
 log = logging.getLogger(__name__)
@@ -38,21 +44,41 @@ AUDIT_RECORD = {
 }
 
 
+def in_input_order(named: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their position columns as whole numbers, and the names of those columns.
+
+    The position is line_no if there is one, else the columns of a feed's order. What that leaves
+    open goes by the place in the CSV files.
+    """
+    known = (RAW_ORDER, scoreboard.FEED_ORDER, teams.FEED_ORDER, venues.FEED_ORDER)
+    numbers = next((names for names in known if set(names) <= set(named.columns)), ())
+    order = [*numbers, *cleaning.present(named, [csv.INPUT_ORDER])]
+    if not order:
+        raise RuleViolation("The rows have no line_no, so there is no telling which came first.")
+    types = dict(named.dtypes)
+    typed = {
+        name: to_integer(F.col(name)) if types[name] == "string" else F.col(name).cast("bigint")
+        for name in numbers
+    }
+    return named.withColumns(typed), order
+
+
 def write_clean_layer(
     lake: Lake,
     raw: DataFrame,
     rules: CleaningRules,
-    order: Sequence[str],
     *,
+    numbered: bool = False,
     strict: bool = False,
     raw_path: str | None = None,
     started: datetime | None = None,
 ) -> Stored:
     """Clean ``raw``, overwrite ``clean/<dataset>`` and add a record to the audit table.
 
-    Of rows with the same key, the first by the ``order`` columns stays. A required value that is
-    already missing on input stops a ``strict`` run before it writes anything; otherwise it is
-    counted and its row is dropped. A run that is not strict reads its input exactly once.
+    Of rows with the same key the first stays, as ``in_input_order`` defines it. With ``numbered``,
+    rows that have no line_no get one. A required value that is already missing on input stops a
+    ``strict`` run before it writes anything; otherwise it is counted and its row is dropped. A run
+    that is not strict reads its input exactly once.
     """
     started = started or datetime.now(UTC)
     named = cleaning.standardize_names(raw)
@@ -61,7 +87,11 @@ def write_clean_layer(
     if strict:
         checks.enforce(named, [checks.not_missing(named, c) for c in checked], "after_standardize")
 
-    counted = cleaning.CountedCleaning(named, rules, order)
+    ordered, order = in_input_order(named)
+    positions = {*order, *RAW_ORDER}
+    if numbered and "line_no" not in named.columns:
+        ordered, order = _with_line_numbers(ordered, order), list(RAW_ORDER)
+    counted = cleaning.CountedCleaning(ordered, rules, order)
     rows = counted.rows.drop(csv.INPUT_ORDER)
     checks.require_columns(rows, rules.required_columns, "after_cleaning")
     filled = [checks.non_null(rows, name) for name in checked]
@@ -69,12 +99,13 @@ def write_clean_layer(
     checks.raise_on_violations(filled, clean.measures, "after_cleaning")
 
     tally = counted.tally()
-    renames = [f"{old!r} -> {new!r}" for old, new in zip(raw.columns, named.columns) if old != new]
+    names = list(zip(raw.columns, named.columns))
+    renames = [f"{old!r} -> {new!r}" for old, new in names if old != new]
     record = {
         "dataset": rules.dataset,
         "run_timestamp": _timestamp_text(started),
         "raw_rows": tally.raw_rows,
-        "raw_columns": [old for old, new in zip(raw.columns, named.columns) if new not in order],
+        "raw_columns": [old for old, new in names if new not in positions],
         "dropped_rows_missing_required_values": tally.invalid_rows,
         "dropped_duplicate_rows": tally.duplicate_rows,
         "clean_rows": clean.row_count,
@@ -91,27 +122,32 @@ def write_clean_layer(
 
 
 def clean_csv(
-    lake: Lake, path: str, rules: CleaningRules, order: Sequence[str] = (), **options: Any
+    lake: Lake, path: str, rules: CleaningRules, splittable: bool = False, **options: Any
 ) -> Stored:
-    """``write_clean_layer`` for a raw layer in headed CSV, be it one file or a folder.
+    """``write_clean_layer`` for headed CSV, be it one file or a folder."""
+    raw = csv.read_raw_csv(lake.spark, path, splittable)
+    return write_clean_layer(lake, raw, rules, raw_path=path, **options)
 
-    ``order`` names whole-number columns that give the input order. Without any, the order is
-    that of the files' names and lines.
-    """
-    raw = csv.read_raw_csv(lake.spark, path)
-    if order:
-        raw = raw.drop(csv.INPUT_ORDER).withColumns({c: F.col(c).cast("bigint") for c in order})
-    return write_clean_layer(lake, raw, rules, order or [csv.INPUT_ORDER], raw_path=path, **options)
 
+def clean_table(
+    lake: Lake, data_dir: str, rules: CleaningRules, splittable: bool = False, **options: Any
+) -> Stored:
+    """``write_clean_layer``, with line numbers, for the raw rows of a dataset in ``data_dir``.
 
-def clean_table(lake: Lake, data_dir: str, rules: CleaningRules, **options: Any) -> Stored:
-    """``write_clean_layer`` for ``<dataset>_raw.parquet`` or else ``.csv`` in ``data_dir``."""
+    They are ``<dataset>_raw.parquet``, or else ``<dataset>_raw.csv``, or else the layer
+    ``raw/<dataset>`` that an ingest job has stored there.
+    """
+    spark, options = lake.spark, {"numbered": True, **options}
     path = table_path(data_dir, f"{rules.dataset}_raw")
     csv_path = files.join(data_dir, f"{rules.dataset}_raw.csv")
-    if files.exists(lake.spark, csv_path) and not files.exists(lake.spark, path):
-        return clean_csv(lake, csv_path, rules, **options)
-    raw = read_raw(lake.spark, data_dir, rules)
-    return write_clean_layer(lake, raw, rules, RAW_ORDER, raw_path=path, **options)
+    if files.exists(spark, path):
+        raw = read_raw(spark, data_dir, rules)
+    elif files.exists(spark, csv_path):
+        return clean_csv(lake, csv_path, rules, splittable, **options)
+    else:
+        source, layer = Lake(spark, data_dir), f"raw/{rules.dataset}"
+        raw, path = source.read_layer(layer), source.path(layer)
+    return write_clean_layer(lake, raw, rules, raw_path=path, **options)
 
 
 def audit_table(lake: Lake) -> DataFrame:
@@ -119,25 +155,45 @@ def audit_table(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(schemas.ddl(AUDIT_RECORD)).json(lake.path("audit"))
 
 
+@dataclass(frozen=True)
+class CleaningRun:
+    """How one of the three datasets is cleaned.
+
+    ``strict`` stops on a missing required value. ``rule_file`` names JSON rules to use instead of
+    the packaged ones. ``splittable`` promises that no field of a CSV input holds a line break.
+    """
+
+    strict: bool = False
+    rule_file: str | None = None
+    splittable: bool = False
+
+    def apply(self, lake: Lake, data_dir: str, rules: CleaningRules) -> DataFrame:
+        """Clean the dataset that ``rules`` belong to, and return its stored clean rows."""
+        if self.rule_file:
+            declared = CleaningRules.from_file(lake.spark, self.rule_file)
+            rules = replace(declared, dataset=rules.dataset)
+        return clean_table(lake, data_dir, rules, self.splittable, strict=self.strict).rows
+
+
 def clean_scoreboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run: CleaningRun = CleaningRun()
 ) -> DataFrame:
     """Write and return the clean scoreboard: one valid, typed row for each game and team."""
-    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.SCOREBOARD, strict=strict).rows
+    return run.apply(Lake.at(spark, out_dir), data_dir, datasets.SCOREBOARD)
 
 
 def clean_teams(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run: CleaningRun = CleaningRun()
 ) -> DataFrame:
     """Write and return the clean team table: the first row with a name for each team id."""
-    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.TEAMS, strict=strict).rows
+    return run.apply(Lake.at(spark, out_dir), data_dir, datasets.TEAMS)
 
 
 def clean_venues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run: CleaningRun = CleaningRun()
 ) -> DataFrame:
     """Write and return the clean venue table: the first row with a name for each venue id."""
-    return clean_table(Lake.at(spark, out_dir), data_dir, datasets.VENUES, strict=strict).rows
+    return run.apply(Lake.at(spark, out_dir), data_dir, datasets.VENUES)
 
 
 def clean_with_rule_file(
@@ -147,10 +203,11 @@ def clean_with_rule_file(
     rule_file: str,
     out_dir: str | None = None,
     strict: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Clean a CSV file or folder in ``data_dir`` under the rules that a JSON file declares."""
     path, rules = files.join(data_dir, csv_name), CleaningRules.from_file(spark, rule_file)
-    return clean_csv(Lake.at(spark, out_dir), path, rules, strict=strict).rows
+    return clean_csv(Lake.at(spark, out_dir), path, rules, splittable, strict=strict).rows
 
 
 def cleaning_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,5 +219,11 @@ def cleaning_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return this_run.drop("missing_on_input", "raw_path", "rules_path", "clean_path", "notes")
 
 
+def _with_line_numbers(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The rows with a line_no from 1 in front, in place of the ``order`` columns."""
+    numbered = number_rows(stage(rows, "lines"), [], order, "line_no")
+    return numbered.select("line_no", *[exact_column(c) for c in rows.columns if c not in order])
+
+
 def _timestamp_text(moment: datetime) -> str:
     return f"{moment.astimezone(UTC):%Y-%m-%dT%H:%M:%S.%fZ}"

@@ -1,24 +1,20 @@
 """Getting responses: plan the requests, fetch those that are not cached, and log the answers."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from typing import NamedTuple
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schemas
 from scorelake.feeds import requests, responses, venues
-from scorelake.feeds.requests import Calendar, Service
+from scorelake.feeds.requests import Calendar
 from scorelake.operators.batches import split_by_arrival, union_by_name
 from scorelake.operators.dedupe import keep_first
-from scorelake.operators.timeline import number_rows
-from scorelake.sources import files, http
-from scorelake.sources.inputs import read_table, table_path
+from scorelake.sources import http
+from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
 from scorelake.sources.tables import MergedTable
-from scorelake.sources.writes import write_measured
 
 
 def request_grid(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
@@ -45,8 +41,10 @@ def venue_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the calls that would complete the venue layer. ``waiting_items`` says how many list
     items each of them would help.
     """
-    items = stage(venues.resolved_items(read_table(spark, data_dir, "venue_responses")), "items")
-    zones = venues.current_zones(read_table(spark, data_dir, "timezone_responses"))
+    decoded = venues.decode_log(read_table(spark, data_dir, "venue_responses"))
+    items = stage(venues.resolved_items(decoded), "items")
+    zone_log = read_table(spark, data_dir, "timezone_responses")
+    zones = venues.current_zones(responses.decode(zone_log, venues.ZONE_FIELDS))
     waiting = F.count("*").alias("waiting_items")
     details = venues.dead_links(items).groupBy(F.lit("detail").alias("kind"), "url").agg(waiting)
     places = (
@@ -68,87 +66,6 @@ def fetch_and_store(lake: Lake, planned: DataFrame, transport: http.Transport) -
     return stored.rows
 
 
-class Calls(NamedTuple):
-    """How many calls a step of a crawl made, and how many got no answer or an error status."""
-
-    made: int
-    failed: int
-
-
-def crawl(
-    leagues: DataFrame,
-    data_dir: str,
-    transport: http.Transport = http.http_get,
-    calendar: Calendar = Calendar(),
-    service: Service = Service(),
-    now: datetime | None = None,
-) -> dict[str, Calls]:
-    """Bring the four response logs in ``data_dir`` up to date, and count the calls by purpose.
-
-    Requests that were answered within the last hour are not repeated, so a second crawl only
-    retries the failures. Venue details and time zones are planned from the answers before them.
-    """
-    spark = leagues.sparkSession
-    moment = now or datetime.now(UTC)
-
-    def log(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name)
-
-    def update(name: str, planned: DataFrame, request: Sequence[str]) -> Calls:
-        return _extend_log(data_dir, name, planned, request, transport, moment)
-
-    calls = {}
-    planned = requests.team_requests(leagues, service)
-    calls["team_lists"] = update("team_responses", planned, ["league_id", "url"])
-    planned = requests.venue_list_requests(leagues, service)
-    calls["venue_lists"] = update("venue_responses", planned, ["league_id", "kind", "url"])
-    planned = requests.venue_detail_requests(venues.list_items(log("venue_responses")))
-    calls["venue_details"] = update("venue_responses", planned, ["kind", "url"])
-    details = venues.resolved_items(log("venue_responses")).select("detail.*")
-    planned = requests.timezone_requests(details, service)
-    calls["time_zones"] = update("timezone_responses", planned, ["latitude", "longitude"])
-    planned = requests.scoreboard_requests(leagues, calendar, service)
-    calls["scoreboards"] = update("scoreboard_responses", planned, ["league_id", *schemas.WEEK_KEY])
-    return calls
-
-
-def crawl_leagues(
-    spark: SparkSession,
-    data_dir: str,
-    league_ids: Sequence[int],
-    calendar: Calendar = Calendar(),
-    service: Service = Service(),
-) -> DataFrame:
-    """Fetch over HTTP whatever the logs lack for these leagues, and count the calls by purpose."""
-    leagues = spark.createDataFrame([(league_id,) for league_id in league_ids], "league_id bigint")
-    calls = crawl(leagues, data_dir, calendar=calendar, service=service)
-    rows = [(purpose, *counts) for purpose, counts in calls.items()]
-    return spark.createDataFrame(rows, "purpose string, calls bigint, failed bigint")
-
-
-def _extend_log(
-    data_dir: str,
-    name: str,
-    planned: DataFrame,
-    request: Sequence[str],
-    transport: http.Transport,
-    now: datetime,
-) -> Calls:
-    """Fetch what is due and append it to a log, with new ids in the order of ``request``."""
-    spark, path = planned.sparkSession, table_path(data_dir, name)
-    last_id = 0
-    if files.exists(spark, path):
-        log = read_table(spark, data_dir, name)
-        last_id = log.agg(F.max("response_id")).first()[0] or 0
-        planned = requests.not_fresh(planned, log, request, now)
-    numbered = number_rows(stage(planned, "due"), [], request, "response_id")
-    numbered = numbered.withColumn("response_id", F.col("response_id") + last_id)
-    answers = http.fetch(numbered, transport).select(*schemas.RESPONSE_LOGS[name])
-    failed = F.count_if(~responses.call_succeeded()).alias("failed")
-    written = write_measured(answers, lambda rows: rows.write.mode("append").parquet(path), failed)
-    return Calls(written["row_count"], written["failed"])
-
-
 def response_cache(lake: Lake) -> MergedTable:
     """The stored table of the newest accepted response for each url."""
     return MergedTable(

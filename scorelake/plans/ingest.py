@@ -1,8 +1,12 @@
 """From logged responses to the raw layers, and reports on what could not be used.
 
 Raw layers keep each row's response and position in it, so the order of delivery can be restored.
+Every log is decoded once, into a stored table without the good bodies. Rows, quarantine and counts
+all come from that table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,92 +17,118 @@ from scorelake.feeds import responses, scoreboard, teams, venues
 from scorelake.functions.binding import with_computed
 from scorelake.functions.parsing import to_number, to_text
 from scorelake.operators.joins import lookup_join
-from scorelake.plans.profile import rows_per_season
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
 from scorelake.sources.writes import Stored
 
 
-def write_raw_scoreboard(lake: Lake, log: DataFrame, current_only: bool = False) -> Stored:
+def decoded_once(log: DataFrame, fields: str = "") -> DataFrame:
+    """The log as a stored table with ``doc`` and ``failure``, and only the failed bodies."""
+    return stage(responses.without_good_bodies(responses.decode(log, fields)), "decoded")
+
+
+def write_raw_scoreboard(lake: Lake, decoded: DataFrame, current_only: bool = False) -> Stored:
     """Overwrite ``raw/scoreboard`` from all accepted responses, or only from the current ones.
 
     A failed response costs its week and nothing else. It is kept in the quarantine.
     """
-    if current_only:
-        decoded = responses.current(log, scoreboard.FIELDS)
-    else:
-        decoded = responses.accepted(responses.once_each(log), scoreboard.FIELDS)
-    rows, failures = scoreboard.flat_rows(decoded), responses.failed(log)
-    raw, failed = together(
+    choose = responses.newest if current_only else responses.once_each
+    accepted = decoded.where(F.isnull("failure"))
+    chosen = choose(accepted.withColumn("rows", scoreboard.flat_row_count()))
+    seasons = chosen.groupBy("season").agg(F.sum("rows").alias("row_count")).where("row_count > 0")
+    raw, failed, _ = together(
         lake.spark,
-        lambda: lake.write_layer("raw/scoreboard", rows),
-        lambda: lake.write_table("quarantine/scoreboard_responses", failures),
+        lambda: lake.write_layer("raw/scoreboard", scoreboard.flat_rows(chosen)),
+        lambda: _quarantine_failures(lake, "scoreboard", decoded),
+        lambda: lake.write_table("reports/raw_rows_per_season", seasons),
     )
-    lake.write_table("reports/raw_rows_per_season", rows_per_season(raw.rows))
-    lake.report("ingest_scoreboard", rows=raw.row_count, failed_responses=failed.row_count)
+    lake.report("ingest_scoreboard", rows=raw.row_count, failed_responses=failed)
     return raw
 
 
-def write_raw_teams(lake: Lake, log: DataFrame, strict: bool = False) -> Stored:
+def write_raw_teams(lake: Lake, decoded: DataFrame, strict: bool = False) -> Stored:
     """Overwrite ``raw/teams`` from each league's current list.
 
-    Lists with failed responses are reported. A ``strict`` run stops if one was never answered.
+    Failed responses are reported. A ``strict`` run stops if a list was never answered.
     """
-    troubles = _quarantine_lists(lake, "team", log, strict)
-    rows = teams.flat_rows(responses.current(log, teams.FIELDS), "league_id")
-    raw = lake.write_layer("raw/teams", rows)
-    lake.report("ingest_teams", rows=raw.row_count, **troubles)
+    if strict:
+        _quarantine_lists(lake, "team", decoded, strict)
+    rows = teams.flat_rows(responses.newest(decoded), "league_id")
+    raw, failed, unanswered = together(
+        lake.spark,
+        lambda: lake.write_layer("raw/teams", rows),
+        lambda: _quarantine_failures(lake, "team", decoded),
+        lambda: _quarantine_lists(lake, "team", decoded),
+    )
+    lake.report(
+        "ingest_teams", rows=raw.row_count, failed_responses=failed, unanswered_lists=unanswered
+    )
     return raw
 
 
 def write_raw_venues(
-    lake: Lake, log: DataFrame, zone_log: DataFrame | None, strict: bool = False
+    lake: Lake, decoded: DataFrame, lookups: DataFrame | None, strict: bool = False
 ) -> Stored:
-    """Overwrite ``raw/venues`` from each league's current list; no ``zone_log``, no time zones.
+    """Overwrite ``raw/venues`` from each league's current list; no zone ``lookups``, no zones.
 
     Lists that were never answered or have a dead link give no rows and are reported. A ``strict``
-    run stops on them. A failed zone lookup only ever leaves the zone null.
+    run stops on them. A failed zone lookup is reported too, but only ever leaves the zone null.
     """
-    troubles, items = together(
+    lists = decoded.where(F.col("kind") == "list")
+    items, unanswered, failed, failed_lookups = together(
         lake.spark,
-        lambda: _quarantine_lists(lake, "venue", log.where(F.col("kind") == "list"), strict),
-        lambda: stage(venues.resolved_items(log), "venue_items"),
+        lambda: stage(venues.resolved_items(decoded), "venue_items"),
+        lambda: _quarantine_lists(lake, "venue", lists, strict),
+        lambda: _quarantine_failures(lake, "venue", decoded.drop("is_empty")),
+        lambda: None if lookups is None else _quarantine_failures(lake, "timezone", lookups),
     )
     dead = lake.write_table("quarantine/venue_links", venues.dead_links(items))
     if strict and dead.row_count:
         raise FeedError(f"{dead.row_count} links are dead; see {dead.path}")
-    zones = None if zone_log is None else venues.current_zones(zone_log)
+    zones = None if lookups is None else venues.current_zones(lookups)
     raw = lake.write_layer("raw/venues", venues.flat_rows(items, zones))
-    lake.report("ingest_venues", rows=raw.row_count, dead_links=dead.row_count, **troubles)
+    lake.report(
+        "ingest_venues",
+        rows=raw.row_count,
+        dead_links=dead.row_count,
+        unanswered_lists=unanswered,
+        failed_responses=failed,
+        failed_zone_lookups=failed_lookups,
+    )
     return raw
 
 
-def _quarantine_lists(lake: Lake, kind: str, log: DataFrame, strict: bool) -> dict[str, int]:
-    """Store the urls of lists that ever failed, and count failures and unanswered lists."""
-    counts = {
-        "failed_responses": F.coalesce(F.sum("failures"), F.lit(0)),
-        "unanswered_lists": F.count_if("unanswered"),
-    }
-    measures = [count.alias(name) for name, count in counts.items()]
-    stored = lake.write_table(f"quarantine/{kind}_lists", responses.troubled_urls(log), *measures)
-    if strict and (unanswered := stored.measures["unanswered_lists"]):
+def _quarantine_failures(lake: Lake, kind: str, decoded: DataFrame) -> int:
+    """Store a log's failed responses, once each, and count them."""
+    return lake.write_table(f"quarantine/{kind}_responses", responses.failed(decoded)).row_count
+
+
+def _quarantine_lists(lake: Lake, kind: str, decoded: DataFrame, strict: bool = False) -> int:
+    """Store the urls of lists that ever failed, and count those that were never answered."""
+    count = F.count_if("unanswered").alias("unanswered")
+    stored = lake.write_table(f"quarantine/{kind}_lists", responses.troubled_urls(decoded), count)
+    unanswered = stored.measures["unanswered"]
+    if strict and unanswered:
         raise FeedError(f"{unanswered} {kind} lists have no answer; see {stored.path}")
-    return {name: stored.measures[name] for name in counts}
+    return unanswered
 
 
-def ingest_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_scoreboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, current_only: bool = False
+) -> DataFrame:
     """Write and return the raw scoreboard layer: two rows for each game of each good response."""
-    log = read_table(spark, data_dir, "scoreboard_responses")
-    return write_raw_scoreboard(Lake.at(spark, out_dir), log).rows.drop("side_pos")
+    decoded = decoded_once(read_table(spark, data_dir, "scoreboard_responses"), scoreboard.FIELDS)
+    raw = write_raw_scoreboard(Lake.at(spark, out_dir), decoded, current_only)
+    return raw.rows.drop("side_pos")
 
 
 def ingest_teams(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write and return the raw team layer: a row for each entry of each league's latest list."""
-    log = read_table(spark, data_dir, "team_responses")
-    return write_raw_teams(Lake.at(spark, out_dir), log, strict).rows
+    decoded = decoded_once(read_table(spark, data_dir, "team_responses"), teams.FIELDS)
+    return write_raw_teams(Lake.at(spark, out_dir), decoded, strict).rows
 
 
 def ingest_venues(
@@ -109,20 +139,21 @@ def ingest_venues(
     time_zones: bool = True,
 ) -> DataFrame:
     """Write and return the raw venue layer: a row for each venue of each league's latest list."""
-    log = read_table(spark, data_dir, "venue_responses")
-    zone_log = read_table(spark, data_dir, "timezone_responses") if time_zones else None
-    return write_raw_venues(Lake.at(spark, out_dir), log, zone_log, strict).rows
+    log = partial(read_table, spark, data_dir)
+    decoded, lookups = together(
+        spark,
+        lambda: venues.decode_log(log("venue_responses")),
+        lambda: decoded_once(log("timezone_responses"), venues.ZONE_FIELDS) if time_zones else None,
+    )
+    return write_raw_venues(Lake.at(spark, out_dir), decoded, lookups, strict).rows
 
 
 def failed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine failed scoreboard responses, with the cause and whether a later fetch worked."""
-    judged = responses.decode(read_table(spark, data_dir, "scoreboard_responses"))
-    has_failed = F.isnotnull("reason")
-    # Only the failed bodies are needed again, so this is a small table.
-    judged = judged.withColumnRenamed("failure", "reason").drop("doc")
-    judged = stage(judged.withColumn("body", F.when(has_failed, F.col("body"))), "judged")
-    successes = judged.where(~has_failed).groupBy("url").agg(F.max("fetched_at").alias("last_good"))
-    failures = responses.once_each(judged.where(has_failed))
+    judged = decoded_once(read_table(spark, data_dir, "scoreboard_responses"))
+    last_good = F.max("fetched_at").alias("last_good")
+    successes = judged.where(F.isnull("failure")).groupBy("url").agg(last_good)
+    failures = responses.failed(judged)
     marked = lookup_join(failures, successes, ["url"], spread_by=["response_id"]).withColumn(
         "recovered", F.coalesce(F.col("last_good") > F.col("fetched_at"), F.lit(False))
     )
@@ -142,7 +173,7 @@ def payload_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_venue_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the current venue lists: what kind it is and where its link leads."""
-    items = venues.resolved_items(read_table(spark, data_dir, "venue_responses"))
+    items = venues.resolved_items(venues.decode_log(read_table(spark, data_dir, "venue_responses")))
     return items.select(*venues.FEED_ORDER, "item_kind", "url", "outcome", "detail.venue_id")
 
 
@@ -152,7 +183,8 @@ def fill_time_zones(raw_venues: DataFrame, zone_log: DataFrame) -> DataFrame:
         raw_venues.select("line_no", "venue_id", "timezone", *venues.COORDINATES),
         {name: to_number(F.col(name)) for name in venues.COORDINATES},
     )
-    zones = venues.current_zones(zone_log).withColumnRenamed("timezone", "looked_up")
+    zones = venues.current_zones(responses.decode(zone_log, venues.ZONE_FIELDS))
+    zones = zones.withColumnRenamed("timezone", "looked_up")
     given, looked_up = to_text(F.col("timezone")), to_text(F.col("looked_up"))
     source = (
         F.when(given.isNotNull(), "given")

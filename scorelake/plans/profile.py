@@ -49,7 +49,7 @@ def parsing_losses(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
     ``top_invalid`` is the most frequent invalid text, the least by code point among equals.
     """
-    names = cleaning.present(raw, [*rules.date_columns, *rules.numeric_columns])
+    names = [name for name in raw.columns if rules.type_of(name) not in ("string", "boolean")]
     typed = cleaning.typed_beside_raw(raw.select(*names), rules)
     cells = [
         value

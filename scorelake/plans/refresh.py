@@ -2,33 +2,41 @@
 
 import json
 import logging
+from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from scorelake import datasets, schemas
+from scorelake.concurrency import ahead
 from scorelake.errors import StageFailed
 from scorelake.feeds import scoreboard, teams, venues
 from scorelake.operators import checks
 from scorelake.operators.rules import CleaningRules
-from scorelake.plans import ingest
-from scorelake.plans.clean import write_clean_layer
-from scorelake.plans.gate import gate_checks
-from scorelake.plans.unify import store_team_games, unify
+from scorelake.operators.timeline import number_rows
+from scorelake.plans import clean, gate, ingest, unify
 from scorelake.sources import files
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake, LayerFormat
 from scorelake.sources.tables import SnapshotTable
-from scorelake.sources.writes import Stored
+from scorelake.sources.writes import Stored, read_parquet
 
 log = logging.getLogger(__name__)
 
+_DECODERS = {
+    "team_responses": partial(ingest.decoded_once, fields=teams.FIELDS),
+    "venue_responses": venues.decode_log,
+    "timezone_responses": partial(ingest.decoded_once, fields=venues.ZONE_FIELDS),
+    "scoreboard_responses": partial(ingest.decoded_once, fields=scoreboard.FIELDS),
+}
+
 
 def published_table(lake: Lake) -> SnapshotTable:
     """The wide table as of the last refresh that passed the gate."""
-    return SnapshotTable(lake.spark, lake.path("published"))
+    return SnapshotTable(lake.spark, lake.path("published"), datasets.WIDE_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,6 @@ class FinishedStage:
     row_count: int
     run_no: int
     output_path: str
-    output_schema: str
 
 
 class Refresh:
@@ -56,6 +63,7 @@ class Refresh:
         self.strict = strict
         self.time_zones = time_zones
         self.finished: dict[str, FinishedStage] = {}
+        self._decoded: dict[str, Future[DataFrame]] = {}
         self.stages = (
             self.ingest_teams,
             self.ingest_venues,
@@ -73,19 +81,12 @@ class Refresh:
         run_no = last_run_no + 1
         self.finished = self._finished_in(last_run_no) if resume else {}
         self._record(run_no, "_started", self._settings())
-        for stage_no, work in enumerate(self.stages, start=1):
-            name = work.__name__
-            if name not in self.finished:
-                try:
-                    output = work()
-                except Exception as error:
-                    self._record(run_no, "_failed", {"stage": name, "error": str(error)})
-                    raise StageFailed(f"Stage {stage_no}, {name}, failed: {error}") from error
-                self.finished[name] = FinishedStage(
-                    stage_no, name, output.row_count, run_no, output.path, output.rows.schema.json()
-                )
-                log.info("stage %d, %s, finished with %d rows", stage_no, name, output.row_count)
-            self._record(run_no, name, asdict(self.finished[name]))
+        with ahead(self.lake.spark, self._decodings()) as self._decoded:
+            for stage_no, work in enumerate(self.stages, start=1):
+                name = work.__name__
+                if name not in self.finished:
+                    self.finished[name] = self._run_stage(run_no, stage_no, work)
+                self._record(run_no, name, asdict(self.finished[name]))
         return self._wide_table()
 
     def run_record(self) -> DataFrame:
@@ -111,29 +112,24 @@ class Refresh:
 
     def clean_teams(self) -> Stored:
         """Clean the raw teams."""
-        return self._clean(datasets.TEAMS, teams.FEED_ORDER)
+        return self._clean(datasets.TEAMS)
 
     def clean_venues(self) -> Stored:
         """Clean the raw venues."""
-        return self._clean(datasets.VENUES, venues.FEED_ORDER)
+        return self._clean(datasets.VENUES)
 
     def clean_scoreboard(self) -> Stored:
         """Clean the raw scoreboard."""
-        return self._clean(datasets.SCOREBOARD, scoreboard.FEED_ORDER)
+        return self._clean(datasets.SCOREBOARD)
 
     def join(self) -> Stored:
         """Write the wide table as a draft of the published one, so publishing copies nothing."""
-        wide = unify(
-            self._layer("clean/scoreboard", "clean_scoreboard").select(*schemas.SCOREBOARD),
-            self._layer("clean/teams", "clean_teams").select(*schemas.TEAMS),
-            self._layer("clean/venues", "clean_venues").select(*schemas.VENUES),
-        )
-        return published_table(self.lake).write_draft(wide)
+        return published_table(self.lake).write_draft(unify.unify_layers(self.lake))
 
     def validate(self) -> Stored:
         """Run the output gate on the draft and publish it if it passes."""
         wide, draft_path = self._wide_table(), self.finished["join"].output_path
-        rules = gate_checks(wide)
+        rules = gate.gate_checks(wide)
         counts = checks.measure(wide, rules)
         problem = checks.first_problem(rules, counts)
         if problem is None:
@@ -151,25 +147,39 @@ class Refresh:
             checks.raise_on_violations(rules, counts, "output_gate")
         return Stored(draft_path, wide, counts)
 
+    def _run_stage(self, run_no: int, stage_no: int, work: Callable[[], Stored]) -> FinishedStage:
+        name = work.__name__
+        try:
+            output = work()
+        except Exception as error:
+            self._record(run_no, "_failed", {"stage": name, "error": str(error)})
+            raise StageFailed(f"Stage {stage_no}, {name}, failed: {error}") from error
+        log.info("stage %d, %s, finished with %d rows", stage_no, name, output.row_count)
+        return FinishedStage(stage_no, name, output.row_count, run_no, output.path)
+
+    def _decodings(self) -> dict[str, Callable[[], DataFrame]]:
+        """How to decode each log that an open stage needs. That writes only to scratch space."""
+        needed = {
+            "team_responses": "ingest_teams" not in self.finished,
+            "venue_responses": "ingest_venues" not in self.finished,
+            "timezone_responses": "ingest_venues" not in self.finished and self.time_zones,
+            "scoreboard_responses": "ingest_scoreboard" not in self.finished,
+        }
+        return {name: partial(self._decode, name) for name, is_due in needed.items() if is_due}
+
+    def _decode(self, name: str) -> DataFrame:
+        return _DECODERS[name](read_table(self.lake.spark, self.data_dir, name))
+
     def _log(self, name: str) -> DataFrame:
-        return read_table(self.lake.spark, self.data_dir, name)
+        return self._decoded[name].result()
 
-    def _clean(self, rules: CleaningRules, order: tuple[str, ...]) -> Stored:
+    def _clean(self, rules: CleaningRules) -> Stored:
         layer = f"raw/{rules.dataset}"
-        raw = self._layer(layer, f"ingest_{rules.dataset}")
-        return write_clean_layer(
-            self.lake, raw, rules, order, strict=self.strict, raw_path=self.lake.path(layer)
-        )
-
-    def _layer(self, name: str, written_by: str) -> DataFrame:
-        return self.lake.read_layer(name, self._schema(written_by))
+        raw, path = self.lake.read_layer(layer), self.lake.path(layer)
+        return clean.write_clean_layer(self.lake, raw, rules, strict=self.strict, raw_path=path)
 
     def _wide_table(self) -> DataFrame:
-        reader = self.lake.spark.read.schema(self._schema("join"))
-        return reader.parquet(self.finished["join"].output_path)
-
-    def _schema(self, stage: str) -> StructType:
-        return StructType.fromJson(json.loads(self.finished[stage].output_schema))
+        return read_parquet(self.lake.spark, self.finished["join"].output_path)
 
     def _last_run_no(self) -> int:
         names = files.list_names(self.lake.spark, self.lake.path("runs"))
@@ -221,7 +231,25 @@ def full_refresh(
     return Refresh(Lake.at(spark, out_dir, layer_format), data_dir, strict, time_zones).run(resume)
 
 
+def stage_handover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the single ingest, clean, join and gate jobs in turn, and return the stored wide table.
+
+    Nothing but the folder ``out_dir`` passes between them, so a scheduler could start each in a
+    session of its own. The gate's verdict is stored in ``reports/gate`` and stops nothing.
+    """
+    lake = Lake.at(spark, out_dir)
+    ingest.ingest_teams(spark, data_dir, lake.root)
+    ingest.ingest_venues(spark, data_dir, lake.root)
+    ingest.ingest_scoreboard(spark, data_dir, lake.root, current_only=True)
+    for job in (clean.clean_teams, clean.clean_venues, clean.clean_scoreboard, unify.build_unified):
+        job(spark, lake.root, lake.root)
+    lake.write_table("reports/gate", gate.validate_unified(spark, lake.root))
+    return lake.read_layer("unified")
+
+
 def load_published(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Make the table published in ``out_dir`` the reports' input, with rows in order of kickoff."""
     wide = published_table(Lake.at(spark, out_dir)).read()
-    return store_team_games(wide, ["date", *schemas.TEAM_GAME_KEY], data_dir)
+    numbered = number_rows(wide, [], ["date", *schemas.TEAM_GAME_KEY], "row_no")
+    loaded = datasets.loaded_games(spark, data_dir)
+    return loaded.replace(numbered.select("row_no", *wide.columns)).rows

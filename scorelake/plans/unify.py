@@ -5,17 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake import datasets
+from scorelake import datasets, schemas
 from scorelake.datasets import clean_rows, read_games, read_raw, stored_lookups
-from scorelake.functions.names import exact_column
 from scorelake.functions.parsing import to_text
 from scorelake.operators import cleaning
 from scorelake.operators.joins import hot_keys, lookup_join
-from scorelake.operators.timeline import number_rows
 from scorelake.schemas import TEAM_GAME_KEY
-from scorelake.sources import csv
-from scorelake.sources.lake import Lake
-from scorelake.sources.scratch import stage
+from scorelake.sources import files
+from scorelake.sources.inputs import table_path
+from scorelake.sources.lake import Lake, LayerFormat
 
 JOIN_KEYS = ("team_id", "opponent_id", "venue_id")
 
@@ -62,35 +60,43 @@ def unify(
     return with_venue(with_both, venues, hot)
 
 
-def build_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and join the three raw tables, overwrite the unified layer and return it."""
-    teams, venues = stored_lookups(spark, data_dir)
-    # Duplicates hardly change which ids are hot, so the count need not wait for their removal.
-    raw = read_raw(spark, data_dir, datasets.SCOREBOARD)
-    ids = cleaning.coerce_types(raw.select(*cleaning.present(raw, JOIN_KEYS)), datasets.SCOREBOARD)
-    hot = hot_ids(ids, teams, venues)
-    wide = unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, hot)
-    lake = Lake.at(spark, out_dir)
-    stored = lake.write_layer("unified", wide)
-    lake.report("unify", rows=stored.row_count, columns=len(wide.columns))
-    return stored.rows
+def unify_layers(lake: Lake) -> DataFrame:
+    """Join the three clean layers that are stored in a lake."""
 
+    def layer(dataset: str, layout: dict[str, str]) -> DataFrame:
+        rows = lake.read_layer(f"clean/{dataset}")
+        return rows.select(*cleaning.present(rows, list(layout)))
 
-def store_team_games(wide: DataFrame, order: Sequence[str], data_dir: str) -> DataFrame:
-    """Make ``wide`` the table that the reports read, with its rows numbered by ``order``."""
-    kept = [exact_column(name) for name in wide.columns if name not in ("row_no", csv.INPUT_ORDER)]
-    numbered = number_rows(wide, [], order, "_nth").select(F.col("_nth").alias("row_no"), *kept)
-    return datasets.loaded_games(wide.sparkSession, data_dir).replace(numbered).rows
+    games = layer("scoreboard", schemas.SCOREBOARD)
+    return unify(games, layer("teams", schemas.TEAMS), layer("venues", schemas.VENUES))
 
 
-def import_unified(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
-    """Load a wide table from headed CSV as the reports' input.
+def build_unified(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    layer_format: LayerFormat = "csv",
+) -> DataFrame:
+    """Join games, teams and venues, overwrite the unified layer and return it.
 
-    Rows are in the order of the files' row_no if they have one, or else in that of their lines.
+    If ``data_dir`` holds the three raw tables, they are cleaned on the way. Otherwise it has to
+    hold the layers that the cleaning jobs stored.
     """
-    text = cleaning.standardize_names(csv.read_raw_csv(spark, csv_path))
-    typed = stage(cleaning.coerce_types(text, datasets.TEAM_GAMES), "imported")
-    return store_team_games(typed, cleaning.present(typed, ["row_no", csv.INPUT_ORDER]), data_dir)
+    has_raw_tables = files.exists(spark, table_path(data_dir, "scoreboard_raw"))
+    wide = _unify_raw(spark, data_dir) if has_raw_tables else unify_layers(Lake(spark, data_dir))
+    lake = Lake.at(spark, out_dir, layer_format)
+    stored = lake.write_layer("unified", wide, partition_by=datasets.WIDE_PARTITIONS)
+    lake.report("unify", rows=stored.row_count, columns=len(wide.columns))
+    return stored.rows
+
+
+def _unify_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    teams, venues = stored_lookups(spark, data_dir)
+    # Duplicates hardly change which ids are hot, so the count need not wait for their removal.
+    raw = read_raw(spark, data_dir, datasets.SCOREBOARD)
+    ids = cleaning.coerce_types(raw.select(*cleaning.present(raw, JOIN_KEYS)), datasets.SCOREBOARD)
+    hot = hot_ids(ids, teams, venues)
+    return unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, hot)
 
 
 def csv_export_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from typing import Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,14 @@ Transport = Callable[[str, float], tuple[int, str]]
 TIMEOUT_SECONDS = 30
 
 
+@runtime_checkable
+class BulkTransport(Protocol):
+    """A source that answers a whole table of requests at once, such as a mirror or a recording."""
+
+    def answer_all(self, requests: DataFrame) -> DataFrame:
+        """The requests with status, body, error and fetched_at."""
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The default transport: one GET. An error status is an answer like any other."""
     # Links come out of remote documents, which must not be able to name a local file.
@@ -34,7 +43,7 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 def fetch(
     requests: DataFrame,
-    transport: Transport = http_get,
+    transport: Transport | BulkTransport = http_get,
     *,
     timeout: float = TIMEOUT_SECONDS,
     tasks: int | None = None,
@@ -46,6 +55,8 @@ def fetch(
     times ``calls_per_task`` calls are open at a time, which is how to spare the service. Every
     action on the result calls the transport again, so store it before using it.
     """
+    if isinstance(transport, BulkTransport):
+        return transport.answer_all(requests)
     answer_type = pa.struct(
         [
             ("status", pa.int32()),

@@ -9,13 +9,15 @@ from typing import Any, Literal, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scorelake.sources import csv, files, inputs, scratch
+from scorelake.sources import csv, files, inputs, scratch, writes
 from scorelake.sources.writes import Stored, write_measured, write_parquet
 
 log = logging.getLogger(__name__)
 
 LayerFormat = Literal["csv", "parquet"]
 
+_CSV_MARKER = "_CSV"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -41,19 +43,31 @@ class Lake:
         """Where a layer, table or report with this relative name lies."""
         return files.join(self.root, name)
 
-    def write_layer(self, name: str, rows: DataFrame, *measures: Column) -> Stored:
-        """Overwrite a layer. The aggregates in ``measures`` are computed by the same pass."""
+    def write_layer(
+        self, name: str, rows: DataFrame, *measures: Column, partition_by: Sequence[str] = ()
+    ) -> Stored:
+        """Overwrite a layer. The aggregates in ``measures`` are computed by the same pass.
+
+        Only Parquet layers are partitioned, since every CSV file has to hold all columns.
+        """
         if self.layer_format == "parquet":
-            return self.write_table(name, rows, *measures)
+            return self.write_table(name, rows, *measures, partition_by=partition_by)
         path = self.path(name)
         measured = write_measured(rows, lambda seen: csv.write_csv(seen, path), *measures)
-        return Stored(path, self.read_layer(name, rows.schema), measured)
+        files.write_text(self.spark, files.join(path, _CSV_MARKER), "")
+        writes.write_layout(rows, path)
+        return Stored(path, csv.read_csv(self.spark, path, rows.schema), measured)
 
-    def read_layer(self, name: str, schema: StructType) -> DataFrame:
-        """Read a layer with the types that it was written with."""
-        if self.layer_format == "parquet":
-            return self.read_table(name, schema)
-        return csv.read_csv(self.spark, self.path(name), schema)
+    def has(self, name: str) -> bool:
+        """Whether anything has been written under this name, whole or not."""
+        return files.exists(self.spark, self.path(name))
+
+    def read_layer(self, name: str) -> DataFrame:
+        """Read a layer in the format and with the types that it was written with."""
+        path = self.path(name)
+        layout = writes.read_layout(self.spark, path)
+        is_csv = files.exists(self.spark, files.join(path, _CSV_MARKER))
+        return (csv.read_csv if is_csv else writes.read_parquet)(self.spark, path, layout)
 
     def write_table(
         self, name: str, rows: DataFrame, *measures: Column, partition_by: Sequence[str] = ()

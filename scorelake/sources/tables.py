@@ -7,14 +7,14 @@ deleted here: ``superseded`` names the subfolders that a retention job may remov
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scorelake.errors import MissingTableError
 from scorelake.sources import files
-from scorelake.sources.writes import Stored, write_parquet
+from scorelake.sources.writes import Stored, read_parquet, write_parquet
 
 
 class _NumberedParts:
@@ -38,18 +38,19 @@ class _NumberedParts:
         files.write_text(self._spark, files.join(self._folder, "_committed", str(number)), "")
 
 
-def _read(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+def _required(table: str, paths: list[str]) -> list[str]:
     if not paths:
         raise MissingTableError(f"Nothing has been committed to the table at {table}.")
-    return spark.read.parquet(*paths)
+    return paths
 
 
 class SnapshotTable:
     """A table that is replaced as a whole. Readers get the newest published version."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self._partition_by = partition_by
         self._versions = _NumberedParts(spark, path)
 
     def exists(self) -> bool:
@@ -58,13 +59,13 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The newest published version."""
-        newest = self._versions.committed()[-1:]
-        return _read(self.spark, self.path, [self._versions.path(number) for number in newest])
+        versions = [self._versions.path(number) for number in self._versions.committed()]
+        return read_parquet(self.spark, _required(self.path, versions)[-1])
 
     def write_draft(self, rows: DataFrame, *measures: Column) -> Stored:
         """Write the next version without showing it to readers."""
-        version = max(self._versions.committed(), default=0) + 1
-        return write_parquet(rows, self._versions.path(version), *measures)
+        path = self._versions.path(max(self._versions.committed(), default=0) + 1)
+        return write_parquet(rows, path, *measures, partition_by=self._partition_by)
 
     def publish(self, draft_path: str) -> None:
         """Switch readers to a draft. No data moves."""
@@ -105,7 +106,7 @@ class BatchTable:
 
     def read(self, up_to: float = math.inf) -> DataFrame:
         """The table as it is, or as it was after the batch ``up_to``."""
-        return _read(self.spark, self.path, self._paths(up_to))
+        return self.spark.read.parquet(*_required(self.path, self._paths(up_to)))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one batch stored."""

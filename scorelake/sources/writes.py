@@ -1,11 +1,20 @@
 """Writes that measure their rows on the way, so that counts and checks need no second pass."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from scorelake.errors import MissingTableError
+from scorelake.functions.names import exact_column
+from scorelake.sources import files
+
+# Neither CSV files nor partition folders record types and column order, so this file does.
+LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -44,4 +53,24 @@ def write_parquet(
         writer.partitionBy(*partition_by).parquet(path)
 
     measured = write_measured(rows, write, *measures)
-    return Stored(path, rows.sparkSession.read.schema(rows.schema).parquet(path), measured)
+    write_layout(rows, path)
+    return Stored(path, read_parquet(rows.sparkSession, path, rows.schema), measured)
+
+
+def read_parquet(spark: SparkSession, path: str, layout: StructType | None = None) -> DataFrame:
+    """Read what ``write_parquet`` wrote, with its partition columns in their places."""
+    layout = layout or read_layout(spark, path)
+    rows = spark.read.schema(layout).parquet(path)
+    return rows if rows.columns == layout.names else rows.select(*map(exact_column, layout.names))
+
+
+def write_layout(rows: DataFrame, path: str) -> None:
+    """Record the columns of a folder's rows. Written last, it also shows that they are complete."""
+    files.write_text(rows.sparkSession, files.join(path, LAYOUT_FILE), rows.schema.json())
+
+
+def read_layout(spark: SparkSession, path: str) -> StructType:
+    """The columns that ``write_layout`` recorded."""
+    if not files.exists(spark, files.join(path, LAYOUT_FILE)):
+        raise MissingTableError(f"No complete table at {path}.")
+    return StructType.fromJson(json.loads(files.read_text(spark, files.join(path, LAYOUT_FILE))))

@@ -4,11 +4,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorelake import datasets
 from scorelake.errors import RuleViolation
 from scorelake.operators.rules import CleaningRules
 from scorelake.plans import clean, clean_sql
+from scorelake.sources import csv
 from scorelake.sources.lake import Lake
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -27,7 +29,7 @@ def raw_teams(spark):
 
 
 def test_invalid_rows_go_before_duplicates_and_both_are_audited(lake, raw_teams):
-    stored = clean.write_clean_layer(lake, raw_teams, datasets.TEAMS, ["line_no"], raw_path="in")
+    stored = clean.write_clean_layer(lake, raw_teams, datasets.TEAMS, raw_path="in")
     assert rows_of(stored.rows) == [(2, 7, "First"), (4, 8, " ")]
     record = clean.audit_table(lake).first().asDict()
     assert record.pop("run_timestamp").endswith("Z")
@@ -40,7 +42,7 @@ def test_invalid_rows_go_before_duplicates_and_both_are_audited(lake, raw_teams)
         "clean_rows": 2,
         "missing_on_input": {"team_id": 0, "team_name": 1},
         "raw_path": "in",
-        "rules_path": "scorelake.datasets.TEAMS",
+        "rules_path": "scorelake/rules/teams.json",
         "clean_path": stored.path,
         "notes": ["Renamed columns: ' Team  ID ' -> 'team_id'"],
     }
@@ -50,19 +52,19 @@ def test_a_strict_run_stops_on_missing_but_not_on_invalid_values(lake, raw_teams
     with pytest.raises(
         RuleViolation, match=r"after_standardize: column 'team_name'.*\(1 violation"
     ):
-        clean.write_clean_layer(lake, raw_teams, datasets.TEAMS, ["line_no"], strict=True)
+        clean.write_clean_layer(lake, raw_teams, datasets.TEAMS, strict=True)
     assert not Path(lake.path("clean/teams")).exists()
     filled = raw_teams.where("line_no <> 1")
-    stored = clean.write_clean_layer(lake, filled, datasets.TEAMS, ["line_no"], strict=True)
+    stored = clean.write_clean_layer(lake, filled, datasets.TEAMS, strict=True)
     assert stored.row_count == 2
 
 
 def test_absent_and_clashing_columns_stop_any_run(lake, raw_teams):
     with pytest.raises(RuleViolation, match="absent: team_id, team_name"):
-        clean.write_clean_layer(lake, raw_teams.select("line_no"), datasets.TEAMS, ["line_no"])
+        clean.write_clean_layer(lake, raw_teams.select("line_no"), datasets.TEAMS)
     clashing = raw_teams.toDF("line_no", "Team ID", "team_id")
     with pytest.raises(RuleViolation, match="standard name: team_id"):
-        clean.write_clean_layer(lake, clashing, datasets.TEAMS, ["line_no"])
+        clean.write_clean_layer(lake, clashing, datasets.TEAMS)
 
 
 @pytest.mark.parametrize(
@@ -74,12 +76,29 @@ def test_absent_and_clashing_columns_stop_any_run(lake, raw_teams):
     ],
 )
 def test_rules_about_absent_columns_do_not_apply(lake, raw_teams, rules, kept):
-    assert clean.write_clean_layer(lake, raw_teams, rules, ["line_no"]).row_count == kept
+    assert clean.write_clean_layer(lake, raw_teams, rules).row_count == kept
 
 
 def test_a_raw_layer_may_be_a_csv_file(spark, tmp_path):
     (tmp_path / "teams_raw.csv").write_text('Team ID,Team Name\n7,"Owls, Old"\n7.0,Later\n')
-    assert rows_of(clean.clean_teams(spark, str(tmp_path))) == [(7, "Owls, Old")]
+    assert rows_of(clean.clean_teams(spark, str(tmp_path))) == [(1, 7, "Owls, Old")]
+    (tmp_path / "teams_raw.csv").write_text("Line No,team_id,team_name\n10,7,Later\n2,7,First\n")
+    assert rows_of(clean.clean_teams(spark, str(tmp_path))) == [(2, 7, "First")]
+
+
+@pytest.mark.parametrize("rules", datasets.ALL, ids=lambda rules: rules.dataset)
+def test_a_shuffled_csv_copy_is_cleaned_like_the_table(spark, odd_dir, lake, tmp_path, rules):
+    shuffled = datasets.read_raw(spark, odd_dir, rules).orderBy(F.hash("line_no"))
+    csv.write_csv(shuffled, str(tmp_path / f"{rules.dataset}_raw.csv"))
+    from_csv = clean.clean_table(Lake.at(spark, None), str(tmp_path), rules)
+    assert_same_rows(from_csv.rows, clean.clean_table(lake, odd_dir, rules).rows)
+
+
+def test_a_rule_file_replaces_the_packaged_rules(spark, tmp_path):
+    (tmp_path / "teams_raw.csv").write_text("team_id,team_name\n7,Owls\n8,Owls\n")
+    (tmp_path / "rules.json").write_text('{"dedupe_subset": ["team_name"]}')
+    run = clean.CleaningRun(rule_file=str(tmp_path / "rules.json"), splittable=True)
+    assert rows_of(clean.clean_teams(spark, str(tmp_path), run=run)) == [(1, "7", "Owls")]
 
 
 def test_a_csv_file_is_cleaned_in_line_order_under_a_rule_file(spark, lake, tmp_path):
@@ -97,7 +116,7 @@ def test_a_csv_file_is_cleaned_in_line_order_under_a_rule_file(spark, lake, tmp_
 def test_cleaning_the_clean_layer_changes_nothing(spark, odd_dir, lake, tmp_path, rules):
     once = clean.clean_table(lake, odd_dir, rules)
     other_lake = Lake(spark, str(tmp_path / "again"))
-    twice = clean.clean_csv(other_lake, once.path, rules, ["line_no"], strict=True)
+    twice = clean.clean_csv(other_lake, once.path, rules, strict=True)
     assert_same_rows(twice.rows, once.rows)
 
 

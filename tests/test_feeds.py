@@ -1,5 +1,6 @@
 """Decoding and flattening responses. All bodies, sound or broken, are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -16,11 +17,22 @@ def scoreboard_rows(spark, *events):
     return scoreboard.flat_rows(responses.accepted(log, scoreboard.FIELDS))
 
 
-@pytest.mark.parametrize("fields", ["", scoreboard.FIELDS], ids=["no fields", "scoreboard"])
+def decoded(spark, name: str, rows: list[dict], fields: str):
+    return responses.decode(frame(spark, name, rows), fields)
+
+
+FIELD_LISTS = ["", scoreboard.FIELDS, teams.FIELDS, venues.LIST_FIELDS, venues.DETAIL_FIELDS]
+
+
+@pytest.mark.parametrize("fields", FIELD_LISTS, ids=["none", "games", "teams", "list", "detail"])
 def test_only_one_well_formed_object_is_accepted(spark, fields):
     sound = ["{}", ' {"events": []}\n', '{"events": 5}', '{"a": 1, "a": 2}', '{"_marker": 1}']
     broken = ["", " ", "[]", "[{}]", "null", "5", '"{}"', "{", '{"events": [{}', "<html>"]
     broken += ["{} junk", "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    sound += ['{"n":1,"n":2,"events":[5],"items":[{"a":1,"a":2}],"sports":1,"geo":1}']
+    sound += ['{"#": "end", "misfit": -0.0e+1}', r'{"a": "\"[\\", "b": "\\\"1"}', '{"a":1e999}']
+    broken += ['{},{"_marker":true}]} junk', '{},{"#":"end"}]} junk', r'{},{"\u0023":"end"}]}']
+    broken += ['{}],"#":[{}', "{1: 2}", "{true : 2}", '{"a": 01}', '{"a": 1.}', '{"a": truer}']
     log = frame(spark, "scoreboard_responses", [response("u", body) for body in sound + broken])
     verdicts = dict(rows_of(responses.decode(log, fields), "body", "failure"))
     assert verdicts == {**dict.fromkeys(sound), **dict.fromkeys(broken, "malformed")}
@@ -57,6 +69,27 @@ def test_a_misshapen_part_is_absent_and_costs_nothing_else(spark):
     ]
 
 
+@pytest.mark.parametrize("others", ["", ", 5"], ids=["well shaped", "misshapen"])
+def test_leaves_keep_their_spelling_and_a_repeated_key_costs_nothing(spark, others):
+    numbers = ["21.0", "401547353.0", "9007199254740993.0", "-0", "1E+2", "true"]
+    strings = ["[49]", "[]", "{}", "#1", "~", "~#", "", 'a "[1, 2.50]" \\', "é\n𝔸"]
+    leaves = [*numbers, *map(json.dumps, strings), r'"\u005b]"', "[]", "{}", "null"]
+    events = [json.dumps(event("ID", 1, 2)).replace('"ID"', leaf) for leaf in leaves]
+    body = f'{{"n": 1, "n": 2, "events": 0, "events": [{", ".join(events)}{others}]}}'
+    body = body if others else body.replace('"events": 0, ', "")
+    log = decoded(spark, "scoreboard_responses", [response("u", body)], scoreboard.FIELDS)
+    found = rows_of(scoreboard.flat_rows(log).where("is_home = 1"), "event_pos", "game_id")
+    assert [text for _, text in found] == [*numbers, *strings, "[]", None, None, None]
+
+
+def test_a_venue_reads_the_same_inline_and_linked(spark):
+    detail = '{"id": 1, "id": 7.0, "name": "[]", "grass": "true", "geo": {"latitude": 1.50}}'
+    rows = [response("a", f'{{"items": ["b", {detail}]}}'), response("b", detail, kind="detail")]
+    items = venues.resolved_items(venues.decode_log(frame(spark, "venue_responses", rows)))
+    found = rows_of(items.select("detail.*"), "venue_id", "venue_name", "venue_grass", "venue_lat")
+    assert found == [("7.0", "[]", None, 1.5)] * 2
+
+
 def test_the_current_response_is_the_newest_accepted_one(spark):
     answers = [("tied", 2, 200), ("current", 2, 200), ("late", 1, 200), ("failed", 3, 500)]
     rows = [response("u", team_list({"id": i}, None), hour, status=s) for i, hour, s in answers]
@@ -69,7 +102,8 @@ def test_every_kind_of_venue_item(spark):
     details = {"u": {"id": 1}, "v": {"id": "2"}, "empty": {}, "onward": {"$ref": "u"}}
     rows = [response(url, body, kind="detail") for url, body in details.items()]
     log = frame(spark, "venue_responses", [response("u", {"items": items}), *rows])
-    resolved = rows_of(venues.resolved_items(log), "item_pos", "outcome", "detail.venue_id")
+    items = venues.resolved_items(venues.decode_log(log))
+    resolved = rows_of(items, "item_pos", "outcome", "detail.venue_id")
     assert [row[1:] for row in resolved] == [
         ("resolved", "1"),
         ("resolved", "2"),
@@ -85,7 +119,8 @@ def test_every_kind_of_venue_item(spark):
 
 def test_a_failed_week_is_quarantined_and_the_others_are_loaded(spark, lake):
     rows = [response("a", {"events": [event(1, 1, 2)]}), response("b", "busy", status=503)]
-    raw = ingest.write_raw_scoreboard(lake, frame(spark, "scoreboard_responses", rows))
+    log = decoded(spark, "scoreboard_responses", rows, scoreboard.FIELDS)
+    raw = ingest.write_raw_scoreboard(lake, log)
     assert spark.read.csv(raw.path, header=True).columns[:4] == [*scoreboard.FEED_ORDER, "game_id"]
     assert report_of(lake, "ingest_scoreboard") == {"rows": 2, "failed_responses": 1}
     assert rows_of(spark.read.parquet(lake.path("reports/raw_rows_per_season"))) == [(2023, 2)]
@@ -95,7 +130,7 @@ def test_a_failed_week_is_quarantined_and_the_others_are_loaded(spark, lake):
 
 def test_only_a_strict_run_stops_on_an_unanswered_team_list(spark, lake):
     rows = [response("a", team_list({"id": 1})), response("a", "", 1), response("b", "[]")]
-    log = frame(spark, "team_responses", rows)
+    log = decoded(spark, "team_responses", [*rows, {**rows[2], "response_id": 3}], teams.FIELDS)
     with pytest.raises(FeedError, match="1 team lists"):
         ingest.write_raw_teams(lake, log, strict=True)
     assert not Path(lake.path("raw/teams")).exists()
@@ -110,15 +145,18 @@ def test_only_a_strict_run_stops_on_an_unanswered_team_list(spark, lake):
 def test_a_dead_link_fails_its_list_but_a_failed_zone_lookup_fails_nothing(spark, lake):
     places = [{"id": n, "geo": {"latitude": n, "longitude": 0}} for n in range(2)]
     lists = [response("a", {"items": places}), response("b", {"items": [{"id": 5}, "gone"]})]
-    log = frame(spark, "venue_responses", lists)
+    failed_detail = response("gone", "", kind="detail", status=404)
+    log = venues.decode_log(frame(spark, "venue_responses", [*lists, failed_detail]))
     lookups = [
         response("", {"timezone": "Etc/GMT"}, latitude=0, longitude=0),
         response("", {"timezone": "Etc/GMT"}, latitude=1, longitude=0, status=500),
     ]
-    zone_log = frame(spark, "timezone_responses", lookups)
+    zone_log = decoded(spark, "timezone_responses", lookups, venues.ZONE_FIELDS)
     with pytest.raises(FeedError, match="1 links are dead"):
         ingest.write_raw_venues(lake, log, zone_log, strict=True)
     raw = ingest.write_raw_venues(lake, log, zone_log).rows
     assert rows_of(raw, "venue_id", "timezone") == [("0", "Etc/GMT"), ("1", None)]
+    report = report_of(lake, "ingest_venues")
+    assert (report["failed_responses"], report["failed_zone_lookups"]) == (1, 1)
     assert rows_of(spark.read.parquet(lake.path("quarantine/venue_links"))) == [(1, 2, 1, "gone")]
     assert rows_of(ingest.write_raw_venues(lake, log, None).rows, "timezone") == [(None,), (None,)]

@@ -10,9 +10,12 @@ import pytest
 from scorelake.feeds import requests
 from scorelake.feeds.requests import Calendar, Service
 from scorelake.plans import fetch, fetch_sql
+from scorelake.plans.crawl import crawl
+from scorelake.plans.ingest import ingest_venues
 from scorelake.plans.refresh import full_refresh
 from scorelake.sources import http
 from scorelake.sources.inputs import read_table
+from scorelake.sources.lake import Lake
 from tests.compare import assert_matches_sql, report_of, rows_of
 from tests.made_up import START, event, frame, response, team_list
 
@@ -87,13 +90,21 @@ def test_a_crawl_follows_links_retries_only_failures_and_feeds_a_refresh(spark,
         found = [json.dumps(body) for part, body in answers.items() if part in url]
         return (200, found[0]) if found else (404, "")
 
-    def crawl() -> list[fetch.Calls]:
-        calendar = Calendar([2023], 2, [1])
-        calls = fetch.crawl(leagues(spark, 1, 2), str(tmp_path), transport, calendar, SERVICE)
-        return list(calls.values())
-
-    assert crawl() == [(2, 0), (2, 0), (1, 0), (1, 0), (2, 1)]
-    assert crawl() == [(0, 0), (0, 0), (0, 0), (0, 0), (1, 1)]
+    def calls_after(minutes: int) -> list[tuple]:
+        when = START + timedelta(minutes=minutes), Calendar([2023], 2, [1])
+        calls = crawl(leagues(spark, 1, 2), str(tmp_path), transport, *when, SERVICE)
+        return rows_of(calls, "kind", "latitude", "status")
+
+    assert calls_after(0) == [
+        ("detail", None, 200),
+        *[("list", None, 200)] * 2,
+        ("scoreboard", None, 200),
+        ("scoreboard", None, 404),
+        *[("teams", None, 200)] * 2,
+        ("timezone", 0, 200),
+    ]
+    assert report_of(Lake(spark, str(tmp_path)), "crawl")["scoreboard"] == {"calls": 2, "failed": 1}
+    assert calls_after(59) == [("scoreboard", None, 404)]
     log = read_table(spark, str(tmp_path), "scoreboard_responses")
     assert rows_of(log, "response_id", "status") == [(1, 200), (2, 404), (3, 404)]
     assert rows_of(full_refresh(spark, str(tmp_path)), "team_id", "team_team_name", "timezone") == [
@@ -102,6 +113,19 @@ def test_a_crawl_follows_links_retries_only_failures_and_feeds_a_refresh(spark,
     ]
 
 
+def test_a_long_venue_list_arrives_whole_however_it_tells_its_length(spark, tmp_path):
+    def transport(url: str, timeout: float) -> tuple[int, str]:
+        league, page = int(url.split("/")[2]), int(url.partition("&page=")[2] or 1)
+        items = [{"id": n} for n in range(1200)][500 * (page - 1) :][:500]
+        return 200, json.dumps({"items": items, **[{}, {"count": 1200}, {"pageCount": 3}][league]})
+
+    options = {"calendar": Calendar([], 2, []), "service": SERVICE, "time_zones": False}
+    calls = crawl(leagues(spark, 0, 1, 2), str(tmp_path), transport, **options)
+    assert calls.where("kind = 'list'").count() == 9
+    listed = ingest_venues(spark, str(tmp_path), time_zones=False)
+    assert listed.count() == listed.select("league_id", "venue_id").distinct().count() == 3600
+
+
 def test_the_cache_ignores_the_order_and_repetition_of_batches(spark, odd_dir, lake):
     log, cache = read_table(spark, odd_dir, "scoreboard_responses"), fetch.response_cache(lake)
     for remainder in (2, 0, 1, 2):

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from scorelake.errors import MissingTableError, ScorelakeError
+from scorelake.errors import MissingTableError
 from scorelake.sources import csv, files, scratch
 from scorelake.sources.inputs import read_table
 from scorelake.sources.tables import BatchTable, MergedTable, SnapshotTable
 from tests.compare import assert_same_rows, rows_of
+from tests.large_tables import settings
 from tests.made_up import START
 
 
@@ -23,6 +24,7 @@ def breaking_halfway(spark):
 def test_every_value_comes_back_from_csv(spark, tmp_path):
     random = Random(0)
     pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "é", "0", "NA", "𝔸"]
+    pieces += ["\uffff", 'a\uffff"b']
     texts = [None, *["".join(random.choices(pieces, k=n % 5)) for n in range(600)], "x" * 300_000]
     rows = [
         (n, text, START + timedelta(microseconds=n), n / 7, n % 2 == 0, random.choice(texts))
@@ -51,6 +53,15 @@ def test_raw_csv_keeps_the_order_of_files_and_lines(spark, tmp_path):
     assert list(map(tuple, rows.collect())) == expected
 
 
+def test_a_splittable_file_is_read_by_several_tasks_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f'"{n}"\n' for n in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = csv.read_raw_csv(spark, str(tmp_path), splittable=True)
+        found = rows.withColumn("task", F.spark_partition_id()).orderBy(csv.INPUT_ORDER).collect()
+    assert len({row["task"] for row in found}) >= 4
+    assert [int(row["id"]) for row in found] == list(range(20_000))
+
+
 def test_a_missing_table_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingTableError, match="team_games.parquet"):
         read_table(spark, str(tmp_path), "team_games")
@@ -112,7 +123,11 @@ def test_a_staging_scope_removes_only_what_was_staged_in_it(spark):
     assert is_stored(before) and not is_stored(inside)
 
 
-def test_a_cluster_gets_no_machine_local_scratch_space():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ScorelakeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_cluster_gets_no_machine_local_scratch_space(monkeypatch):
+    def folder_of(master: str) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "hdfs:/warehouse"}
+        return scratch.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+    monkeypatch.setenv(scratch.LOCAL_FOLDER_VARIABLE, "/local")
+    assert (folder_of("yarn"), folder_of("local[2]")) == ("hdfs:/warehouse/scratch", "/local")
