@@ -1,12 +1,16 @@
-"""Splitting a table into batches, and appending batches into a table."""
+"""Splitting a table into batches, appending batches, and finding what a batch can touch."""
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How finely a batch's keys are mapped, and by how many ranges a scan can be filtered cheaply.
+_KEY_CELLS = 1 << 14
+_KEY_RANGES = 64
+
 
 def split_by_arrival(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """All of ``rows`` as consecutive, equally wide ranges of a whole-number column without nulls.
@@ -25,3 +29,21 @@ def union_by_name(batches: Sequence[DataFrame]) -> DataFrame:
     if not batches:
         raise ValueError("There is no batch to append.")
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), batches)
+
+
+def near_keys_of(batch: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of a whole-number column in ``batch``, and few others.
+
+    It is a few ranges that leave out the widest gaps between the values. A scan of files that are
+    sorted by the column skips the row groups and pages that lie in those gaps.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(key, ((high - low) // _KEY_CELLS).bit_length())
+    cells = batch.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    gaps = [(left[2], right[1]) for left, right in pairwise(sorted(cells))]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _KEY_RANGES - 1]
+    bounds = sorted([low, high, *chain.from_iterable(widest)])
+    ranges = [f"({key} >= {first} AND {key} <= {last})" for first, last in batched(bounds, 2)]
+    return F.expr(" OR ".join(ranges))

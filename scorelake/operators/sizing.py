@@ -1,12 +1,7 @@
-"""Decisions that depend on how large Spark expects a DataFrame to be. None of them runs a job."""
+"""How large Spark expects a DataFrame to be. Asking runs no job."""
 
 from pyspark.sql import DataFrame
 
-# Spark gives a scan no more than one task for this many bytes of files.
-_BYTES_PER_SCAN_TASK = 4 << 20
-# This much compressed text keeps a parser busy for longer than it takes to start a task.
-_BYTES_PER_PARSING_TASK = 64 << 10
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, as ``explain("cost")`` shows it: for a table, its files' size."""
@@ -17,17 +12,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will let it broadcast ``rows`` in a join."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def spread_for_parsing(rows: DataFrame, one_in: int = 1) -> DataFrame:
-    """Deal a table out to the idle cores if its files are too small to occupy them.
-
-    Text compresses so well that one scan task can hold seconds of parsing. A table that fills
-    the cluster anyway is left as it is. Spark's estimate ignores filters, so ``one_in`` says how
-    small a part of its files ``rows`` is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows) // one_in
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    scan_tasks = 1 + size // _BYTES_PER_SCAN_TASK
-    return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows

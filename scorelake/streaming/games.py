@@ -12,14 +12,18 @@ from scorelake.datasets import RAW_ORDER, read_games, read_raw, stored_lookups
 from scorelake.functions import outcomes
 from scorelake.operators import cleaning
 from scorelake.operators.dedupe import keep_first
+from scorelake.operators.joins import Salting, hot_keys
 from scorelake.plans.gate import mirror_each_other
 from scorelake.plans.unify import hot_ids, unify
 from scorelake.reports.teams import by_team_name
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
+from scorelake.session import shuffle_partitions
 from scorelake.sources.lake import Lake
 from scorelake.sources.tables import BatchTable, MergedTable
 from scorelake.streaming import runtime
 
+_GAME = ("game_id", "kickoff")
+
 
 def live_wide_table(lake: Lake) -> MergedTable:
     """The wide table, with each row's line number. The lowest one wins, whenever it arrives."""
@@ -80,16 +84,33 @@ def game_pairs(lake: Lake) -> BatchTable:
     return BatchTable(lake.spark, lake.path("live/game_pairs"))
 
 
-def pair_sides(games: DataFrame) -> DataFrame:
-    """Match home rows with away rows, in a table or a stream, and say if they are ``mirrored``."""
-    row = F.struct("row_no", "team_id", "opponent_id", *SCORES)
-    homes = games.where(F.col("is_home") == 1).select("game_id", "date", row.alias("home"))
-    aways = games.where(F.col("is_home") == 0).select("game_id", "date", row.alias("away"))
-    home, away = F.col("home"), F.col("away")
+def pair_sides(arrived: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The pairs of a home and an away row of which at least one has just arrived.
+
+    Each says whether its rows are ``mirrored``. A game with more than its share of the pairs is
+    salted: its new rows are dealt out to many tasks, and their partners are copied to each.
+    """
+    row, is_home = F.struct("row_no", "team_id", "opponent_id", *SCORES), F.col("is_home") == 1
+    # Two new rows meet only once, since just the away rows among the new ones are partners.
+    partners = waiting.unionByName(arrived.where(~is_home))
+    partners = partners.select(*_GAME, (~is_home).alias("for_home"), row.alias("partner"))
+    seekers = arrived.select(*_GAME, is_home.alias("for_home"), row.alias("own"))
+    keys = [*_GAME, "for_home"]
+    partner_counts = partners.groupBy(*keys).agg(F.count("*").alias("each"))
+    sizes = seekers.groupBy(*keys).count().join(partner_counts, keys)
+    hot = hot_keys(sizes, keys, weight=F.col("count") * F.col("each"))
+    salting = Salting.of(arrived.sparkSession, hot)
+    seekers = seekers.withColumn("salt", salting.one(keys, ["own.row_no"]))
+    partners = partners.withColumn("salt", salting.all(keys))
+    # The number of tasks is fixed, because few bytes of input can make very many pairs.
+    spread = seekers.repartition(shuffle_partitions(arrived.sparkSession), *keys, "salt")
+
+    home = F.when(F.col("for_home"), F.col("own")).otherwise(F.col("partner"))
+    away = F.when(F.col("for_home"), F.col("partner")).otherwise(F.col("own"))
     same_teams = mirror_each_other(home, away, "team_id", "opponent_id")
-    return homes.join(aways, ["game_id", "date"]).select(
+    return spread.join(partners, [*keys, "salt"]).select(
         "game_id",
-        "date",
+        F.timestamp_micros("kickoff").alias("date"),
         home["row_no"].alias("home_row_no"),
         away["row_no"].alias("away_row_no"),
         home["team_score"].alias("home_score"),
@@ -98,9 +119,28 @@ def pair_sides(games: DataFrame) -> DataFrame:
     )
 
 
+def sides_of(games: DataFrame) -> DataFrame:
+    """What pairing needs of the home and away rows, with ``kickoff`` in microseconds."""
+    sides = games.where(F.col("is_home").isin(0, 1)).withColumn("kickoff", F.unix_micros("date"))
+    return sides.select(*_GAME, "is_home", "row_no", "team_id", "opponent_id", *SCORES)
+
+
 def start_pairing(lake: Lake, games: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append to ``game_pairs``. A row waits for its partners for as long as it takes."""
-    return runtime.start(lake, "pairs", pair_sides(games), runtime.into(game_pairs(lake)), every)
+    """Append to ``game_pairs``. A row waits for its partners for as long as it takes.
+
+    It waits in a table sorted by kickoff, of which a batch reads only the part around its own.
+    """
+    sides = runtime.history(lake, "live/game_sides", "kickoff")
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        pairs = pair_sides(arrived, runtime.earlier(sides, arrived, batch_id, "kickoff"))
+        together(
+            lake.spark,
+            lambda: game_pairs(lake).add(pairs, batch_id),
+            lambda: sides.add(arrived, batch_id),
+        )
+
+    return runtime.start(lake, "pairs", sides_of(games), store, every)
 
 
 def stream_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scorelake import schemas
 from scorelake.concurrency import together
 from scorelake.feeds import responses
 from scorelake.operators.batches import union_by_name
-from scorelake.operators.dedupe import keep_first
 from scorelake.operators.timeline import Timeline
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
@@ -22,15 +22,30 @@ SOURCES = {
     "timezones": "timezone_responses",
 }
 
+_HOUR = ("source", "hour_start")
 _STAMP = ("response_id", "league_id", "fetched_at")
 
 
 def fetch_health(lake: Lake) -> MergedTable:
-    """Hourly counts for each source. They only grow, so the highest is the newest."""
-    return MergedTable(
-        lake.spark,
-        lake.path("live/fetch_health"),
-        merge=lambda hours: keep_first(hours, ["source", "hour_start"], [F.desc("responses")]),
+    """Hourly counts for each source. Batches hold increments, which add up."""
+
+    def add_up(increments: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in increments.columns if name not in _HOUR]
+        return increments.groupBy(*_HOUR).agg(*counts)
+
+    return MergedTable(lake.spark, lake.path("live/fetch_health"), merge=add_up)
+
+
+def hourly_counts(verdicts: DataFrame) -> DataFrame:
+    """For each source and hour of UTC, how many responses there are and how they ended."""
+    second, failure = F.unix_seconds("fetched_at"), F.col("failure")
+    hour_start = F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour_start")
+    return verdicts.groupBy("source", hour_start).agg(
+        F.count("*").alias("responses"),
+        F.count_if(failure.isNull()).alias("accepted"),
+        F.count_if(failure == "transport").alias("transport_failures"),
+        F.count_if(failure == "http").alias("http_failures"),
+        F.count_if(failure == "malformed").alias("malformed"),
     )
 
 
@@ -39,36 +54,30 @@ def start_fetch_health(
 ) -> StreamingQuery:
     """Keep ``fetch_health`` current from one stream for each of the ``SOURCES``, in that order.
 
-    There is no watermark: a response counts in its own hour, however late it comes. Bodies are
-    judged before the shuffle, so only ids and verdicts reach the state. A stream drops duplicates
-    only after shuffling them, so the copies of a hot response go in two steps: those that one
-    task read, then the rest.
+    There is no watermark: a response counts in its own hour, however late it comes. Copies are
+    dropped within the batch, and then against one sorted table of the ids counted so far.
     """
-    verdicts = union_by_name(
-        [
-            responses.decode(stream).select(
-                F.lit(source).alias("source"), "response_id", "fetched_at", "failure"
-            )
-            for source, stream in zip(SOURCES, arrivals, strict=True)
-        ]
-    )
-    second, failure = F.unix_seconds("fetched_at"), F.col("failure")
-    hour_start = F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour_start")
-    hours = (
-        verdicts.withColumn("reader", F.spark_partition_id())
-        .dropDuplicates(["source", "response_id", "reader"])
-        .dropDuplicates(["source", "response_id"])
-        .groupBy("source", hour_start)
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(failure.isNull()).alias("accepted"),
-            F.count_if(failure == "transport").alias("transport_failures"),
-            F.count_if(failure == "http").alias("http_failures"),
-            F.count_if(failure == "malformed").alias("malformed"),
+    counted = runtime.history(lake, "live/counted_responses", "response_id")
+    identity = ["source", "response_id"]
+
+    @runtime.cached
+    def store_new(verdicts: DataFrame, batch_id: int) -> None:
+        together(
+            lake.spark,
+            lambda: fetch_health(lake).add_merged(hourly_counts(verdicts), batch_id),
+            lambda: counted.add(verdicts.select(*identity), batch_id),
         )
-    )
-    sink = runtime.into(fetch_health(lake))
-    return runtime.start(lake, "fetch_health", hours, sink, every, mode="update")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        verdicts = responses.decode(batch).select(*identity, "fetched_at", "failure").distinct()
+        known = runtime.earlier(counted, batch.select(*identity), batch_id, "response_id")
+        store_new(verdicts.join(known, identity, "anti"), batch_id)
+
+    answers = [
+        stream.select(F.lit(source).alias("source"), "response_id", *schemas.ANSWER)
+        for source, stream in zip(SOURCES, arrivals, strict=True)
+    ]
+    return runtime.start(lake, "fetch_health", union_by_name(answers), store, every)
 
 
 def late_responses(lake: Lake) -> BatchTable:

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorelake.concurrency import together
-from scorelake.operators.batches import split_by_arrival
-from scorelake.operators.sizing import spread_for_parsing
-from scorelake.session import SHUFFLE_PARTITIONS, is_single_machine, shuffle_partitions
+from scorelake.operators.batches import near_keys_of, split_by_arrival
+from scorelake.operators.joins import lookup_join
 from scorelake.sources.lake import Lake
-from scorelake.sources.tables import BatchTable
+from scorelake.sources.scratch import stage
+from scorelake.sources.tables import BatchTable, MergedTable
 
 # Stores a batch under its number. Called again with the same number, it must change nothing.
 Sink = Callable[[DataFrame, int], None]
@@ -33,7 +33,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _STARTING = threading.Lock()
@@ -87,6 +86,18 @@ def cached(store: Sink) -> Sink:
     return sink
 
 
+def history(lake: Lake, name: str, key: str) -> MergedTable:
+    """A table of all rows that a job has seen, sorted so that ``earlier`` can skip most of it."""
+    return MergedTable(lake.spark, lake.path(name), lambda rows: rows.sortWithinPartitions(key))
+
+
+def earlier(table: MergedTable, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
+    """What the batches before this one stored, as far as it lies near the batch's own keys."""
+    if not batch_id:
+        return batch.limit(0)
+    return table.read_unmerged(up_to=batch_id - 1).where(near_keys_of(batch, key))
+
+
 def replay(
     lake: Lake,
     job: Callable[..., StreamingQuery],
@@ -96,9 +107,10 @@ def replay(
 ) -> None:
     """Feed a streaming job the rows of stored tables that it has not had yet.
 
-    A table's first column tells the order of arrival. ``job`` is called with the lake and a stream
-    for each table, whose files land under ``name``. It is started anew after each delivery, as a
-    scheduler would do.
+    A table's first column is its id: rows that share one are copies. Every id that has not landed
+    before is delivered, however low it is, in ascending order. ``job`` is called with the lake and
+    a stream for each table, whose files land under ``name``. It is started anew after each
+    delivery, as a scheduler would do.
     """
     spark = lake.spark
     landings = [BatchTable(spark, lake.path(f"landing/{name}/{n}")) for n in range(len(tables))]
@@ -114,31 +126,23 @@ def replay(
 
 def _still_to_land(landing: BatchTable, rows: DataFrame, deliveries: int) -> list[DataFrame]:
     arrival = rows.columns[0]
-    landed = landing.read().agg(F.max(arrival)).first()[0] if landing.batch_ids() else None
-    pending = rows if landed is None else rows.where(F.col(arrival) > landed)
-    parts = split_by_arrival(pending, arrival, deliveries)
-    return [spread_for_parsing(part, one_in=deliveries) for part in parts]
+    if landing.batch_ids():
+        landed = landing.read().select(arrival)
+        # Copies differ in nothing but their place in the files, so that has to spread them.
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        new = lookup_join(placed, landed.distinct(), [arrival], spread_by=["_place"], how="anti")
+        rows = stage(new.drop("_place"), "pending")
+    return split_by_arrival(rows, arrival, deliveries)
 
 
 @contextmanager
 def _query_settings(spark: SparkSession) -> Iterator[None]:
-    """Adjust the session for as long as it takes a starting query to copy its settings.
-
-    ``STATE_SETTINGS`` apply where the session leaves them open. Every state partition costs a
-    commit in every batch, so a single machine gets no more of them than it has cores.
-    """
+    """Apply the ``STATE_SETTINGS`` that the session leaves open, while a query copies them."""
     changes = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    if is_single_machine(spark):
-        cores = spark.sparkContext.defaultParallelism
-        changes[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), cores))
-    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in changes:
+            spark.conf.unset(key)

@@ -26,10 +26,10 @@ def scoreboard_rows(lake: Lake) -> BatchTable:
 def start_ingest(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each response's valid rows once; quarantine failed responses and invalid rows.
 
-    The ids seen so far are a table rather than stream state. That lets each task drop its own
-    copies of a much repeated response, instead of shuffling all of their bodies to one place.
+    Bodies are decoded where they are read, so no good one is shuffled. The ids seen so far are a
+    sorted table, of which a batch reads only the part around its own ids.
     """
-    seen = MergedTable(lake.spark, lake.path("live/response_ids"), responses.once_each)
+    seen = runtime.history(lake, "live/response_ids", "response_id")
     failures = BatchTable(lake.spark, lake.path("quarantine/live_responses"))
     rejects = BatchTable(lake.spark, lake.path("quarantine/live_rows"))
 
@@ -48,15 +48,9 @@ def start_ingest(lake: Lake, arrivals: DataFrame, every: str | None = None) -> S
         )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = responses.once_each(batch)
-        if batch_id:
-            # Ids rise with time, so this bound lets the scan skip nearly all of the history.
-            lowest = batch.agg(F.min("response_id")).first()[0]
-            earlier = seen.read_unmerged(up_to=batch_id - 1).where(F.col("response_id") >= lowest)
-            fresh = fresh.join(earlier, "response_id", "anti")
-        decoded = responses.decode(fresh, scoreboard.FIELDS)
-        failed_body = F.when(F.isnotnull("failure"), F.col("body"))
-        store_decoded(decoded.withColumn("body", failed_body), batch_id)
+        decoded = responses.without_good_bodies(responses.decode(batch, scoreboard.FIELDS))
+        known = runtime.earlier(seen, batch.select("response_id"), batch_id, "response_id")
+        store_decoded(responses.once_each(decoded).join(known, "response_id", "anti"), batch_id)
 
     return runtime.start(lake, "ingest_scoreboard", arrivals, store, every)
 
@@ -124,13 +118,17 @@ def standings_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
 
 
 def start_standings(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``live_standings`` current while running and corrected scores replace earlier ones."""
+    """Keep ``live_standings`` current while running and corrected scores replace earlier ones.
+
+    The counted rows are stored in the order of their games, and a batch reads only the part of
+    them around its own game ids.
+    """
     counted_rows = latest_scores(lake, "live/counted_scores")
 
     def store(rows: DataFrame, batch_id: int) -> None:
         counted_rows.add(rows, batch_id)
         arrived = counted_rows.read_batch(batch_id)
-        counted = counted_rows.read_unmerged(up_to=batch_id - 1) if batch_id else arrived.limit(0)
+        counted = runtime.earlier(counted_rows, arrived, batch_id, "game_id")
         live_standings(lake).add(standings_changes(arrived, counted), batch_id)
 
     return runtime.start(lake, "standings", _valid_rows(arrivals), store, every)

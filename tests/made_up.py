@@ -36,6 +36,7 @@ LAYOUTS = {
         "file_id": "bigint",
         **dict.fromkeys(["dataset", "file_name", "content"], "string"),
     },
+    "unified_exports": {"file_id": "bigint", "file_name": "string", "content": "string"},
     "cleaning_rules": {"dataset": "string", **dict.fromkeys(RULE_LISTS, "array<string>")},
     "dashboard_selections": {
         **dict.fromkeys(["selection_id", "season_from", "season_to"], "bigint"),

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scorelake.operators.batches import split_by_arrival, union_by_name
+from scorelake.errors import Stalled
+from scorelake.operators.batches import near_keys_of, split_by_arrival, union_by_name
 from scorelake.operators.components import connected_components
 from scorelake.operators.fixed_point import solve
 from scorelake.operators.histogram import histogram
-from scorelake.operators.joins import lookup_join
+from scorelake.operators.joins import hot_keys, lookup_join
 from scorelake.operators.timeline import Timeline, number_rows
 from tests.compare import assert_same_rows, rows_of
+from tests.large_tables import settings
 
 
 @pytest.fixture
@@ -128,10 +130,11 @@ def test_a_fixed_point_equals_the_direct_solution(spark):
         [*ring, (77, 0, 0.1)], "source bigint, target bigint, weight double"
     )
 
-    assert not solve(nodes, edges, F.lit(1e-4), max_cycles=1).converged
+    never_shrinking = spark.createDataFrame([(0, 0, 1.0)], edges.schema)
+    with pytest.raises(Stalled):
+        solve(nodes, never_shrinking, F.lit(1e-4), patience=1)
     solution = solve(nodes, edges, F.lit(1e-4))
     exact = np.linalg.solve(np.eye(size) - 0.7 * np.roll(np.eye(size), 1, axis=0), base)
-    assert solution.converged
     assert [value for _, value in rows_of(solution.values)] == pytest.approx(exact, abs=1e-4 / 0.3)
 
 
@@ -149,3 +152,19 @@ def test_batches_are_appended_by_column_name(spark):
     assert rows_of(appended) == [(1, None, True), (1, "a", None), (1, "a", None)]
     with pytest.raises(ValueError):
         union_by_name([])
+
+
+def test_every_key_above_a_fair_share_is_hot_however_many_there_are(spark):
+    rows = spark.range(4000).selectExpr("if(id < 3000, id % 300, id) AS key")
+    assert hot_keys(rows, ["key"]) == []
+    with settings(spark, {"spark.sql.shuffle.partitions": 500}):
+        assert len(hot_keys(rows, ["key"])) == 300
+
+
+def test_the_ranges_near_a_batch_hold_all_its_keys_and_skip_the_wide_gaps(spark):
+    keys = [-(2**63), *range(0, 900, 3), 2**62, None]
+    batch = spark.createDataFrame([(key,) for key in keys], "id bigint")
+    assert batch.where(near_keys_of(batch, "id")).count() == len(keys) - 1
+    close = batch.where("id BETWEEN 0 AND 900").union(spark.range(90_000, 90_001))
+    assert 301 <= spark.range(100_000).where(near_keys_of(close, "id")).count() < 900
+    assert batch.where(near_keys_of(batch.limit(0), "id")).isEmpty()

@@ -1,32 +1,43 @@
 """Streams that stop at the worst moment or arrive backwards. All input is made up for the tests."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from scorelake import datasets
+from scorelake import datasets, schemas
 from scorelake.sources.inputs import read_table
 from scorelake.sources.tables import BatchTable
 from scorelake.streaming import games, monitoring, runtime, scores, streaming_sql
-from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import event, frame, game, response, write_tables
+from tests.compare import assert_matches_sql, records_of, rows_of
+from tests.made_up import LAYOUTS, event, frame, game, response, write_tables
 
 JOBS = {
     scores.stream_ingest_scoreboard: streaming_sql.STREAM_INGEST_SCOREBOARD,
+    scores.stream_latest_scores: streaming_sql.STREAM_LATEST_SCORES,
     scores.stream_live_standings: streaming_sql.STREAM_LIVE_STANDINGS,
+    monitoring.stream_fetch_health: streaming_sql.STREAM_FETCH_HEALTH,
     monitoring.stream_late_responses: streaming_sql.STREAM_LATE_RESPONSES,
+    games.stream_unified: streaming_sql.STREAM_UNIFIED,
     games.stream_team_summary: streaming_sql.STREAM_TEAM_SUMMARY,
     games.stream_pair_sides: streaming_sql.STREAM_PAIR_SIDES,
 }
+each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_stop_between_the_write_and_the_checkpoint_doubles_nothing(
-    spark, odd_dir, lake, monkeypatch, job
-):
-    start = runtime.start
+def run_all(spark, data_dir: str, lakes: Path) -> dict[Callable, Future]:
+    """Run every job in a lake of its own. They run side by side, as each leaves cores idle."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        return {job: pool.submit(job, spark, data_dir, str(lakes / job.__name__)) for job in JOBS}
+
+
+@pytest.fixture(scope="module")
+def crashed_and_resumed(spark, odd_dir, tmp_path_factory) -> tuple[dict, dict]:
+    start, lakes = runtime.start, tmp_path_factory.mktemp("lakes")
 
     def start_and_crash(lake, name, stream, sink, *more, **options):
         def crashing_sink(batch, batch_id):
@@ -36,10 +47,72 @@ def test_a_stop_between_the_write_and_the_checkpoint_doubles_nothing(
 
         return start(lake, name, stream, crashing_sink, *more, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runtime, "start", start_and_crash)
-        job(spark, odd_dir, lake.root)
-    assert_matches_sql(job(spark, odd_dir, lake.root), JOBS[job], odd_dir)
+        crashed = run_all(spark, odd_dir, lakes)
+    return crashed, run_all(spark, odd_dir, lakes)
+
+
+@pytest.fixture(scope="module")
+def second_runs(spark, odd_dir, tmp_path_factory) -> dict:
+    """The first runs lack one league, or every third row, so the second get ids below theirs."""
+    lakes, partial_dir = tmp_path_factory.mktemp("lakes"), tmp_path_factory.mktemp("partial")
+    tables = {name: records_of(odd_dir, name) for name in LAYOUTS}
+    for name in (*schemas.RESPONSE_LOGS, "scoreboard_raw", "team_games"):
+        rows = enumerate(tables[name])
+        tables[name] = [row for place, row in rows if row.get("league_id", place % 3) != 2]
+    for first_run in run_all(spark, write_tables(partial_dir, **tables), lakes).values():
+        first_run.result()
+    return run_all(spark, odd_dir, lakes)
+
+
+@each_job
+def test_a_stop_between_write_and_checkpoint_doubles_nothing(crashed_and_resumed, odd_dir, job):
+    crashed, resumed = crashed_and_resumed
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        crashed[job].result()
+    assert_matches_sql(resumed[job].result(), JOBS[job], odd_dir)
+
+
+@each_job
+def test_a_second_run_with_lower_ids_and_repeats_equals_one_whole_run(second_runs, odd_dir, job):
+    assert_matches_sql(second_runs[job].result(), JOBS[job], odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "job"),
+    [
+        (scores.start_ingest, scores.scoreboard_rows, scores.stream_ingest_scoreboard),
+        (scores.start_standings, scores.live_standings, scores.stream_live_standings),
+        (monitoring.start_fetch_health, monitoring.fetch_health, monitoring.stream_fetch_health),
+        (
+            monitoring.start_late_responses,
+            monitoring.late_responses,
+            monitoring.stream_late_responses,
+        ),
+    ],
+    ids=["ingest", "standings", "fetch_health", "late_responses"],
+)
+def test_responses_repeated_in_a_later_batch_count_once(spark, odd_dir, lake, start, table, job):
+    names = list(monitoring.SOURCES.values())[: 4 if table is monitoring.fetch_health else 1]
+    for condition in ("response_id < 50", "true"):
+        streams = []
+        for name in names:
+            log, landing = read_table(spark, odd_dir, name), lake.path(f"arrivals/{name}")
+            log.where(condition).write.mode("append").parquet(landing)
+            streams.append(runtime.read_arrivals(spark, landing, log.schema))
+        start(lake, *streams).awaitTermination()
+    assert table(lake).batch_ids() == [0, 1]
+    assert_matches_sql(table(lake).read(), JOBS[job], odd_dir)
+
+
+def test_the_pairs_of_one_hot_game_are_made_by_many_tasks(spark, as_on_a_cluster):
+    rows = [row for number in [0] * 400 + [*range(1, 99)] for row in game(number, 1, 2, (1, 0))]
+    sides = games.sides_of(frame(spark, "team_games", rows))
+    pairs = games.pair_sides(sides.where("row_no > 200"), sides.where("row_no <= 200"))
+    loads = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 400 * 400 - 100 * 100 + 98
+    assert max(loads) < 0.3 * sum(loads)
 
 
 def test_the_lowest_line_wins_even_if_it_arrives_last(spark, odd_dir, lake):
