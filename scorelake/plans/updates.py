@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from scorelake import schemas
 from scorelake.datasets import read_games
 from scorelake.feeds import responses, scoreboard
+from scorelake.operators.batches import near_keys_of
 from scorelake.operators.dedupe import keep_first
 from scorelake.schemas import TEAM_GAME_KEY, WEEK_KEY
 from scorelake.sources import files
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
-from scorelake.sources.tables import SnapshotTable
+from scorelake.sources.scratch import stage
+from scorelake.sources.tables import MergedTable
 
 WEEKLY_TABLE = "scoreboard_by_week"
 WEEKLY_LAYOUT = {"response_id": "bigint", **schemas.SCOREBOARD}
@@ -74,38 +76,39 @@ def refresh_one_week(
     return lake.read_table(WEEKLY_TABLE, schemas.ddl(WEEKLY_LAYOUT))
 
 
-def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge two tables with one row for each key. A change replaces the stored row whole.
+def with_actions(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add what each change does to a table with one row for each key.
 
-    Adds the ``action``: 'inserted', 'updated', 'unchanged', or 'kept' if there was no change.
+    The ``action`` is 'inserted', 'updated' or 'unchanged'.
     """
-    values = [name for name in changes.columns if name not in keys]
-    both = stored.select(*keys, F.struct(*values).alias("old")).join(
-        changes.select(*keys, F.struct(*values).alias("new")), list(keys), "full"
-    )
-    action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "kept")
-        .when(F.col("old") == F.col("new"), "unchanged")
-        .otherwise("updated")
-    )
-    merged = both.select(*keys, F.coalesce("new", "old").alias("row"), action.alias("action"))
-    return merged.select(*keys, "row.*", "action").select(*changes.columns, "action")
+    values = F.struct(*[name for name in changes.columns if name not in keys])
+    both = changes.join(stored.select(*keys, values.alias("old")), list(keys), "left")
+    action = F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "unchanged")
+    return both.select(*changes.columns, action.otherwise("updated").alias("action"))
 
 
-def stored_games(lake: Lake) -> SnapshotTable:
-    """The table that ``merge_games`` maintains."""
-    return SnapshotTable(lake.spark, lake.path("games"))
+def stored_games(lake: Lake) -> MergedTable:
+    """The table that ``merge_games`` maintains. ``revision`` tells which merge wrote a row."""
+    return MergedTable(lake.spark, lake.path("games"), merge=_latest_revision)
 
 
 def merge_games(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Merge changes into the stored games, report each action's count, and return the table."""
-    table = stored_games(lake)
-    merged = merge_rows(table.read(), changes.select(*STORED_GAME_COLUMNS), TEAM_GAME_KEY)
-    counts = [F.count_if(F.col("action") == action).alias(action) for action in MERGE_ACTIONS]
-    stored = table.replace(merged, *counts)
-    lake.report("merge_games", **stored.measures)
-    return stored.rows
+    """Merge changes into the stored games, report each action's count, and return the table.
+
+    Only the inserted and updated rows are written. Rows without a change have the action 'kept'.
+    """
+    table, keys = stored_games(lake), list(TEAM_GAME_KEY)
+    changes = stage(changes.select(*STORED_GAME_COLUMNS), "changes")
+    nearby = table.read_unmerged().where(near_keys_of(changes, "game_id"))
+    judged = with_actions(changes, _latest_revision(nearby.join(changes, keys, "semi")), keys)
+    judged = stage(judged.withColumn("revision", F.lit(max(table.batch_ids()) + 1)), "actions")
+    table.add(judged.where(F.col("action") != "unchanged").drop("action"))
+
+    merged = table.read().join(judged.select(*keys, "action"), keys, "left")
+    merged = merged.fillna({"action": "kept"}).select(*STORED_GAME_COLUMNS, "action")
+    counts = dict(merged.groupBy("action").count().collect())
+    lake.report("merge_games", **{action: counts.get(action, 0) for action in MERGE_ACTIONS})
+    return merged
 
 
 def scoreboard_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,9 +117,10 @@ def scoreboard_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     A lake that has no stored games yet starts with those of the wide table.
     """
     lake = Lake.at(spark, out_dir)
-    if not stored_games(lake).exists():
+    if not stored_games(lake).batch_ids():
         known = keep_first(read_games(spark, data_dir), TEAM_GAME_KEY, ["row_no"])
-        stored_games(lake).replace(known.select(*STORED_GAME_COLUMNS))
+        first_revision = known.select(*STORED_GAME_COLUMNS, F.lit(0).alias("revision"))
+        stored_games(lake).add_merged(first_revision)
     log = read_table(spark, data_dir, "scoreboard_responses")
     return merge_games(lake, scoreboard.current_games(log))
 
@@ -173,3 +177,7 @@ def changes_since_first_load(log: DataFrame) -> DataFrame:
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean scoreboard rows that a refresh adds, removes or changes since the first load."""
     return changes_since_first_load(read_table(spark, data_dir, "scoreboard_responses"))
+
+
+def _latest_revision(games: DataFrame) -> DataFrame:
+    return keep_first(games, TEAM_GAME_KEY, [F.desc("revision")])

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from scorelake.errors import RuleViolation, StageFailed
+from scorelake.errors import MissingTableError, RuleViolation, StageFailed
 from scorelake.plans import gate, refresh, refresh_sql, unify, updates
-from scorelake.plans.clean import audit_table
-from scorelake.reports.teams import team_summary
+from scorelake.plans.clean import audit_table, clean_teams
 from tests.compare import assert_matches_sql, assert_same_rows, report_of, rows_of
 from tests.made_up import event, frame, game, response, team_list, write_tables
 
@@ -30,16 +29,21 @@ def test_venues_are_joined_only_if_both_sides_have_a_venue_id(spark):
     assert "venue_name" not in unify.unify(games, teams, venues.drop("venue_id")).columns
 
 
-def test_an_exported_table_can_be_imported_for_the_reports(spark, lake, tmp_path):
-    export = tmp_path / "unified.csv"
-    export.write_text("team_team_name,team_score,opponent_score\nOwls,21.0,7\nOwls,TBD,3\nNA,1,0\n")
-    imported = unify.import_unified(spark, str(tmp_path), str(export))
-    assert rows_of(imported) == [(1, "Owls", 21, 7), (2, "Owls", None, 3), (3, None, 1, 0)]
-    assert rows_of(team_summary(spark, str(tmp_path))) == [("Owls", 2, 21, 5, 0.5, 14)]
+def test_single_jobs_hand_over_through_one_folder(spark, odd_dir, lake):
+    with pytest.raises(MissingTableError, match="raw/teams"):
+        clean_teams(spark, lake.root, lake.root)
+    with pytest.raises(MissingTableError, match="clean/scoreboard"):
+        unify.build_unified(spark, lake.root, lake.root)
+    handed_over = refresh.stage_handover(spark, odd_dir, lake.root)
+    assert_matches_sql(handed_over, refresh_sql.FULL_REFRESH, odd_dir)
+    assert spark.read.parquet(lake.path("reports/gate")).count() == 14
 
-    unify.csv_export_unified(spark, str(tmp_path), lake.root)
-    again = unify.import_unified(spark, str(tmp_path), lake.path("export/team_games"))
-    assert_same_rows(again, imported)
+    others = {**file_stamps(lake.path("raw")), **file_stamps(lake.path("clean/venues"))}
+    clean_teams(spark.newSession(), lake.root, lake.root)
+    again = unify.build_unified(spark.newSession(), lake.root, lake.root)
+    assert_matches_sql(again, refresh_sql.FULL_REFRESH, odd_dir)
+    assert all(path.suffix == ".csv" for path in others)
+    assert others.items() <= file_stamps(lake.root).items()
 
 
 def test_the_gate_fails_on_the_first_broken_rule(spark):
@@ -138,3 +142,16 @@ def test_merging_the_same_changes_again_changes_nothing(spark, odd_dir, lake):
     second = updates.scoreboard_upsert(spark, odd_dir, lake.root)
     assert_same_rows(second.drop("action"), first.drop("action"))
     assert rows_of(second.select("action").distinct()) == [("kept",), ("unchanged",)]
+
+
+def test_a_correction_writes_only_its_own_rows(spark, lake, tmp_path):
+    stored = [row for number in range(50) for row in game(number, 1, 2, (3, 0))]
+    updates.scoreboard_upsert(spark, write_tables(tmp_path, team_games=stored), lake.root)
+    before = file_stamps(lake.path("games"))
+    merged = updates.merge_games(lake, wide(spark, game(7, 1, 2, (3, 6)), game(8, 1, 2, (3, 0))))
+    assert rows_of(merged.where("action = 'updated'"), "game_id", "team_score") == [(7, 3), (7, 6)]
+    counts = {"inserted": 0, "updated": 2, "unchanged": 2, "kept": 96}
+    assert report_of(lake, "merge_games") == counts
+    table = updates.stored_games(lake)
+    assert table.read_batch(table.batch_ids()[-1]).count() == 2
+    assert before.items() <= file_stamps(lake.path("games")).items()
