@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schemas
-from scorelake.concurrency import together
 from scorelake.errors import RuleViolation
-from scorelake.functions.binding import let, with_computed
+from scorelake.functions.binding import with_computed
 from scorelake.functions.csv_text import csv_fields, csv_header, csv_records, has_data_records
 from scorelake.functions.names import to_standard_name
 from scorelake.functions.parsing import is_missing, to_integer, to_number, to_text, to_time
@@ -78,12 +77,12 @@ def append_by_name(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of all readable files as one table of text, with file_id and record_no.
 
     Each of ``columns`` is found by its standard name. It is null where the file lacks it, the
-    record is too short or the value is missing. There is no shuffle.
+    record is too short or the value is missing.
     """
     places = F.array(*[F.array_position("names", name) - 1 for name in columns])
     readable = with_header(files).where("readable")
     placed = readable.select("file_id", "content", places.cast("array<int>").alias("places"))
-    records = _data_records(placed, csv_records(F.col("content")), "file_id", "places")
+    records = _data_records(placed, "places")
     values = [F.get("fields", F.col("places")[position]) for position in range(len(columns))]
     return _with_fields(records).select(
         "file_id", "record_no", *[to_text(value).alias(c) for c, value in zip(columns, values)]
@@ -100,36 +99,13 @@ def csv_scan_union(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return append_by_name(files, list(schemas.SCOREBOARD))
 
 
-def judge_files(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each file with its rules, its ``records`` and the ``outcome`` of checking it strictly.
+def record_groups(files: DataFrame) -> DataFrame:
+    """The records of readable files, with header and rules, reduced to one row for each key.
 
-    The outcome is the first that applies of 'unreadable', 'missing_columns', 'null_values' (a
-    non-nullable column lacks a value) and 'ok'. ``checked`` has the places of those columns.
-    """
-    parsed = with_computed(
-        with_header(with_rules(files, rules)),
-        {"records": csv_records(F.col("content")), "checked": _places("non_nullable")},
-    )
-
-    def has_gap(fields: Column) -> Column:
-        return F.exists("checked", lambda place: is_missing(F.get(fields, place)))
-
-    data_records = F.slice("records", 2, F.size("records"))
-    any_gap = F.exists(data_records, lambda record: let(csv_fields(record), has_gap))
-    outcome = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.size(_missing_columns()) > 0, "missing_columns")
-        .when(any_gap, "null_values")
-        .otherwise("ok")
-    )
-    return with_computed(parsed.drop("content"), {"outcome": outcome})
-
-
-def clean_records(judged: DataFrame) -> DataFrame:
-    """The records that survive cleaning in the files that are 'ok', each file on its own.
-
-    Files differ in their columns, so ``values`` maps all standard names of the file to the typed
-    value in one canonical spelling. ``copies`` counts the valid records with the row's key.
+    The row is the key's first record. Files differ in their columns, so its ``values`` map all
+    standard names of the file to the typed value in one canonical spelling. A file's records that
+    are not ``valid`` form one more group. ``copies`` counts a group's records, and ``has_gap``
+    tells whether any of them lacks a non-nullable value on input.
     """
 
     def kind_of(name: Column) -> Column:
@@ -139,60 +115,81 @@ def clean_records(judged: DataFrame) -> DataFrame:
             .when(F.array_contains("numeric_columns", name), "number")
         )
 
-    layouts = judged.where(F.col("outcome") == "ok").withColumns(
-        {"kinds": F.transform("names", lambda x: kind_of(x)), "keyed": _places("dedupe_subset")}
-    )
-    carried = ["file_id", "dataset", "names", "kinds", "checked", "keyed"]
-    block = F.floor(F.col("record_no") / RECORDS_PER_BLOCK)
-    records = _data_records(layouts, F.col("records"), *carried).repartition("file_id", block)
+    layout = {
+        "kinds": F.transform("names", lambda name: kind_of(name)),
+        "checked": _places("non_nullable"),
+        "keyed": _places("dedupe_subset"),
+    }
+    readable = files.where("readable").withColumns(layout)
+    records = _data_records(readable, "dataset", "names", *layout)
     typed = F.transform("kinds", lambda kind, place: _canonical(F.get("fields", place), kind))
-    key = F.transform("keyed", lambda place: F.get("typed", place))
+    has_gap = F.exists("checked", lambda place: is_missing(F.get("fields", place)))
+    key = F.struct(
+        F.transform("keyed", lambda place: F.get("typed", place)),
+        F.when(F.size("keyed") == 0, F.col("record_no")),
+    )
     row = F.struct("record_no", F.map_from_arrays("names", "typed").alias("values"), "checked")
     return (
         with_computed(_with_fields(records), {"typed": typed})
-        .where(~_has_null(F.col("typed")))
-        .groupBy("file_id", "dataset", key, F.when(F.size("keyed") == 0, F.col("record_no")))
-        .agg(F.min_by(row, "record_no").alias("first"), F.count("*").alias("copies"))
-        .select("file_id", "dataset", "first.*", "copies")
+        .withColumn("valid", ~_has_null(F.col("typed")))
+        .groupBy("file_id", "dataset", "valid", F.when(F.col("valid"), key))
+        .agg(
+            F.min_by(row, "record_no").alias("first"),
+            F.count("*").alias("copies"),
+            F.bool_or(has_gap).alias("has_gap"),
+        )
+        .select("file_id", "dataset", "first.*", "copies", "valid", "has_gap")
     )
 
 
-def clean_files(lake: Lake, files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Clean all files into ``clean/files``, by dataset, and return the stored per-file metrics.
+def judge_files(files: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each file's ``outcome``, rename note and counts, from its header and its ``record_groups``.
 
-    A file that fails its checks contributes no rows and has no drop counts.
+    The outcome is the first that applies of 'unreadable', 'missing_columns', 'null_values' (a
+    non-nullable column lacks a value) and 'ok'. Only a file that is 'ok' has drop counts.
     """
-    judged = judge_files(files, rules)
+    totals = groups.groupBy("file_id").agg(
+        F.sum("copies").alias("records"),
+        F.sum(F.when(F.col("valid"), F.col("copies"))).alias("valid"),
+        F.count_if("valid").alias("kept"),
+        F.bool_or("has_gap").alias("has_gap"),
+    )
+    outcome = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.size(_missing_columns()) > 0, "missing_columns")
+        .when(F.col("has_gap"), "null_values")
+        .otherwise("ok")
+    )
     renames = F.zip_with(
         "header", "names", lambda old, new: F.when(old != new, F.concat_ws(" -> ", old, new))
     )
-    verdicts = judged.select(
+    records, valid, kept = (F.coalesce(name, F.lit(0)) for name in ("records", "valid", "kept"))
+    return files.join(totals, "file_id", "left").select(
         *_FILE,
-        "outcome",
-        F.when(F.col("readable"), F.size("records").cast("bigint") - 1).alias("raw_rows"),
+        outcome.alias("outcome"),
+        F.when(F.col("readable"), records).alias("raw_rows"),
         F.array_compact(renames).alias("renamed_columns"),
+        F.when(outcome == "ok", records - valid).alias("dropped_missing"),
+        F.when(outcome == "ok", valid - kept).alias("dropped_duplicates"),
+        F.when(outcome == "ok", kept).alias("clean_rows"),
     )
-    rows = clean_records(judged)
+
+
+def clean_files(lake: Lake, files: DataFrame, rules: DataFrame) -> DataFrame:
+    """Clean all files into ``clean/files``, by dataset, and return the stored per-file metrics.
+
+    A file that fails its checks contributes no rows. Every file is split into records only once.
+    """
+    files = with_header(with_rules(files, rules))
+    groups = stage(record_groups(files), "record_groups")
+    metrics = stage(judge_files(files, groups), "file_metrics")
+    passed = metrics.where(F.col("outcome") == "ok").select("file_id")
+    rows = groups.where("valid").drop("valid", "has_gap")
+    rows = lookup_join(rows, passed, ["file_id"], spread_by=["record_no"], how="semi")
     still_null = F.count_if(_has_null(F.map_values("values"))).alias("still_null")
-    clean, verdicts = together(
-        lake.spark,
-        lambda: lake.write_table("clean/files", rows, still_null, partition_by=["dataset"]),
-        lambda: stage(verdicts, "file_verdicts"),
-    )
+    clean = lake.write_table("clean/files", rows, still_null, partition_by=["dataset"])
     if count := clean.measures["still_null"]:
         raise RuleViolation(f"after_cleaning: {count} rows are null in a non-nullable column")
-
-    kept = clean.rows.groupBy("file_id").agg(
-        F.count("*").alias("kept"), F.sum("copies").alias("valid")
-    )
-    is_ok = F.col("outcome") == "ok"
-    kept_rows, valid_rows = (F.when(is_ok, F.coalesce(c, F.lit(0))) for c in ("kept", "valid"))
-    metrics = verdicts.join(kept, "file_id", "left").select(
-        *verdicts.columns,
-        (F.col("raw_rows") - valid_rows).alias("dropped_missing"),
-        (valid_rows - kept_rows).alias("dropped_duplicates"),
-        kept_rows.alias("clean_rows"),
-    )
     return lake.write_table("reports/file_metrics", metrics).rows
 
 
@@ -226,11 +223,16 @@ def _has_null(values: Column) -> Column:
     return F.exists("checked", lambda place: F.get(values, place).isNull())
 
 
-def _data_records(files: DataFrame, records: Column, *carried: str) -> DataFrame:
-    """A row with ``record_no`` and ``record`` for each record after the header."""
-    lines = files.select(*carried, F.posexplode(records).alias("record_no", "record"))
-    numbered = lines.withColumn("record_no", F.col("record_no").cast("bigint"))
-    return numbered.where(F.col("record_no") > 0)
+def _data_records(files: DataFrame, *carried: str) -> DataFrame:
+    """A row with ``record_no`` and ``record`` for each record after the header, dealt out."""
+    each_record = F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
+    record_no = F.col("record_no")
+    return (
+        files.select("file_id", *carried, each_record)
+        .withColumn("record_no", record_no.cast("bigint"))
+        .where(record_no > 0)
+        .repartition("file_id", F.floor(record_no / RECORDS_PER_BLOCK))
+    )
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
