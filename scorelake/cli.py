@@ -13,7 +13,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from types import ModuleType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +24,13 @@ from scorelake.sources.scratch import staging_scope
 
 log = logging.getLogger(__name__)
 
+JOB_PACKAGES = (plans, reports, models, streaming)
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+
+def find_jobs(packages: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs in these packages, by name."""
     jobs = {}
-    for package in (plans, reports, models, streaming):
+    for package in packages:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -38,11 +40,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="scorelake", description="Football results on Spark.")
+    parser = argparse.ArgumentParser(prog="scorelake", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -50,15 +52,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.add_argument("--save", help="write the result to this new Parquet folder instead")
         for option in _options(job):
-            grouped = dataclasses.is_dataclass(option.annotation)
-            for parameter in _options(option.annotation) if grouped else [option]:
+            grouped = dataclasses.is_dataclass(_type_of(option))
+            for parameter in _options(_type_of(option)) if grouped else [option]:
                 _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES
+) -> int:
     """Run one job. A problem with the data gives a short message and the exit status 1."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(packages).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("scorelake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -80,14 +84,22 @@ def _is_public_in(module: ModuleType, function: Callable) -> bool:
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:
+    """The parameters that a user sets. Keyword-only ones are for the library itself."""
     parameters = inspect.signature(function).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir")]
+    open_ones = [one for one in parameters if one.kind is not one.KEYWORD_ONLY]
+    return [one for one in open_ones if one.name not in ("spark", "data_dir")]
+
+
+def _type_of(parameter: inspect.Parameter) -> type:
+    """A parameter's annotation without its ``| None``."""
+    is_optional = isinstance(parameter.annotation, UnionType)
+    return typing.get_args(parameter.annotation)[0] if is_optional else parameter.annotation
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
-    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    container = typing.get_origin(parameter.annotation)
+    kind, *_ = typing.get_args(_type_of(parameter)) or [_type_of(parameter)]
+    container = typing.get_origin(_type_of(parameter))
     if parameter.default is parameter.empty:
         settings = {"required": True}
     else:
@@ -103,12 +115,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _values(function: Callable, given: argparse.Namespace) -> dict:
-    """The arguments for ``function``. A dataclass is built from the options for its fields."""
-    return {
-        option.name: (
-            option.annotation(**_values(option.annotation, given))
-            if dataclasses.is_dataclass(option.annotation)
-            else getattr(given, option.name)
-        )
-        for option in _options(function)
-    }
+    """The arguments for ``function``."""
+    return {option.name: _value(option, given) for option in _options(function)}
+
+
+def _value(option: inspect.Parameter, given: argparse.Namespace) -> object:
+    """A dataclass is built from the options for its fields, unless none of those was changed."""
+    kind = _type_of(option)
+    if not dataclasses.is_dataclass(kind):
+        return getattr(given, option.name)
+    built = kind(**_values(kind, given))
+    return option.default if built == kind() else built

@@ -41,3 +41,29 @@ def summary() -> list[Column]:
         win_rate().alias("win_rate"),
         F.avg(margin()).alias("avg_point_diff"),
     ]
+
+
+def summary_sums() -> list[Column]:
+    """Aggregates: the sums and counts from which ``summary_of_sums`` gives ``summary``."""
+    points = {"for": F.col("team_score"), "against": F.col("opponent_score"), "diff": margin()}
+    return [
+        F.count("*").alias("games"),
+        F.sum(is_win()).alias("wins"),
+        *[F.sum(value.cast("double")).alias(f"sum_{name}") for name, value in points.items()],
+        *[F.count(value).alias(f"count_{name}") for name, value in points.items()],
+    ]
+
+
+def summary_of_sums() -> list[Column]:
+    """Aggregates: ``summary`` for groups that are made up of rows of ``summary_sums``."""
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
+
+    return [
+        F.sum("games").alias("games"),
+        mean("for").alias("avg_points_for"),
+        mean("against").alias("avg_points_against"),
+        (F.sum("wins") / F.sum("games")).alias("win_rate"),
+        mean("diff").alias("avg_point_diff"),
+    ]

@@ -114,7 +114,7 @@ def pick_lists(games: DataFrame) -> DataFrame:
     names = list(PICK_LISTS)
     column_name = F.coalesce(*[F.when(F.isnotnull(name), name) for name in names])
     distinct = (
-        _with_columns(games, PICK_LISTS)
+        with_columns(games, PICK_LISTS)
         .groupingSets([[name] for name in names], *names)
         .agg(column_name.alias("column_name"))
         .where(F.isnotnull("column_name"))
@@ -165,7 +165,11 @@ def team_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_totals(games: DataFrame, saved: DataFrame, panels: Sequence[str] = PANELS) -> DataFrame:
-    """The summary for each saved setting, panel and label, from one pass over the wide table."""
+    """The summary for each saved setting, panel and label, from one pass over the wide table.
+
+    Rows are first summed by team, and by side, week and score together. There are few sums of the
+    second kind, and all panels but that of the teams come from them.
+    """
     if absent := checks.absent_columns(games, EXPECTED_COLUMNS):
         log.warning("Some panels stay empty, as the wide table lacks: %s", ", ".join(absent))
     labels = {
@@ -179,11 +183,14 @@ def panel_totals(games: DataFrame, saved: DataFrame, panels: Sequence[str] = PAN
     label = F.coalesce(*[F.col(name).cast("string") for name in panels])
     # An unknown score is a non-win, but without a whole score column there is no win rate.
     win_rate = F.when(F.lit(set(absent).isdisjoint(SCORES)), F.col("win_rate"))
+    grains = sorted({*panels} - {"team"}), sorted({*panels} & {"team"})
     return (
-        _with_columns(selection.select_all(games, saved), EXPECTED_COLUMNS)
+        with_columns(selection.select_all(games, saved), EXPECTED_COLUMNS)
         .withColumns(labels)
+        .groupingSets([["selection_id", *own] for own in grains if own], "selection_id", *panels)
+        .agg(*outcomes.summary_sums())
         .groupingSets([["selection_id", name] for name in panels], "selection_id", *panels)
-        .agg(*outcomes.summary(), F.count("team_score").alias("scored_games"))
+        .agg(*outcomes.summary_of_sums(), F.sum("count_for").alias("scored_games"))
         .withColumns({"panel": panel, "label": label, "win_rate": win_rate})
         .where(F.isnotnull("label"))
         .drop(*panels)
@@ -262,7 +269,7 @@ def _games_and_saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_games(spark, data_dir), read_table(spark, data_dir, "dashboard_selections")
 
 
-def _with_columns(rows: DataFrame, layout: dict[str, str]) -> DataFrame:
+def with_columns(rows: DataFrame, layout: dict[str, str]) -> DataFrame:
     """Add those columns of ``layout`` that the table lacks, as nulls."""
     absent = checks.absent_columns(rows, layout)
     return rows.withColumns({name: F.lit(None).cast(layout[name]) for name in absent})

@@ -11,6 +11,7 @@ from scorelake.functions import outcomes
 from scorelake.functions.places import local_time
 from scorelake.operators.histogram import histogram
 from scorelake.reports.rows import results
+from scorelake.reports.selection import Selection, read_selected
 from scorelake.schemas import WEEK_KEY
 from scorelake.sources.scratch import stage
 
@@ -110,24 +111,35 @@ def points_by_local_kickoff(games: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
     """The headline figures of the whole wide table. A game counts once for each side."""
-    return headline(read_games(spark, data_dir))
+    return headline(read_selected(spark, data_dir, selection))
 
 
-def weekly_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_points(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
     """The scoring trend over a season: mean points scored and allowed for each week number."""
-    return points_by_week(read_games(spark, data_dir))
+    return points_by_week(read_selected(spark, data_dir, selection))
 
 
-def home_away_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_away_scoring(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
     """Home advantage, as the mean points scored at home and away."""
-    return points_by_side(read_games(spark, data_dir))
+    return points_by_side(read_selected(spark, data_dir, selection))
 
 
-def score_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def score_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection | None = None,
+    bins: int = HISTOGRAM_BINS,
+) -> DataFrame:
     """The distribution of points scored, in bins of equal width."""
-    return points_distribution(read_games(spark, data_dir), bins)
+    return points_distribution(read_selected(spark, data_dir, selection), bins)
 
 
 def scoring_cube(spark: SparkSession, data_dir: str) -> DataFrame:

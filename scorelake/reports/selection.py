@@ -7,14 +7,15 @@ steps that leaves. After it, a selection is a plain condition that Spark pushes
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.datasets import read_games
 from scorelake.operators.batches import union_by_name
 from scorelake.schemas import WEEK_KEY
 
@@ -29,11 +30,10 @@ SELECTIONS_PER_SCAN = 32
 class Selection:
     """One setting of the filters. None leaves a bound open.
 
-    The last two fields are not the user's: ``resolve`` fills in ``skipped_columns``, and a preview
-    uses ``up_to_row_no`` to end the selection early.
+    The last three fields are not the user's: a saved setting has an id, ``resolve`` fills in
+    ``skipped_columns``, and a preview uses ``up_to_row_no`` to end the selection early.
     """
 
-    selection_id: int = 0
     season_from: int | None = None
     season_to: int | None = None
     season_types: Sequence[int] | None = None
@@ -43,6 +43,8 @@ class Selection:
     team_mode: str | None = None
     team_a: str | None = None
     team_b: str | None = None
+    _: KW_ONLY
+    selection_id: int = 0
     skipped_columns: frozenset[str] = frozenset()
     up_to_row_no: int | None = None
 
@@ -121,6 +123,12 @@ def select(games: DataFrame, selection: Selection) -> DataFrame:
     return games.where(resolve(games, [selection])[0].condition())
 
 
+def read_selected(spark: SparkSession, data_dir: str, selection: Selection | None) -> DataFrame:
+    """The rows of the wide table that a selection selects; without one, all of them."""
+    games = read_games(spark, data_dir)
+    return select(games, selection) if selection else games
+
+
 def tag_rows(games: DataFrame, resolved: Sequence[Selection]) -> DataFrame:
     """A copy of each row, with ``selection_id``, for every selection that selects it.
 

@@ -6,8 +6,8 @@ The functions that take ``games`` work on the whole wide table or on any selecti
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.datasets import read_games
 from scorelake.functions import outcomes
+from scorelake.reports.selection import Selection, read_selected
 
 
 def by_team_name(games: DataFrame) -> GroupedData:
@@ -47,16 +47,22 @@ def summarize_teams(games: DataFrame) -> DataFrame:
     return by_team_name(games).agg(*outcomes.summary()).orderBy(*best_first, "team_team_name")
 
 
-def offense_vs_defense(spark: SparkSession, data_dir: str) -> DataFrame:
+def offense_vs_defense(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
     """Each team's mean points scored against its mean points allowed."""
-    return offense_and_defense(read_games(spark, data_dir))
+    return offense_and_defense(read_selected(spark, data_dir, selection))
 
 
-def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_rankings(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
     """All teams, ranked by mean points scored minus mean points allowed."""
-    return rank_teams(read_games(spark, data_dir))
+    return rank_teams(read_selected(spark, data_dir, selection))
 
 
-def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_summary(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
     """A summary of every team, with the best win rates first."""
-    return summarize_teams(read_games(spark, data_dir))
+    return summarize_teams(read_selected(spark, data_dir, selection))

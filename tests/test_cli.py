@@ -18,3 +18,15 @@ def test_a_problem_with_the_data_is_a_message_and_an_exit_status(spark, odd_dir,
     assert "required_column" in capsys.readouterr().out
     assert cli.main(["validate_unified", odd_dir, "--strict"]) == 1
     assert "output_gate: column 'team_score' is null" in caplog.text
+
+
+def test_a_report_takes_a_filter_setting(spark, odd_dir, tmp_path):
+    def games(*options: str) -> int:
+        saved = str(tmp_path / str(len(options)))
+        assert cli.main(["kpi_summary", odd_dir, "--save", saved, *options]) == 0
+        return spark.read.parquet(saved).first()["games"]
+
+    table = spark.read.parquet(f"{odd_dir}/team_games.parquet")
+    assert games() == table.count()
+    chosen = table.where("season >= 2021 AND seasontype IN (1, 2) AND week IS NOT NULL")
+    assert games("--season-from", "2021", "--season-types", "1", "2") == chosen.count()

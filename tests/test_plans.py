@@ -1,13 +1,18 @@
 """The physical plans that large tables depend on."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scorelake import datasets
 from scorelake.feeds import scoreboard
 from scorelake.operators.joins import hot_keys
-from scorelake.plans import deliveries, history, unify
+from scorelake.plans import deliveries, history, ingest, refresh, unify
 from scorelake.reports import dashboard, form, rows, standings, teams
 from scorelake.reports.selection import Selection, select
+from tests.compare import assert_same_rows
+from tests.large_tables import settings
 
 
 @pytest.fixture
@@ -36,14 +41,39 @@ def test_duplicates_are_removed_before_the_shuffle_as_well(spark, small_dir, pla
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
-def test_a_body_is_parsed_once_and_not_shuffled(spark, small_dir, plan_of):
+@pytest.mark.parametrize("job", [ingest.ingest_scoreboard, refresh.full_refresh])
+def test_each_log_is_read_once_and_by_a_plan_without_a_shuffle(spark, small_dir, monkeypatch, job):
+    plans = []
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        job(spark, small_dir)
+    readers = [plan for plan in plans if "_responses.parquet" in plan]
+    assert len(readers) == (1 if job is ingest.ingest_scoreboard else 4)
+    assert all(plan.count("regexp_replace(body") == 1 for plan in readers)
+    assert not any("Exchange" in plan for plan in readers)
+
+
+def test_current_games_shuffle_no_body(spark, small_dir, plan_of):
     log = spark.read.parquet(f"{small_dir}/scoreboard_responses.parquet")
     plan = plan_of(scoreboard.current_games(log))
-    assert plan.count("from_json(") == 1
+    assert plan.count("regexp_replace(body") == 1
     assert plan.count("Exchange") == 2
     assert "body" not in plan[: plan.rindex("Exchange")]
 
 
+def test_a_season_range_prunes_the_stored_wide_table(spark, odd_dir, tmp_path, plan_of):
+    games = datasets.read_games(spark, odd_dir)
+    datasets.loaded_games(spark, str(tmp_path)).replace(games)
+    assert_same_rows(datasets.read_games(spark, str(tmp_path)), games)
+    plan = plan_of(teams.team_summary(spark, str(tmp_path), Selection(season_from=2023)))
+    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L >= 2023", plan)
+
+
 def test_small_lookups_are_joined_without_shuffling_or_counting_the_games(
     spark, small_dir, plan_of
 ):
