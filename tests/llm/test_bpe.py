@@ -21,10 +21,10 @@ ODD_TEXTS = [
     "",
     " \t\r\n ",
     "It's we'll I'D  'tis  \n  x",
-    "ΟΔΟΣ İstanbul STRAẞE é ́ ﬁ K",
+    "ΟΔΟΣ İstanbul STRAẞE e\u0301 \u0301 ﬁ K",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> </w> <|endof",
-    "a\x00b\x1c \x1fc\x85d\xa0 e᠎f​g  h　 ﻿",
-    "日本語 한국어 ١٢٣ ½ 👩‍👩‍👧 12345 ࢏࢘\U000323b0",
+    "a\x00b\x1c \x1fc\x85d\xa0 e\u180ef\u200bg\u2028 h\u3000 \ufeff",
+    "日本語 한국어 ١٢٣ ½ 👩\u200d👩\u200d👧 12345 \u088f\u0898\U000323b0",
     "a" * 5001 + " " + "!" * 300 + " " + "ab" * 999,
 ]
 
@@ -62,7 +62,7 @@ def test_unsupported_definitions_are_refused():
 
 def test_odd_texts_and_all_common_characters(pair):
     draw = random.Random(0)
-    every = [f"a{chr(code)}b {chr(code)}̣ " for code in range(0x2100)]
+    every = [f"a{chr(code)}b {chr(code)}\u0323 " for code in range(0x2100)]
     mixed = ["".join(draw.choices(" \n\xa0'sA1.éΣ", k=30)) for _ in range(500)]
     assert_agree(pair, [*ODD_TEXTS, None, *every, *mixed])
     assert_agree(pair, [None, ""])

@@ -27,7 +27,7 @@ def test_the_patterns_on_worked_cases(spark):
         f'"api_key": "{HEX}"': [("assign", 12, 44), ("hex", 12, 44)],
         f"apikey:{ACCESS_KEY}": [("assign", 7, 27), ("access", 7, 27)],
         "token=secret: abcdefghij": [],
-        "toKen=abcdefghij token\t=abcdefghij": [],
+        "to\u212aen=abcdefghij token\t=abcdefghij": [],
         f"{ACCESS_KEY[:15]} x{ACCESS_KEY[:16]}x": [("access", 17, 33)],
         f"{HEX[1:]} {HEX.upper()} g{HEX}ff": [("hex", 66, 100)],
         "x " * 1_000_000 + HEX: [("hex", 2_000_000, 2_000_032)],
