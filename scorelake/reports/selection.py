@@ -109,7 +109,7 @@ def resolve(games: DataFrame, selections: Sequence[Selection]) -> list[Selection
             reached += f" AND ({name} IS NULL OR {test})"
         return F.expr(f"max(array({', '.join(answers)}))")
 
-    absent = {"is_home", "team_team_name"} - set(games.columns)
+    absent = {*WEEK_KEY, "is_home", "team_team_name"} - set(games.columns)
     found = calendar_of(games).agg(*map(has_values, selections)).first()
     resolved = []
     for selection, answers in zip(selections, found):

@@ -72,6 +72,8 @@ def test_a_filter_on_a_column_that_the_export_lacks_is_skipped(spark, lake, tmp_
     assert "is_home" in report_of(lake, "adhoc_report")["absent_columns"]
     assert headline(season_from=2030) == [(0, None, None, None)]
     assert report_of(lake, "adhoc_report")["matches_no_rows"]
+    export.write_text("")
+    assert headline(season_from=2023) == [(0, None, None, None)]
 
 
 @pytest.mark.parametrize("name", adhoc.REPORTS)
