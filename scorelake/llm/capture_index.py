@@ -121,8 +121,8 @@ def _counted_across_ranges(merged: DataFrame) -> DataFrame:
         F.count("*").alias("captures"),
         F.max_by(F.struct("url_key", "capture_no"), "position").alias("last"),
     )
-    # These windows see one row for each range.
-    in_order = Window.partitionBy(F.col("range") < 0).orderBy("range")
+    # One task can do this, as there is only a row for each range and at most MAX_RANGES of those.
+    in_order = Window.orderBy("range")
     of_last_url = Window.partitionBy("last.url_key").orderBy("range")
     ends = ends.withColumn("history", F.sum("last.capture_no").over(of_last_url))
     carried = ends.select(

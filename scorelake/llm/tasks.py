@@ -33,7 +33,8 @@ def map_partitions(
     """``mapInArrow`` for a function that yields plain columns."""
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema, names = to_arrow_schema(schema), rows.columns
+    is_large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    arrow_schema, names = to_arrow_schema(schema, prefers_large_types=is_large), rows.columns
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch.rename_columns(names) for batch in batches):
@@ -97,7 +98,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
+        for source in [*package.rglob("*.py"), *package.rglob("*.json")]:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = scratch.new_folder(spark, "code") + ".zip"
     files.write_bytes(spark, path, content.getvalue())
