@@ -98,6 +98,16 @@ def _windows(
     }
 
 
+def _runs_of_windows(
+    batch: pa.RecordBatch, words: Words, starts: np.ndarray, **keys: np.ndarray
+) -> Columns:
+    """One posting for each run of neighboring windows that have the same keys."""
+    skipped = starts - np.arange(len(starts))
+    runs = arrays.run_offsets(skipped, words.text_of[starts], *keys.values())
+    first_keys = {name: key[runs[:-1]] for name, key in keys.items()}
+    return _windows(batch, words, starts[runs[:-1]], np.diff(runs), **first_keys)
+
+
 def _top_symbols(batch: pa.RecordBatch, width: int) -> Columns:
     """Each high-level symbol, checked by a fingerprint of all windows that begin in it."""
     words = Words.split(batch["text"])
@@ -116,9 +126,7 @@ def _unmarked_anchors(batch: pa.RecordBatch, width: int) -> Columns:
     words = Words.split(batch["text"])
     starts = words.window_starts(width)
     starts = starts[~arrays.covered(len(words), *_marks_of(batch, words))[starts]]
-    anchors = window_anchors(words, starts, width)
-    runs = arrays.run_offsets(anchors, starts - np.arange(len(starts)), words.text_of[starts])
-    return _windows(batch, words, starts[runs[:-1]], np.diff(runs), key=anchors[runs[:-1]])
+    return _runs_of_windows(batch, words, starts, key=window_anchors(words, starts, width))
 
 
 def _marked_windows(batch: pa.RecordBatch, width: int) -> Columns:
@@ -127,7 +135,7 @@ def _marked_windows(batch: pa.RecordBatch, width: int) -> Columns:
     starts = np.flatnonzero(arrays.covered(len(words), *_marks_of(batch, words)))
     key = words.fingerprints(starts, starts + width)
     check = words.fingerprints(starts, starts + width, SECOND_BASE)
-    return _windows(batch, words, starts, np.ones(len(starts)), key=key, check=check)
+    return _runs_of_windows(batch, words, starts, key=key, check=check)
 
 
 def _cut_marked(batch: pa.RecordBatch, width: int) -> Columns:
