@@ -41,13 +41,17 @@ class Bm25Index:
     """
 
     terms: pd.Index
-    term_maxima: np.ndarray
+    # The index numbers the entries in its own way; these are the numbers that they came with.
+    entries: np.ndarray
     list_starts: np.ndarray
-    postings: np.ndarray
-    weights: np.ndarray
     block_ends: np.ndarray
     block_maxima: np.ndarray
-    # The postings in the order of their entries, and each posting's place in that order.
+    postings: np.ndarray
+    # For each posting: its weight, the best weight from there to its list's end, and its block.
+    weights: np.ndarray
+    bounds: np.ndarray
+    blocks: np.ndarray
+    # The numbers of the postings in the order of their entries, and each one's place in that order.
     by_entry: np.ndarray
     places: np.ndarray
 
@@ -63,22 +67,32 @@ class Bm25Index:
         scores = rarity[term] * repeats * (K1 + 1) / (repeats + damping[entry])
         weights = np.ceil(_UNIT * scores / np.bincount(entry, scores)[entry]).astype(np.int64)
 
+        # With the entries that have the heaviest terms in front, the lists' bounds soon fall.
+        peaks = np.zeros(len(lengths), np.int64)
+        np.maximum.at(peaks, entry, weights)
+        entries = np.argsort(-peaks, kind="stable")
+        pairs = term << _BITS | np.argsort(entries)[entry]
+        pairs, weights = np.sort(pairs), weights[np.argsort(pairs)]
+
         list_ends = np.cumsum(holders)
         postings = np.insert(pairs, list_ends, np.arange(len(terms)) << _BITS | _SECOND)
         weights = np.insert(weights, list_ends, 0)
-        list_starts = arrays.offsets_of(holders + 1)[:-1]
         block_numbers = np.insert(arrays.ranges(0, holders) // BLOCK_POSTINGS, list_ends, -1)
         blocks = arrays.run_offsets(block_numbers)
         order = np.argsort(postings & _SECOND, kind="stable")
+        # Going backwards, each list is lifted above the one before, so one maximum serves them all.
+        lift = -(postings >> _BITS) << _BITS
         return cls(
             terms=pd.Index(terms),
-            term_maxima=np.maximum.reduceat(weights, list_starts),
-            list_starts=list_starts,
-            postings=postings,
-            weights=weights,
+            entries=entries,
+            list_starts=arrays.offsets_of(holders + 1)[:-1],
             block_ends=postings[blocks[1:] - 1],
             block_maxima=np.maximum.reduceat(weights, blocks[:-1]),
-            by_entry=postings[order],
+            postings=postings,
+            weights=weights,
+            bounds=np.maximum.accumulate((lift + weights)[::-1])[::-1] - lift,
+            blocks=arrays.owners(np.diff(blocks)),
+            by_entry=order,
             places=np.argsort(order),
         )
 
@@ -99,37 +113,44 @@ class Bm25Index:
 
     def _step(self, cursors: np.ndarray, needed: int) -> tuple[np.ndarray, Hits]:
         """Settle one pivot entry for each query, and return the cursors that are left, sorted."""
-        current = self.by_entry[cursors & _SECOND]
-        term, entry, query = current >> _BITS, current & _SECOND, cursors >> _BITS
-        offsets = arrays.run_offsets(query)
+        at, query = self.by_entry[cursors & _SECOND], cursors >> _BITS
+        entry, offsets = self.postings[at] & _SECOND, arrays.run_offsets(query)
 
-        # The pivot is the first cursor at which the terms' maxima add up to the threshold.
-        reach = arrays.offsets_of(self.term_maxima[term])
+        # The pivot is the first cursor at which the lists' best weights add up to the threshold.
+        reach = arrays.offsets_of(self.bounds[at])
         pivots = np.searchsorted(reach, reach[offsets[:-1]] + needed) - 1
         goes_on = pivots < offsets[1:]
         starts, pivots, ends = offsets[:-1][goes_on], pivots[goes_on], offsets[1:][goes_on]
         position = query << _BITS | entry
         beyond = np.searchsorted(position, position[pivots], side="right")
-        counts = beyond - starts
-        leaders, groups = arrays.ranges(starts, counts), arrays.offsets_of(counts)
-        lists = term[leaders] << _BITS
-        sought = lists | np.repeat(entry[pivots], counts)
-
-        blocks = np.searchsorted(self.block_ends, sought)
-        promising = arrays.sums(self.block_maxima[blocks], groups) >= needed
-        sought = sought[np.repeat(promising, counts)]
-        at = np.searchsorted(self.postings, sought)
-        weights = np.where(self.postings[at] == sought, self.weights[at], 0)
-        scores = arrays.sums(weights, arrays.offsets_of(counts[promising]))
-        passed = pivots[promising][scores >= needed]
-        hits = Hits(query[passed], entry[passed], scores[scores >= needed] / _UNIT)
+        query, pivot_entry, counts = query[pivots], entry[pivots], beyond - starts
+        at, groups = at[arrays.ranges(starts, counts)], arrays.offsets_of(counts)[:-1]
+        lists = self.postings[at] & ~_SECOND
+        sought = lists | np.repeat(pivot_entry, counts)
 
         # Blocks that fall short rule out all entries until one ends or another cursor joins in.
-        first_end = np.minimum.reduceat(self.block_ends[blocks] & _SECOND, groups[:-1])
+        blocks = _advanced(self.block_ends, self.blocks[at], sought)
+        promising = np.add.reduceat(self.block_maxima[blocks], groups) >= needed
+        first_end = np.minimum.reduceat(self.block_ends[blocks] & _SECOND, groups)
         next_entry = np.where(beyond < ends, entry.take(beyond, mode="clip"), _SECOND)
-        targets = np.where(promising, entry[pivots] + 1, np.minimum(first_end + 1, next_entry))
-        moved = np.searchsorted(self.postings, lists | np.repeat(targets, counts))
-        alive = self.postings[moved] & _SECOND != _SECOND
-        advanced = query[leaders[alive]] << _BITS | self.places[moved[alive]]
+        targets = np.where(promising, pivot_entry, np.minimum(first_end + 1, next_entry))
+        at = _advanced(self.postings, at, lists | np.repeat(targets, counts))
+
+        on_pivot = self.postings[at] == sought
+        scores = np.add.reduceat(self.weights[at] * on_pivot, groups)
+        passed = scores >= needed
+        found = self.entries[pivot_entry[passed]]
+        hits = Hits(query[passed], found, np.minimum(scores[passed] / _UNIT, 1))
+
+        at += on_pivot
+        moved = (np.repeat(query << _BITS, counts) | self.places[at])[self.bounds[at] > 0]
         waiting = cursors[arrays.ranges(beyond, ends - beyond)]
-        return np.sort(np.concatenate([np.sort(advanced), waiting]), kind="stable"), hits
+        return np.sort(np.concatenate([np.sort(moved), waiting]), kind="stable"), hits
+
+
+def _advanced(keys: np.ndarray, at: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The first places from ``at`` on whose keys reach the targets. Most are one step away."""
+    at = at + (keys[at] < targets)
+    far = np.flatnonzero(keys[at] < targets)
+    at[far] = np.searchsorted(keys, targets[far])
+    return at
