@@ -73,16 +73,18 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("passed", (F.size("missing_columns") == 0) & ~F.col("is_empty"))
 
 
-def append_by_name(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def append_by_name(files: DataFrame, columns: Sequence[str], spread: bool = False) -> DataFrame:
     """The records of all readable files as one table of text, with file_id and record_no.
 
     Each of ``columns`` is found by its standard name. It is null where the file lacks it, the
-    record is too short or the value is missing.
+    record is too short or the value is missing. There is no shuffle, unless long files are to be
+    ``spread`` over many tasks because slow work follows.
     """
     places = F.array(*[F.array_position("names", name) - 1 for name in columns])
     readable = with_header(files).where("readable")
     placed = readable.select("file_id", "content", places.cast("array<int>").alias("places"))
     records = _data_records(placed, "places")
+    records = _in_blocks(records) if spread else records
     values = [F.get("fields", F.col("places")[position]) for position in range(len(columns))]
     return _with_fields(records).select(
         "file_id", "record_no", *[to_text(value).alias(c) for c, value in zip(columns, values)]
@@ -121,7 +123,7 @@ def record_groups(files: DataFrame) -> DataFrame:
         "keyed": _places("dedupe_subset"),
     }
     readable = files.where("readable").withColumns(layout)
-    records = _data_records(readable, "dataset", "names", *layout)
+    records = _in_blocks(_data_records(readable, "dataset", "names", *layout))
     typed = F.transform("kinds", lambda kind, place: _canonical(F.get("fields", place), kind))
     has_gap = F.exists("checked", lambda place: is_missing(F.get("fields", place)))
     key = F.struct(
@@ -224,15 +226,15 @@ def _has_null(values: Column) -> Column:
 
 
 def _data_records(files: DataFrame, *carried: str) -> DataFrame:
-    """A row with ``record_no`` and ``record`` for each record after the header, dealt out."""
+    """A row with file_id, ``record_no`` and ``record`` for each record after the header."""
     each_record = F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
-    record_no = F.col("record_no")
-    return (
-        files.select("file_id", *carried, each_record)
-        .withColumn("record_no", record_no.cast("bigint"))
-        .where(record_no > 0)
-        .repartition("file_id", F.floor(record_no / RECORDS_PER_BLOCK))
-    )
+    lines = files.select("file_id", *carried, each_record)
+    numbered = lines.withColumn("record_no", F.col("record_no").cast("bigint"))
+    return numbered.where(F.col("record_no") > 0)
+
+
+def _in_blocks(records: DataFrame) -> DataFrame:
+    return records.repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_BLOCK))
 
 
 def _with_fields(records: DataFrame) -> DataFrame:

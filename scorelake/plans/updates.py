@@ -1,8 +1,9 @@
 """Changing stored games without a full refresh, and previewing what a refresh would change."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelake import schemas
@@ -88,7 +89,11 @@ def with_actions(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
 
 def stored_games(lake: Lake) -> MergedTable:
-    """The table that ``merge_games`` maintains. ``revision`` tells which merge wrote a row."""
+    """The table that ``merge_games`` maintains.
+
+    ``revision`` tells which merge wrote a row. ``added`` is 1 for the first row of each key and 0
+    for its updates, so the table can be counted without being merged.
+    """
     return MergedTable(lake.spark, lake.path("games"), merge=_latest_revision)
 
 
@@ -101,14 +106,15 @@ def merge_games(lake: Lake, changes: DataFrame) -> DataFrame:
     changes = stage(changes.select(*STORED_GAME_COLUMNS), "changes")
     nearby = table.read_unmerged().where(near_keys_of(changes, "game_id"))
     judged = with_actions(changes, _latest_revision(nearby.join(changes, keys, "semi")), keys)
-    judged = stage(judged.withColumn("revision", F.lit(max(table.batch_ids()) + 1)), "actions")
-    table.add(judged.where(F.col("action") != "unchanged").drop("action"))
+    judged, action = stage(judged, "actions"), F.col("action")
+    marks = {"revision": F.lit(len(table.batch_ids())), "added": (action == "inserted").cast("int")}
+    table.add(judged.where(action != "unchanged").withColumns(marks).drop("action"))
 
+    counts = Counter(dict(judged.groupBy("action").count().collect()))
+    counts["kept"] = table.read_unmerged().where(F.col("added") == 1).count() - counts.total()
+    lake.report("merge_games", **{name: counts[name] for name in MERGE_ACTIONS})
     merged = table.read().join(judged.select(*keys, "action"), keys, "left")
-    merged = merged.fillna({"action": "kept"}).select(*STORED_GAME_COLUMNS, "action")
-    counts = dict(merged.groupBy("action").count().collect())
-    lake.report("merge_games", **{action: counts.get(action, 0) for action in MERGE_ACTIONS})
-    return merged
+    return merged.fillna({"action": "kept"}).select(*STORED_GAME_COLUMNS, "action")
 
 
 def scoreboard_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,8 +125,8 @@ def scoreboard_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     lake = Lake.at(spark, out_dir)
     if not stored_games(lake).batch_ids():
         known = keep_first(read_games(spark, data_dir), TEAM_GAME_KEY, ["row_no"])
-        first_revision = known.select(*STORED_GAME_COLUMNS, F.lit(0).alias("revision"))
-        stored_games(lake).add_merged(first_revision)
+        marks = {"revision": F.lit(0), "added": F.lit(1)}
+        stored_games(lake).add_merged(known.select(*STORED_GAME_COLUMNS).withColumns(marks))
     log = read_table(spark, data_dir, "scoreboard_responses")
     return merge_games(lake, scoreboard.current_games(log))
 
@@ -180,4 +186,5 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_revision(games: DataFrame) -> DataFrame:
-    return keep_first(games, TEAM_GAME_KEY, [F.desc("revision")])
+    added = F.max("added").over(Window.partitionBy(*TEAM_GAME_KEY))
+    return keep_first(games.withColumn("added", added), TEAM_GAME_KEY, [F.desc("revision")])
