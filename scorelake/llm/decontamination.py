@@ -53,6 +53,11 @@ def split_item(text: str | None) -> tuple[str, str]:
 
 def _terms_of(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        texts = pa.array([content.decode(errors="replace") for content in contents])
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     return Words.split(plain, ALPHANUMERIC)
 
@@ -168,9 +173,8 @@ class Decontaminator:
             start, middle, end = items.offsets[2 * item : 2 * item + 3]
             own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
             starts, scores = map(np.array, zip(*passages))
-            reach = end - start + 2 * self.piece_words
-            bounds = np.clip([starts - reach, starts + reach], 0, len(own))
-            shared = self._shared_words(items.hashes[start:end], own, *bounds)
+            nearby = _stretches_around(own, starts, end - start + 2 * self.piece_words)
+            shared = self._shared_words(items.hashes[start:end], nearby)
             question, answer = shared[: middle - start], shared[middle - start :]
             if leak := self._verdict(question, answer):
                 yield text, items.ids[item], leak, scores.max(), _share(question), _share(answer)
@@ -198,13 +202,10 @@ class Decontaminator:
             found.setdefault(pair, []).append(passage)
         return found
 
-    def _shared_words(
-        self, item: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> np.ndarray:
-        """Which words of an item are in a gram that also begins in these ranges of the text."""
+    def _shared_words(self, item: np.ndarray, stretches: list[np.ndarray]) -> np.ndarray:
+        """Which words of an item are in a gram that one of the stretches of text has too."""
         width = min(self.gram_words, len(item))
-        text_grams = _grams(text, width)
-        nearby = text_grams[arrays.covered(len(text), starts, ends)[: len(text_grams)]]
+        nearby = np.concatenate([_grams(stretch, width) for stretch in stretches])
         matches = np.flatnonzero(np.isin(_grams(item, width), nearby))
         return arrays.covered(len(item), matches, matches + width)
 
@@ -220,6 +221,13 @@ class Decontaminator:
         return None
 
 
+def _stretches_around(text: np.ndarray, places: np.ndarray, reach: int) -> list[np.ndarray]:
+    """The parts of a text within ``reach`` words of any of the places, each word only once."""
+    places = np.sort(places)
+    clusters = np.split(places, 1 + np.flatnonzero(np.diff(places) > 2 * reach))
+    return [text[max(cluster[0] - reach, 0) : cluster[-1] + reach] for cluster in clusters]
+
+
 def _grams(hashes: np.ndarray, width: int) -> np.ndarray:
     grams = hashes
     for shift in range(1, width):
