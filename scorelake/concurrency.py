@@ -17,9 +17,10 @@ def ahead[Key](
 
     The threads inherit the caller's job group, so cancelling that cancels all of them.
     """
+    # Each thread needs its own copy of the properties, which also say what query a job belongs to.
+    targets = {key: inheritable_thread_target(spark)(action) for key, action in actions.items()}
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        inherit = inheritable_thread_target(spark)
-        yield {key: pool.submit(inherit(action)) for key, action in actions.items()}
+        yield {key: pool.submit(target) for key, target in targets.items()}
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
