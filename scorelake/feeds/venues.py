@@ -4,6 +4,8 @@ Links and coordinates are resolved by joins against the logged responses, not by
 venue. Both can be hot: many leagues list the same neutral ground.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,10 +61,7 @@ def list_items(decoded: DataFrame) -> DataFrame:
     lists = responses.newest(decoded.where(F.col("kind") == "list"))
     item, doc = F.col("item"), F.col("doc")
     each_item = F.posexplode("doc.items").alias("item_pos", "item")
-    items = with_computed(
-        lists.select("league_id", "response_id", each_item),
-        {"doc": documents.read_part(item, StructType.fromDDL(f"{DETAIL_FIELDS}, `$ref` string"))},
-    )
+    items = with_computed(lists.select("league_id", "response_id", each_item), {"doc": _item_doc()})
     is_url, ref = documents.is_string_part(item), leaf_text(doc["$ref"])
     kind = (
         F.when(is_url, "url")
@@ -136,6 +135,11 @@ def flat_rows(items: DataFrame, zones: DataFrame | None) -> DataFrame:
     return venues.select("league_id", *FEED_ORDER, *schemas.VENUES)
 
 
+@cache
+def _item_doc() -> Column:
+    return documents.read_part(F.col("item"), StructType.fromDDL(f"{DETAIL_FIELDS}, `$ref` string"))
+
+
 def _detail(doc: Column, is_empty: Column) -> Column:
     """The venue columns of a decoded detail, and whether its JSON text was just ``{}``."""
     address, geo = doc["address"], doc["geo"]

@@ -16,6 +16,7 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
+    "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }
 
@@ -43,16 +44,15 @@ def decode_object(text: Column, fields: str = "") -> Column:
     Whether a text is accepted does not depend on ``fields``. A document that fits them is decoded
     by one parse. Any other is judged without them, and is then taken apart level by level.
     """
-    shape = StructType.fromDDL(fields) if fields else StructType()
+    escaped = F.regexp_replace(text, _MISTAKABLE_STRING, '"~')
+    if not fields:
+        return F.when(_is_one_object(escaped), F.struct(F.lit(True).alias("is_object")))
+    shape = StructType.fromDDL(fields)
 
     def decode(marked: Column) -> Column:
-        is_object = _only_value(marked, StructType()).isNotNull()
-        if not fields:
-            return F.when(is_object, F.struct(F.lit(True).alias("is_object")))
-        piecewise = F.when(is_object, read_part(F.ltrim(marked, F.lit(" \t\r\n")), shape))
-        return F.coalesce(_only_value(marked, shape), piecewise)
+        piecewise = read_part(F.ltrim(marked, F.lit(" \t\r\n")), shape)
+        return F.coalesce(_only_value(marked, shape), F.when(_is_one_object(marked), piecewise))
 
-    escaped = F.regexp_replace(text, _MISTAKABLE_STRING, '"~')
     return let(F.regexp_replace(escaped, _NEXT_SCALAR, '$1"#$2"'), decode)
 
 
@@ -99,6 +99,10 @@ def is_empty_object(text: Column) -> Column:
     return text.rlike(r"^\s*+\{\s*+\}")
 
 
+def _is_one_object(marked: Column) -> Column:
+    return _only_value(marked, StructType()).isNotNull()
+
+
 def _only_value(marked: Column, shape: StructType) -> Column:
     """The object that a text spells; null if there is more, or if any part does not fit."""
     values_type = ArrayType(StructType([*shape, StructField("#", StringType())]))

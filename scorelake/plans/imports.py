@@ -52,7 +52,7 @@ class Exports:
         else:
             files = self._contents(lake.spark, data_dir)
             absent = _report_headers(lake, files)
-            text = deliveries.append_by_name(files, columns)
+            text = deliveries.append_by_name(files, columns, spread=True)
         text = text.select("file_id", "record_no", *columns)
         return Loaded(cleaning.coerce_types(text, datasets.TEAM_GAMES), absent)
 

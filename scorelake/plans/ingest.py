@@ -6,8 +6,9 @@ all come from that table.
 """
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schemas
@@ -23,9 +24,28 @@ from scorelake.sources.scratch import stage
 from scorelake.sources.writes import Stored
 
 
-def decoded_once(log: DataFrame, fields: str = "") -> DataFrame:
+class ResolvedVenues(NamedTuple):
+    """The decoded venue log and the resolved items of its current lists, both stored."""
+
+    decoded: DataFrame
+    items: DataFrame
+
+
+def decoded_once(log: DataFrame, fields: str = "", **derived: Column) -> DataFrame:
     """The log as a stored table with ``doc`` and ``failure``, and only the failed bodies."""
-    return stage(responses.without_good_bodies(responses.decode(log, fields)), "decoded")
+    decoded = responses.decode(log, fields).withColumns(derived)
+    return stage(responses.without_good_bodies(decoded), "decoded")
+
+
+def decode_scoreboards(log: DataFrame) -> DataFrame:
+    """``decoded_once`` for the scoreboard log, with each response's number of flat ``rows``."""
+    return decoded_once(log, scoreboard.FIELDS, rows=scoreboard.flat_row_count())
+
+
+def resolve_venues(log: DataFrame) -> ResolvedVenues:
+    """Decode the venue log and follow the links of its lists."""
+    decoded = venues.decode_log(log)
+    return ResolvedVenues(decoded, stage(venues.resolved_items(decoded), "venue_items"))
 
 
 def write_raw_scoreboard(lake: Lake, decoded: DataFrame, current_only: bool = False) -> Stored:
@@ -34,13 +54,12 @@ def write_raw_scoreboard(lake: Lake, decoded: DataFrame, current_only: bool = Fa
     A failed response costs its week and nothing else. It is kept in the quarantine.
     """
     choose = responses.newest if current_only else responses.once_each
-    accepted = decoded.where(F.isnull("failure"))
-    chosen = choose(accepted.withColumn("rows", scoreboard.flat_row_count()))
+    chosen = choose(decoded.where(F.isnull("failure")))
     seasons = chosen.groupBy("season").agg(F.sum("rows").alias("row_count")).where("row_count > 0")
     raw, failed, _ = together(
         lake.spark,
         lambda: lake.write_layer("raw/scoreboard", scoreboard.flat_rows(chosen)),
-        lambda: _quarantine_failures(lake, "scoreboard", decoded),
+        lambda: _quarantine_failures(lake, "scoreboard", decoded.drop("rows")),
         lambda: lake.write_table("reports/raw_rows_per_season", seasons),
     )
     lake.report("ingest_scoreboard", rows=raw.row_count, failed_responses=failed)
@@ -68,30 +87,31 @@ def write_raw_teams(lake: Lake, decoded: DataFrame, strict: bool = False) -> Sto
 
 
 def write_raw_venues(
-    lake: Lake, decoded: DataFrame, lookups: DataFrame | None, strict: bool = False
+    lake: Lake, resolved: ResolvedVenues, lookups: DataFrame | None, strict: bool = False
 ) -> Stored:
     """Overwrite ``raw/venues`` from each league's current list; no zone ``lookups``, no zones.
 
     Lists that were never answered or have a dead link give no rows and are reported. A ``strict``
     run stops on them. A failed zone lookup is reported too, but only ever leaves the zone null.
     """
+    decoded, items = resolved
     lists = decoded.where(F.col("kind") == "list")
-    items, unanswered, failed, failed_lookups = together(
+    if strict:
+        _quarantine_lists(lake, "venue", lists, strict)
+        _quarantine_links(lake, items, strict)
+    zones = None if lookups is None else venues.current_zones(lookups)
+    raw, dead, unanswered, failed, failed_lookups = together(
         lake.spark,
-        lambda: stage(venues.resolved_items(decoded), "venue_items"),
-        lambda: _quarantine_lists(lake, "venue", lists, strict),
+        lambda: lake.write_layer("raw/venues", venues.flat_rows(items, zones)),
+        lambda: _quarantine_links(lake, items),
+        lambda: _quarantine_lists(lake, "venue", lists),
         lambda: _quarantine_failures(lake, "venue", decoded.drop("is_empty")),
         lambda: None if lookups is None else _quarantine_failures(lake, "timezone", lookups),
     )
-    dead = lake.write_table("quarantine/venue_links", venues.dead_links(items))
-    if strict and dead.row_count:
-        raise FeedError(f"{dead.row_count} links are dead; see {dead.path}")
-    zones = None if lookups is None else venues.current_zones(lookups)
-    raw = lake.write_layer("raw/venues", venues.flat_rows(items, zones))
     lake.report(
         "ingest_venues",
         rows=raw.row_count,
-        dead_links=dead.row_count,
+        dead_links=dead,
         unanswered_lists=unanswered,
         failed_responses=failed,
         failed_zone_lookups=failed_lookups,
@@ -104,6 +124,14 @@ def _quarantine_failures(lake: Lake, kind: str, decoded: DataFrame) -> int:
     return lake.write_table(f"quarantine/{kind}_responses", responses.failed(decoded)).row_count
 
 
+def _quarantine_links(lake: Lake, items: DataFrame, strict: bool = False) -> int:
+    """Store the dead links of the venue lists, and count them."""
+    dead = lake.write_table("quarantine/venue_links", venues.dead_links(items))
+    if strict and dead.row_count:
+        raise FeedError(f"{dead.row_count} links are dead; see {dead.path}")
+    return dead.row_count
+
+
 def _quarantine_lists(lake: Lake, kind: str, decoded: DataFrame, strict: bool = False) -> int:
     """Store the urls of lists that ever failed, and count those that were never answered."""
     count = F.count_if("unanswered").alias("unanswered")
@@ -118,7 +146,7 @@ def ingest_scoreboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, current_only: bool = False
 ) -> DataFrame:
     """Write and return the raw scoreboard layer: two rows for each game of each good response."""
-    decoded = decoded_once(read_table(spark, data_dir, "scoreboard_responses"), scoreboard.FIELDS)
+    decoded = decode_scoreboards(read_table(spark, data_dir, "scoreboard_responses"))
     raw = write_raw_scoreboard(Lake.at(spark, out_dir), decoded, current_only)
     return raw.rows.drop("side_pos")
 
@@ -140,12 +168,12 @@ def ingest_venues(
 ) -> DataFrame:
     """Write and return the raw venue layer: a row for each venue of each league's latest list."""
     log = partial(read_table, spark, data_dir)
-    decoded, lookups = together(
+    resolved, lookups = together(
         spark,
-        lambda: venues.decode_log(log("venue_responses")),
+        lambda: resolve_venues(log("venue_responses")),
         lambda: decoded_once(log("timezone_responses"), venues.ZONE_FIELDS) if time_zones else None,
     )
-    return write_raw_venues(Lake.at(spark, out_dir), decoded, lookups, strict).rows
+    return write_raw_venues(Lake.at(spark, out_dir), resolved, lookups, strict).rows
 
 
 def failed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

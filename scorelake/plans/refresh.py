@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake import datasets, schemas
 from scorelake.concurrency import ahead
 from scorelake.errors import StageFailed
-from scorelake.feeds import scoreboard, teams, venues
+from scorelake.feeds import teams, venues
 from scorelake.operators import checks
 from scorelake.operators.rules import CleaningRules
 from scorelake.operators.timeline import number_rows
@@ -26,11 +26,13 @@ from scorelake.sources.writes import Stored, read_parquet
 
 log = logging.getLogger(__name__)
 
+_Decoded = DataFrame | ingest.ResolvedVenues
+
 _DECODERS = {
     "team_responses": partial(ingest.decoded_once, fields=teams.FIELDS),
-    "venue_responses": venues.decode_log,
+    "venue_responses": ingest.resolve_venues,
     "timezone_responses": partial(ingest.decoded_once, fields=venues.ZONE_FIELDS),
-    "scoreboard_responses": partial(ingest.decoded_once, fields=scoreboard.FIELDS),
+    "scoreboard_responses": ingest.decode_scoreboards,
 }
 
 
@@ -63,7 +65,7 @@ class Refresh:
         self.strict = strict
         self.time_zones = time_zones
         self.finished: dict[str, FinishedStage] = {}
-        self._decoded: dict[str, Future[DataFrame]] = {}
+        self._decoded: dict[str, Future[_Decoded]] = {}
         self.stages = (
             self.ingest_teams,
             self.ingest_venues,
@@ -157,7 +159,7 @@ class Refresh:
         log.info("stage %d, %s, finished with %d rows", stage_no, name, output.row_count)
         return FinishedStage(stage_no, name, output.row_count, run_no, output.path)
 
-    def _decodings(self) -> dict[str, Callable[[], DataFrame]]:
+    def _decodings(self) -> dict[str, Callable[[], _Decoded]]:
         """How to decode each log that an open stage needs. That writes only to scratch space."""
         needed = {
             "team_responses": "ingest_teams" not in self.finished,
@@ -167,10 +169,10 @@ class Refresh:
         }
         return {name: partial(self._decode, name) for name, is_due in needed.items() if is_due}
 
-    def _decode(self, name: str) -> DataFrame:
+    def _decode(self, name: str) -> _Decoded:
         return _DECODERS[name](read_table(self.lake.spark, self.data_dir, name))
 
-    def _log(self, name: str) -> DataFrame:
+    def _log(self, name: str) -> _Decoded:
         return self._decoded[name].result()
 
     def _clean(self, rules: CleaningRules) -> Stored:

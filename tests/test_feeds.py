@@ -31,6 +31,7 @@ def test_only_one_well_formed_object_is_accepted(spark, fields):
     broken += ["{} junk", "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     sound += ['{"n":1,"n":2,"events":[5],"items":[{"a":1,"a":2}],"sports":1,"geo":1}']
     sound += ['{"#": "end", "misfit": -0.0e+1}', r'{"a": "\"[\\", "b": "\\\"1"}', '{"a":1e999}']
+    sound += ['{"id": %s}' % ("9" * 5000)]
     broken += ['{},{"_marker":true}]} junk', '{},{"#":"end"}]} junk', r'{},{"\u0023":"end"}]}']
     broken += ['{}],"#":[{}', "{1: 2}", "{true : 2}", '{"a": 01}', '{"a": 1.}', '{"a": truer}']
     log = frame(spark, "scoreboard_responses", [response("u", body) for body in sound + broken])
@@ -119,7 +120,7 @@ def test_every_kind_of_venue_item(spark):
 
 def test_a_failed_week_is_quarantined_and_the_others_are_loaded(spark, lake):
     rows = [response("a", {"events": [event(1, 1, 2)]}), response("b", "busy", status=503)]
-    log = decoded(spark, "scoreboard_responses", rows, scoreboard.FIELDS)
+    log = ingest.decode_scoreboards(frame(spark, "scoreboard_responses", rows))
     raw = ingest.write_raw_scoreboard(lake, log)
     assert spark.read.csv(raw.path, header=True).columns[:4] == [*scoreboard.FEED_ORDER, "game_id"]
     assert report_of(lake, "ingest_scoreboard") == {"rows": 2, "failed_responses": 1}
@@ -146,7 +147,7 @@ def test_a_dead_link_fails_its_list_but_a_failed_zone_lookup_fails_nothing(spark
     places = [{"id": n, "geo": {"latitude": n, "longitude": 0}} for n in range(2)]
     lists = [response("a", {"items": places}), response("b", {"items": [{"id": 5}, "gone"]})]
     failed_detail = response("gone", "", kind="detail", status=404)
-    log = venues.decode_log(frame(spark, "venue_responses", [*lists, failed_detail]))
+    log = ingest.resolve_venues(frame(spark, "venue_responses", [*lists, failed_detail]))
     lookups = [
         response("", {"timezone": "Etc/GMT"}, latitude=0, longitude=0),
         response("", {"timezone": "Etc/GMT"}, latitude=1, longitude=0, status=500),
