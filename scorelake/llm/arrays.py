@@ -1,6 +1,7 @@
 """Numpy helpers for ragged data, which tasks hold as one flat array plus offsets."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -46,6 +47,22 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def first_equal(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """For each row of 64-bit columns, the number of the first row that is equal to it.
+
+    Rows are found by a hash. If that should ever mislead, the row counts as the first of its kind.
+    """
+    combined = first.view(np.uint64)
+    for column in others:
+        combined = mix(combined) + column.view(np.uint64)
+    codes, _ = pd.factorize(combined)
+    found = np.flatnonzero(changes(np.maximum.accumulate(codes)))[codes]
+    for column in others:
+        misled = np.flatnonzero(column[found] != column)
+        found[misled] = misled
+    return found
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in at least one of the ranges, whose ends are exclusive."""
     depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -4,16 +4,19 @@ A posting is a row with a 64-bit ``key``, a ``doc_id`` and perhaps a ``check``,
 128 bits long. Each task first compares the postings that it makes with each other. One that meets
 its key in an earlier document there has its answer already, and is salted away from the key. So
 out of every million postings, only one document takes a key to the task that decides about it.
+
+A posting whose ``echo`` is not 0 repeats a key within its own document. It is salted too and let
+through unjudged, since its reader can see what became of the original.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scorelake.llm.arrays import first_equal
 from scorelake.llm.tasks import Batches, Columns, map_partitions, text_slices
 
 _POSTINGS_COMPARED_LOCALLY = 1 << 20
@@ -25,7 +28,10 @@ _ALONE, _FIRST, _LATER = 0, 1, 2
 def make_postings(
     docs: DataFrame, postings_of: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """The postings of all slices of ``docs``, ready for ``held_earlier`` or ``held_elsewhere``."""
+    """The postings of all slices of ``docs``, ready for ``held_earlier`` or ``held_elsewhere``.
+
+    ``docs`` must be sorted within partitions, so that a retried task salts the same postings.
+    """
 
     def make(batches: Batches) -> Iterator[Columns]:
         for postings in _gathered(map(postings_of, text_slices(batches))):
@@ -70,14 +76,10 @@ def _gathered(slices: Iterable[Columns]) -> Iterator[Columns]:
 
 
 def _standing(postings: Columns) -> np.ndarray:
-    codes, keys = pd.factorize(postings["key"])
-    first_doc = np.full(len(keys), np.iinfo(np.int64).max)
-    np.minimum.at(first_doc, codes, postings["doc_id"])
-    is_later = postings["doc_id"] > first_doc[codes]
-    if "check" in postings:
-        first_check = np.zeros(len(keys), np.int64)
-        first_check[codes[~is_later]] = postings["check"][~is_later]
-        is_later &= postings["check"] == first_check[codes]
-    of_first = np.full(len(keys), _ALONE, np.int8)
-    of_first[codes[is_later]] = _FIRST
-    return np.where(is_later, np.int8(_LATER), of_first[codes])
+    equal = first_equal(*[postings[name] for name in ("key", "check") if name in postings])
+    first_doc = postings["doc_id"].copy()
+    np.minimum.at(first_doc, equal, postings["doc_id"])
+    is_later = postings["doc_id"] > first_doc[equal]
+    of_first = np.full(len(equal), _ALONE, np.int8)
+    of_first[equal[is_later]] = _FIRST
+    return np.where(is_later | (postings.get("echo", 0) != 0), np.int8(_LATER), of_first[equal])

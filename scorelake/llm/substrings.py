@@ -27,8 +27,9 @@ from scorelake.llm.words import SECOND_BASE, Words
 WINDOW_WORDS = 13
 TOP_LEVEL = 12
 
-# The windows of one text that begin at the words from ``start`` up to ``start + count``.
-_WINDOWS = "doc_id bigint, version int, start int, count int"
+# The windows of one text that begin at the words from ``start`` up to ``start + count``. If the
+# text has had their key before, ``echo`` says how many words earlier it first had it.
+_WINDOWS = "doc_id bigint, version int, start int, count int, echo int"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
     "removed array<struct<start: bigint, end: bigint>>, text string"
@@ -72,17 +73,20 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
 def _marked(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """The texts, each with the list of its ``windows`` as ``marks``."""
-    marks = F.collect_list(F.struct("version", "start", "count")).alias("marks")
+    marks = F.collect_list(F.struct("version", "start", "count", "echo")).alias("marks")
     return texts.join(windows.groupBy("doc_id").agg(marks), "doc_id", "left")
 
 
 def _marks_of(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The ranges of words at which marked windows begin, numbered as in ``words``."""
     text = arrays.owners(batch["marks"].value_lengths().fill_null(0).to_numpy())
-    version, start, count = (field.to_numpy() for field in batch["marks"].flatten().flatten())
+    fields = batch["marks"].flatten().flatten()
+    version, start, count, echo = (field.to_numpy() for field in fields)
     own = version == batch["version"].to_numpy()[text]
-    starts = words.offsets[text[own]] + start[own]
-    return starts, starts + count[own]
+    starts, echo = words.offsets[text[own]] + start[own], echo[own]
+    ends = starts + count[own]
+    holds = arrays.covered(len(words), starts[echo == 0], ends[echo == 0])[starts - echo]
+    return starts[holds], ends[holds]
 
 
 def _windows(
@@ -95,6 +99,7 @@ def _windows(
         "version": batch["version"].to_numpy()[text],
         "start": (starts - words.offsets[text]).astype(np.int32),
         "count": counts.astype(np.int32),
+        "echo": (starts - starts[arrays.first_equal(*keys.values(), text)]).astype(np.int32),
     }
 
 
@@ -118,7 +123,9 @@ def _top_symbols(batch: pa.RecordBatch, width: int) -> Columns:
     starts, ends = starts[whole], ends[whole]
     check = words.fingerprints(starts, ends)
     counts = ends - starts - width + 1
-    return _windows(batch, words, starts, counts, key=parse.names[whole], check=check)
+    symbols = _windows(batch, words, starts, counts, key=parse.names[whole], check=check)
+    # An echo vouches only for its first window, so echoes of symbols are left to the next steps.
+    return {name: column[symbols["echo"] == 0] for name, column in symbols.items()}
 
 
 def _unmarked_anchors(batch: pa.RecordBatch, width: int) -> Columns:

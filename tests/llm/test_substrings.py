@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from scorelake.llm import postings
 from scorelake.llm.recompression import Parse, window_anchors
 from scorelake.llm.substrings import remove_repeats
 from scorelake.llm.words import Words
@@ -91,6 +93,21 @@ def test_against_brute_force(spark, as_on_a_cluster, width):
     assert sorted(found, key=str) == sorted(brute_force(rows, width), key=str)
 
 
+def test_no_task_gets_more_copies_of_a_phrase_than_one_document_has(spark, monkeypatch):
+    same_key, largest = postings._same_key, []
+
+    def measured(rows):
+        sizes = rows.select(F.count("*").over(same_key(rows)).alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0])
+        return same_key(rows)
+
+    monkeypatch.setattr(postings, "_same_key", measured)
+    rows = [(n, " ".join(some_words(n, 20) + ["x", "y"] * (100 + n))) for n in range(300)]
+    found = rows_of(remove_repeats(documents(spark, rows)), "doc_id", "n_words", "n_removed")
+    assert found == [row[:3] for row in brute_force(rows, 13)]
+    assert len(largest) == 3 and max(largest) <= rows[-1][1].count("x y")
+
+
 def test_spans_and_layout_of_a_worked_case(spark):
     rows = [(1, "a b c a b c"), (2, "né\nw a  b\tc\nx y"), (3, "A b c"), (4, "c x y z")]
     assert rows_of(remove_repeats(documents(spark, rows), 3)) == [
