@@ -15,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import scorelake
-from scorelake.llm.arrays import run_offsets
+from scorelake.llm.arrays import offsets_of, run_offsets
 from scorelake.sources import files, scratch
 
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SLICE_BYTES = 1 << 20
 # Every row counts as at least this long, which limits the rows of a slice too.
 _MIN_ROW_BYTES = 128
@@ -31,7 +34,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     is_large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema, names = to_arrow_schema(schema, prefers_large_types=is_large), rows.columns
@@ -86,13 +89,24 @@ def text_slices(
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         lengths = np.maximum(measure(values).fill_null(0).to_numpy(), _MIN_ROW_BYTES)
-        for start, end in pairwise(run_offsets(np.cumsum(lengths) // slice_bytes)):
+        for start, end in pairwise(run_offsets(offsets_of(lengths)[:-1] // slice_bytes)):
             yield batch.slice(start, end - start)
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it need not be installed there."""
+def prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks, once.
+
+    Spark holds several copies of each batch outside the heap, and by default a batch of texts has
+    tens of megabytes. So batches are made smaller, unless the session sets their size itself.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the library's source to the executors, so that it need not be installed there."""
     package = Path(scorelake.__file__).parent
     if not package.is_dir():
         return

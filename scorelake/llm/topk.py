@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm import arrays
-from scorelake.llm.tasks import ship_package
+from scorelake.llm.tasks import prepare
 from scorelake.operators.dedupe import keep_first, top_per_key
 from scorelake.sources.scratch import stage
 
@@ -63,7 +63,7 @@ class TopKSearch:
 
     def search(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
         """query_id, rank (from 1), vec_id and score."""
-        ship_package(rows.sparkSession)
+        prepare(rows.sparkSession)
         queries = stage(_usable(queries).withColumnRenamed("vec_id", "query_id"), "queries")
         # Of equal vectors only the first k can win, or k + 1 since one may be the query's own.
         rows = top_per_key(_usable(rows), ["vector"], ["vec_id"], self.k + 1, "copy")
