@@ -4,6 +4,10 @@ One tree over a whole corpus would neither fit a task nor prune well. So documen
 to neighborhoods, in such a way that every similar pair meets in at least one, and neighborhoods
 are cut into cells of bounded size. In each cell an R-tree proposes pairs, and their shingle sets
 decide. Of documents with equal sets, only the first takes part.
+
+A large neighborhood is either a group of near copies or a crowd that only shares boilerplate. The
+first kind is connected by a few random cells, after which its pairs need no comparing. The second
+falls apart when it is regrouped by its members' rarest shingles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,10 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.names import exact_column
+from scorelake.llm.arrays import owners
 from scorelake.llm.postings import held_elsewhere, make_postings
 from scorelake.llm.rtree import RTree, count_vectors
 from scorelake.llm.shingles import ShingleSets
@@ -30,6 +35,8 @@ from scorelake.sources.scratch import stage
 
 # A document fills a cell at least as much as this many shingles, which limits a cell's rows too.
 _MIN_WEIGHT = 256
+# Copying a neighborhood's texts into more cells than this would cost more than counting shingles.
+_MAX_QUERY_PARTS = 16
 _MIN_DIMENSIONS, _MAX_DIMENSIONS = 32, 1024
 _LINKS_PER_BATCH = 10_000
 
@@ -74,7 +81,7 @@ class JaccardJoin:
         copies = sets.where(F.col("doc_id") != F.col("first")).select("first", "doc_id")
         links = self._links(_sample_cells(neighbors), texts, spanning=True).union(copies)
         found = _components(links)
-        remaining = stage(self._remaining_cells(neighbors, found), "cells")
+        remaining = self._remaining_cells(neighbors, found, texts)
         result = _with_component(sets.select("doc_id", "n_shingles"), found)
         if not remaining.isEmpty():
             merged = _components(self._links(remaining, texts, spanning=True))
@@ -89,10 +96,10 @@ class JaccardJoin:
         A set goes by the least doc_id that has it, which the membership gives as ``first``.
         """
         sets, neighbors, texts = self._prepare(docs)
-        members = neighbors.withColumn("component", F.col("doc_id"))
-        members = members.withColumns({"searches": F.lit(True), "query_parts": F.col("parts")})
-        links = self._links(_tiles(members), texts, spanning=False)
-        return links.distinct(), sets.select("doc_id", "first")
+        unconnected = sets.select("doc_id", F.col("doc_id").alias("component")).limit(0)
+        small = _sample_cells(neighbors.where(F.col("parts") == 1))
+        cells = small.unionByName(self._remaining_cells(neighbors, unconnected, texts))
+        return self._links(cells, texts, spanning=False).distinct(), sets.select("doc_id", "first")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One whole row of each group: that with the least doc_id, and then the least text."""
@@ -131,39 +138,67 @@ class JaccardJoin:
         return stage(sets.select("doc_id", "n_shingles", first.alias("first")), "sets")
 
     def _neighborhoods(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
-        """hub, doc_id, weight, and the number of ``parts`` that the neighborhood is cut into.
-
-        The holders of a signature all join the neighborhood of the first of them, its hub. Near
-        copies share many signatures but few hubs, so a text travels to few places.
-        """
+        """hub, doc_id, weight, and the number of ``parts`` that the neighborhood is cut into."""
 
         def sign(batch: pa.RecordBatch) -> Columns:
             rows, keys = ShingleSets.of(batch["text"], self.shingle_words).signatures(self._ratio)
             return {"key": keys.view(np.int64), "doc_id": batch["doc_id"].to_numpy()[rows]}
 
-        identified = docs.where(F.col("doc_id").isNotNull())
-        shared = held_elsewhere(make_postings(identified, sign, "key bigint, doc_id bigint"))
-        weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
-        firsts = sets.where(F.col("doc_id") == F.col("first")).select("doc_id", weight)
-        shared = stage(shared.join(firsts, "doc_id"), "signatures")
-        hubs = shared.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("held"))
-        hubs = hubs.where(F.col("held") > 1)
-        members = lookup_join(shared, hubs, ["key"], spread_by=["doc_id"], how="inner")
-        members = stage(members.select("hub", "doc_id", "weight").distinct(), "neighbors")
+        ordered = docs.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id", "text")
+        shared = held_elsewhere(make_postings(ordered, sign, "key bigint, doc_id bigint"))
+        firsts = sets.where(F.col("doc_id") == F.col("first")).drop("first")
+        members = _around_hubs(shared.join(firsts, "doc_id").withColumn("leads", F.lit(True)))
         parts = members.groupBy("hub").agg(self._parts(F.sum("weight")).alias("parts"))
         return stage(lookup_join(members, parts, ["hub"], spread_by=["doc_id"]), "neighbors")
 
-    def _remaining_cells(self, neighbors: DataFrame, found: DataFrame) -> DataFrame:
+    def _remaining_cells(
+        self, neighbors: DataFrame, found: DataFrame, texts: DataFrame
+    ) -> DataFrame:
         """In a neighborhood that was cut, everyone outside its main component meets everyone."""
-        members = _with_component(neighbors.where(F.col("parts") > 1), found)
+        members = self._divided(neighbors.where(F.col("parts") > 1).drop("parts"), found)
+        is_crowd = F.col("query_parts") > _MAX_QUERY_PARTS
+        if not (crowds := members.where(is_crowd)).isEmpty():
+            regrouped = _around_hubs(self._rarest_shingles(texts.join(crowds, "doc_id", "semi")))
+            others = members.where(~is_crowd).select(*regrouped.columns)
+            members = self._divided(others.union(regrouped).distinct(), found)
+        return _tiles(members.withColumn("searches", F.col("component") != F.col("main")))
+
+    def _divided(self, members: DataFrame, found: DataFrame) -> DataFrame:
+        """The neighborhoods with several components, their ``main`` one, and how to cut them."""
+        members = _with_component(members, found)
         weights = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
         mains = weights.groupBy("hub").agg(
             F.max(F.struct("weight", "component"))["component"].alias("main"),
+            self._parts(F.sum("weight")).alias("parts"),
             self._parts(F.sum("weight") - F.max("weight")).alias("query_parts"),
         )
-        divided = stage(mains.where(F.col("query_parts") > 0), "divided")
-        members = lookup_join(members, divided, ["hub"], spread_by=["doc_id"], how="inner")
-        return _tiles(members.withColumn("searches", F.col("component") != F.col("main")))
+        mains = stage(mains.where(F.col("query_parts") > 0), "mains")
+        divided = lookup_join(members, mains, ["hub"], spread_by=["doc_id"], how="inner")
+        return stage(divided, "divided")
+
+    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
+        """Each text's rarest shingles as ``key``, so many that two similar texts share one.
+
+        The rarest shingle that two sets share comes right after some that they do not share. The
+        smaller set has fewer of those, so a shingle counts only if it comes very early in one.
+        """
+
+        def list_shingles(batch: pa.RecordBatch) -> Columns:
+            sets = ShingleSets.of(batch["text"], self.shingle_words)
+            rows = owners(sets.sizes)
+            own = {"doc_id": batch["doc_id"].take(rows), "set": sets.fingerprints().take(rows)}
+            return {**own, "n_shingles": sets.sizes[rows], "key": sets.hashes.view(np.int64)}
+
+        schema = "doc_id bigint, set binary, n_shingles bigint, key bigint"
+        shingles = stage(map_texts(texts, list_shingles, schema), "shingles")
+        counts = shingles.groupBy("key").count()
+        by_rarity = Window.partitionBy("doc_id", "set").orderBy("count", "key")
+        ranked = lookup_join(shingles, counts, ["key"], spread_by=["doc_id"])
+        ranked = ranked.withColumn("rarer", F.dense_rank().over(by_rarity).cast("bigint") - 1)
+        part, whole = self._ratio.as_integer_ratio()
+        slack = F.col("n_shingles") * (whole - part)
+        prefixes = ranked.where(F.col("rarer") * whole <= slack)
+        return prefixes.withColumn("leads", F.col("rarer") * (whole + part) <= slack)
 
     def _parts(self, weight: Column) -> Column:
         return F.ceil(weight / self.cell_shingles)
@@ -178,7 +213,7 @@ class JaccardJoin:
                 yield dict(zip(("doc_id", "other_id"), zip(*some)))
 
         members = cells.join(texts, "doc_id").repartition("cell")
-        members = members.sortWithinPartitions("cell", "doc_id")
+        members = members.sortWithinPartitions("cell", "doc_id", "role", "text")
         return map_partitions(members, link, "doc_id bigint, other_id bigint")
 
     def _members(self, batches: Batches) -> Iterator[_Member]:
@@ -187,7 +222,7 @@ class JaccardJoin:
             sets = ShingleSets.of(batch["text"], self.shingle_words)
             yield from map(_Member, *columns, sets.split())
 
-    def _join_cell(self, members: Sequence[_Member], spanning: bool) -> Iterator[tuple[int, int]]:
+    def _join_cell(self, members: Sequence[_Member], spanning: bool) -> Iterator[list[int]]:
         ratio, sets = self._ratio, [member.shingles for member in members]
         roles = np.array([member.role for member in members])
         labels = np.array([member.component for member in members])
@@ -197,11 +232,10 @@ class JaccardJoin:
         tree = RTree.of(points, np.flatnonzero(roles & _IS_INDEXED))
         for ones, others in tree.search(points, np.flatnonzero(roles & _SEARCHES), ratio):
             is_mirror = (roles[ones] == roles[others]) & (ones > others)
-            differs = np.not_equal if spanning else np.less
-            is_open = differs(labels[ones], labels[others]) & ~is_mirror
+            is_open = (labels[ones] != labels[others]) & ~is_mirror
             for one, other in zip(ones[is_open].tolist(), others[is_open].tolist()):
                 if labels[one] != labels[other] and _are_similar(sets[one], sets[other], ratio):
-                    yield members[one].component, members[other].component
+                    yield sorted([members[one].component, members[other].component])
                     if spanning:
                         labels[labels == labels[other]] = labels[one]
 
@@ -212,6 +246,20 @@ def _are_similar(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> boo
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def _around_hubs(holders: DataFrame) -> DataFrame:
+    """hub, doc_id and weight: all holders of a key join the first one of them that ``leads``.
+
+    Near copies share many keys but few hubs, so a text travels to few places.
+    """
+    weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
+    holders = stage(holders.select("key", "doc_id", "leads", weight), "holders")
+    hub = F.min(F.when(F.col("leads"), F.col("doc_id"))).alias("hub")
+    hubs = holders.groupBy("key").agg(hub, F.count("*").alias("held"))
+    hubs = hubs.where(F.isnotnull("hub") & (F.col("held") > 1))
+    members = lookup_join(holders, hubs, ["key"], spread_by=["doc_id"], how="inner")
+    return stage(members.select("hub", "doc_id", "weight").distinct(), "neighbors")
+
+
 def _part_among(parts: str, *seed: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "hub", *seed), parts)
 

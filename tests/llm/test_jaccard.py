@@ -83,6 +83,23 @@ def test_groups_against_brute_force(spark, join):
     assert rows_of(join.groups(docs)) == list(zip(range(len(texts)), sizes, components))
 
 
+def test_a_crowd_that_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    boilerplate, cell_rows = some_words(0, 100), []
+    texts = [" ".join(boilerplate + some_words(n, 18)) for n in range(1, 500)]
+    texts += [f"{text} more" for text in texts[::25]]
+    links = JaccardJoin._links
+
+    def counted_links(self, cells, *more, **options):
+        cell_rows.append(cells.count())
+        return links(self, cells, *more, **options)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counted_links)
+    groups = JaccardJoin(cell_shingles=256).groups(documents(spark, enumerate(texts)))
+    expected = components_of(len(texts), links_of(texts, 5, 0.8))
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate(expected))
+    assert sum(cell_rows) < 25 * len(texts)
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, as_on_a_cluster):
     texts = families(5, [40, 90], 40) * 2
     links, membership = JaccardJoin(3, 0.8, 2048).pairs(documents(spark, enumerate(texts)))
