@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, for vocabularies in the ``tokenizers`` JSON format.
 
-A task cuts its texts into chunks at spaces and works only on the distinct ones. Those are split
+A task cuts its texts into short chunks and works only on the distinct ones. Those are split
 into words, the distinct words are merged together by ``MergeTable``, and the ids are gathered back
 into one list for each text. Nothing is shuffled.
 """
@@ -28,8 +28,16 @@ from scorelake.llm.tasks import Columns, add_columns
 # The larger a slice, the more of its chunks are repeats.
 _SLICE_BYTES = 4 << 20
 
-# How a byte-level pre-tokenizer splits text unless it is told not to.
+# The ways of splitting text that are supported: a byte-level pre-tokenizer's own, and one that
+# drops white space. Under both, no word spans the places where ``_chunks`` cuts.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# A space and then Latin-1 letters: a chunk that is exactly one word.
+_ONE_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# For each byte value, a bit for each kind of cut that may follow it, or that may precede it.
+_CUT_AFTER = bytes((0x20 < value < 0x7F) | bytes([value]).isalpha() << 1 for value in range(256))
+_CUT_BEFORE = bytes((value in b" \n") | (value in b",.;:!?") << 1 for value in range(256))
 
 # A vocabulary spells a printable byte as that character, and the others as characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -58,7 +66,8 @@ class _Splitter:
     def of(cls, definition: dict) -> Self:
         options = ("single_word", "lstrip", "rstrip", "normalized")
         for token in definition["added_tokens"]:
-            _require(" " not in token["content"] and not any(map(token.get, options)), token)
+            is_one_chunk = len(_chunks(pa.array([token["content"]]))[0]) == 1
+            _require(is_one_chunk and not any(map(token.get, options)), token)
         model = {"type": "BPE", "vocab": {}, "merges": []}
         return cls(
             {token["content"]: token["id"] for token in definition["added_tokens"]},
@@ -72,9 +81,9 @@ class _Splitter:
     def split(self, chunk: str) -> list[str | int]:
         """The words of a chunk, with each special token as its id."""
         if not self._special_pattern.search(chunk):
-            return self._words(chunk)
+            return self.words(chunk)
         parts = enumerate(self._special_pattern.split(chunk))
-        pieces = ([self.special_ids[part]] if n % 2 else self._words(part) for n, part in parts)
+        pieces = ([self.special_ids[part]] if n % 2 else self.words(part) for n, part in parts)
         return list(chain.from_iterable(pieces))
 
     @cached_property
@@ -82,7 +91,8 @@ class _Splitter:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def _words(self, text: str) -> list[str]:
+    def words(self, text: str) -> list[str]:
+        """The normalized words of a text without special tokens."""
         if text.isascii() or not _VERSION_DEPENDENT.search(text):
             for normalize in self.normalizers:
                 text = normalize(text)
@@ -161,7 +171,14 @@ class BpeTokenizer:
         """The ids of one slice of texts."""
         chunks, text_offsets = _chunks(texts)
         chunks = chunks.dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary.to_pylist()).take(chunks.indices)
+        distinct = chunks.dictionary
+        is_word = pc.match_substring_regex(distinct.view(pa.large_string()), _ONE_WORD)
+        # The chunks that are one word each can be normalized and split as a single text.
+        words, _ = arrays.utf8_of(distinct.filter(is_word))
+        of_words = self._encode_words(pa.array(self.splitter.words(words.decode()), pa.string()))
+        of_others = self._encode_chunks(distinct.filter(pc.invert(is_word)).to_pylist())
+        places = pc.subtract(pc.rank(is_word, "descending", tiebreaker="first"), 1)
+        ids = pa.concat_arrays([of_words, of_others]).take(places.take(chunks.indices))
         return _joined(ids, text_offsets)
 
     def decode_ids(self, ids: pa.ListArray) -> list[str]:
@@ -199,11 +216,12 @@ class BpeTokenizer:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible ASCII character; no word spans that."""
+    """Cut texts between visible ASCII and white space, and between a letter and punctuation."""
     data, text_offsets = arrays.utf8_of(texts)
-    values = np.frombuffer(data, np.uint8)
-    is_cut = np.zeros(len(values) + 1, bool)
-    is_cut[1:-1] = (values[1:] == 0x20) & (values[:-1] > 0x20) & (values[:-1] < 0x7F)
+    after = np.frombuffer(data.translate(_CUT_AFTER), np.uint8)
+    before = np.frombuffer(data.translate(_CUT_BEFORE), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = after[:-1] & before[1:]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -245,7 +263,7 @@ def _word_pattern(*steps: dict) -> regex.Pattern:
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern == _BARE_WORDS:
             return regex.compile(pattern)
     raise ValueError(f"Not supported in a tokenizer definition: {steps}")
 

@@ -63,7 +63,7 @@ def test_unsupported_definitions_are_refused():
 def test_odd_texts_and_all_common_characters(pair):
     draw = random.Random(0)
     every = [f"a{chr(code)}b {chr(code)}\u0323 " for code in range(0x2100)]
-    mixed = ["".join(draw.choices(" \n\xa0'sA1.éΣ", k=30)) for _ in range(500)]
+    mixed = ["".join(draw.choices(" \n\xa0'sA1.,éΣ", k=30)) for _ in range(500)]
     assert_agree(pair, [*ODD_TEXTS, None, *every, *mixed])
     assert_agree(pair, [None, ""])
 
