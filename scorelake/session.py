@@ -18,6 +18,8 @@ SETTINGS = {
     # Iterations and micro-batches repeat the same stages, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so a stage that wide is faster without being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
