@@ -46,7 +46,8 @@ def build_parser(packages: Sequence[ModuleType]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in find_jobs(packages).items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")

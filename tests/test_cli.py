@@ -30,3 +30,8 @@ def test_a_report_takes_a_filter_setting(spark, odd_dir, tmp_path):
     assert games() == table.count()
     chosen = table.where("season >= 2021 AND seasontype IN (1, 2) AND week IS NOT NULL")
     assert games("--season-from", "2021", "--season-types", "1", "2") == chosen.count()
+
+
+def test_the_help_lists_every_job():
+    text = cli.build_parser(cli.JOB_PACKAGES).format_help()
+    assert all(name in text for name in cli.find_jobs(cli.JOB_PACKAGES))
