@@ -13,30 +13,40 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class MergeTable:
-    """Packed pairs of symbols in ascending order, their ranks, and the symbol made at each rank."""
+    """Packed pairs of symbols in ascending order, their ranks, and the symbol made at each rank.
+
+    No product is made of more than ``reach`` of the symbols that a word starts with.
+    """
 
     pair_keys: np.ndarray
     ranks: np.ndarray
     products: np.ndarray
+    reach: int
 
     @classmethod
     def of(cls, merges: Sequence[tuple[int, int, int]]) -> Self:
         """From (left, right, product) in the order in which the merges were learned."""
         left, right, products = np.array(merges, np.int64).reshape(-1, 3).T
         last_made = {product: rank for rank, (_, _, product) in enumerate(merges)}
-        # Only then may all occurrences of a pair be merged in the same round.
-        for rank, (*parts, _) in enumerate(merges):
+        widths = {}
+        for rank, (*parts, product) in enumerate(merges):
+            # Only then may several pairs of a word be merged at once.
             if any(last_made.get(part, -1) >= rank for part in parts):
                 raise ValueError(f"Merge {rank} uses a symbol that a later merge makes.")
+            width = sum(widths.get(part, 1) for part in parts)
+            widths[product] = max(width, widths.get(product, 0))
         keys = left << 32 | right
         order = np.argsort(keys)
         pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
-        return cls(pair_keys, np.append(order, _NO_MERGE).astype(np.int32), products)
+        ranks = np.append(order, _NO_MERGE).astype(np.int32)
+        return cls(pair_keys, ranks, products, max(widths.values(), default=1))
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge non-empty words, laid end to end. Returns their symbols and lengths afterwards.
 
-        In each round every word merges its pair of lowest rank, and finished words drop out.
+        In each round every word merges its pair of lowest rank, and finished words drop out. A long
+        word also merges each pair that has no lower rank within ``reach``, as no earlier merge
+        could get to its symbols. So it takes hardly more rounds than a short one.
         """
         symbols, words = symbols.astype(np.int64), np.arange(len(lengths))
         homes = arrays.offsets_of(lengths)
@@ -48,14 +58,14 @@ class MergeTable:
             offsets = arrays.offsets_of(lengths)
             ranks[stale] = self._ranks_at(symbols, stale)
             ranks[offsets[1:] - 1] = _NO_MERGE
-            lowest = np.minimum.reduceat(ranks, offsets[:-1])
 
-            done = lowest == _NO_MERGE
+            done = np.minimum.reduceat(ranks, offsets[:-1]) == _NO_MERGE
             stays = np.repeat(~done, lengths)
             merged[arrays.ranges(homes[words[done]], lengths[done])] = symbols[~stays]
             merged_lengths[words[done]] = lengths[done]
 
-            chosen = _disjoint(np.flatnonzero((ranks == np.repeat(lowest, lengths)) & stays))
+            is_lowest = (ranks == self._lowest_nearby(ranks, offsets)) & (ranks != _NO_MERGE)
+            chosen = _disjoint(np.flatnonzero(is_lowest), ranks)
             symbols[chosen] = self.products[ranks[chosen]]
             stays[chosen + 1] = False
             ranks[chosen] = -1
@@ -66,13 +76,28 @@ class MergeTable:
             stale = np.concatenate([made, made - 1])
         return merged[arrays.ranges(homes[:-1], merged_lengths)], merged_lengths
 
+    def _lowest_nearby(self, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The lowest rank in each place's block of ``reach`` and its word's blocks next to that."""
+        blocks = -(-np.diff(offsets) // self.reach)
+        numbers = arrays.ranges(0, blocks)
+        starts = np.repeat(offsets[:-1], blocks) + self.reach * numbers
+        own = np.minimum.reduceat(ranks, starts)
+        lowest, later = own.copy(), np.flatnonzero(numbers)
+        lowest[later] = np.minimum(own[later], own[later - 1])
+        lowest[later - 1] = np.minimum(lowest[later - 1], own[later])
+        return np.repeat(lowest, np.diff(starts, append=len(ranks)))
+
     def _ranks_at(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         keys = symbols[places] << 32 | symbols.take(places + 1, mode="clip")
         at = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[at] == keys, self.ranks[at], _NO_MERGE)
 
 
-def _disjoint(places: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap, as in ``aaaa``, every second one from the left."""
+def _disjoint(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in ``aaaa``, every second one from the left.
+
+    A run whose first pair is not among the ``places`` has to wait, as it may yet lose a symbol.
+    """
     run_lengths = np.diff(arrays.run_offsets(places - np.arange(len(places))))
-    return places[arrays.ranges(0, run_lengths) & 1 == 0]
+    steps = arrays.ranges(0, run_lengths)
+    return places[(steps & 1 == 0) & (ranks[places - steps - 1] != ranks[places])]

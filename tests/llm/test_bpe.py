@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -52,6 +53,47 @@ def test_the_lowest_rank_merges_first_and_from_the_left():
     assert (symbols.tolist(), lengths.tolist()) == ([13, 12, 0, 1, 2], [1, 2, 1, 1])
 
 
+def merged_one_by_one(word: list[int], merges: list[tuple]) -> list[int]:
+    for left, right, product in merges:
+        merged = []
+        for symbol in word:
+            if symbol == right and merged[-1:] == [left]:
+                merged[-1] = product
+            else:
+                merged.append(symbol)
+        word = merged
+    return word
+
+
+def test_distant_pairs_merge_together_without_changing_the_result():
+    draw = random.Random(0)
+    for _ in range(300):
+        products = {}
+        for _ in range(draw.randint(1, 12)):
+            made = 3 + len(products)
+            products.setdefault((draw.randrange(made), draw.randrange(made)), made)
+        merges = [(*parts, product) for parts, product in products.items()]
+        runs = [[draw.randrange(3)] * draw.choice([1, 1, 1, 2, 9, 20]) for _ in range(120)]
+        words = [sum(runs[:1], []), sum(runs[1:90], []), sum(runs[90:], [])]
+        symbols, lengths = MergeTable.of(merges).apply(
+            np.concatenate(words), np.array([len(word) for word in words])
+        )
+        found = [part.tolist() for part in np.split(symbols, np.cumsum(lengths)[:-1])]
+        assert found == [merged_one_by_one(word, merges) for word in words]
+
+
+def test_one_endless_word_takes_few_passes(pair, monkeypatch):
+    look_up, passes = MergeTable._ranks_at, []
+
+    def counted(table, symbols, places):
+        passes.append(len(symbols))
+        return look_up(table, symbols, places)
+
+    monkeypatch.setattr(MergeTable, "_ranks_at", counted)
+    assert_agree(pair, ["".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))])
+    assert len(passes) < 8 * pair[0].merges.reach
+
+
 def test_unsupported_definitions_are_refused():
     with pytest.raises(ValueError, match="later merge"):
         MergeTable.of([(10, 2, 11), (0, 1, 10)])
