@@ -49,6 +49,9 @@ _CANDIDATES = (
     re.compile(rf"""(?ai:{_CUES})[\w-]{{0,24}}(?: is|: Basic)?[ \t"'`:=>(,\]]{{1,8}}({_VALUE})"""),
     re.compile(r"://[^\s:/@]{1,64}:([^\s/@]{8,})@"),
 )
+# Random hex digits carry four bits each, where other keys carry six, and a long run of them
+# compresses accordingly.
+_LONG_HEX, _HEX_WEIGHT = re.compile(r"(?:0x)?[0-9A-Fa-f-]{32,}"), 4 / 6
 # A text without any of this holds no secret, and is never turned into a Python string.
 _ANY_SIGN = f"(?i:{_CUES})|{_PREFIXES}|AKIA|[0-9a-f]{{32}}|://[^\\s:/@]+:"
 
@@ -88,7 +91,8 @@ class SecretScanner:
 
     A candidate is reported if it adds at least ``min_novelty`` compressed bytes for each of its
     characters to the ``context_chars`` on either side, given a dictionary of the ``identifiers``.
-    Its own repeats do not count as context. One that a pattern's match covers is not reported.
+    The digits of a long hex string count as two thirds of a character. A candidate's own repeats
+    do not count as context, and one that a pattern's match covers is not reported.
 
     Texts of any length are scanned whole, and null or empty ones hold no secret. Each row is
     judged by its text alone, so ids may be null or repeated, and an empty table gives no rows.
@@ -155,8 +159,9 @@ class SecretScanner:
                 around = (text[end : end + self.context_chars] + before).replace(candidate, "")
                 without = len(compress(around.encode()))
                 added = len(compress((around + candidate).encode())) - without
-                if added >= self.min_novelty * len(candidate):
-                    found.append(Secret(NOVEL, start, end, added / len(candidate)))
+                weight = _HEX_WEIGHT if _LONG_HEX.fullmatch(candidate) else 1
+                if (novelty := added / (weight * len(candidate))) >= self.min_novelty:
+                    found.append(Secret(NOVEL, start, end, novelty))
         return found
 
 

@@ -55,6 +55,16 @@ def test_random_strings_are_novel_only_in_sensitive_places(spark):
     assert spans_in(spark, [*texts, f"checksum {random_key(0)}"]) == [*expected, []]
 
 
+def test_random_hex_keys_of_any_length_are_novel_but_regular_ones_are_not(spark):
+    lengths = [32, 64, 128, 512, 2048] * 10
+    draw = random.Random(0)
+    keys = ["".join(draw.choices("0123456789ABCDEF", k=length)) for length in lengths]
+    regular = ["DEADBEEF" * 8, "F" * 64, "00000000-0000-0000-0000-000000000000"]
+    texts = [f"key = {key}\n{prose(seed, 60)}" for seed, key in enumerate(keys + regular)]
+    expected = [[("novel", 6, 6 + length)] for length in lengths]
+    assert spans_in(spark, texts) == expected + [[]] * len(regular)
+
+
 def test_names_and_placeholders_are_not_novel(spark):
     texts = [
         "access_key = YOUR_ACCESS_KEY_HERE",
