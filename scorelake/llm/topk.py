@@ -47,8 +47,10 @@ def quantised(vector: Column, scale: int) -> Column:
 class TopKSearch:
     """Finds each query's ``k`` rows of highest inner product; ties go to the smaller vec_id.
 
-    Queries and rows have a ``vec_id`` and a ``vector`` of integers, whose products must fit 64
-    bits. Other columns are ignored. With ``skip_own``, a query never finds the row of its own id.
+    Queries and rows have a ``vec_id`` and a ``vector`` of integers. Other columns are ignored. An
+    inner product that does not fit 64 bits stops the search, as it could not be ranked or returned.
+    With ``skip_own``, a query never finds the row of its own id.
+
     Rows with a null id, vector or component take no part, a short vector counts as padded with
     zeros, and of rows with one id only the least vector counts. A query gets all candidates if
     there are fewer than ``k``, and an empty table gives no rows. No result depends on the number
@@ -130,9 +132,8 @@ class TopKSearch:
         for start in range(0, len(queries), step):
             strip = queries.slice(start, step)
             query_ids = strip["query_id"].to_numpy()
-            scores = _exact_product(_matrix(strip["vector"], width), vectors)
-            if self.skip_own:
-                scores[query_ids[:, np.newaxis] == ids] = _EXCLUDED
+            own = (query_ids[:, np.newaxis] == ids) & self.skip_own
+            scores = _exact_product(_matrix(strip["vector"], width), vectors, own)
             query, row = np.nonzero(choose(scores, strip, ids) & (scores != _EXCLUDED))
             yield query_ids[query], ids[row], strip["list"].to_numpy()[query], scores[query, row]
 
@@ -143,7 +144,7 @@ class TopKSearch:
         asked = queries["query_id"].to_numpy(), _matrix(queries["vector"], width), queries["wanted"]
         for query_id, vector, wanted in zip(*asked):
             at = np.searchsorted(ids, wanted.values.to_numpy())
-            scores = vectors[at] @ vector
+            (scores,) = _exact_product(vector[np.newaxis], vectors[at])
             best = np.lexsort((at, -scores))[: self.k]
             yield np.full(len(best), query_id), ids[at[best]], np.zeros_like(best), scores[best]
 
@@ -234,9 +235,18 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _exact_product(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _exact_product(
+    queries: np.ndarray, rows: np.ndarray, excluded: np.ndarray | bool = False
+) -> np.ndarray:
     """All inner products. Doubles are much faster, and exact while sums stay below 2 ** 53."""
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(rows).max(initial=0))
-    if largest * queries.shape[1] < 1 << 53:
-        return (queries.astype(float) @ rows.T.astype(float)).astype(np.int64)
-    return queries @ rows.T
+    left, right = queries.astype(float), rows.T.astype(float)
+    rounded = left @ right
+    if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * len(right) < 2.0**53:
+        scores = rounded.astype(np.int64)
+    else:
+        scores = queries @ rows.T
+        # Integers wrap around by multiples of 2 ** 64, far more than doubles are off.
+        if np.any(np.abs(rounded - scores) > 2.0**63, where=np.logical_not(excluded)):
+            raise OverflowError("An inner product does not fit 64 bits; use a smaller scale.")
+    np.copyto(scores, _EXCLUDED, where=excluded)
+    return scores

@@ -53,6 +53,16 @@ def test_fewer_rows_than_wanted(spark, count):
     assert rows_of(found) == brute_force(rows, rows, TopKSearch(5))
 
 
+def test_a_score_beyond_64_bits_is_an_error_unless_it_is_the_querys_own(spark):
+    rows = [(1, [1 << 40, 1]), (2, [3, 1]), (3, [-2, 1])]
+    search, queries = TopKSearch(2), table_of(spark, rows[:1])
+    assert rows_of(search.search(queries, table_of(spark, rows))) == brute_force(
+        rows[:1], rows, search
+    )
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        search.search(queries, table_of(spark, [*rows, (4, [1 << 30, 0])])).collect()
+
+
 def test_quantising_rounds_down_and_rejects_what_is_not_finite(spark):
     vectors = [[0.5, -0.001, 0.0039], [float("nan")], [1.0, float("-inf")], [None], None]
     table = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
