@@ -8,16 +8,16 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched, chain
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm.tasks import Batches, Columns, map_partitions, text_slices
+from scorelake.llm.tasks import BATCH_BYTES, Batches, Columns, map_partitions, text_slices
 from scorelake.llm.warc_format import Record, read_records, target_uri
 from scorelake.operators.dedupe import keep_first
 from scorelake.operators.joins import lookup_join
@@ -34,7 +34,8 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _PAGE_ID = re.compile(r"<urn:scorelake:\w+:(-?\d+)>")
-_PAYLOADS_PER_BATCH = 256
+# About what a capture takes in memory beside its payload.
+_CAPTURE_BYTES = 1024
 
 CAPTURE = {
     "record_id": "string",
@@ -98,7 +99,7 @@ def read_pages(archives: DataFrame) -> DataFrame:
     """Each capture with its full ``payload``: null for a revisit whose response is not there."""
 
     def read(batches: Batches) -> Iterator[Columns]:
-        for captures in batched(read_captures(batches), _PAYLOADS_PER_BATCH):
+        for captures in batched_by_size(read_captures(batches), BATCH_BYTES):
             yield {name: [one[name] for one in captures] for name in [*CAPTURE, "payload"]}
 
     schema = ", ".join([*map(" ".join, CAPTURE.items()), "payload binary"])
@@ -130,6 +131,19 @@ def read_captures(paths: Batches) -> Iterator[dict]:
                     yield {**_capture_of(record), "path": path, "offset": offset, "length": length}
 
 
+def batched_by_size(captures: Iterable[dict], batch_bytes: int) -> Iterator[list[dict]]:
+    """The captures in lists that exceed ``batch_bytes`` by less than their last capture."""
+    batch, size = [], 0
+    for capture in captures:
+        batch.append(capture)
+        size += _CAPTURE_BYTES + len(capture["payload"] or b"")
+        if size >= batch_bytes:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _revisits(pages: DataFrame) -> DataFrame:
     """The page_id and digest of each page that revisits another, with that ``original``."""
     large = pages.where(F.col("page_id").isNotNull() & (F.length("payload") >= MIN_REVISIT_BYTES))

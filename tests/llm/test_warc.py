@@ -93,3 +93,10 @@ def test_the_index_orders_all_captures_and_points_at_their_records(spark, tmp_pa
 def test_an_empty_table(spark, tmp_path):
     archives = warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert capture_index(archives).isEmpty()
+
+
+def test_large_payloads_are_handed_on_in_short_batches():
+    captures = [{"payload": payload} for payload in [bytes(1 << 20)] * 5 + [None, b""] * 3000]
+    batches = list(warc.batched_by_size(captures, 2 << 20))
+    assert list(chain.from_iterable(batches)) == captures
+    assert [len(batch) for batch in batches] == [2, 2, 1024, 2048, 2048, 881]
