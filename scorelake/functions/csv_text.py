@@ -38,6 +38,11 @@ def has_data_records(content: Column) -> Column:
     return F.coalesce(~content.rlike(rf"^{_EMPTY_LINES}{_RECORD}{_EMPTY_LINES}\z"), F.lit(False))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on in the next one."""
+    return line.contains('"') & line.rlike(rf'^(?:{_FIELD_AND_COMMA})*+"{_INSIDE_QUOTES}\z')
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one record, without their quoting and otherwise unchanged."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorelake.errors import RuleViolation
+from scorelake.functions.csv_text import ends_inside_quotes
 from scorelake.sources import inputs
 
 INPUT_ORDER = "_input_order"
@@ -49,8 +51,20 @@ def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> Da
 
     The added ``INPUT_ORDER`` column sorts rows by file name and then by position in the file.
     ``splittable`` promises that no field holds a line break. Only then can many tasks share a file.
+    A first, equally parallel scan checks that and raises ``RuleViolation``, since such a record
+    would otherwise become two wrong ones.
     """
+    if splittable:
+        _require_one_line_records(spark, path)
     rows = inputs.load(spark.read.format("csv").options(**_READING, multiLine=not splittable), path)
     row = F.monotonically_increasing_id().alias("row")
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
     return rows.withColumn(INPUT_ORDER, position)
+
+
+def _require_one_line_records(spark: SparkSession, path: str) -> None:
+    lines = inputs.load(spark.read.format("text"), path)
+    unfinished = lines.where(ends_inside_quotes(F.col("value")))
+    (file,) = unfinished.agg(F.min("_metadata.file_path")).first()
+    if file:
+        raise RuleViolation(f"{file} is not splittable: a line ends inside a quoted field.")

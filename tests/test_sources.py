@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from scorelake.errors import MissingTableError
+from scorelake.errors import MissingTableError, RuleViolation
 from scorelake.sources import csv, files, scratch
 from scorelake.sources.inputs import read_table
 from scorelake.sources.tables import BatchTable, MergedTable, SnapshotTable
@@ -62,6 +62,15 @@ def test_a_splittable_file_is_read_by_several_tasks_and_keeps_its_order(spark, t
     assert [int(row["id"]) for row in found] == list(range(20_000))
 
 
+def test_a_quoted_line_break_is_refused_instead_of_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,name\r\n1,5" nail\r\n2,"a,""b"""\r\n3,""\r\n')
+    rows = csv.read_raw_csv(spark, str(tmp_path), splittable=True)
+    assert rows_of(rows, "id", "name") == [("1", '5" nail'), ("2", 'a,"b"'), ("3", None)]
+    (tmp_path / "b.csv").write_bytes(b'id,name\n"4,","upper ""\nlower"\n')
+    with pytest.raises(RuleViolation, match="b.csv is not splittable"):
+        csv.read_raw_csv(spark, str(tmp_path), splittable=True)
+
+
 def test_a_missing_table_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingTableError, match="team_games.parquet"):
         read_table(spark, str(tmp_path), "team_games")
