@@ -80,14 +80,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by pattern, and list all of them as ``kind:start:end``."""
+    """Count each document's secrets by pattern, and list all of them as ``kind:start:end``.
+
+    A pattern's span is its whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(one: Column) -> Column:
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), one.kind)
+        span = F.concat_ws(":", one.kind, one.match_start, one.end)
+        return F.struct(one.match_start.alias("start"), rank.alias("rank"), span.alias("span"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["span"], ",")
 
     docs = _texts(spark, data_dir)
     scanner, kinds = secret_scan.SecretScanner().adapted_to(docs), list(secret_scan.PATTERNS)

@@ -73,16 +73,23 @@ COMMON_IDENTIFIERS = tuple(
     """.split()
 )
 
-_SPANS = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
+_SPANS = (
+    "secrets array<struct<kind: string, start: int, end: int, novelty: double, match_start: int>>"
+)
 
 
 class Secret(NamedTuple):
-    """A range of code points, counted from 0, end exclusive. Only ``novel`` ones are measured."""
+    """A range of code points, counted from 0, end exclusive. Only ``novel`` ones are measured.
+
+    ``match_start`` is where a pattern's whole match begins. For an assignment that is its keyword,
+    while ``start`` is the value to mask. For every other kind the two are equal.
+    """
 
     kind: str
     start: int
     end: int
-    novelty: float | None = None
+    novelty: float | None
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -161,7 +168,7 @@ class SecretScanner:
                 added = len(compress((around + candidate).encode())) - without
                 weight = _HEX_WEIGHT if _LONG_HEX.fullmatch(candidate) else 1
                 if (novelty := added / (weight * len(candidate))) >= self.min_novelty:
-                    found.append(Secret(NOVEL, start, end, novelty))
+                    found.append(Secret(NOVEL, start, end, novelty, start))
         return found
 
 
@@ -181,7 +188,7 @@ def _compressor(identifiers: tuple[str, ...]) -> zstandard.ZstdCompressor:
 
 def _pattern_matches(text: str) -> list[Secret]:
     return [
-        Secret(kind, *match.span(pattern.groups))
+        Secret(kind, *match.span(pattern.groups), None, match.start())
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= min_length
