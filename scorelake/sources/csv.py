@@ -1,6 +1,8 @@
 """Headed, comma-separated UTF-8 files from which every value comes back as it was."""
 
 import uuid
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +10,16 @@ from pyspark.sql.types import StructType
 
 from scorelake.errors import RuleViolation
 from scorelake.functions.csv_text import ends_inside_quotes
-from scorelake.sources import inputs
+from scorelake.sources import files, inputs
 
 INPUT_ORDER = "_input_order"
 
 # A file with quoted line breaks cannot be split between tasks, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
+# CSV is many times the size of its sources. Beyond this, nobody opens it without a program.
+MAX_PLAIN_SOURCE_BYTES = 64 << 20
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -28,13 +33,18 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Left open, the extra option would be NUL, which would then vanish next to a quote.
 _READING = {**_DIALECT, "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Create or overwrite a folder of CSV files, each with a header and with quotes doubled."""
-    rows.write.mode("overwrite").options(**_WRITING).csv(path)
+    """Create or overwrite a folder of CSV files, each with a header and with quotes doubled.
+
+    Rows that come from more than ``MAX_PLAIN_SOURCE_BYTES`` of files are written as ``.csv.gz``.
+    """
+    compression = _GZIP if _has_large_sources(rows) else {}
+    rows.write.mode("overwrite").options(**_WRITING, **compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -62,6 +72,11 @@ def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> Da
     return rows.withColumn(INPUT_ORDER, position)
 
 
+def _has_large_sources(rows: DataFrame) -> bool:
+    sizes = (files.size(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return any(total > MAX_PLAIN_SOURCE_BYTES for total in accumulate(sizes))
+
+
 def _require_one_line_records(spark: SparkSession, path: str) -> None:
     lines = inputs.load(spark.read.format("text"), path)
     unfinished = lines.where(ends_inside_quotes(F.col("value")))

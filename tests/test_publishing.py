@@ -1,5 +1,6 @@
 """Joining, gating, refreshing and updating stored tables. All input is made up for the tests."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from scorelake.errors import MissingTableError, RuleViolation, StageFailed
 from scorelake.plans import gate, refresh, refresh_sql, unify, updates
 from scorelake.plans.clean import audit_table, clean_teams
+from scorelake.sources import csv
 from tests.compare import assert_matches_sql, assert_same_rows, report_of, rows_of
 from tests.made_up import event, frame, game, response, team_list, write_tables
 
@@ -46,6 +48,18 @@ def test_single_jobs_hand_over_through_one_folder(spark, odd_dir, lake):
     assert others.items() <= file_stamps(lake.root).items()
 
 
+def test_layers_from_large_sources_are_compressed_headed_csv(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "MAX_PLAIN_SOURCE_BYTES", 100)
+    folder = tmp_path / "a lake+100%"
+    handed_over = refresh.stage_handover(spark, odd_dir, str(folder))
+    assert_matches_sql(handed_over, refresh_sql.FULL_REFRESH, odd_dir)
+    for layer in ("raw/scoreboard", "clean/scoreboard", "unified"):
+        parts = list(file_stamps(folder / layer))
+        assert parts and all(part.name.endswith(".csv.gz") for part in parts)
+        headers = [gzip.decompress(part.read_bytes()).splitlines()[0] for part in parts]
+        assert all(b"game_id,date,team_id" in header for header in headers)
+
+
 def test_the_gate_fails_on_the_first_broken_rule(spark):
     sound = wide(spark, game(1, 1, 2, (3, 0), week=1), game(2, 1, 2, (3, 0), week=18))
     bad_weeks = wide(spark, *[game(1, 1, 2, (3, 0), week=week) for week in (0, 19, None)])
