@@ -105,11 +105,12 @@ def _strengths(total: Callable[[str], Column]) -> list[Column]:
 
 
 def _with_features(games: DataFrame, strengths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    hot = hot_keys(games, ["team_id", *by], ["opponent_id", *by], lookups=[strengths])
+    """Add the ``FEATURES``. The strengths grow with the teams, so they never go to the driver."""
+    hot = hot_keys(games, ["team_id", *by], ["opponent_id", *by])
     identity = present(games, [*TEAM_GAME_KEY, "row_no"])
     for role in ("team", "opponent"):
         keys = [f"{role}_id", *by]
         of_role = strengths.toDF(*keys, f"{role}_offense", f"{role}_defense")
-        games = lookup_join(games, of_role, keys, spread_by=identity, hot=hot)
+        games = lookup_join(games, of_role.hint("shuffle_hash"), keys, spread_by=identity, hot=hot)
     at_home = (F.col("is_home") == 1).cast("double")
     return games.withColumn("at_home", at_home).fillna(0.0, FEATURES)

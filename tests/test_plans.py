@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from scorelake import datasets
 from scorelake.feeds import scoreboard
+from scorelake.models import forecasts
 from scorelake.operators.joins import hot_keys
 from scorelake.plans import deliveries, history, ingest, refresh, unify
 from scorelake.reports import dashboard, form, rows, standings, teams
@@ -86,6 +87,14 @@ def test_small_lookups_are_joined_without_shuffling_or_counting_the_games(
     assert hot_keys(one_key, ["key"]) and not hot_keys(one_key, ["key"], lookups=lookups)
 
 
+def test_team_strengths_do_not_pass_through_a_broadcast(spark, odd_dir, lake, plan_of):
+    past, latest = forecasts.split_off_latest_season(datasets.read_games(spark, odd_dir))
+    model = forecasts.train_home_wins(past, lake.path("model"))
+    plan = plan_of(forecasts.with_win_probability(model, latest))
+    assert "Broadcast" not in plan
+    assert plan.count("ShuffledHashJoin") == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
