@@ -20,14 +20,29 @@ from scorelake.session import shuffle_partitions
 
 MAX_SALTS = 4096
 
+# A task sorts its rows for a join and again for a partitioned write, at about 1 KB a wide row.
+ROWS_PER_TASK = 150_000
+
 _SALT = "_salt"
 
 
+def join_tasks(rows: DataFrame, *lookups: DataFrame) -> int | None:
+    """How many tasks give each at most ``ROWS_PER_TASK`` of the rows, in full waves over the cores.
+
+    It is None, and nothing is counted, if Spark will broadcast all ``lookups``.
+    """
+    if all(map(fits_broadcast, lookups)):
+        return None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows.count() / (ROWS_PER_TASK * cores)), 1)
+
+
 def hot_keys(
     rows: DataFrame,
     *roles: Sequence[str],
     weight: str | Column | None = None,
     lookups: Sequence[DataFrame] = (),
+    tasks: int | None = None,
 ) -> list[int]:
     """Hashes of the keys, null included, that hold more than one partition's share of the rows.
 
@@ -35,11 +50,12 @@ def hot_keys(
 
     Each role lists the columns of one key. One result can serve the joins on all of them, since
     salting a key that is not hot does no harm. If ``rows`` is already a count by key, ``weight``
-    has the counts. Nothing is counted if Spark will broadcast all ``lookups`` anyway.
+    has the counts. Nothing is counted if Spark will broadcast all ``lookups`` anyway. ``tasks``
+    takes the place of the session's number of partitions.
     """
     if lookups and all(map(fits_broadcast, lookups)):
         return []
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = tasks or shuffle_partitions(rows.sparkSession)
     # Every row is also counted under a null hash, which gives the total.
     hashes = F.explode(F.array(F.lit(None), *[F.xxhash64(*columns) for columns in roles]))
     size = F.count("*") if weight is None else F.sum(weight)
@@ -64,9 +80,9 @@ class Salting:
     salts: int
 
     @classmethod
-    def of(cls, spark: SparkSession, hot: Sequence[int]) -> Self:
+    def of(cls, spark: SparkSession, hot: Sequence[int], tasks: int | None = None) -> Self:
         """Enough salts for a hot key to reach every task of a shuffle."""
-        return cls(hot, min(4 * shuffle_partitions(spark), MAX_SALTS))
+        return cls(hot, min(4 * (tasks or shuffle_partitions(spark)), MAX_SALTS))
 
     def one(self, keys: Sequence[str], spread_by: Sequence[str]) -> Column:
         """A row's salt. It is a hash, so a retried task sends the row to the same place again."""
@@ -87,22 +103,25 @@ def lookup_join(
     spread_by: Sequence[str],
     hot: Sequence[int] | None = None,
     how: str = "left",
+    tasks: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
     The rows of a hot key are spread over many tasks by their ``spread_by`` columns, and its
     lookup row is copied to each of them. Without ``hot``, a lookup too large to broadcast costs a
     pass over ``rows`` to count their keys. Keys must have the same types on both sides. Columns
-    keep their order.
+    keep their order. A join that has to shuffle runs in ``tasks`` tasks, if that is given.
     """
     if hot is None:
-        hot = hot_keys(rows, keys, lookups=[lookup])
+        hot = hot_keys(rows, keys, lookups=[lookup], tasks=tasks)
     left, right, on = rows, lookup, list(keys)
     if hot:
-        salting = Salting.of(rows.sparkSession, hot)
+        salting = Salting.of(rows.sparkSession, hot, tasks)
         left = rows.withColumn(_SALT, salting.one(keys, spread_by))
         right = lookup.withColumn(_SALT, salting.all(keys))
         on.append(_SALT)
+    if tasks and not fits_broadcast(lookup):
+        left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     joined = left.join(right, on, how)
     added = [name for name in joined.columns if name not in left.columns]
     return joined.select(*map(exact_column, [*rows.columns, *added]))

@@ -1,6 +1,7 @@
 """The wide table that all reports read: each team-game row with its team, opponent and venue."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from scorelake import datasets, schemas
 from scorelake.datasets import clean_rows, read_games, read_raw, stored_lookups
 from scorelake.functions.parsing import to_text
 from scorelake.operators import cleaning
-from scorelake.operators.joins import hot_keys, lookup_join
+from scorelake.operators.joins import hot_keys, join_tasks, lookup_join
 from scorelake.schemas import TEAM_GAME_KEY
 from scorelake.sources import files
 from scorelake.sources.inputs import table_path
@@ -18,21 +19,29 @@ from scorelake.sources.lake import Lake, LayerFormat
 JOIN_KEYS = ("team_id", "opponent_id", "venue_id")
 
 
-def hot_ids(games: DataFrame, teams: DataFrame, venues: DataFrame) -> list[int]:
-    """The team and venue ids that the joins have to salt, such as the stand-in guest team."""
+class Spread(NamedTuple):
+    """The ids that the joins salt, such as the stand-in guest team, and their number of tasks."""
+
+    hot: Sequence[int] | None = None
+    tasks: int | None = None
+
+
+def spread_of(games: DataFrame, teams: DataFrame, venues: DataFrame) -> Spread:
+    """How to join these games so that a task's share does not grow with their number."""
     roles = [[key] for key in cleaning.present(games, JOIN_KEYS)]
-    return hot_keys(games, *roles, lookups=[teams, venues])
+    tasks = join_tasks(games, teams, venues)
+    return Spread(hot_keys(games, *roles, lookups=[teams, venues], tasks=tasks), tasks)
 
 
 def with_team(
-    games: DataFrame, teams: DataFrame, key: str, prefix: str, hot: Sequence[int] | None = None
+    games: DataFrame, teams: DataFrame, key: str, prefix: str, spread: Spread = Spread()
 ) -> DataFrame:
     """Add the columns of the team whose id is in ``key``, each with ``prefix`` before its name."""
     prefixed = teams.toDF(*[key if name == "team_id" else prefix + name for name in teams.columns])
-    return lookup_join(games, prefixed, [key], spread_by=TEAM_GAME_KEY, hot=hot)
+    return lookup_join(games, prefixed, [key], spread_by=TEAM_GAME_KEY, **spread._asdict())
 
 
-def with_venue(games: DataFrame, venues: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
+def with_venue(games: DataFrame, venues: DataFrame, spread: Spread = Spread()) -> DataFrame:
     """Add the venue's columns, provided that both tables have a venue_id.
 
     Any other column that both have ends in ``_x`` for the game and in ``_y`` for the venue.
@@ -46,18 +55,18 @@ def with_venue(games: DataFrame, venues: DataFrame, hot: Sequence[int] | None =
         venues.withColumnsRenamed({name: f"{name}_y" for name in clashing}),
         ["venue_id"],
         spread_by=TEAM_GAME_KEY,
-        hot=hot,
+        **spread._asdict(),
     )
 
 
 def unify(
-    games: DataFrame, teams: DataFrame, venues: DataFrame, hot: Sequence[int] | None = None
+    games: DataFrame, teams: DataFrame, venues: DataFrame, spread: Spread | None = None
 ) -> DataFrame:
     """Join three clean tables. Every game row stays, with nulls where an id has no match."""
-    hot = hot_ids(games, teams, venues) if hot is None else hot
-    with_own = with_team(games, teams, "team_id", "team_", hot)
-    with_both = with_team(with_own, teams, "opponent_id", "opp_", hot)
-    return with_venue(with_both, venues, hot)
+    spread = spread or spread_of(games, teams, venues)
+    with_own = with_team(games, teams, "team_id", "team_", spread)
+    with_both = with_team(with_own, teams, "opponent_id", "opp_", spread)
+    return with_venue(with_both, venues, spread)
 
 
 def unify_layers(lake: Lake) -> DataFrame:
@@ -95,8 +104,8 @@ def _unify_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     # Duplicates hardly change which ids are hot, so the count need not wait for their removal.
     raw = read_raw(spark, data_dir, datasets.SCOREBOARD)
     ids = cleaning.coerce_types(raw.select(*cleaning.present(raw, JOIN_KEYS)), datasets.SCOREBOARD)
-    hot = hot_ids(ids, teams, venues)
-    return unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, hot)
+    spread = spread_of(ids, teams, venues)
+    return unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, spread)
 
 
 def csv_export_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

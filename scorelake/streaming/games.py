@@ -14,7 +14,7 @@ from scorelake.operators import cleaning
 from scorelake.operators.dedupe import keep_first
 from scorelake.operators.joins import Salting, hot_keys
 from scorelake.plans.gate import mirror_each_other
-from scorelake.plans.unify import hot_ids, unify
+from scorelake.plans.unify import spread_of, unify
 from scorelake.reports.teams import by_team_name
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.session import shuffle_partitions
@@ -54,7 +54,7 @@ def start_unified(
         )
 
         def store_games() -> None:
-            wide = unify(games, teams, venues, hot_ids(typed, teams, venues))
+            wide = unify(games, teams, venues, spread_of(typed, teams, venues))
             live_wide_table(lake).add_merged(wide, batch_id)
 
         together(lake.spark, store_games, lambda: batch_metrics(lake).add(metrics, batch_id))

@@ -5,8 +5,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorelake.errors import MissingTableError, RuleViolation, StageFailed
+from scorelake.operators import joins
 from scorelake.plans import gate, refresh, refresh_sql, unify, updates
 from scorelake.plans.clean import audit_table, clean_teams
 from scorelake.sources import csv
@@ -31,6 +33,24 @@ def test_venues_are_joined_only_if_both_sides_have_a_venue_id(spark):
     assert "venue_name" not in unify.unify(games, teams, venues.drop("venue_id")).columns
 
 
+@pytest.mark.parametrize("count", [16_000, 64_000])
+def test_a_task_joins_no_more_rows_as_the_games_grow(spark, as_on_a_cluster, monkeypatch, count):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    games = spark.range(count).selectExpr(
+        "id AS game_id",
+        "id % 997 AS team_id",
+        "id % 991 AS opponent_id",
+        "if(id % 10 = 0, 0, id) AS venue_id",
+    )
+    teams = spark.range(997).selectExpr("id AS team_id", "-id AS team_name")
+    venues = spark.range(count).selectExpr("id AS venue_id", "-id AS venue_name")
+    joined = unify.unify(games, teams, venues).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == count
+    assert joined["opp_team_name"].equals(-joined["opponent_id"])
+    assert joined["venue_name"].equals(-joined["venue_id"])
+    assert joined["task"].value_counts().max() < 1500
+
+
 def test_single_jobs_hand_over_through_one_folder(spark, odd_dir, lake):
     with pytest.raises(MissingTableError, match="raw/teams"):
         clean_teams(spark, lake.root, lake.root)
