@@ -37,12 +37,13 @@ def once_each(log: DataFrame) -> DataFrame:
     return keep_first(log, ["response_id"], ["response_id"])
 
 
-def decode(log: DataFrame, fields: str = "") -> DataFrame:
+def decode(log: DataFrame, fields: str = "", text_only: bool = False) -> DataFrame:
     """Add ``doc``, the body's declared ``fields``, and ``failure``. One of the two is null.
 
-    ``failure`` is the first that applies of 'transport', 'http' and 'malformed'.
+    ``failure`` is the first that applies of 'transport', 'http' and 'malformed'. ``text_only`` is
+    as in ``decode_object``.
     """
-    doc = F.when(call_succeeded(), _decoded_body(fields))
+    doc = F.when(call_succeeded(), _decoded_body(fields, text_only))
     failure = (
         F.when(F.col("error").isNotNull() | F.col("status").isNull(), "transport")
         .when(F.col("status") >= FIRST_ERROR_STATUS, "http")
@@ -102,5 +103,5 @@ def troubled_urls(decoded: DataFrame) -> DataFrame:
 
 
 @cache
-def _decoded_body(fields: str) -> Column:
-    return decode_object(F.col("body"), fields)
+def _decoded_body(fields: str, text_only: bool = False) -> Column:
+    return decode_object(F.col("body"), fields, text_only)

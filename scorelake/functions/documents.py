@@ -27,6 +27,8 @@ _NEXT_SCALAR = (
     r'\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
+# No string that could be mistaken, and no number that Spark would spell in another way.
+_READS_AS_SPELLED = r'^(?:[^\d\[{#~\\]+|\d{1,18}+(?<!-0)(?![.eE\d])|(?<!")[\[{#~\\])*+\z'
 _OBJECT, _ARRAY, _SCALAR, _ESCAPED = map(ord, "{[#~")
 
 # Spark's parser stops after the first value and would accept "{} junk". So the text is framed, and
@@ -34,7 +36,7 @@ _OBJECT, _ARRAY, _SCALAR, _ESCAPED = map(ord, "{[#~")
 _FRAME_START, _FRAME_END = '{"#":[', ',{"#":"end"}]}'
 
 
-def decode_object(text: Column, fields: str = "") -> Column:
+def decode_object(text: Column, fields: str = "", text_only: bool = False) -> Column:
     """The declared ``fields`` of a JSON object, or null unless the text is exactly one object.
 
     ``fields`` is DDL such as ``"id string, tags array<string>"``, with every leaf as a string.
@@ -43,6 +45,9 @@ def decode_object(text: Column, fields: str = "") -> Column:
 
     Whether a text is accepted does not depend on ``fields``. A document that fits them is decoded
     by one parse. Any other is judged without them, and is then taken apart level by level.
+
+    ``text_only`` promises that leaves are only read by ``leaf_text``. Then a document is not marked
+    unless that makes a difference to their text, which saves rewriting most of them twice.
     """
     escaped = F.regexp_replace(text, _MISTAKABLE_STRING, '"~')
     if not fields:
@@ -53,7 +58,10 @@ def decode_object(text: Column, fields: str = "") -> Column:
         piecewise = read_part(F.ltrim(marked, F.lit(" \t\r\n")), shape)
         return F.coalesce(_only_value(marked, shape), F.when(_is_one_object(marked), piecewise))
 
-    return let(F.regexp_replace(escaped, _NEXT_SCALAR, '$1"#$2"'), decode)
+    marked = F.regexp_replace(escaped, _NEXT_SCALAR, '$1"#$2"')
+    if text_only:
+        marked = F.when(text.rlike(_READS_AS_SPELLED), text).otherwise(marked)
+    return let(marked, decode)
 
 
 def read_part(part: Column, shape: DataType) -> Column:

@@ -21,7 +21,7 @@ from scorelake.operators.joins import lookup_join
 from scorelake.sources.inputs import read_table
 from scorelake.sources.lake import Lake
 from scorelake.sources.scratch import stage
-from scorelake.sources.writes import Stored
+from scorelake.sources.writes import PARQUET_OPTIONS, Stored
 
 
 class ResolvedVenues(NamedTuple):
@@ -32,9 +32,12 @@ class ResolvedVenues(NamedTuple):
 
 
 def decoded_once(log: DataFrame, fields: str = "", **derived: Column) -> DataFrame:
-    """The log as a stored table with ``doc`` and ``failure``, and only the failed bodies."""
-    decoded = responses.decode(log, fields).withColumns(derived)
-    return stage(responses.without_good_bodies(decoded), "decoded")
+    """The log as a stored table with ``doc`` and ``failure``, and only the failed bodies.
+
+    The leaves of ``doc`` keep their text, but not their JSON type.
+    """
+    decoded = responses.decode(log, fields, text_only=True).withColumns(derived)
+    return stage(responses.without_good_bodies(decoded), "decoded", **PARQUET_OPTIONS)
 
 
 def decode_scoreboards(log: DataFrame) -> DataFrame:

@@ -38,15 +38,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: str | int
+) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table, and return that table.
 
     Use it for a result with several readers. They prune its columns, and Spark chooses how to
-    join it from its measured size instead of an estimate.
+    join it from its measured size instead of an estimate. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     _staged.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

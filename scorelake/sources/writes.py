@@ -16,6 +16,10 @@ from scorelake.sources import files
 # Neither CSV files nor partition folders record types and column order, so this file does.
 LAYOUT_FILE = "_layout.json"
 
+# Every written value is looked up in its column's dictionary, which is slow once that outgrows the
+# processor's cache. So columns with many distinct values are left to the page compression early.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 << 10}
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -50,7 +54,7 @@ def write_parquet(
 
     def write(observed: DataFrame) -> None:
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
 
     measured = write_measured(rows, write, *measures)
     write_layout(rows, path)
