@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.names import exact_column, quoted
+from scorelake.operators.dedupe import keep_first
 from scorelake.operators.sizing import fits_broadcast
 from scorelake.session import shuffle_partitions
 
@@ -104,6 +105,7 @@ def lookup_join(
     hot: Sequence[int] | None = None,
     how: str = "left",
     tasks: int | None = None,
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
@@ -111,17 +113,29 @@ def lookup_join(
     lookup row is copied to each of them. Without ``hot``, a lookup too large to broadcast costs a
     pass over ``rows`` to count their keys. Keys must have the same types on both sides. Columns
     keep their order. A join that has to shuffle runs in ``tasks`` tasks, if that is given.
+
+    With ``first_by``, of the rows that agree in ``keys`` and ``spread_by`` only the first in that
+    order is joined. Given ``tasks``, one shuffle serves both that choice and the join.
     """
     if hot is None:
         hot = hot_keys(rows, keys, lookups=[lookup], tasks=tasks)
     left, right, on = rows, lookup, list(keys)
+    others = [name for name in spread_by if name not in keys]
+    is_dealt_out = tasks and not fits_broadcast(lookup)
+    if hot and first_by and is_dealt_out:
+        # Copies share a salt, so those of a hot key are thinned out before they meet in one task.
+        crowded = is_hot(keys, hot)
+        thinned = keep_first(rows.where(crowded), [*keys, *others], first_by)
+        left = rows.where(~crowded).union(thinned)
     if hot:
         salting = Salting.of(rows.sparkSession, hot, tasks)
-        left = rows.withColumn(_SALT, salting.one(keys, spread_by))
+        left = left.withColumn(_SALT, salting.one(keys, spread_by))
         right = lookup.withColumn(_SALT, salting.all(keys))
         on.append(_SALT)
-    if tasks and not fits_broadcast(lookup):
+    if is_dealt_out:
         left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+    if first_by:
+        left = keep_first(left, [*on, *others], first_by)
     joined = left.join(right, on, how)
     added = [name for name in joined.columns if name not in left.columns]
     return joined.select(*map(exact_column, [*rows.columns, *added]))

@@ -34,11 +34,18 @@ def spread_of(games: DataFrame, teams: DataFrame, venues: DataFrame) -> Spread:
 
 
 def with_team(
-    games: DataFrame, teams: DataFrame, key: str, prefix: str, spread: Spread = Spread()
+    games: DataFrame,
+    teams: DataFrame,
+    key: str,
+    prefix: str,
+    spread: Spread = Spread(),
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of the team whose id is in ``key``, each with ``prefix`` before its name."""
     prefixed = teams.toDF(*[key if name == "team_id" else prefix + name for name in teams.columns])
-    return lookup_join(games, prefixed, [key], spread_by=TEAM_GAME_KEY, **spread._asdict())
+    return lookup_join(
+        games, prefixed, [key], spread_by=TEAM_GAME_KEY, first_by=first_by, **spread._asdict()
+    )
 
 
 def with_venue(games: DataFrame, venues: DataFrame, spread: Spread = Spread()) -> DataFrame:
@@ -60,11 +67,18 @@ def with_venue(games: DataFrame, venues: DataFrame, spread: Spread = Spread()) -
 
 
 def unify(
-    games: DataFrame, teams: DataFrame, venues: DataFrame, spread: Spread | None = None
+    games: DataFrame,
+    teams: DataFrame,
+    venues: DataFrame,
+    spread: Spread | None = None,
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join three clean tables. Every game row stays, with nulls where an id has no match."""
+    """Join three clean tables. Every game row stays, with nulls where an id has no match.
+
+    With ``first_by``, only the first row of each game and team in that order stays.
+    """
     spread = spread or spread_of(games, teams, venues)
-    with_own = with_team(games, teams, "team_id", "team_", spread)
+    with_own = with_team(games, teams, "team_id", "team_", spread, first_by)
     with_both = with_team(with_own, teams, "opponent_id", "opp_", spread)
     return with_venue(with_both, venues, spread)
 

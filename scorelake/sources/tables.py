@@ -11,9 +11,12 @@ from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorelake.errors import MissingTableError
+from scorelake.operators.sizing import fits_broadcast
 from scorelake.sources import files
+from scorelake.sources.scratch import stage
 from scorelake.sources.writes import Stored, read_parquet, write_parquet
 
 
@@ -180,3 +183,33 @@ class MergedTable(BatchTable):
             live[level] = [number for number in level.committed() if covered < number <= up_to]
             covered = max(live[level], default=covered)
         return live
+
+
+class RarelyUpdatedTable(MergedTable):
+    """A ``MergedTable`` of wide rows, which a read shuffles only if their ``keys`` were updated.
+
+    It finds those from the key columns alone. If they are too many to broadcast, it merges all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, merge)
+        self._keys = keys
+
+    def read(self, up_to: float = math.inf) -> DataFrame:
+        """One row for each key."""
+        rows = self.read_unmerged(up_to)
+        # Keys that merely share a hash are merged needlessly, which leaves them as they are.
+        key = F.xxhash64(*self._keys)
+        counts = rows.groupBy(key.alias("_updated")).count()
+        updated = stage(counts.where(F.col("count") > 1).select("_updated"), "updated_keys")
+        if not fits_broadcast(updated):
+            return self._merge(rows)
+        is_updated = key == F.col("_updated")
+        merged = self._merge(rows.join(updated, is_updated, "semi"))
+        return rows.join(updated, is_updated, "anti").unionByName(merged)

@@ -19,7 +19,7 @@ from scorelake.reports.teams import by_team_name
 from scorelake.schemas import SCORES, TEAM_GAME_KEY
 from scorelake.session import shuffle_partitions
 from scorelake.sources.lake import Lake
-from scorelake.sources.tables import BatchTable, MergedTable
+from scorelake.sources.tables import BatchTable, MergedTable, RarelyUpdatedTable
 from scorelake.streaming import runtime
 
 _GAME = ("game_id", "kickoff")
@@ -27,9 +27,10 @@ _GAME = ("game_id", "kickoff")
 
 def live_wide_table(lake: Lake) -> MergedTable:
     """The wide table, with each row's line number. The lowest one wins, whenever it arrives."""
-    return MergedTable(
+    return RarelyUpdatedTable(
         lake.spark,
         lake.path("live/unified"),
+        keys=TEAM_GAME_KEY,
         merge=lambda rows: keep_first(rows, TEAM_GAME_KEY, RAW_ORDER),
     )
 
@@ -46,7 +47,6 @@ def start_unified(
 
     def store(typed: DataFrame, batch_id: int) -> None:
         valid = cleaning.is_valid(typed, datasets.SCOREBOARD)
-        games = keep_first(typed.where(valid), TEAM_GAME_KEY, RAW_ORDER)
         metrics = typed.agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.count("*").alias("rows_read"),
@@ -54,7 +54,8 @@ def start_unified(
         )
 
         def store_games() -> None:
-            wide = unify(games, teams, venues, spread_of(typed, teams, venues))
+            spread = spread_of(typed, teams, venues)
+            wide = unify(typed.where(valid), teams, venues, spread, first_by=RAW_ORDER)
             live_wide_table(lake).add_merged(wide, batch_id)
 
         together(lake.spark, store_games, lambda: batch_metrics(lake).add(metrics, batch_id))
