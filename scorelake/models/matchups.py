@@ -69,6 +69,8 @@ class MatchupModel:
             other_folds = _strengths(lambda name: F.sum(name).over(team) - F.col(name))
             held_out = sums.select("team_id", "fold", *other_folds)
             examples = _with_features(rows.where(F.isnotnull("label")), held_out, ["fold"])
+            # An estimator makes several passes, each of which would repeat the joins.
+            examples = stage(examples.select(*FEATURES, "label"), "examples")
             assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
             fitted = estimator.fit(assembler.transform(examples))
             parameters["weights"] = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrameWriter
 
 from scorelake import datasets
 from scorelake.feeds import scoreboard
-from scorelake.models import forecasts
+from scorelake.models import forecasts, plausibility
 from scorelake.operators.joins import hot_keys
 from scorelake.plans import deliveries, history, ingest, refresh, unify
 from scorelake.reports import dashboard, form, rows, standings, teams
@@ -95,6 +96,19 @@ def test_team_strengths_do_not_pass_through_a_broadcast(spark, odd_dir, lake, pl
     assert plan.count("ShuffledHashJoin") == 2
 
 
+def test_the_passes_of_an_estimator_repeat_no_join(spark, odd_dir, monkeypatch, plan_of):
+    plans, fit = [], LinearRegression.fit
+
+    def recording_fit(estimator, examples):
+        plans.append(plan_of(examples))
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(LinearRegression, "fit", recording_fit)
+    plausibility.suspect_scores(spark, odd_dir)
+    (plan,) = plans
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
