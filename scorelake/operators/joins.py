@@ -27,15 +27,18 @@ ROWS_PER_TASK = 150_000
 _SALT = "_salt"
 
 
-def join_tasks(rows: DataFrame, *lookups: DataFrame) -> int | None:
+def join_tasks(rows: DataFrame, *lookups: DataFrame, row_count: int | None = None) -> int | None:
     """How many tasks give each at most ``ROWS_PER_TASK`` of the rows, in full waves over the cores.
 
-    It is None, and nothing is counted, if Spark will broadcast all ``lookups``.
+    It is None, and nothing is counted, if Spark will broadcast all ``lookups``. Nor is anything
+    counted if the caller knows the ``row_count``.
     """
     if all(map(fits_broadcast, lookups)):
         return None
+    if row_count is None:
+        row_count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(math.ceil(rows.count() / (ROWS_PER_TASK * cores)), 1)
+    return cores * max(math.ceil(row_count / (ROWS_PER_TASK * cores)), 1)
 
 
 def hot_keys(

@@ -221,7 +221,9 @@ def cleaning_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _with_line_numbers(rows: DataFrame, order: list[str]) -> DataFrame:
     """The rows with a line_no from 1 in front, in place of the ``order`` columns."""
-    numbered = number_rows(stage(rows, "lines"), [], order, "line_no")
+    # A row's place in a CSV file is made up by each scan, so only a copy holds it still.
+    stored = stage(rows, "lines") if csv.INPUT_ORDER in order else rows
+    numbered = number_rows(stored, [], order, "line_no")
     return numbered.select("line_no", *[exact_column(c) for c in rows.columns if c not in order])
 
 

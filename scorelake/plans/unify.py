@@ -26,10 +26,12 @@ class Spread(NamedTuple):
     tasks: int | None = None
 
 
-def spread_of(games: DataFrame, teams: DataFrame, venues: DataFrame) -> Spread:
+def spread_of(
+    games: DataFrame, teams: DataFrame, venues: DataFrame, row_count: int | None = None
+) -> Spread:
     """How to join these games so that a task's share does not grow with their number."""
     roles = [[key] for key in cleaning.present(games, JOIN_KEYS)]
-    tasks = join_tasks(games, teams, venues)
+    tasks = join_tasks(games, teams, venues, row_count=row_count)
     return Spread(hot_keys(games, *roles, lookups=[teams, venues], tasks=tasks), tasks)
 
 
@@ -91,7 +93,9 @@ def unify_layers(lake: Lake) -> DataFrame:
         return rows.select(*cleaning.present(rows, list(layout)))
 
     games = layer("scoreboard", schemas.SCOREBOARD)
-    return unify(games, layer("teams", schemas.TEAMS), layer("venues", schemas.VENUES))
+    teams, venues = layer("teams", schemas.TEAMS), layer("venues", schemas.VENUES)
+    spread = spread_of(games, teams, venues, lake.recorded_rows("clean/scoreboard"))
+    return unify(games, teams, venues, spread)
 
 
 def build_unified(

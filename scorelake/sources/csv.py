@@ -2,6 +2,7 @@
 
 import uuid
 from itertools import accumulate
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ _READING = {**_DIALECT, "enforceSchema": "false", "charToEscapeQuoteEscaping": '
 def write_csv(rows: DataFrame, path: str) -> None:
     """Create or overwrite a folder of CSV files, each with a header and with quotes doubled.
 
-    Rows that come from more than ``MAX_PLAIN_SOURCE_BYTES`` of files are written as ``.csv.gz``.
+    Rows that come from more than ``MAX_PLAIN_SOURCE_BYTES`` of files are written as ``.csv.gz``,
+    and so are rows that come from such parts, whose size hides how much they hold.
     """
     compression = _GZIP if _has_large_sources(rows) else {}
     rows.write.mode("overwrite").options(**_WRITING, **compression).csv(path)
@@ -73,7 +75,10 @@ def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> Da
 
 
 def _has_large_sources(rows: DataFrame) -> bool:
-    sizes = (files.size(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    sources = rows.inputFiles()
+    if any(PurePosixPath(uri).match("part-*.csv.gz") for uri in sources):
+        return True
+    sizes = (files.size(rows.sparkSession, unquote(uri)) for uri in sources)
     return any(total > MAX_PLAIN_SOURCE_BYTES for total in accumulate(sizes))
 
 

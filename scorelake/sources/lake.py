@@ -18,6 +18,9 @@ LayerFormat = Literal["csv", "parquet"]
 
 _CSV_MARKER = "_CSV"
 
+# Parquet files know how many rows they hold. CSV files would have to be parsed to tell.
+_ROW_COUNT_FILE = "_row_count"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -55,6 +58,7 @@ class Lake:
         path = self.path(name)
         measured = write_measured(rows, lambda seen: csv.write_csv(seen, path), *measures)
         files.write_text(self.spark, files.join(path, _CSV_MARKER), "")
+        files.write_text(self.spark, files.join(path, _ROW_COUNT_FILE), str(measured["row_count"]))
         writes.write_layout(rows, path)
         return Stored(path, csv.read_csv(self.spark, path, rows.schema), measured)
 
@@ -69,6 +73,11 @@ class Lake:
         is_csv = files.exists(self.spark, files.join(path, _CSV_MARKER))
         return (csv.read_csv if is_csv else writes.read_parquet)(self.spark, path, layout)
 
+    def recorded_rows(self, name: str) -> int | None:
+        """How many rows a CSV layer was written with; None if it has no record of that."""
+        path = files.join(self.path(name), _ROW_COUNT_FILE)
+        return int(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+
     def write_table(
         self, name: str, rows: DataFrame, *measures: Column, partition_by: Sequence[str] = ()
     ) -> Stored:
