@@ -1,5 +1,6 @@
 """The flat datasets: how each is cleaned, and how to read it from a folder of input tables."""
 
+from dataclasses import replace
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,18 @@ def read_raw(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFr
     return read_table(spark, data_dir, f"{rules.dataset}_raw")
 
 
-def clean_rows(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    """The clean rows of a dataset's raw table, without writing anything."""
-    return cleaning.clean(read_raw(spark, data_dir, rules), rules, RAW_ORDER).drop(*RAW_ORDER)
+def clean_rows(
+    spark: SparkSession, data_dir: str, rules: CleaningRules, dedupe_later: bool = False
+) -> DataFrame:
+    """The clean rows of a dataset's raw table, without writing anything.
+
+    With ``dedupe_later``, duplicates and line_no stay, for a join to drop in its own shuffle.
+    """
+    raw = read_raw(spark, data_dir, rules)
+    if dedupe_later:
+        keyed = cleaning.coerce_keys(raw, rules)
+        return cleaning.clean(keyed, replace(rules, dedupe_subset=()), RAW_ORDER)
+    return cleaning.clean(raw, rules, RAW_ORDER).drop(*RAW_ORDER)
 
 
 def stored_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:

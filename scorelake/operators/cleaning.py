@@ -37,6 +37,13 @@ def coerce_types(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return with_computed(rows, parsed) if parsed else rows
 
 
+def coerce_keys(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Type the key columns ahead of the others, so that a filter on keys can run in between."""
+    keys = present(rows, rules.dedupe_subset)
+    parsed = {name: _parsed(name, rules.type_of(name)) for name in keys}
+    return with_computed(rows, parsed) if parsed else rows
+
+
 def coerce_mistyped(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """Parse only the listed columns that are stored with another type, and touch no other."""
     mistyped = [name for name, kind in rows.dtypes if rules.type_of(name) not in ("string", kind)]

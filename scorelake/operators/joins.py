@@ -41,6 +41,16 @@ def join_tasks(rows: DataFrame, *lookups: DataFrame, row_count: int | None = Non
     return cores * max(math.ceil(row_count / (ROWS_PER_TASK * cores)), 1)
 
 
+def count_copies(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and an upper bound on how many of them agree in ``keys``.
+
+    Keys are counted in a fixed number of hash buckets, so next to nothing is shuffled.
+    """
+    counts = rows.groupBy(F.pmod(F.hash(*keys), F.lit(MAX_SALTS))).count()
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, most or 0
+
+
 def hot_keys(
     rows: DataFrame,
     *roles: Sequence[str],
@@ -109,6 +119,7 @@ def lookup_join(
     how: str = "left",
     tasks: int | None = None,
     first_by: Sequence[str] = (),
+    few_copies: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
@@ -118,14 +129,16 @@ def lookup_join(
     keep their order. A join that has to shuffle runs in ``tasks`` tasks, if that is given.
 
     With ``first_by``, of the rows that agree in ``keys`` and ``spread_by`` only the first in that
-    order is joined. Given ``tasks``, one shuffle serves both that choice and the join.
+    order is joined. Given ``tasks``, one shuffle serves both that choice and the join. Hot keys
+    then cost a second pass over ``rows``, unless ``few_copies`` says that no such group of rows
+    exceeds a task's share.
     """
     if hot is None:
         hot = hot_keys(rows, keys, lookups=[lookup], tasks=tasks)
     left, right, on = rows, lookup, list(keys)
     others = [name for name in spread_by if name not in keys]
     is_dealt_out = tasks and not fits_broadcast(lookup)
-    if hot and first_by and is_dealt_out:
+    if hot and first_by and is_dealt_out and not few_copies:
         # Copies share a salt, so those of a hot key are thinned out before they meet in one task.
         crowded = is_hot(keys, hot)
         thinned = keep_first(rows.where(crowded), [*keys, *others], first_by)

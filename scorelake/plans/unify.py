@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import datasets, schemas
-from scorelake.datasets import clean_rows, read_games, read_raw, stored_lookups
+from scorelake.datasets import RAW_ORDER, clean_rows, read_games, read_raw, stored_lookups
 from scorelake.functions.parsing import to_text
 from scorelake.operators import cleaning
-from scorelake.operators.joins import hot_keys, join_tasks, lookup_join
+from scorelake.operators.joins import count_copies, hot_keys, join_tasks, lookup_join
+from scorelake.operators.sizing import fits_broadcast
 from scorelake.schemas import TEAM_GAME_KEY
 from scorelake.sources import files
 from scorelake.sources.inputs import table_path
@@ -20,10 +21,14 @@ JOIN_KEYS = ("team_id", "opponent_id", "venue_id")
 
 
 class Spread(NamedTuple):
-    """The ids that the joins salt, such as the stand-in guest team, and their number of tasks."""
+    """The ids that the joins salt, such as the stand-in guest team, and their number of tasks.
+
+    ``few_copies`` says that no game and team is repeated more often than a task has rows.
+    """
 
     hot: Sequence[int] | None = None
     tasks: int | None = None
+    few_copies: bool = False
 
 
 def spread_of(
@@ -122,8 +127,15 @@ def _unify_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     # Duplicates hardly change which ids are hot, so the count need not wait for their removal.
     raw = read_raw(spark, data_dir, datasets.SCOREBOARD)
     ids = cleaning.coerce_types(raw.select(*cleaning.present(raw, JOIN_KEYS)), datasets.SCOREBOARD)
-    spread = spread_of(ids, teams, venues)
-    return unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, spread)
+    if fits_broadcast(teams):
+        spread = spread_of(ids, teams, venues)
+        return unify(clean_rows(spark, data_dir, datasets.SCOREBOARD), teams, venues, spread)
+    # The join with the teams brings the copies of a row together, so they need no other shuffle.
+    row_count, copies = count_copies(cleaning.coerce_keys(raw, datasets.SCOREBOARD), TEAM_GAME_KEY)
+    spread = spread_of(ids, teams, venues, row_count)
+    spread = spread._replace(few_copies=copies <= row_count / spread.tasks)
+    games = clean_rows(spark, data_dir, datasets.SCOREBOARD, dedupe_later=True)
+    return unify(games, teams, venues, spread, first_by=RAW_ORDER).drop(*RAW_ORDER)
 
 
 def csv_export_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
