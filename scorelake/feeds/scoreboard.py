stream_ingest_scoreboard: flatten and type each batch once

Symptom: Each batch was flattened and typed twice, its cached documents were scanned five times, and from the second batch on its files were read three times.
Evidence: On the tenfold log a batch's cache took 133 MB, writing the few rejected rows cost 13 CPU seconds against 17 for all valid rows, and 367,252 rows were read only to find id ranges.
Fix: The typed rows are cached instead of the documents and feed all four tables. The first write fills that cache in place of a count, and both range lookups share one read of the ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1199 -> 1391 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 22.35 -> 5.88 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5019 -> 4722 s, shuffle 6.95 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 134.12 -> 35.29 GB, longest task 56 -> 58 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1319 -> 1302 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 22.38 -> 5.88 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -23,6 +23,8 @@ FIELDS = """
 # The order in which flat rows were delivered. side_pos is 0 for home and 1 for away.
 FEED_ORDER = ("response_id", "event_pos", "side_pos")
 
+_ONE_BLANK_GAME = '{"events": [{"competitions": [{"competitors": [{}, {}]}]}]}'
+
 
 def flat_rows(decoded: DataFrame, *carried: str) -> DataFrame:
     """A home and an away row for each game in decoded responses, without a shuffle.
@@ -66,6 +68,14 @@ def flat_rows(decoded: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def flat_rows_or_blank(decoded: DataFrame, *carried: str) -> DataFrame:
+    """``flat_rows``, but a response without games keeps one row, which ``is_blank`` marks."""
+    marked = decoded.withColumn("is_blank", flat_row_count() == 0)
+    blank = F.from_json(F.lit(_ONE_BLANK_GAME), FIELDS)
+    padded = marked.withColumn("doc", F.when(F.col("is_blank"), blank).otherwise(F.col("doc")))
+    return flat_rows(padded, *carried, "is_blank").where("NOT is_blank OR side_pos = 0")
+
+
 def valid_rows(decoded: DataFrame, *carried: str) -> DataFrame:
     """The flat rows that are valid, typed. A game keeps its rows from every response."""
     return cleaning.valid_rows(flat_rows(decoded, *carried), datasets.SCOREBOARD)

@@ -73,12 +73,17 @@ def into(table: BatchTable) -> Sink:
     return sink
 
 
-def cached(store: Sink) -> Sink:
-    """A sink that computes each batch exactly once, however often ``store`` reads it."""
+def cached(store: Sink, eager: bool = True) -> Sink:
+    """A sink that computes each batch exactly once, however often ``store`` reads it.
+
+    Unless ``eager``, the first action of ``store`` computes the batch, and so should run alone.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         try:
-            batch.persist().count()
+            batch.persist()
+            if eager:
+                batch.count()
             store(batch, batch_id)
         finally:
             batch.unpersist()

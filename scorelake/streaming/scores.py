@@ -16,6 +16,7 @@ from scorelake.sources.tables import BatchTable, MergedTable
 from scorelake.streaming import runtime
 
 _SEASON_TEAM = ("season", "team_id")
+_LIVE_ROW = ("response_id", "fetched_at", "event_pos", *schemas.SCOREBOARD)
 
 
 def scoreboard_rows(lake: Lake) -> BatchTable:
@@ -27,30 +28,31 @@ def start_ingest(lake: Lake, arrivals: DataFrame, every: str | None = None) -> S
     """Append each response's valid rows once; quarantine failed responses and invalid rows.
 
     Bodies are decoded where they are read, so no good one is shuffled. The ids seen so far are a
-    sorted table, of which a batch reads only the part around its own ids.
+    sorted table, of which a batch reads only the part around its own ids. Each batch is flattened
+    and typed once, and all tables are written from those rows.
     """
     seen = runtime.history(lake, "live/response_ids", "response_id")
     failures = BatchTable(lake.spark, lake.path("quarantine/live_responses"))
     rejects = BatchTable(lake.spark, lake.path("quarantine/live_rows"))
 
-    @runtime.cached
-    def store_decoded(decoded: DataFrame, batch_id: int) -> None:
-        flat = scoreboard.flat_rows(decoded, "fetched_at")
-        typed = cleaning.typed_beside_raw(flat, datasets.SCOREBOARD)
-        valid = cleaning.is_valid(typed, datasets.SCOREBOARD)
-        columns = ["response_id", "fetched_at", "event_pos", *schemas.SCOREBOARD]
+    def store_judged(rows: DataFrame, batch_id: int) -> None:
+        scoreboard_rows(lake).add(rows.where("is_valid").select(*_LIVE_ROW), batch_id)
         together(
             lake.spark,
-            lambda: scoreboard_rows(lake).add(typed.where(valid).select(columns), batch_id),
-            lambda: rejects.add(typed.where(~valid).select("raw.*"), batch_id),
-            lambda: failures.add(decoded.where(F.isnotnull("failure")).drop("doc"), batch_id),
-            lambda: seen.add(decoded.select("response_id"), batch_id),
+            lambda: rejects.add(rows.where(F.isnotnull("rejected")).select("rejected.*"), batch_id),
+            lambda: failures.add(rows.where(F.isnotnull("failed")).select("failed.*"), batch_id),
+            lambda: seen.add(rows.select("response_id").distinct(), batch_id),
         )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         decoded = responses.without_good_bodies(responses.decode(batch, scoreboard.FIELDS))
-        known = runtime.earlier(seen, batch.select("response_id"), batch_id, "response_id")
-        store_decoded(responses.once_each(decoded).join(known, "response_id", "anti"), batch_id)
+        ids = batch.select("response_id")
+        try:
+            known = runtime.earlier(seen, ids.persist(), batch_id, "response_id")
+        finally:
+            ids.unpersist()
+        new = responses.once_each(decoded).join(known, "response_id", "anti")
+        runtime.cached(store_judged, eager=False)(_judged_rows(new), batch_id)
 
     return runtime.start(lake, "ingest_scoreboard", arrivals, store, every)
 
@@ -164,6 +166,21 @@ def stream_live_standings(
     return live_standings(lake).read()
 
 
+def _judged_rows(decoded: DataFrame) -> DataFrame:
+    """Typed flat rows with ``is_valid``, at least one for each response.
+
+    What the quarantines want is null in all other rows: ``rejected`` has an invalid row as it came,
+    and ``failed`` a response that was not accepted.
+    """
+    failed = F.when(F.isnotnull("failure"), F.struct(*decoded.drop("doc").columns))
+    marked = decoded.withColumn("failed", failed)
+    flat = scoreboard.flat_rows_or_blank(marked, "fetched_at", "failed")
+    typed = cleaning.typed_beside_raw(flat, datasets.SCOREBOARD)
+    valid = cleaning.is_valid(typed, datasets.SCOREBOARD)
+    rejected = F.when(~valid & ~F.col("is_blank"), F.col("raw").dropFields("failed", "is_blank"))
+    return typed.select(*_LIVE_ROW, valid.alias("is_valid"), rejected.alias("rejected"), "failed")
+
+
 def _valid_rows(arrivals: DataFrame) -> DataFrame:
     return scoreboard.valid_rows(responses.accepted(arrivals, scoreboard.FIELDS), "fetched_at")
 
